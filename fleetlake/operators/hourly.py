@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.means import means_of_partials, merged_partials, partials
+from fleetlake.functions.numbers import is_finite
 
 HEADLINE_MEANS = {"avg_fare": "fare_euros", "avg_eta_to_pickup": "pickup_eta_min"}
 RIDE_MEANS = {
@@ -41,7 +42,7 @@ def headline_figures(totals: DataFrame, *keys: str) -> DataFrame:
     figures = by_hour.groupBy(*keys).agg(
         F.sum("rides").alias("total_rides"),
         *means_of_partials(HEADLINE_MEANS),
-        F.min_by("hour", F.struct(-F.col("rides"), "hour")).alias("peak_hour"),
+        F.max_by("hour", F.struct("rides", -F.col("hour"))).alias("peak_hour"),
     )
 
     def zero_without_rides(name: str) -> Column:
@@ -57,6 +58,15 @@ def headline_figures(totals: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def with_tile_labels(headlines: DataFrame) -> DataFrame:
+    """Add `fare_label` and `eta_label`, the means as their tiles show them: a dash where there is no number."""
+
+    def label(name: str, pattern: str) -> Column:
+        return F.when(is_finite(name), F.format_string(pattern, name)).otherwise("-")
+
+    return headlines.withColumns({"fare_label": label("avg_fare", "%.2f"), "eta_label": label("avg_eta", "%.1f")})
+
+
 def hourly_demand(rides: DataFrame) -> DataFrame:
     """`requested_rides` per `hour`."""
     return rides.groupBy("hour").agg(F.count("*").alias("requested_rides"))

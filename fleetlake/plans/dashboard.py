@@ -1,7 +1,6 @@
 """The dashboard's tables. Repeated rows count each time, and figures by hour skip rides without a valid time."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlake.operators import hourly, saved_filters, workload
 from fleetlake.operators.rides import RideFilter, timed_rides
@@ -32,10 +31,7 @@ def filtered_rides(
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the ride count, mean fare, mean pickup ETA and peak hour, and the text that their tiles show."""
-    figures = hourly.headline_figures(hourly.ride_totals(_timed_rides(spark, data_dir)))
-    return figures.withColumns(
-        {"fare_label": F.format_string("%.2f", "avg_fare"), "eta_label": F.format_string("%.1f", "avg_eta")}
-    )
+    return hourly.with_tile_labels(hourly.headline_figures(hourly.ride_totals(_timed_rides(spark, data_dir))))
 
 
 def kpis_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:

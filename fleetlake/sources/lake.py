@@ -24,16 +24,23 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def _with_folders(schema: StructType) -> StructType:
-    return StructType([*(field for field in schema if field.name not in LAKE_FOLDERS.names), *LAKE_FOLDERS.fields])
+    # When it follows a commit log Spark trusts "not null", which does not hold for the fields of a broken message.
+    fields = [field for field in schema.toNullable() if field.name not in LAKE_FOLDERS.names]
+    return StructType([*fields, *LAKE_FOLDERS.fields])
 
 
 def _having_outcome(rows: DataFrame, schema: StructType, outcome: str) -> DataFrame:
     return rows.where(F.coalesce("outcome", F.lit(STORED)) == outcome).select(*schema.names)
 
 
+def read_all_outcomes(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The committed rows of a lake and of its quarantine together, with the `LAKE_FOLDERS` columns."""
+    return spark.read.schema(_with_folders(schema)).parquet(path)
+
+
 def read_lake(spark: SparkSession, path: str, schema: StructType, outcome: str = STORED) -> DataFrame:
     """The committed rows of a lake, or of its quarantine. In a plain Parquet table every row counts as stored."""
-    return _having_outcome(spark.read.schema(_with_folders(schema)).parquet(path), schema, outcome)
+    return _having_outcome(read_all_outcomes(spark, path, schema), schema, outcome)
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.types import FractionalType, StructType
 from fleetlake.functions.times import utc_date
 from fleetlake.schemas import DRIVER, DRIVER_REPORT, MESSAGE, RIDE
 from fleetlake.sources.avro import BROKEN_MESSAGE, ENVELOPE, decode_messages
-from fleetlake.sources.lake import LAKE_FOLDERS, QUARANTINED, STORED, read_lake
+from fleetlake.sources.lake import LAKE_FOLDERS, QUARANTINED, STORED, read_all_outcomes, read_lake
 from fleetlake.sources.tables import table_path
 from fleetlake.sources.topics import Start, Topic
 from fleetlake.streaming.queries import CATCH_UP, DEFAULT_TRIGGER, parquet_sink, start_query, supervise
@@ -102,12 +102,9 @@ class FeedLake:
         """The committed broken messages, with their place in the topic and their bytes."""
         return read_lake(self.spark, self.path, BROKEN_MESSAGE, QUARANTINED)
 
-    def _outcomes(self) -> DataFrame:
-        return self.spark.read.schema(StructType([*self.feed.schema.fields, *LAKE_FOLDERS.fields])).parquet(self.path)
-
     def totals(self) -> DataFrame:
         """One row: the messages `stored`, the `distinct_ids` of rides or drivers in them, and those `quarantined`."""
-        return self._outcomes().agg(
+        return read_all_outcomes(self.spark, self.path, self.feed.schema).agg(
             F.count_if(F.col("outcome") == STORED).alias("stored"),
             F.count_distinct(self.feed.id_field).alias("distinct_ids"),
             F.count_if(F.col("outcome") == QUARANTINED).alias("quarantined"),
@@ -115,7 +112,7 @@ class FeedLake:
 
     def account(self) -> DataFrame:
         """Per partition of the topic: the messages `stored` and `quarantined`, and the range of their offsets."""
-        outcomes = self._outcomes()
+        outcomes = read_all_outcomes(self.spark, self.path, self.feed.schema)
         return outcomes.groupBy(F.lit(self.feed.name).alias("feed"), "msg_partition").agg(
             F.count_if(F.col("outcome") == STORED).alias("stored"),
             F.count_if(F.col("outcome") == QUARANTINED).alias("quarantined"),
