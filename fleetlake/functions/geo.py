@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from fleetlake.functions import ColumnOrName, as_column
 from fleetlake.functions.numbers import in_units
 
-# The WGS-84 ellipsoid.
+# The WGS-84 ellipsoid. Its bulge is the square of its second eccentricity.
 EQUATORIAL_RADIUS_KM = 6378.137
 FLATTENING = 1 / 298.257223563
-ECCENTRICITY_SQUARED = FLATTENING * (2 - FLATTENING)
+_BULGE = 1 / (1 - FLATTENING) ** 2 - 1
 
 CELL = ("cell_y", "cell_x")
 
@@ -47,6 +47,7 @@ class Area(NamedTuple):
 SERVICE_AREA = Area(south=40.30, north=40.55, west=-3.85, east=-3.55)
 GLOBE = Area(south=-90.0, north=90.0, west=-180.0, east=180.0)
 CITY_CENTRE = (40.42, -3.70)
+ROUGH_ERROR = 5e-5
 
 
 def grid_cell(point: Point, cell_degrees: float, names: tuple[str, str] = CELL) -> list[Column]:
@@ -70,36 +71,43 @@ def map_tile(point: Point, zoom: int) -> list[Column]:
     return [F.floor(across * 2**zoom).cast("int").alias("tile_x"), F.floor(down * 2**zoom).cast("int").alias("tile_y")]
 
 
-def _normal_radius(latitude: Column) -> Column:
-    """The ellipsoid's east-west radius of curvature at a latitude in radians."""
-    sine = F.sin(latitude)
-    return EQUATORIAL_RADIUS_KM / F.sqrt(1 - ECCENTRICITY_SQUARED * sine * sine)
+def km_per_degree(latitude: float) -> tuple[float, float]:
+    """The lengths of a degree of latitude and of a degree of longitude at a latitude."""
+    cosine = math.cos(math.radians(latitude))
+    ratio = 1 + _BULGE * cosine**2
+    along_normal = math.radians(EQUATORIAL_RADIUS_KM / (1 - FLATTENING) / math.sqrt(ratio))
+    return along_normal / ratio, along_normal * cosine
 
 
-def _meridian_coordinates(latitude: Column) -> tuple[Column, Column]:
-    """A surface point's distances from the polar axis and from the equatorial plane."""
-    radius = _normal_radius(latitude)
-    return radius * F.cos(latitude), radius * (1 - ECCENTRICITY_SQUARED) * F.sin(latitude)
+def rough_km(start: Point, end: Point) -> Column:
+    """A distance in the service area without trigonometry, within `ROUGH_ERROR` of the geodesic's length."""
+    start_latitude, start_longitude, end_latitude, end_longitude = map(as_column, (*start, *end))
+    south, north = SERVICE_AREA.south, SERVICE_AREA.north
+    north_km, east_km = km_per_degree((south + north) / 2)
+    narrowing = (km_per_degree(north)[1] - km_per_degree(south)[1]) / (north - south)
+    east_km_here = east_km + (start_latitude + end_latitude - (south + north)) * (narrowing / 2)
+    northward, eastward = (end_latitude - start_latitude) * north_km, (end_longitude - start_longitude) * east_km_here
+    return F.sqrt(northward * northward + eastward * eastward)
 
 
 def geodesic_km(start: Point, end: Point) -> Column:
-    """The length of the shortest path between two points on the WGS-84 ellipsoid.
+    """The length of the shortest path between two points of one region on the WGS-84 ellipsoid.
 
-    The exact straight chord is bent into an arc with the surface's curvature along the path. That needs no
-    iteration, and agrees with Vincenty's method to a micrometre across a city and to a centimetre over 500 km.
+    This is Gauss's mid-latitude formula with its third-order terms. It takes one sine and no iteration, and agrees
+    with Vincenty's method to a micrometre across a city and to a decimetre over 500 km.
     """
-    start_latitude, end_latitude = F.radians(start.latitude), F.radians(end.latitude)
-    start_axis, start_height = _meridian_coordinates(start_latitude)
-    end_axis, end_height = _meridian_coordinates(end_latitude)
-    half_turn = F.radians(as_column(end.longitude) - as_column(start.longitude)) / 2
-
-    north = F.hypot(end_axis - start_axis, end_height - start_height)
-    east = 2 * F.sqrt(start_axis * end_axis) * F.sin(half_turn)
-    chord = F.hypot(north, east)
-
-    # Euler's formula for the curvature in a given direction, taken halfway.
-    middle = (start_latitude + end_latitude) / 2
-    northing = F.cos(middle) * north / F.greatest(chord, F.lit(math.ulp(0.0)))
-    oblateness = ECCENTRICITY_SQUARED / (1 - ECCENTRICITY_SQUARED)
-    diameter = 2 * _normal_radius(middle) / (1 + oblateness * F.pow(northing, 2))
-    return diameter * F.asin(chord / diameter)
+    start_latitude, start_longitude, end_latitude, end_longitude = map(as_column, (*start, *end))
+    northward, eastward = F.radians(end_latitude - start_latitude), F.radians(end_longitude - start_longitude)
+    north_squared, east_squared = F.pow(northward, 2), F.pow(eastward, 2)
+    sine_squared = F.pow(F.sin(F.radians(start_latitude + end_latitude) / 2), 2)
+
+    # The east-west radius of curvature divided by the north-south one.
+    ratio = (1 + _BULGE) - _BULGE * sine_squared
+    north_bend = north_squared / F.pow(ratio, 2)
+    east_terms = north_bend * (ratio - 9 * _BULGE * sine_squared) - east_squared * sine_squared
+    north_terms = north_bend * (3 * _BULGE) * (ratio * (1 + 3 * sine_squared) - 5 * sine_squared)
+    north_terms -= east_squared * (3 * sine_squared + 2 * ratio * (1 - sine_squared))
+
+    east = east_squared * (1 - sine_squared) * F.pow(1 + east_terms / 24, 2)
+    north = north_squared * F.pow((1 + north_terms / 24) / ratio, 2)
+    return EQUATORIAL_RADIUS_KM / (1 - FLATTENING) * F.sqrt((east + north) / ratio)

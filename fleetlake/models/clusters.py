@@ -6,6 +6,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.concurrency import map_together
 from fleetlake.functions.geo import PICKUP, SERVICE_AREA, grid_cell
 from fleetlake.functions.numbers import is_finite
 from fleetlake.models.training import feature_vector
@@ -41,12 +42,16 @@ def fit_centres(points: DataFrame, features: Sequence[Column], weight: Column, k
         return sorted(map(tuple, distinct))
 
     examples = points.select(feature_vector(features), weight.alias("weight"))
-    fits = [KMeans(k=k, seed=seed, weightCol="weight", tol=1e-2).fit(examples) for seed in range(tries)]
+    estimators = [KMeans(k=k, seed=seed, weightCol="weight", tol=0.05) for seed in range(tries)]
+    fits = map_together(points.sparkSession, lambda estimator: estimator.fit(examples), estimators)
     best = min(fits, key=lambda model: model.summary.trainingCost)
     centres = sorted(tuple(centre.tolist()) for centre in best.clusterCenters())
     while True:
-        assigned = points.select(F.struct(*features).alias("point"), nearest_centre(features, centres).alias("nearest"))
-        used, worst = assigned.agg(F.collect_set("nearest.number"), F.max_by("point", "nearest.squared_distance")).first()
+        used, worst = (
+            points.withColumn("nearest", nearest_centre(features, centres))
+            .agg(F.collect_set("nearest.number"), F.max_by(F.struct(*features), "nearest.squared_distance"))
+            .first()
+        )
         if len(used) == k:
             return centres
         centres = sorted([*(centres[number - 1] for number in used), tuple(worst)])
@@ -72,11 +77,14 @@ def standby_points(rides: DataFrame, k: int = 12, cell_degrees: float = 0.0005,
         .groupBy(F.col("nearest.number").alias("point_id"))
         .agg(F.sum("rides").alias("pickups"), F.sum(F.col("rides") * F.col("nearest.squared_distance")).alias("cost"))
     )
-    position = [
-        F.element_at(F.lit([centre[axis] / km for centre in centres]).cast("array<double>"), F.col("point_id")).alias(name)
-        for axis, (name, km) in enumerate(zip(("latitude", "longitude"), KM_PER_DEGREE, strict=True))
-    ]
-    return served.select("point_id", *position, "pickups", F.sqrt(F.col("cost") / F.col("pickups")).alias("rms_km"))
+    centre = F.get(F.lit([list(centre) for centre in centres]).cast("array<array<double>>"), F.col("point_id") - 1)
+    return served.select(
+        "point_id",
+        (centre[0] / KM_PER_DEGREE[0]).alias("latitude"),
+        (centre[1] / KM_PER_DEGREE[1]).alias("longitude"),
+        "pickups",
+        F.sqrt(F.col("cost") / F.col("pickups")).alias("rms_km"),
+    )
 
 
 def _standardized(rows: DataFrame, features: Sequence[Column]) -> list[Column]:

@@ -59,8 +59,8 @@ def forecast_pickups(pickups: DataFrame, history_start: datetime, start: datetim
     seconds = F.sequence(F.lit(int(start.timestamp())), F.lit(int(end.timestamp()) - 1), F.lit(HOUR))
     horizon = cells.withColumn("second", F.explode(seconds)).withColumn("hour_start", F.timestamp_seconds("second"))
 
-    cell_rides = F.col("cell_rides")
-    share = (F.get("rides_by_hour", hour) + _PRIOR_RIDES * F.get(F.lit(city_shares), hour)) / (cell_rides + _PRIOR_RIDES)
+    cell_rides, city_share = F.col("cell_rides"), F.get(F.lit(city_shares), hour)
+    share = (F.get("rides_by_hour", hour) + _PRIOR_RIDES * city_share) / (cell_rides + _PRIOR_RIDES)
     on_an_average_day = cell_rides * share / F.get(F.lit([float(days or 1) for days in exposure]), hour)
     forecast = horizon.select(
         *CELL,

@@ -1,19 +1,20 @@
 """Learn what rides normally cost, without knowing the tariff, and flag those that cost far more."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.numbers import is_finite
 from fleetlake.functions.pricing import MINIMUM_FARE
-from fleetlake.models.training import LinearScore, fit_least_squares
+from fleetlake.models.training import LinearScore
 from fleetlake.operators.fares import FARE_INPUTS
 from fleetlake.operators.rides import each_ride_once, timed_rides
 
-# The commonest classes get prices of their own. Rare and unseen ones are priced like the commonest of all.
+# The commonest classes get prices of their own. Rare and unseen ones take those fitted to all rides together.
 _MOST_CLASSES = 12
 _LEAST_RIDES_PER_CLASS = 30
 
@@ -31,41 +32,59 @@ def examples(rides: DataFrame) -> DataFrame:
     return each_ride_once(usable, "event_time", "vehicle_type", *numbers)
 
 
-def _features(classes: Sequence[str]) -> list[Column]:
-    surged_km, minutes = F.col("distance_km") * F.col("surge_multiplier"), F.col("estimated_ride_time_min")
-    per_class = [
-        F.when(F.col("vehicle_type") == name, term).otherwise(0.0)
-        for name in classes
-        for term in (F.lit(1.0), surged_km, minutes)
-    ]
-    return [surged_km, minutes, F.col("distance_km"), F.col("pickup_distance_km"), *per_class]
+def _features() -> list[Column]:
+    km = F.col("distance_km")
+    return [km, km * F.col("surge_multiplier"), F.col("estimated_ride_time_min"), F.col("pickup_distance_km")]
+
+
+def _fit_prices(rides: DataFrame) -> dict[str | None, LinearScore]:
+    """Least squares on the relative error, per class and, under `None`, for all rides together.
+
+    One aggregation gives every class's normal equations, which are five by five.
+    """
+    fare = F.col("fare_euros")
+    scale = F.greatest(fare, F.lit(MINIMUM_FARE))
+    terms = {f"term_{i}": term / scale for i, term in enumerate([F.lit(1.0), *_features(), fare])}
+    products = F.array(*(F.array(*(F.sum(F.col(a) * F.col(b)) for b in terms)) for a in list(terms)[:-1]))
+    sums = rides.withColumns(terms).rollup("vehicle_type").agg(F.count("*").alias("rides"), products.alias("products"))
+    fitted = sums.where((F.col("rides") >= _LEAST_RIDES_PER_CLASS) | F.col("vehicle_type").isNull())
+
+    prices = {}
+    for row in fitted.orderBy(F.desc("rides"), "vehicle_type").take(_MOST_CLASSES + 1):
+        equations = np.array(row.products)
+        intercept, *weights = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-10)[0].tolist()
+        prices[row.vehicle_type] = LinearScore(intercept, weights)
+    return prices
 
 
 @dataclass(frozen=True)
 class FareModel:
-    """A price list that is linear in surged distance, time and pickup leg, with corrections for `classes`."""
+    """Per vehicle class, a price list that is linear in distance, surged distance, time and pickup leg."""
 
-    classes: Sequence[str]
-    prices: LinearScore
+    prices: Mapping[str | None, LinearScore]
 
     @classmethod
     def fit(cls, training: DataFrame) -> Self:
         """Minimise the relative error, on which even a huge overcharge has little pull, then refit without outliers."""
         plausible = training.where(F.greatest(*map(F.abs, FARE_INPUTS)) <= _LARGEST_TRAINING_MEASURE)
-        sizes = plausible.groupBy("vehicle_type").count().orderBy(F.desc("count"), "vehicle_type").take(_MOST_CLASSES)
-        classes = [name for name, rides in sizes[1:] if rides >= _LEAST_RIDES_PER_CLASS]
-        features, fare = _features(classes), F.col("fare_euros")
-        if not sizes:
-            return cls(classes, LinearScore(MINIMUM_FARE, [0.0] * len(features)))
-
-        weight = F.pow(F.greatest(fare, F.lit(MINIMUM_FARE)), -2)
-        rough = fit_least_squares(plausible, features, fare, weight)
-        inliers = plausible.where(F.abs(rough.of(features) / fare - 1) <= _INLIER_SHARE)
-        return cls(classes, rough if inliers.isEmpty() else fit_least_squares(inliers, features, fare, weight))
+        # A fare at or below the minimum says nothing about the price of distance and time.
+        metered = plausible.where(F.col("fare_euros") > MINIMUM_FARE)
+        rough = cls(_fit_prices(metered))
+        inliers = metered.where(F.abs(rough.expected_fare() / F.col("fare_euros") - 1) <= _INLIER_SHARE)
+        return cls({**rough.prices, **_fit_prices(inliers)})
+
+    def expected_fare(self) -> Column:
+        """What a ride should cost; never less than the minimum fare, which is also all that an untrained model says."""
+        features = _features()
+        own = [
+            F.when(F.col("vehicle_type") == name, prices.of(features))
+            for name, prices in self.prices.items()
+            if name is not None
+        ]
+        common = self.prices[None].of(features) if self.prices else F.lit(MINIMUM_FARE)
+        return F.greatest(F.coalesce(*own, common), F.lit(MINIMUM_FARE))
 
     def predict(self, rides: DataFrame, outlier_factor: float = 1.5) -> DataFrame:
-        """Add `expected_fare`, and `outlier` where the fare exceeds it by more than `outlier_factor`."""
-        expected = F.greatest(self.prices.of(_features(self.classes)), F.lit(MINIMUM_FARE))
-        return rides.withColumn("expected_fare", expected).withColumn(
-            "outlier", F.col("fare_euros") > outlier_factor * F.col("expected_fare")
-        )
+        """Add `expected_fare`, and `outlier` where the fare is more than `outlier_factor` times that."""
+        priced = rides.withColumn("expected_fare", self.expected_fare())
+        return priced.withColumn("outlier", F.col("fare_euros") > outlier_factor * F.col("expected_fare"))

@@ -11,7 +11,9 @@ from fleetlake.functions import pricing
 from fleetlake.functions.numbers import clamp, without_nan
 from fleetlake.models.training import LinearScore, fit_log_odds
 from fleetlake.operators.rides import each_ride_once, timed_rides
+from fleetlake.operators.skew import look_up
 from fleetlake.operators.workload import assigned_rides
+from fleetlake.workspace import materialize
 
 LOW_RATING = 4.5
 
@@ -68,24 +70,21 @@ class LowRatingModel:
     @classmethod
     def fit(cls, training: DataFrame) -> Self:
         """Learn from rated rides. Each is judged by its driver's other rides, so that its own rating does not leak."""
-        records = (
-            assigned_rides(training)
-            .groupBy("driver_name")
-            .agg(F.count("*").alias("rated_rides"), F.sum("rating").alias("rating_sum"))
-        )
+        totals = F.count("*").alias("rated_rides"), F.sum("rating").alias("rating_sum")
+        records = materialize(assigned_rides(training).groupBy("driver_name").agg(*totals), "driver-records")
         names = ["rating", *_irritants()]
         rides, low, *averages = training.agg(F.count("*"), F.count_if("low_rating"), *map(F.avg, names)).first()
         typical = {name: average or 0.0 for name, average in zip(names, averages, strict=True)}
         features = _features(typical, F.col("rated_rides") - 1, F.col("rating_sum") - F.col("rating"))
         if low in (0, rides):
             return cls(records, typical, LinearScore(math.log((low + 1) / (rides - low + 1)), [0.0] * len(features)))
-        with_records = training.join(records, "driver_name", "left")
+        with_records = look_up(training, records, "driver_name", spread_by="request_id")
         return cls(records, typical, fit_log_odds(with_records, features, F.col("low_rating")))
 
     def predict(self, rides: DataFrame) -> DataFrame:
         """Add `risk`, from 0 to 1. An unknown driver counts as an average one."""
         log_odds = self.log_odds.of(_features(self.typical, F.col("rated_rides"), F.col("rating_sum")))
-        with_records = rides.join(self.records, "driver_name", "left")
+        with_records = look_up(rides, self.records, "driver_name", spread_by="request_id")
         return with_records.select(*rides.columns, (1 / (1 + F.exp(-log_odds))).alias("risk"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import DESTINATION, PICKUP, SERVICE_AREA, geodesic_km
-from fleetlake.functions.numbers import is_finite, round_half_up
+from fleetlake.functions.numbers import is_finite
 from fleetlake.operators.quantiles import exact_quantiles
 from fleetlake.operators.rides import each_ride_once, timed_rides
 
@@ -45,9 +45,9 @@ class RideTimeModel:
         """Take each hour's median pace, which bad records cannot drag. A thin hour takes the overall median."""
         paces = training.where(F.col("trip_km") >= _SHORTEST_TRAINING_KM).select(
             F.explode(F.array("hour", F.lit(_ANY_HOUR))).alias("hour"),
-            round_half_up(F.col("actual_min") / F.col("trip_km"), 3).alias("pace"),
+            (F.col("actual_min") / F.col("trip_km")).cast("float").alias("pace"),
         )
-        medians = exact_quantiles(paces, ["hour"], "pace", {"pace": 0.5})
+        medians = exact_quantiles(paces.where(is_finite("pace")), ["hour"], "pace", {"pace": 0.5})
         trusted = medians.where((F.col("count") >= _LEAST_RIDES_PER_HOUR) | (F.col("hour") == _ANY_HOUR))
         by_hour = dict(trusted.select("hour", F.greatest("pace", F.lit(0.0))).collect())
         return cls([by_hour.get(hour, by_hour.get(_ANY_HOUR, 0.0)) for hour in range(24)])

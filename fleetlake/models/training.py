@@ -6,7 +6,6 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,13 +37,6 @@ class LinearScore:
         return sum(terms, F.lit(self.intercept))
 
 
-def fit_least_squares(rows: DataFrame, features: Sequence[Column], target: Column, weight: Column) -> LinearScore:
-    """A weighted linear regression, solved in one pass over rows that must not be empty."""
-    examples = rows.select(feature_vector(features), target.alias("label"), weight.alias("weight"))
-    model = LinearRegression(solver="normal", weightCol="weight", regParam=_RIDGE).fit(examples)
-    return LinearScore(model.intercept, model.coefficients.toArray().tolist())
-
-
 def fit_log_odds(rows: DataFrame, features: Sequence[Column], outcome: Column) -> LinearScore:
     """A logistic regression over rows that must hold both outcomes."""
     examples = rows.select(feature_vector(features), outcome.cast("double").alias("label"))

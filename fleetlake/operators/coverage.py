@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import CELL, CITY_CENTRE, GLOBE, POSITION, SERVICE_AREA, Area, grid_cell, map_tile
@@ -79,25 +79,40 @@ def coverage_density(
 def coverage_tiles(reports: DataFrame, min_zoom: int = 11, max_zoom: int = 17, area: Area = SERVICE_AREA) -> DataFrame:
     """Reports, available reports and distinct drivers per web map tile at each zoom.
 
-    Reports are totalled per driver and finest tile first. A coarser tile is the finest one with low bits dropped.
+    A coarser tile is the finest one with its low bits dropped. Sorting the finest tiles that a driver visited by
+    their ancestors shows where the driver enters each of them. Those entries add up like any other count, so only
+    the totals of the finest tiles are multiplied by the zoom levels.
     """
-    finest = (
+
+    def ancestor(zoom: int) -> list[Column]:
+        return [F.shiftright(axis, max_zoom - zoom).alias(axis) for axis in ("tile_x", "tile_y")]
+
+    def number(x: Column, y: Column) -> Column:
+        return x.cast("long") * 2**max_zoom + y
+
+    zooms = {f"zoom_{zoom}": zoom for zoom in range(min_zoom, max_zoom + 1)}
+    visits = (
         reports.where(area.contains(POSITION))
         .groupBy(*map_tile(POSITION, max_zoom), "driver_id")
         .agg(F.count("*").alias("reports"), F.count_if(F.col("status") == AVAILABLE).alias("available_reports"))
+        .withColumns({name: number(*ancestor(zoom)) for name, zoom in zooms.items()})
+    )
+    # A driver has at most one row per finest tile of the area here, however many reports the driver sent.
+    nested = Window.partitionBy("driver_id").orderBy(*zooms)
+    totals = [F.sum(name).alias(name) for name in ("reports", "available_reports")]
+    finest = (
+        visits.withColumns({name: ~F.lag(name).over(nested).eqNullSafe(F.col(name)) for name in zooms})
+        .groupBy("tile_x", "tile_y")
+        .agg(*totals, *(F.count_if(name).alias(name) for name in zooms))
     )
     pyramid = [
-        F.struct(F.lit(zoom).alias("zoom"), *(F.shiftright(x, max_zoom - zoom).alias(x) for x in ("tile_x", "tile_y")))
-        for zoom in range(min_zoom, max_zoom + 1)
+        F.struct(F.lit(zoom).alias("zoom"), *ancestor(zoom), F.col(name).alias("drivers"))
+        for name, zoom in zooms.items()
     ]
     return (
-        finest.select(F.inline(F.array(*pyramid)), "driver_id", "reports", "available_reports")
+        finest.select(F.inline(F.array(*pyramid)), "reports", "available_reports")
         .groupBy("zoom", "tile_x", "tile_y")
-        .agg(
-            F.sum("reports").alias("reports"),
-            F.sum("available_reports").alias("available_reports"),
-            F.count_distinct("driver_id").alias("drivers"),
-        )
+        .agg(*totals, F.sum("drivers").alias("drivers"))
     )
 
 
@@ -117,10 +132,11 @@ def daily_driver_sketches(
 def active_driver_estimates(sketches: DataFrame) -> DataFrame:
     """`approx_drivers` per cell for each date and for the `period` "all", from the sketches alone."""
     periods = F.explode(F.array(F.col("report_date").cast("string"), F.lit("all")))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
         sketches.withColumn("period", periods)
         .groupBy(*CELL, "period")
-        .agg(F.sum("reports").alias("reports"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_drivers"))
+        .agg(F.sum("reports").alias("reports"), estimate.alias("approx_drivers"))
     )
 
 

@@ -5,16 +5,24 @@ drops each cell whose drivers must all be farther away than one driver it alread
 cell holds more than a few drivers, so the work per request grows only with the logarithm of the fleet's density.
 """
 
-import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions import ColumnOrName, as_column
-from fleetlake.functions.geo import PICKUP, POSITION, SERVICE_AREA, Point, geodesic_km
+from fleetlake.functions.geo import (
+    PICKUP,
+    POSITION,
+    ROUGH_ERROR,
+    SERVICE_AREA,
+    Point,
+    geodesic_km,
+    km_per_degree,
+    rough_km,
+)
 from fleetlake.functions.times import QUARTER_HOUR, time_slot
-from fleetlake.operators.ranking import latest_per
-from fleetlake.operators.rides import each_ride_once
+from fleetlake.operators.ranking import earliest_per, latest_per
 from fleetlake.operators.supply import AVAILABLE
 from fleetlake.schemas import REPORT_ORDER
 from fleetlake.workspace import materialize
@@ -23,14 +31,12 @@ from fleetlake.workspace import materialize
 _LEVEL_STEP = 2
 _LEVELS = range(5, 30, _LEVEL_STEP)
 
-# No degree of latitude is shorter, and a degree of longitude is at least this times the cosine of the latitude.
-_LEAST_KM_PER_DEGREE = 110.0
-
-# Allows for rounding, and for a box's nearest point lying slightly off the request's parallel.
-_SLACK = 1 + 1e-5
+# Cells and drivers are ruled out by rough distances, so the reach allows for their error on both sides.
+_SLACK = 1 + 3 * ROUGH_ERROR
 
 _CELL_KEY = ["slot", "y", "x"]
-_REQUEST = ["request_id", *PICKUP]
+_REQUEST = ["request_id", *PICKUP, "slot"]
+_ONE_DRIVER = Point("south", "southernmost_longitude")
 
 
 def _cell_index(degrees: ColumnOrName, level: int) -> Column:
@@ -62,24 +68,11 @@ def _levels_needed(drivers: DataFrame, cell_capacity: int) -> range:
     return _LEVELS
 
 
-def _cells_within_reach(requests: DataFrame, max_km: float) -> DataFrame:
-    reach_y = max_km / _LEAST_KM_PER_DEGREE
-    reach_x = reach_y / math.cos(math.radians(max(abs(SERVICE_AREA.south), abs(SERVICE_AREA.north))))
-
-    def indexes(name: str, reach: float) -> Column:
-        lowest, highest = (_cell_index(F.col(name) + side * reach, _LEVELS[0]) for side in (-1, 1))
-        return F.explode(F.sequence(lowest, highest))
-
-    rows = requests.withColumn("y", indexes(PICKUP.latitude, reach_y))
-    return rows.withColumn("x", indexes(PICKUP.longitude, reach_x))
-
-
-def _narrow(candidates: DataFrame, drivers: DataFrame, level: int, max_km: float) -> DataFrame:
-    """Replace each request's cells by their occupied parts at `level` that may hold its nearest driver."""
-    shift = 0 if level == _LEVELS[0] else _LEVEL_STEP
-    cells = (
+def _cells(drivers: DataFrame, level: int) -> DataFrame:
+    """Each occupied cell with the box around its drivers and the position of one of them."""
+    return (
         _in_cells(drivers, level)
-        .groupBy("slot", F.col("y").alias("part_y"), F.col("x").alias("part_x"))
+        .groupBy(*_CELL_KEY)
         .agg(
             F.min("latitude").alias("south"),
             F.max("latitude").alias("north"),
@@ -87,22 +80,49 @@ def _narrow(candidates: DataFrame, drivers: DataFrame, level: int, max_km: float
             F.max("longitude").alias("east"),
             F.min_by("longitude", "latitude").alias("southernmost_longitude"),
         )
-        .withColumns({"y": F.shiftright("part_y", shift), "x": F.shiftright("part_x", shift)})
+    )
+
+
+def _with_reach(requests: DataFrame, drivers: DataFrame, levels: range, max_km: float) -> DataFrame:
+    """Each distinct request with `reach_km`: how far to look, given one driver of each cell that it lies in."""
+    own_cells = F.array(*(F.struct(F.lit(level), *(_cell_index(axis, level) for axis in PICKUP)) for level in levels))
+    cells = reduce(DataFrame.unionByName, (_cells(drivers, k).withColumn("level", F.lit(k)) for k in levels))
+    return (
+        requests.select(*_REQUEST, F.inline(own_cells).alias("level", "y", "x"))
+        .join(cells, ["level", *_CELL_KEY], "left")
+        .groupBy(*_REQUEST)
+        .agg((F.least(F.min(rough_km(PICKUP, _ONE_DRIVER)), F.lit(max_km)) * _SLACK).alias("reach_km"))
+    )
+
+
+def _coarsest_cells(requests: DataFrame) -> DataFrame:
+    """Each request once for every coarsest cell within its reach."""
+    shortest_degrees = km_per_degree(SERVICE_AREA.south)[0], km_per_degree(SERVICE_AREA.north)[1]
+    for index, axis, km in zip(("y", "x"), PICKUP, shortest_degrees, strict=True):
+        lowest, highest = (_cell_index(F.col(axis) + side * F.col("reach_km") / km, _LEVELS[0]) for side in (-1, 1))
+        requests = requests.withColumn(index, F.explode(F.sequence(lowest, highest)))
+    return requests
+
+
+def _narrow(candidates: DataFrame, drivers: DataFrame, level: int) -> DataFrame:
+    """Replace each request's cells by their parts at `level` that may hold its nearest driver; shorten its reach."""
+    parts = (
+        _cells(drivers, level)
+        .withColumnsRenamed({"y": "part_y", "x": "part_x"})
+        .withColumns({"y": F.shiftright("part_y", _LEVEL_STEP), "x": F.shiftright("part_x", _LEVEL_STEP)})
     )
     nearest_in_box = Point(
         F.least(F.greatest(PICKUP.latitude, "south"), "north"), F.least(F.greatest(PICKUP.longitude, "west"), "east")
     )
-    bounded = candidates.join(cells, _CELL_KEY).select(
-        *_REQUEST,
-        "slot",
-        F.col("part_y").alias("y"),
-        F.col("part_x").alias("x"),
-        geodesic_km(PICKUP, nearest_in_box).alias("at_least_km"),
-        geodesic_km(PICKUP, Point("south", "southernmost_longitude")).alias("one_driver_km"),
+    within_reach = rough_km(PICKUP, nearest_in_box) <= F.col("reach_km")
+    best_known = F.min(rough_km(PICKUP, _ONE_DRIVER)).over(Window.partitionBy("request_id"))
+    return (
+        candidates.join(parts, _CELL_KEY)
+        .where(within_reach)
+        .withColumn("reach_km", F.least("reach_km", best_known * _SLACK))
+        .where(within_reach)
+        .select(*_REQUEST, "reach_km", F.col("part_y").alias("y"), F.col("part_x").alias("x"))
     )
-    to_beat = F.least(F.min("one_driver_km").over(Window.partitionBy("request_id")), F.lit(max_km))
-    promising = bounded.withColumn("to_beat_km", to_beat).where(F.col("at_least_km") <= F.col("to_beat_km") * _SLACK)
-    return promising.select(*_REQUEST, *_CELL_KEY)
 
 
 def nearest_available_driver(
@@ -110,29 +130,26 @@ def nearest_available_driver(
     reports: DataFrame,
     max_km: float = 3.0,
     window_seconds: int = QUARTER_HOUR,
-    cell_capacity: int = 32,
+    cell_capacity: int = 64,
 ) -> DataFrame:
     """`driver_id` and `distance_km` for each timed request in the service area; null if nobody is within `max_km`.
 
     Candidates are the drivers whose last report in the previous whole window says available, inside the area. The
     lowest id wins a tie. `cell_capacity` only trades levels against comparisons and never changes the result.
     """
-    pickups = each_ride_once(
-        requests.where(SERVICE_AREA.contains(PICKUP)),
-        *PICKUP,
-        (time_slot("event_time", window_seconds) - 1).alias("slot"),
-    )
+    previous_slot = time_slot("event_time", window_seconds) - 1
+    pickups = requests.where(SERVICE_AREA.contains(PICKUP)).withColumn("slot", previous_slot)
     drivers = materialize(_waiting_drivers(reports, window_seconds), "waiting-drivers")
     levels = _levels_needed(drivers, cell_capacity)
 
-    candidates = _cells_within_reach(pickups, max_km)
-    for level in levels:
-        candidates = _narrow(candidates, drivers, level, max_km)
-
-    nearest = (
+    candidates = _coarsest_cells(_with_reach(pickups, drivers, levels, max_km))
+    for level in levels[1:]:
+        candidates = _narrow(candidates, drivers, level)
+    contenders = (
         candidates.join(_in_cells(drivers, levels[-1]), _CELL_KEY)
-        .groupBy("request_id")
-        .agg(F.min(F.struct(geodesic_km(PICKUP, POSITION).alias("distance_km"), "driver_id")).alias("nearest"))
-        .where(F.col("nearest.distance_km") <= max_km)
+        .where(rough_km(PICKUP, POSITION) <= F.col("reach_km"))
+        .select("request_id", "driver_id", geodesic_km(PICKUP, POSITION).alias("distance_km"))
     )
-    return pickups.join(nearest, "request_id", "left").select("request_id", "nearest.driver_id", "nearest.distance_km")
+    nearest = earliest_per(contenders, ["request_id"], ["distance_km", "driver_id"])
+    in_range = nearest.where(F.col("distance_km") <= max_km)
+    return pickups.select("request_id").distinct().join(in_range, "request_id", "left")

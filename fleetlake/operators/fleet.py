@@ -1,5 +1,7 @@
 """What the driver log and the rides say about each driver: state, history, time use, movement and identity."""
 
+import sys
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from fleetlake.operators.graphs import connected_components
 from fleetlake.operators.ranking import latest_per
 from fleetlake.operators.rides import each_ride_once
 from fleetlake.operators.sequences import Last, Total, along_driver_log, look_back, with_preceding_report
+from fleetlake.operators.skew import look_up
 from fleetlake.operators.supply import AVAILABLE, BUSY
 from fleetlake.operators.workload import assigned_rides
 from fleetlake.schemas import REPORT_ORDER
@@ -33,27 +36,29 @@ def profile_history(reports: DataFrame) -> DataFrame:
     log = reports.select("driver_id", *REPORT_ORDER, F.struct(*PROFILE).alias("profile"))
     compared = along_driver_log(log, previous=Last(F.col("profile")), earlier=Total(F.lit(1)))
 
-    # Only the reports that open a version go on. Each driver's other reports shrink to one row with the last place.
-    opening = F.when(~F.col("profile").eqNullSafe(F.col("previous")), F.struct("event_time", "earlier", "profile"))
+    # Only the reports that open a version go on, with one closing row per driver that stands after the last report.
+    opens_version = ~F.col("profile").eqNullSafe(F.col("previous"))
+    opening = F.when(opens_version, F.struct("event_time", "earlier", "profile"))
     marks = materialize(
         compared.groupBy("driver_id", opening.alias("opening")).agg(F.max("earlier").alias("last")), "profile-changes"
     )
-    totals = marks.groupBy("driver_id").agg((F.max("last") + 1).alias("total"), F.count("opening").alias("versions"))
-    versions = look_back(
-        marks.where(F.col("opening").isNotNull()).select("driver_id", "opening.*"),
+    closings = marks.groupBy("driver_id").agg((F.max("last") + 1).alias("earlier"))
+    openings = marks.where(F.col("opening").isNotNull()).select("driver_id", "opening.*")
+    boundaries = look_back(
+        openings.unionByName(closings, allowMissingColumns=True),
         ["driver_id"],
-        [-F.col("earlier")],
-        -time_slot("event_time", MINUTE),
-        following=Last(F.struct("event_time", "earlier")),
-        later_versions=Total(F.lit(1)),
+        ["earlier"],
+        F.coalesce(time_slot("event_time", MINUTE), F.lit(sys.maxsize)),
+        ended=Last(F.struct("event_time", "earlier", "profile")),
+        version=Total(F.lit(1)),
     )
-    return versions.join(totals, "driver_id").select(
+    return boundaries.where(F.col("version") > 0).select(
         "driver_id",
-        (F.col("versions") - F.col("later_versions")).alias("version"),
-        "profile.*",
-        F.col("event_time").alias("valid_from"),
-        F.col("following.event_time").alias("valid_to"),
-        (F.coalesce("following.earlier", "total") - F.col("earlier")).alias("reports"),
+        "version",
+        "ended.profile.*",
+        F.col("ended.event_time").alias("valid_from"),
+        F.col("event_time").alias("valid_to"),
+        (F.col("earlier") - F.col("ended.earlier")).alias("reports"),
     )
 
 
@@ -149,7 +154,8 @@ def identity_groups(reports: DataFrame, rides: DataFrame) -> DataFrame:
     aliases = materialize(reports.select("driver_id", "driver_name").distinct(), "aliases")
     # Linking each bearer of a name to its lowest bearer connects them all without forming their pairs.
     names = aliases.groupBy("driver_name").agg(F.min("driver_id").alias("node"))
-    roots = connected_components(aliases.join(names, "driver_name").select("driver_id", "node"))
+    links = look_up(aliases, names, "driver_name", spread_by="driver_id").select("driver_id", "node")
+    roots = connected_components(links)
 
     def with_group(rows: DataFrame) -> DataFrame:
         return rows.join(roots, "node", "left").withColumn("group_id", F.coalesce("root", "node"))
@@ -166,7 +172,8 @@ def identity_groups(reports: DataFrame, rides: DataFrame) -> DataFrame:
             F.coalesce(F.sum("count"), F.lit(0)).alias("group_rides"),
         )
     )
-    return members.join(sizes, "group_id").select(F.col("node").alias("driver_id"), *sizes.columns)
+    sized = look_up(members, sizes, "group_id", spread_by="node")
+    return sized.select(F.col("node").alias("driver_id"), *sizes.columns)
 
 
 def reconcile_roster(entries: DataFrame, reports: DataFrame) -> DataFrame:

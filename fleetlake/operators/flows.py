@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions import ColumnOrName, as_column
 from fleetlake.functions.geo import CELL, DESTINATION, GLOBE, PICKUP, SERVICE_AREA, grid_cell
 from fleetlake.functions.means import means
-from fleetlake.operators.graphs import connected_components, stationary_distribution
+from fleetlake.operators.graphs import connected_components, page_rank
 from fleetlake.workspace import materialize
 
 ORIGIN = ("from_y", "from_x")
@@ -16,9 +16,6 @@ TARGET = ("to_y", "to_x")
 _FORWARD_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
 _CELLS_PER_ROW = 2**32
 
-# A state for a car that is about to reappear anywhere. No cell has this number.
-_RELOCATING = 2**63 - 1
-
 
 def _cell_number(y: ColumnOrName, x: ColumnOrName) -> Column:
     """One number per cell, ordered by row and then by column."""
@@ -94,23 +91,11 @@ def hot_regions(rides: DataFrame, cell_degrees: float = 0.002, factor: float = 2
 def fleet_drift(rides: DataFrame, cell_degrees: float = 0.005, follow_chance: float = 0.85) -> DataFrame:
     """The long-run `fleet_share` of each cell, for cars that follow a trip observed from their cell.
 
-    A car does so with `follow_chance`. Otherwise, or if no trip starts in its cell, it moves to a random cell. Those
-    moves pass through one extra state, which takes two links per cell instead of one per pair of cells.
+    A car does so with `follow_chance`. Otherwise, or if no trip starts in its cell, it moves to a random cell. The
+    service area has about 3,000 cells of the default size, however many rides there are.
     """
     routes = materialize(_routes(rides, cell_degrees).withColumn("share", _origin_share()), "routes")
     ends = routes.select(*ORIGIN, "total_rides").union(routes.select(*TARGET, F.lit(0))).toDF(*CELL, "rides")
-    cells = ends.groupBy(*CELL).agg(F.sum("rides").alias("pickups")).withColumn("state", _cell_number(*CELL))
-    cell_count = cells.count()
-    if not cell_count:
-        return cells.select(*CELL, "pickups", F.lit(0.0).alias("fleet_share"))
-
-    following = routes.select(_cell_number(*ORIGIN), _cell_number(*TARGET), follow_chance * F.col("share"))
-    leaving = cells.select("state", F.lit(_RELOCATING), F.when(F.col("pickups") > 0, 1 - follow_chance).otherwise(1.0))
-    # Lingering in the extra state does not change the cells' shares, but stops the iteration from oscillating.
-    lingering = rides.sparkSession.range(1).select(F.lit(_RELOCATING), F.lit(_RELOCATING), F.lit(0.5))
-    arriving = cells.select(F.lit(_RELOCATING), "state", F.lit(0.5 / cell_count))
-    moves = following.union(leaving).union(lingering).union(arriving).toDF("state", "next_state", "chance")
-
-    weights = stationary_distribution(moves).where(F.col("state") != _RELOCATING)
-    share = F.col("weight") / weights.agg(F.sum("weight")).scalar()
-    return cells.join(weights, "state").select(*CELL, "pickups", share.alias("fleet_share"))
+    cells = ends.groupBy(*CELL).agg(F.sum("rides").alias("pickups")).withColumn("node", _cell_number(*CELL))
+    links = routes.select(_cell_number(*ORIGIN).alias("node"), _cell_number(*TARGET).alias("target"), "share")
+    return page_rank(cells, links, follow_chance).select(*CELL, "pickups", F.col("rank").alias("fleet_share"))

@@ -1,16 +1,18 @@
-"""Iterative graph computations as joins and aggregations. Each pass is written to the shared folder."""
+"""Iterative graph computations as joins and aggregations."""
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.operators.skew import look_up
 from fleetlake.workspace import materialize
 
-_STEPS_PER_PASS = 8
+MOST_RANKED_NODES = 200_000
 
 
 def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -30,7 +32,8 @@ def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest node of its neighbourhood."""
     lowest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return links.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root")).distinct()
+    relinked = look_up(links, lowest, "root", spread_by="node")
+    return relinked.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -62,31 +65,49 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         links = _small_star(_large_star(links))
 
 
-def stationary_distribution(moves: DataFrame, tolerance: float = 1e-9, most_steps: int = 2000) -> DataFrame:
-    """The long-run `weight` of each `state` of a Markov chain, up to a common factor, by power iteration.
+def _solve(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, tolerance: float) -> np.ndarray:
+    """The `x` with `multiply(x) = target`, by GMRES: the best blend of the directions that repeated products give."""
+    directions, images = [target / np.linalg.norm(target)], []
+    for _ in range(len(target)):
+        images.append(multiply(directions[-1]))
+        basis, reached = np.column_stack(directions), np.column_stack(images)
+        blend = np.linalg.lstsq(reached, target, rcond=None)[0]
+        if np.abs(reached @ blend - target).max() <= tolerance:
+            return basis @ blend
+        directions.append(np.linalg.qr(np.column_stack([basis, images[-1]]))[0][:, -1])
+    raise ArithmeticError(f"No solution within {tolerance}.")
 
-    `moves` has the columns `state`, `next_state` and `chance`. Each state's chances must sum to 1, and the chain
-    must be irreducible and aperiodic. Iteration ends when one step changes no weight by more than `tolerance` of it.
+
+def page_rank(nodes: DataFrame, links: DataFrame, damping: float, tolerance: float = 1e-9) -> DataFrame:
+    """`nodes` with the long-run `rank` of each `node`, to within a relative `tolerance`.
+
+    With the chance `damping`, a walker follows one of `links` from its `node` to a `target`, each with its `share`.
+    Otherwise, and always from a node without links, it jumps to any node.
+
+    This is for graphs with many links but few nodes, like the cells of a map: the links stay on the cluster, where
+    each step is one aggregation without a shuffle, and one number per node comes back. Solving for the fixed point
+    takes about a third of the steps that iterating towards it would.
     """
-    moves = materialize(moves, "moves")
-
-    def step(weights: DataFrame) -> DataFrame:
-        # Starting from the weights of two consecutive steps keeps `previous` one step behind `weight`.
-        return (
-            moves.join(weights, "state")
-            .groupBy(F.col("next_state").alias("state"))
-            .agg(*(F.sum(F.col(name) * F.col("chance")).alias(name) for name in ("weight", "previous")))
-        )
-
-    weights = moves.groupBy(F.col("next_state").alias("state")).agg(
-        F.sum("chance").alias("weight"), F.lit(1.0).alias("previous")
-    )
-    for _ in range(0, most_steps, _STEPS_PER_PASS):
-        for _ in range(_STEPS_PER_PASS):
-            weights = step(weights)
-        progress = Observation()
-        moving = F.abs(F.col("weight") - F.col("previous")) > tolerance * F.col("weight")
-        weights = materialize(weights.observe(progress, F.count_if(moving).alias("moving")), "weights")
-        if not progress.get["moving"]:
-            return weights.select("state", "weight")
-    raise RuntimeError(f"The distribution did not settle within {most_steps} steps.")
+    ids = [row.node for row in nodes.select("node").orderBy("node").take(MOST_RANKED_NODES + 1)]
+    if len(ids) > MOST_RANKED_NODES:
+        raise ValueError(f"Cannot rank more than {MOST_RANKED_NODES} nodes.")
+    if not ids:
+        return nodes.withColumn("rank", F.lit(0.0))
+    places = F.broadcast(nodes.sparkSession.createDataFrame(pa.table({"node": ids, "place": range(len(ids))})))
+
+    def at_place(vector: np.ndarray) -> Column:
+        # One JSON literal reaches the JVM in a single call, where a list would take one per element.
+        return F.get(F.from_json(F.lit(json.dumps(vector.tolist())), "array<double>"), F.col("place").cast("int"))
+
+    by_target = links.join(places, "node").repartition("target").persist()
+    try:
+
+        def less_inflow(weights: np.ndarray) -> np.ndarray:
+            inflow = dict(by_target.groupBy("target").agg(F.sum(F.col("share") * at_place(weights))).collect())
+            return weights - damping * np.array([inflow.get(node, 0.0) for node in ids])
+
+        # Jumps give every node the same amount, so the ranks are proportional to the weights with one unit of it.
+        ranks = _solve(less_inflow, np.ones(len(ids)), tolerance)
+    finally:
+        by_target.unpersist()
+    return nodes.join(places, "node").withColumn("rank", at_place(ranks / ranks.sum())).drop("place")

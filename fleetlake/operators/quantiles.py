@@ -1,7 +1,8 @@
 """Exact quantiles of groups of any size.
 
 Spark's `percentile` holds all of a group's distinct values in one task's memory. Here the values are counted in
-narrow bands first, and only the few bands that hold a wanted rank are looked into.
+narrow bands first, and only the few bands that hold a wanted rank are looked into. A task then sees one band's
+distinct values, which for cents, microseconds or 32-bit floats do not grow with the number of rows.
 """
 
 import functools

@@ -46,4 +46,5 @@ def busiest_drivers_per_filter(rides: DataFrame, filters: DataFrame) -> DataFram
 
 def vehicle_type_options(rows: DataFrame) -> DataFrame:
     """The distinct classes that a filter can offer, with their `place` in code point order."""
-    return rows.select("vehicle_type").distinct().withColumn("place", F.row_number().over(Window.orderBy("vehicle_type")))
+    classes = rows.select("vehicle_type").distinct()
+    return classes.withColumn("place", F.row_number().over(Window.orderBy("vehicle_type")))

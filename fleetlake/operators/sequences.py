@@ -13,14 +13,9 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions import ColumnOrName
 from fleetlake.functions.times import MINUTE, time_slot
+from fleetlake.operators.skew import hot_key_test
 from fleetlake.schemas import REPORT_ORDER
 
-HOT_KEY_ROWS_SETTING = "spark.fleetlake.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 20_000
-
-# Only the largest keys are sliced. Any other then holds less than 1/4096 of the rows and takes the plain window.
-_MOST_HOT_KEYS = 4096
-
 
 @dataclass(frozen=True)
 class Last:
@@ -48,14 +43,6 @@ class Total:
         return F.coalesce(F.sum(name).over(earlier), F.lit(0))
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The 64-bit hashes of the keys with too many rows for one task."""
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    largest = sizes.where(F.col("count") > threshold).orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
-    return [row.key_hash for row in largest.collect()]
-
-
 def _accumulate(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], running: Mapping[str, Last | Total]
 ) -> DataFrame:
@@ -94,10 +81,9 @@ def look_back(
     def whole_keys(part: DataFrame) -> DataFrame:
         return _accumulate(part.repartition(*keys).distinct().withColumns(values), keys, order, running)
 
-    hot_hashes = hot_key_hashes(rows, keys)
-    if not hot_hashes:
+    is_hot = hot_key_test(rows, keys)
+    if is_hot is None:
         return whole_keys(rows)
-    is_hot = F.xxhash64(*keys).isin(hot_hashes)
     hot = _accumulate_in_slices(rows.where(is_hot).distinct().withColumns(values), keys, order, slice_of, running)
     return whole_keys(rows.where(~is_hot)).unionByName(hot)
 

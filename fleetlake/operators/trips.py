@@ -9,7 +9,7 @@ from fleetlake.functions import pricing
 from fleetlake.functions.geo import DESTINATION, PICKUP, POSITION, SERVICE_AREA, Point, geodesic_km
 from fleetlake.functions.numbers import in_units, is_finite, round_half_up
 from fleetlake.functions.times import QUARTER_HOUR, floor_time
-from fleetlake.operators.rides import each_ride_once, with_event_time
+from fleetlake.operators.rides import each_ride_once, with_event_time, without_copies
 from fleetlake.operators.sequences import with_preceding_report
 from fleetlake.operators.supply import surge_by_window
 from fleetlake.schemas import RIDE
@@ -75,8 +75,8 @@ def quote_fares(requests: DataFrame, tariffs: DataFrame) -> DataFrame:
     return trips.join(tariffs, "vehicle_type", "left").select("request_id", round_half_up(fare, 2).alias("fare_euros"))
 
 
-def screen_requests(requests: DataFrame, tariffs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split requests into those that can be priced, with time and tariff, and the others, with the first `reason`."""
+def screen_requests(requests: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Each distinct request with its time and tariff, and the first `reason` why it cannot be priced, if any."""
     requirements = {
         "bad_timestamp": F.col("event_time").isNotNull(),
         "outside_area": SERVICE_AREA.contains(PICKUP, DESTINATION),
@@ -84,14 +84,11 @@ def screen_requests(requests: DataFrame, tariffs: DataFrame) -> tuple[DataFrame,
         "unknown_class": F.col("class_multiplier").isNotNull(),
     }
     reason = F.coalesce(*(F.when(met, None).otherwise(name) for name, met in requirements.items()))
-    screened = with_event_time(requests).join(tariffs, "vehicle_type", "left").withColumn("reason", reason)
-    accepted = screened.where(F.col("reason").isNull()).drop("reason")
-    rejected = screened.where(F.col("reason").isNotNull()).select(*requests.columns, "reason").distinct()
-    return accepted, rejected
+    return with_event_time(without_copies(requests)).join(tariffs, "vehicle_type", "left").withColumn("reason", reason)
 
 
 def price_trips(accepted: DataFrame, reports: DataFrame) -> DataFrame:
-    """One finished ride, with its `event_time`, per request that `screen_requests` accepted.
+    """One finished ride, with its `event_time`, per row of `screen_requests` that has no `reason`.
 
     Surge comes from these requests and the available drivers of the same quarter hour. The ride record has no null
     for a number, so an unknown pickup leg becomes 0 and a missing rating NaN. Numbers stay doubles until encoded.

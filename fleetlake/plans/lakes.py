@@ -56,9 +56,7 @@ def hourly_rollup_merge(spark: SparkSession, data_dir: str, output: str | None =
 
 def ride_lake_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite the ride lake as a compact table by day with each ride once, and return each day's before and after."""
-    output = output or new_folder(spark, "compacted")
-    compacted = housekeeping.compact_rides(spark, table_path(data_dir, "rides"), output)
-    return housekeeping.compaction_summary(read_table(spark, data_dir, "rides"), compacted)
+    return housekeeping.compact_rides(spark, table_path(data_dir, "rides"), output or new_folder(spark, "compacted"))
 
 
 def lake_inventory(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

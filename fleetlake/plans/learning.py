@@ -32,7 +32,8 @@ def ride_time_model(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """The actual and predicted duration of each later ride. The error against a baseline is reported."""
-    training, later = split_at(materialize(ride_time.examples(read_table(spark, data_dir, "rides")), "examples"), cutoff)
+    examples = materialize(ride_time.examples(read_table(spark, data_dir, "rides")), "examples")
+    training, later = split_at(examples, cutoff)
     predicted = ride_time.RideTimeModel.fit(training).predict(later)
     report(spark, output or new_folder(spark, "ride-time"), "evaluation", ride_time.evaluate(training, predicted))
     return predicted.select("request_id", "actual_min", "predicted_min")

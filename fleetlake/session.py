@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs. No result depends on them."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,8 @@ _COMMON_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression is most of the cost of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Large Arrow batches flow both ways at once, which can stall a loopback TCP connection on some Linux kernels.
+    "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
     "spark.ui.enabled": "false",
 }
 

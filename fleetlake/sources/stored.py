@@ -89,6 +89,9 @@ class InsertOnlyTable(Versions):
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add those of `rows`, which must have distinct keys, whose key is new. Repeating a call adds nothing."""
-        missing = rows.join(self.read().select(*self.keys), list(self.keys), "left_anti")
+        keys = list(self.keys)
+        # Narrowing the table to the offered keys first lets Spark leave it unshuffled when they are few.
+        known = self.read().select(*keys).join(rows, keys, "left_semi")
+        missing = rows.join(known, keys, "left_anti")
         with self.new_version() as folder:
             missing.select(*self.schema.names).write.parquet(folder)

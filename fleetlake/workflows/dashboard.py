@@ -1,13 +1,12 @@
 """Refresh the tables behind every panel of the dashboard."""
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.concurrency import map_together
 from fleetlake.operators import coverage, hourly, workload
 from fleetlake.operators.rides import RideFilter, timed_rides, with_event_time
 from fleetlake.operators.saved_filters import vehicle_type_options
@@ -18,17 +17,6 @@ from fleetlake.sources.stored import Versions
 from fleetlake.workspace import materialize
 
 
-def _write_together(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
-    """Write independent tables at the same time, so that the small ones fill the gaps left by the large ones."""
-
-    @inheritable_thread_target(spark)
-    def write(name: str) -> None:
-        tables[name].write.parquet(f"{folder}/{name}")
-
-    with ThreadPoolExecutor(len(tables)) as pool:
-        list(pool.map(write, tables))
-
-
 def refresh_dashboard(
     spark: SparkSession,
     ride_lake: str,
@@ -54,7 +42,7 @@ def refresh_dashboard(
         "vehicle_types": vehicle_type_options(totals),
     }
     with Versions(spark, output).new_version() as folder:
-        _write_together(spark, panels, folder)
+        map_together(spark, lambda name: panels[name].write.parquet(f"{folder}/{name}"), panels)
         untimed = totals.where(F.col("hour").isNull()).agg(F.sum("total_rides")).first()[0]
         report(spark, folder, "refresh", {"rides_with_invalid_timestamp": untimed or 0})
     return {name: spark.read.schema(panel.schema).parquet(f"{folder}/{name}") for name, panel in panels.items()}

@@ -1,20 +1,21 @@
 """Keep the lakes in shape: validate, lay out by day, compact, and take stock."""
 
-import math
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlake.functions.numbers import is_finite
 from fleetlake.functions.times import day_label, parse_timestamp
 from fleetlake.operators.quality import with_broken_rules
+from fleetlake.operators.rides import without_copies
 from fleetlake.schemas import DRIVER, RIDE
 from fleetlake.sources.lake import QUARANTINED, data_files, read_lake, read_prefix, uncommitted_files
 from fleetlake.sources.roster import roster_entries, unreadable_rosters
 from fleetlake.sources.stored import SnapshotTable
+from fleetlake.workspace import materialize
 
 DEFAULT_FILE_BYTES = 256 * 2**20
 
@@ -39,35 +40,46 @@ def load_rosters(roster_files: DataFrame, output: str) -> DataFrame:
     return SnapshotTable(spark, f"{output}/roster").replace(entries)
 
 
+def _with_ride_day(rides: DataFrame) -> DataFrame:
+    return rides.withColumn("event_time", parse_timestamp("timestamp")).withColumn("ride_day", day_label("event_time"))
+
+
+def _files_per_day(rides: DataFrame, files_in_all: float) -> DataFrame:
+    """Per `ride_day`: its `rows_before`, its share of the `files`, and the number of its `first_file`."""
+    days = rides.groupBy("ride_day").agg(F.count("*").alias("rows_before"))
+    share = F.col("rows_before") / F.sum("rows_before").over(Window.partitionBy())
+    first_file = F.sum("files").over(Window.orderBy("ride_day")) - F.col("files")
+    return days.withColumn("files", F.ceil(share * files_in_all)).withColumn("first_file", first_file)
+
+
 def compact_rides(spark: SparkSession, lake: str, output: str, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
     """Rewrite a ride lake with each ride once, a typed `event_time` and one folder per `ride_day`.
 
-    Cutting the rides into equal ranges of time gives files of about `file_bytes` however uneven the days are, and
-    lets time filters skip most of them. The lake is left as it is; a rerun replaces the output.
+    Each day gets as many files of about `file_bytes` as its share of the lake needs, and each file a task of its
+    own, however uneven the days are. The lake is left as it is, and a rerun replaces the output. Returns each day's
+    rows before and after, with a fare total and time range to check it by.
     """
-    lake_bytes = data_files(spark, lake).agg(F.sum("bytes")).first()[0] or 1
-    layout = ("ride_day", "event_time", "request_id")
+    rides = read_lake(spark, lake, RIDE)
+    lake_bytes = data_files(spark, lake).agg(F.sum("bytes")).first()[0] or 0
+    days = materialize(_files_per_day(_with_ride_day(rides), lake_bytes / file_bytes), "ride-days")
+    file_count = days.agg(F.sum("files")).first()[0] or 1
+    file_number = (F.col("first_file") + F.pmod(F.xxhash64("request_id"), "files")).cast("int")
     compacted = (
-        read_lake(spark, lake, RIDE)
-        .dropDuplicates(["request_id"])
-        .withColumn("event_time", parse_timestamp("timestamp"))
-        .withColumn("ride_day", day_label("event_time"))
-        .repartitionByRange(math.ceil(lake_bytes / file_bytes), *layout)
-        .sortWithinPartitions(*layout)
+        _with_ride_day(without_copies(rides))
+        .join(days, "ride_day", "left")
+        .repartitionById(file_count, file_number)
+        .select(*RIDE.names, "event_time", "ride_day")
+        .sortWithinPartitions("ride_day", "event_time")
     )
-    return SnapshotTable(spark, output).replace(compacted, partition_by=["ride_day"])
-
+    stored = SnapshotTable(spark, output).replace(compacted, partition_by=["ride_day"])
 
-def compaction_summary(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per day, the rows before and after `compact_rides`, with a fare total and time range to check it by."""
-    day = day_label(parse_timestamp("timestamp")).alias("ride_day")
-    kept = after.groupBy("ride_day").agg(
+    kept = stored.groupBy("ride_day").agg(
         F.count("*").alias("rows_after"),
         F.sum(F.when(is_finite("fare_euros"), F.col("fare_euros")).otherwise(0.0)).alias("fare_sum"),
         F.min("event_time").alias("first_ride"),
         F.max("event_time").alias("last_ride"),
     )
-    return before.groupBy(day).agg(F.count("*").alias("rows_before")).join(kept, "ride_day", "left")
+    return days.select("ride_day", "rows_before").join(kept, "ride_day", "left")
 
 
 def write_by_day(rows: DataFrame, instant: Column, output: str) -> str:

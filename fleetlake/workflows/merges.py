@@ -10,6 +10,7 @@ from fleetlake.functions.means import means_of_partials, merged_partials, partia
 from fleetlake.functions.times import HOUR, floor_time, parse_timestamp, utc_date
 from fleetlake.operators.fleet import current_reports
 from fleetlake.operators.ranking import earliest_per
+from fleetlake.operators.rides import without_copies
 from fleetlake.schemas import DRIVER, DRIVER_REPORT, MESSAGE_ORDER, REPORT_ORDER, RIDE
 from fleetlake.sources.avro import BROKEN_MESSAGE, broken_messages, decode_messages, intact_records, read_records
 from fleetlake.sources.stored import InsertOnlyTable, SnapshotTable
@@ -37,7 +38,7 @@ class RideTable:
 
     def load(self, rides: DataFrame) -> None:
         """Add the rides of a lake that the table lacks."""
-        self.rides.insert_missing(rides.dropDuplicates(["request_id"]).withColumn("origin", F.lit("lake")))
+        self.rides.insert_missing(without_copies(rides).withColumn("origin", F.lit("lake")))
 
     def merge(self, messages: DataFrame) -> None:
         """Add the first message of each ride that the table lacks."""

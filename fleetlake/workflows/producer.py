@@ -9,6 +9,7 @@ from fleetlake.schemas import DRIVER, RIDE
 from fleetlake.sources.avro import encode_records
 from fleetlake.sources.stored import SnapshotTable
 from fleetlake.sources.topics import Topic
+from fleetlake.workspace import materialize
 
 
 def publish_rides(rides: DataFrame, topic: Topic) -> None:
@@ -29,8 +30,8 @@ def price_and_publish(
     They are stored as `priced` under `output` before anything is sent, and the rest as `quarantine`, with a reason.
     """
     spark = requests.sparkSession
-    accepted, rejected = screen_requests(requests, tariffs)
-    SnapshotTable(spark, f"{output}/quarantine").replace(rejected)
-    priced = SnapshotTable(spark, f"{output}/priced").replace(price_trips(accepted, reports))
+    screened, rejected = materialize(screen_requests(requests, tariffs), "requests"), F.col("reason").isNotNull()
+    SnapshotTable(spark, f"{output}/quarantine").replace(screened.where(rejected).select(*requests.columns, "reason"))
+    priced = SnapshotTable(spark, f"{output}/priced").replace(price_trips(screened.where(~rejected), reports))
     publish_rides(priced, topic)
     return priced

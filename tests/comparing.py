@@ -1,5 +1,6 @@
 """Compare Spark results with DuckDB's, and collect them in forms that are easy to assert on."""
 
+import json
 import math
 from pathlib import Path
 
@@ -48,6 +49,11 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return _tuples((frame.select(*columns) if columns else frame).toArrow())
 
 
+def reports_in(folder: Path) -> list[dict]:
+    """The run reports that jobs left anywhere under a folder, oldest first."""
+    return [json.loads(path.read_text()) for path in sorted(folder.glob("**/reports/*.json"))]
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Equal as bags of rows. NaN equals NaN, and floats may differ by summation order."""
     assert len(actual) == len(expected)

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from fleetlake.operators.sequences import HOT_KEY_ROWS_SETTING
+from fleetlake.operators.skew import HOT_KEY_ROWS_SETTING
 from fleetlake.session import local_session
 from fleetlake.sources.tables import TABLE_SCHEMAS
 from tests.builders import deliver

@@ -82,7 +82,8 @@ class OddTables(random.Random):
             "payment_method": "Cash",
             "raw_rating": self.mostly(self.uniform(2.5, 5.5), ODD_RATINGS, 0.4),
         }
-        return booking | quote | self.mostly({}, [stays_put, {"destination_latitude": None}, {"pickup_longitude": None}])
+        odd_ends = [stays_put, {"destination_latitude": None}, {"pickup_longitude": None}]
+        return booking | quote | self.mostly({}, odd_ends)
 
     def report(self, number: int) -> dict:
         driver = self.mostly(self.randrange(len(NAMES)), [0], 0.33)
@@ -101,7 +102,8 @@ class OddTables(random.Random):
 
     def damaged(self, sent: dict) -> dict:
         whole = sent["msg_value"]
-        damage = [None, b"", whole[:-1], whole + b"\0", b'{"id": 1}', varint(60000) + whole[1:], b"\x02\xff" + whole[1:]]
+        false_length, bad_text = varint(60000) + whole[1:], whole[:1] + b"\xff" + whole[2:]
+        damage = [None, b"", whole[:-1], whole + b"\0", b'{"id": 1}', false_length, bad_text]
         return sent | {"msg_value": self.mostly(whole, damage, 0.08)}
 
     def roster(self) -> str:
@@ -111,7 +113,8 @@ class OddTables(random.Random):
             entry = {name: value for name, value in flat.items() if name not in ("latitude", "longitude")}
             entry |= {"location": {"latitude": 40, "longitude": -3.7}, "note": [1, {"more": None}]}
             entry["driver_id"] = self.mostly(entry["driver_id"], ["never-reports"])
-            entries.append({name: self.mostly(value, [None], 0.05) for name, value in entry.items() if self.random() > 0.05})
+            present = [name for name in entry if self.random() > 0.05]
+            entries.append({name: self.mostly(entry[name], [None], 0.05) for name in present})
         return json.dumps(entries, indent=self.choice([None, 2]))
 
     def tables(self) -> dict[str, list[dict]]:
