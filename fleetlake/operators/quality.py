@@ -9,7 +9,6 @@ from fleetlake.functions.numbers import is_finite
 from fleetlake.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, floor_time, micros_between, parse_timestamp
 from fleetlake.operators.quantiles import exact_quantiles
 from fleetlake.operators.sequences import Last, look_back
-from fleetlake.schemas import RIDE, require_schema
 from fleetlake.workspace import materialize
 
 LATENESS_LIMITS = {"over_1_min": MINUTE, "over_10_min": 10 * MINUTE, "over_1_hour": HOUR}
@@ -18,8 +17,7 @@ _OFFSET_SLICE_BITS = 14
 
 
 def with_broken_rules(rides: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """Every ride with `broken_rules`, the names of the limits it breaks. Raises if the table is not a ride table."""
-    require_schema(rides, RIDE)
+    """Every ride with `broken_rules`, the names of the limits it breaks."""
     rating = F.col("driver_rating_given")
     requirements = {
         "bad_timestamp": parse_timestamp("timestamp").isNotNull(),

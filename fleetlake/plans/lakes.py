@@ -25,8 +25,8 @@ def driver_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ride_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the ride lake into clean and quarantined rides, and return the rules that each of the latter breaks."""
-    rides, tariffs = read_table(spark, data_dir, "rides"), read_table(spark, data_dir, "vehicle_tariffs")
-    _, quarantined = housekeeping.validate_rides(rides, tariffs, output or new_folder(spark, "validated"))
+    lake, tariffs = table_path(data_dir, "rides"), read_table(spark, data_dir, "vehicle_tariffs")
+    _, quarantined = housekeeping.validate_rides(spark, lake, tariffs, output or new_folder(spark, "validated"))
     return violations(quarantined)
 
 

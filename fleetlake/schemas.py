@@ -1,4 +1,4 @@
-"""The declared schema of every record and table. Nothing in the library infers one from data."""
+"""The declared schema of every record and table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (

@@ -11,8 +11,8 @@ from fleetlake.functions.numbers import is_finite
 from fleetlake.functions.times import day_label, parse_timestamp
 from fleetlake.operators.quality import with_broken_rules
 from fleetlake.operators.rides import without_copies
-from fleetlake.schemas import DRIVER, RIDE
-from fleetlake.sources.lake import QUARANTINED, data_files, read_lake, read_prefix, uncommitted_files
+from fleetlake.schemas import DRIVER, RIDE, require_schema
+from fleetlake.sources.lake import QUARANTINED, STORED, data_files, read_lake, read_prefix, uncommitted_files
 from fleetlake.sources.roster import roster_entries, unreadable_rosters
 from fleetlake.sources.stored import SnapshotTable
 from fleetlake.workspace import materialize
@@ -20,16 +20,18 @@ from fleetlake.workspace import materialize
 DEFAULT_FILE_BYTES = 256 * 2**20
 
 
-def validate_rides(rides: DataFrame, tariffs: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
-    """Split rides in one pass into `outcome=clean` and `outcome=quarantined` under `output`, and return both.
+def validate_rides(spark: SparkSession, lake: str, tariffs: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
+    """Split a ride lake into clean rides and a quarantine with their `broken_rules`, and return both.
 
-    Quarantined rides keep their `broken_rules`.
+    One pass writes both under `output`, laid out like an ingested lake. Raises first if the lake's files lack a
+    ride column or have another type for it, which reading with the declared schema would hide.
     """
-    outcome = F.when(F.size("broken_rules") == 0, "clean").otherwise(QUARANTINED)
-    checked = with_broken_rules(rides, tariffs).withColumn("outcome", outcome)
-    stored = SnapshotTable(rides.sparkSession, output).replace(checked, partition_by=["outcome"])
-    is_clean = F.col("outcome") == "clean"
-    return stored.where(is_clean).select(*rides.columns), stored.where(~is_clean).drop("outcome")
+    require_schema(spark.read.parquet(lake), RIDE)
+    outcome = F.when(F.size("broken_rules") == 0, STORED).otherwise(QUARANTINED)
+    checked = with_broken_rules(read_lake(spark, lake, RIDE), tariffs).withColumn("outcome", outcome)
+    stored = SnapshotTable(spark, output).replace(checked, partition_by=["outcome"])
+    is_clean = F.col("outcome") == STORED
+    return stored.where(is_clean).select(*RIDE.names), stored.where(~is_clean).drop("outcome")
 
 
 def load_rosters(roster_files: DataFrame, output: str) -> DataFrame:

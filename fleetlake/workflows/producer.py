@@ -1,7 +1,10 @@
 """The producer's side: publish stored or newly priced records to the topics."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.functions.times import parse_timestamp
 from fleetlake.operators.trips import price_trips, screen_requests
@@ -9,6 +12,7 @@ from fleetlake.schemas import DRIVER, RIDE
 from fleetlake.sources.avro import encode_records
 from fleetlake.sources.stored import SnapshotTable
 from fleetlake.sources.topics import Topic
+from fleetlake.streaming.queries import DEFAULT_TRIGGER, start_query
 from fleetlake.workspace import materialize
 
 
@@ -22,6 +26,18 @@ def publish_reports(reports: DataFrame, topic: Topic) -> None:
     topic.publish(encode_records(reports, DRIVER, F.col("event_time")))
 
 
+def start_publishing(
+    stream: DataFrame,
+    publish: Callable[[DataFrame, Topic], None],
+    topic: Topic,
+    checkpoint: str,
+    trigger: str = DEFAULT_TRIGGER,
+) -> StreamingQuery:
+    """Keep sending a stream with `publish_rides` or `publish_reports`. After a crash, a batch may be sent again."""
+    writer = stream.writeStream.foreachBatch(lambda batch, _: publish(batch, topic))
+    return start_query(writer, "publish", checkpoint, trigger)
+
+
 def price_and_publish(
     requests: DataFrame, reports: DataFrame, tariffs: DataFrame, topic: Topic, output: str
 ) -> DataFrame:

@@ -109,13 +109,14 @@ def test_the_rollup_makes_up_for_a_stop_between_its_two_writes(spark, tmp_path,
 
 def test_validation_keeps_every_row_on_one_side_and_refuses_other_tables(spark, tmp_path, odd_dir):
     rides, tariffs = read_table(spark, odd_dir, "rides"), frame(spark, TARIFF, TARIFFS)
-    clean, quarantined = housekeeping.validate_rides(rides, tariffs, str(tmp_path))
+    clean, quarantined = housekeeping.validate_rides(spark, table_path(odd_dir, "rides"), tariffs, str(tmp_path))
     assert not clean.isEmpty()
     assert_same_rows(rows(clean) + rows(quarantined, *RIDE.names), rows(rides))
 
-    wrong = rides.drop("passenger_id").withColumn("fare_euros", F.lit("12"))
+    wrong = str(tmp_path / "wrong")
+    rides.drop("passenger_id").withColumn("fare_euros", F.lit("12")).write.parquet(wrong)
     with pytest.raises(SchemaMismatchError, match="passenger_id .* missing; fare_euros should be float but is string"):
-        housekeeping.validate_rides(wrong, tariffs, str(tmp_path))
+        housekeeping.validate_rides(spark, wrong, tariffs, str(tmp_path))
 
 
 def test_compaction_splits_days_by_the_file_size_and_is_stable(spark, tmp_path, sample_dir):

@@ -5,11 +5,13 @@ from collections import defaultdict
 
 import pytest
 
-from fleetlake.schemas import MESSAGE, RIDE
+from fleetlake.schemas import DRIVER, MESSAGE, RIDE
+from fleetlake.sources.tables import stream_table
 from fleetlake.sources.topics import Broker, FolderTopic, KafkaTopic, configured_topic, from_kafka_rows
 from fleetlake.streaming.ingest import RIDES, FeedLake
-from fleetlake.workflows.producer import publish_rides
-from tests.builders import frame, ride
+from fleetlake.streaming.queries import CATCH_UP
+from fleetlake.workflows.producer import publish_reports, publish_rides, start_publishing
+from tests.builders import deliver, frame, payload, report, ride, zoneless
 from tests.comparing import assert_same_rows, rows
 
 TOPIC = KafkaTopic(Broker("broker.invalid:9093", "made-up-user", 'made"up\\word'), "rides")
@@ -68,3 +70,12 @@ def test_publishing_continues_each_partition_and_the_ingest_reads_it_back(spark,
     lake = FeedLake(spark, RIDES, str(tmp_path / "lake"))
     lake.catch_up(topic)
     assert_same_rows(rows(lake.records(), *RIDE.names), rows(rides) * 2)
+
+
+def test_a_stream_is_published_batch_by_batch(spark, tmp_path):
+    topic, sent = FolderTopic(str(tmp_path / "topic"), "drivers"), {time: report(time) for time in ("08:00", "08:15")}
+    for each in sent.values():
+        stream = stream_table(spark, deliver(tmp_path, driver_updates=[each]), "driver_updates")
+        start_publishing(stream, publish_reports, topic, str(tmp_path / "checkpoint"), CATCH_UP).awaitTermination()
+    expected = [(offset, zoneless(time), payload(each, DRIVER)) for offset, (time, each) in enumerate(sent.items())]
+    assert sorted(rows(topic.read(spark), "msg_offset", "msg_time", "msg_value")) == expected
