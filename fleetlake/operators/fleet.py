@@ -1,13 +1,11 @@
 """What the driver log and the rides say about each driver: state, history, time use, movement and identity."""
 
-import sys
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import POSITION, SERVICE_AREA, Point, geodesic_km
 from fleetlake.functions.numbers import in_units
-from fleetlake.functions.times import MICROS_PER_MINUTE, MINUTE, micros_between, time_slot, utc_date
+from fleetlake.functions.times import MICROS_PER_MINUTE, micros_between, utc_date
 from fleetlake.operators.graphs import connected_components
 from fleetlake.operators.ranking import latest_per
 from fleetlake.operators.rides import each_ride_once
@@ -48,7 +46,6 @@ def profile_history(reports: DataFrame) -> DataFrame:
         openings.unionByName(closings, allowMissingColumns=True),
         ["driver_id"],
         ["earlier"],
-        F.coalesce(time_slot("event_time", MINUTE), F.lit(sys.maxsize)),
         ended=Last(F.struct("event_time", "earlier", "profile")),
         version=Total(F.lit(1)),
     )
@@ -127,9 +124,7 @@ def double_bookings(rides: DataFrame) -> DataFrame:
     instant = F.when(F.col("change") > 0, F.col("ride_start")).otherwise(F.col("ride_end"))
     # At one instant, ends come before starts. A ride of no length is never open, so it changes nothing.
     effect = F.when(F.col("ride_end") > F.col("ride_start"), F.col("change"))
-    swept = look_back(
-        events, ["driver_name"], [instant, "change", "request_id"], time_slot(instant, MINUTE), open_rides=Total(effect)
-    )
+    swept = look_back(events, ["driver_name"], [instant, "change", "request_id"], open_rides=Total(effect))
     return swept.where((F.col("change") > 0) & (F.col("open_rides") > 0)).drop("change")
 
 

@@ -13,8 +13,6 @@ from fleetlake.workspace import materialize
 
 LATENESS_LIMITS = {"over_1_min": MINUTE, "over_10_min": 10 * MINUTE, "over_1_hour": HOUR}
 
-_OFFSET_SLICE_BITS = 14
-
 
 def with_broken_rules(rides: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Every ride with `broken_rules`, the names of the limits it breaks."""
@@ -43,13 +41,8 @@ def violations(checked: DataFrame) -> DataFrame:
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Each run of missing offsets per `feed` and partition, with the times of the messages on both sides of it."""
     keys = ["feed", "msg_partition"]
-    neighbours = look_back(
-        messages.select(*keys, "msg_offset", "msg_time"),
-        keys,
-        ["msg_offset"],
-        F.shiftright("msg_offset", _OFFSET_SLICE_BITS),
-        previous=Last(F.struct("msg_offset", "msg_time")),
-    )
+    places = messages.select(*keys, "msg_offset", "msg_time")
+    neighbours = look_back(places, keys, ["msg_offset"], previous=Last(F.struct("msg_offset", "msg_time")))
     offset, previous_offset = F.col("msg_offset"), F.col("previous.msg_offset")
     return neighbours.where(offset > previous_offset + 1).select(
         *keys,

@@ -1,7 +1,7 @@
 """Order-dependent work per key, such as "the previous report" or "the report before this ride", under heavy skew.
 
 A window partitioned by driver puts all rows of a shared fleet account into one task. Here, ordinary keys take that
-plain window, at the cost of one shuffle. Hot keys are cut into short slices of their order, which are processed in
+plain window, at the cost of one shuffle. Hot keys are cut into slices of their order, which are processed in
 parallel; only one summary row per slice passes through a window over the whole key.
 """
 
@@ -11,9 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetlake.functions import ColumnOrName
-from fleetlake.functions.times import MINUTE, time_slot
-from fleetlake.operators.skew import hot_key_test
+from fleetlake.functions import ColumnOrName, as_column
+from fleetlake.operators.skew import find_hot_keys, slice_number
 from fleetlake.schemas import REPORT_ORDER
 
 
@@ -43,8 +42,11 @@ class Total:
         return F.coalesce(F.sum(name).over(earlier), F.lit(0))
 
 
+Running = Last | Total
+
+
 def _accumulate(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], running: Mapping[str, Last | Total]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], running: Mapping[str, Running]
 ) -> DataFrame:
     earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return rows.withColumns({name: kind.over(name, earlier) for name, kind in running.items()})
@@ -55,7 +57,7 @@ def _accumulate_in_slices(
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     slice_of: Column,
-    running: Mapping[str, Last | Total],
+    running: Mapping[str, Running],
 ) -> DataFrame:
     """Open each slice with one extra row that stands for all of the key's earlier slices."""
     sliced = rows.withColumns({"_slice": slice_of, "_opening": F.lit(False)})
@@ -68,37 +70,33 @@ def _accumulate_in_slices(
     return accumulated.where(~F.col("_opening")).drop("_slice", "_opening")
 
 
-def look_back(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], slice_of: Column, **running: Last | Total
-) -> DataFrame:
+def look_back(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **running: Running) -> DataFrame:
     """Give each distinct row one new column per `running` item, computed over the earlier rows of its key.
 
-    `order` lists ascending expressions that tell any two distinct rows of a key apart. `slice_of` must never
-    decrease along that order, like the minute of an event time. Identical rows count once.
+    `order` lists ascending expressions that tell any two distinct rows of a key apart. Identical rows count once.
     """
     values = {name: kind.value for name, kind in running.items()}
 
     def whole_keys(part: DataFrame) -> DataFrame:
         return _accumulate(part.repartition(*keys).distinct().withColumns(values), keys, order, running)
 
-    is_hot = hot_key_test(rows, keys)
-    if is_hot is None:
+    hot = find_hot_keys(rows, keys)
+    if hot is None:
         return whole_keys(rows)
-    hot = _accumulate_in_slices(rows.where(is_hot).distinct().withColumns(values), keys, order, slice_of, running)
-    return whole_keys(rows.where(~is_hot)).unionByName(hot)
+    hot_rows = rows.where(hot.condition)
+    slice_of = slice_number(hot_rows, hot.rows, [F.xxhash64(*keys), *map(as_column, order)])
+    sliced = _accumulate_in_slices(hot_rows.distinct().withColumns(values), keys, order, slice_of, running)
+    return whole_keys(rows.where(~hot.condition)).unionByName(sliced)
 
 
-def along_driver_log(reports: DataFrame, backwards: bool = False, **running: Last | Total) -> DataFrame:
+def along_driver_log(reports: DataFrame, backwards: bool = False, **running: Running) -> DataFrame:
     """`look_back` along each driver's reports, or from the newest to the oldest if `backwards`."""
-    order = [F.unix_micros("event_time"), F.col("msg_offset"), F.col("msg_partition")]
-    minute = time_slot("event_time", MINUTE)
-    if backwards:
-        order, minute = [F.bitwise_not(part) for part in order], -minute
-    return look_back(reports, ["driver_id"], order, minute, **running)
+    reverse_order = [F.bitwise_not(part) for part in (F.unix_micros("event_time"), "msg_offset", "msg_partition")]
+    return look_back(reports, ["driver_id"], reverse_order if backwards else REPORT_ORDER, **running)
 
 
 def with_preceding_report(trips: DataFrame, reports: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """An as-of join: each distinct trip with the last report of its `driver_name` strictly before its `event_time`.
+    """An as-of join: each `request_id` with the last report of its `driver_name` strictly before its `event_time`.
 
     The match is the struct `report`, with the report's time, place in the topic and `columns`. It is null if there
     is none, or if the trip has no name or time. Both sides are sorted into one sequence, so no pairs are formed.
@@ -112,7 +110,7 @@ def with_preceding_report(trips: DataFrame, reports: DataFrame, columns: Sequenc
     )
     # A trip has no offset, and null sorts first, so it comes before any report of the same instant.
     report = F.when(F.col("trip").isNull(), F.struct(*REPORT_ORDER, *columns))
-    matched = look_back(sequence, ["driver_name"], REPORT_ORDER, time_slot("event_time", MINUTE), report=Last(report))
+    matched = look_back(sequence, ["driver_name"], [*REPORT_ORDER, "trip.request_id"], report=Last(report))
     return (
         matched.where(F.col("trip").isNotNull())
         .select("driver_name", "event_time", "trip.*", "report")

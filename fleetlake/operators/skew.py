@@ -1,6 +1,10 @@
-"""Find the keys that hold too many rows for one task, and join on them without a straggler."""
+"""Find the keys that hold too many rows for one task, and spread them over many.
+
+Whether a key is treated as hot, and where it is cut, changes how its rows are spread and never a result.
+"""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,18 +15,49 @@ DEFAULT_HOT_KEY_ROWS = 20_000
 # Only the largest keys get special care. Any other holds under 1/4096 of the rows and takes the ordinary path.
 _MOST_HOT_KEYS = 4096
 
+# Slices cut at random differ in size, so each task gets several.
+_SLICES_PER_TASK = 16
+_MOST_SLICES = 2**16
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that picks out the hot keys of `rows`, or `None` if there are none.
 
-    This runs one job, which shuffles only a hash and a count per key and task. Whether a key is treated as hot
-    changes how its rows are spread, never the result.
-    """
+class HotKeys(NamedTuple):
+    """A `condition` that picks out the rows of hot keys, and how many `rows` those are."""
+
+    condition: Column
+    rows: int
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The hot keys of `rows`, if any. This runs one job, which shuffles only a hash and a count per key and task."""
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     key_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(key_hash.alias("key_hash")).count()
-    largest = sizes.where(F.col("count") > threshold).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
-    return key_hash.isin([row.key_hash for row in largest]) if largest else None
+    sizes = rows.groupBy(key_hash).count()
+    largest = dict(sizes.where(F.col("count") > threshold).orderBy(F.desc("count")).take(_MOST_HOT_KEYS))
+    return HotKeys(key_hash.isin(*largest), sum(largest.values())) if largest else None
+
+
+def slice_number(rows: DataFrame, row_count: int, order: Sequence[Column]) -> Column:
+    """A number that never decreases along `order` and cuts `rows` into many slices of similar size.
+
+    The cuts are a small sample of the rows, so they fall wherever the rows crowd, even within one instant. They are
+    fixed in the plan, so a retried task cuts in the same places, and each row finds its slice by bisection.
+    """
+    position = F.struct(*(part.alias(f"part_{place}") for place, part in enumerate(order)))
+    wanted = min(_SLICES_PER_TASK * _tasks(rows), _MOST_SLICES, row_count)
+    sample = rows.sample(wanted / row_count, seed=0).agg(F.collect_set(position).alias("cuts"))
+
+    precise = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    text, count = sample.select(F.to_json("cuts", precise), F.size("cuts")).first()
+    cuts = F.sort_array(F.from_json(F.lit(text), sample.schema["cuts"].dataType, precise))
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.try_element_at(cuts, passed + step) <= position, passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit([2**power for power in range(count.bit_length(), -1, -1)]), F.lit(0), advance)
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -30,10 +65,10 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> Data
 
     Spark's own skew handling does not apply when the table comes straight from an aggregation on the key.
     """
-    is_hot = hot_key_test(rows, [key])
-    if is_hot is None:
+    hot = find_hot_keys(rows, [key])
+    if hot is None:
         return rows.join(table, key, "left")
-    salts = F.when(is_hot, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
+    salts = F.when(hot.condition, _tasks(rows)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [key, "_salt"], "left").drop("_salt")

@@ -7,6 +7,7 @@ overlooks trailing bytes and invalid text, so the payloads are handled in Arrow
 import json
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -34,12 +35,15 @@ def avro_schema(record: StructType, name: str) -> str:
     return json.dumps({"type": "record", "name": name, "fields": fields})
 
 
-def decode_messages(messages: DataFrame, record: StructType, keep: Sequence[str] | None = None) -> DataFrame:
+def decode_messages(
+    messages: DataFrame, record: StructType, keep: Sequence[str] | None = None, thin_repeats: bool = False
+) -> DataFrame:
     """One row per message: the record's fields, the envelope, `decoded` and `msg_value`.
 
     A broken payload never fails the job. Its row has `decoded` false, null fields and the original bytes in
     `msg_value`, which is null for all other rows. Spark cannot prune columns through this step, so `keep` names the
-    fields to return; the whole record is checked either way.
+    fields to return; the whole record is checked either way. Ahead of a deduplication, `thin_repeats` passes on an
+    intact payload only once per Arrow batch, so that a flood of copies does not reach one task.
     """
     fields = _fields(record)
     kept = list(record.names if keep is None else keep)
@@ -53,7 +57,10 @@ def decode_messages(messages: DataFrame, record: StructType, keep: Sequence[str]
             *envelope, payloads = batch.columns
             columns, intact = avro_binary.decode(payloads, fields)
             broken_payloads = pc.if_else(intact, pa.scalar(None, payloads.type), payloads)
-            yield pa.record_batch([*map(columns.get, kept), *envelope, broken_payloads, pa.array(intact)], names)
+            rows = pa.record_batch([*map(columns.get, kept), *envelope, broken_payloads, pa.array(intact)], names)
+            if thin_repeats:
+                rows = rows.filter(~intact | (pc.index_in(payloads, payloads).to_numpy() == np.arange(len(rows))))
+            yield rows
 
     return messages.select(*BROKEN_MESSAGE.names).mapInArrow(decode_batches, schema)
 

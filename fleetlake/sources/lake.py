@@ -4,6 +4,8 @@ A lake written by a stream has a commit log, and may hold files of crashed attem
 `read_lake` follows the log; `read_prefix` goes by file names alone.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
@@ -23,6 +25,11 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
 
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows of any number of Parquet folders, including none."""
+    return spark.read.schema(schema).parquet(*folders) if folders else empty_table(spark, schema)
+
+
 def _with_folders(schema: StructType) -> StructType:
     # When it follows a commit log Spark trusts "not null", which does not hold for the fields of a broken message.
     fields = [field for field in schema.toNullable() if field.name not in LAKE_FOLDERS.names]

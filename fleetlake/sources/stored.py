@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetlake.sources import files
-from fleetlake.sources.lake import empty_table
+from fleetlake.sources.lake import read_folders
 
 _MARKER = "_COMMITTED"
 
@@ -83,9 +83,7 @@ class InsertOnlyTable(Versions):
     def read(self, after_version: int = 0) -> DataFrame:
         """All rows, or those added after a version."""
         folders = [self.path(version) for version in self.committed() if version > after_version]
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return read_folders(self.spark, folders, self.schema)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add those of `rows`, which must have distinct keys, whose key is new. Repeating a call adds nothing."""

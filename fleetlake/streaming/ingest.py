@@ -47,11 +47,12 @@ def _record_digest(record: StructType) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
 
 
-def drop_resends(decoded: DataFrame, record: StructType) -> DataFrame:
-    """Keep the first message of each distinct record, and every broken message.
+def decode_without_resends(messages: DataFrame, record: StructType) -> DataFrame:
+    """Decode the first message of each distinct record, and every broken message.
 
     A resend may come at any time, so the state keeps one digest per record for good.
     """
+    decoded = decode_messages(messages, record, thin_repeats=True)
     place = F.concat_ws(":", "msg_partition", "msg_offset").cast("binary")
     identity = F.when(F.col("decoded"), _record_digest(record)).otherwise(place)
     return decoded.withColumn("identity", identity).dropDuplicates(["identity"]).drop("identity")
@@ -78,9 +79,8 @@ class FeedLake:
 
     def start(self, topic: Topic, start: Start = "latest", trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
         """Begin, or resume, appending the topic's messages."""
-        decoded = decode_messages(topic.subscribe(self.spark, self.checkpoint, start), self.feed.record)
-        if not self.keep_resends:
-            decoded = drop_resends(decoded, self.feed.record)
+        decode = decode_messages if self.keep_resends else decode_without_resends
+        decoded = decode(topic.subscribe(self.spark, self.checkpoint, start), self.feed.record)
         derived = {
             "event_time": F.col("msg_time"),
             "outcome": F.when(F.col("decoded"), STORED).otherwise(QUARANTINED),

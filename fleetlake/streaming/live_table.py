@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from fleetlake.operators.ranking import latest_per
 from fleetlake.sources import files
-from fleetlake.sources.lake import empty_table
+from fleetlake.sources.lake import read_folders
 from fleetlake.streaming.queries import CATCH_UP, DEFAULT_TRIGGER, start_query, supervise
 
 
@@ -66,8 +66,7 @@ class LiveTable:
     def stored_rows(self) -> DataFrame:
         """Current and superseded rows, with the `batch_id` that wrote them."""
         schema = StructType([*self.schema.fields, StructField("batch_id", LongType())])
-        folders = files.matching(self.spark, f"{self.root}/rows/generation-*")[-2:]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
+        return read_folders(self.spark, files.matching(self.spark, f"{self.root}/rows/generation-*")[-2:], schema)
 
     def current(self, stored: DataFrame) -> DataFrame:
         """The newest of the `stored` rows per key."""

@@ -10,6 +10,8 @@ from fleetlake.operators.rides import timed_rides
 from fleetlake.operators.sequences import with_preceding_report
 from fleetlake.operators.workload import assigned_rides
 from fleetlake.schemas import REPORT_ORDER
+from fleetlake.sources import files
+from fleetlake.sources.lake import empty_table, read_folders
 from fleetlake.streaming.live_table import LiveTable
 
 _REPORT_DETAILS = ("driver_id", "status", *POSITION)
@@ -25,6 +27,7 @@ class RidePositions(LiveTable):
     Spark's stream-stream join would pair every ride of a fleet account with every report of that account in range.
     Instead each batch is added to a history, and an as-of join is run over the part of the history that the batch
     can affect. Whichever side comes late, a match can only improve, so the row with the newest report is current.
+    Each batch scans the days that it touches, so a trigger of minutes suits this table better than one of seconds.
     """
 
     newest_by = ("report_time", "msg_offset", "msg_partition")
@@ -36,29 +39,27 @@ class RidePositions(LiveTable):
         )
         super().__init__("ride_positions", events, ["request_id"], root, StructType.fromDDL(_MATCH))
         self.max_age_minutes = max_age_minutes
+        self.history = f"{root}/history"
 
-    def _remember(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Add the batch to the history and return all of it. The as-of join ignores rows that a retry repeats."""
-        path = f"{self.root}/history"
-        dated = batch.withColumns({"batch_id": F.lit(batch_id).cast("long"), "day": time_slot("event_time", DAY)})
-        dated.write.mode("append").partitionBy("day").parquet(path)
-        return self.spark.read.schema(dated.schema).parquet(path)
-
-    def _near(self, earlier: DataFrame, new: DataFrame) -> DataFrame:
-        """The earlier events that share a name with a new one and may be close enough in time to match it."""
+    def _earlier_events_near(self, batch: DataFrame) -> DataFrame:
+        """The events in the history that share a name with a new one and may be close enough in time to match it."""
+        stored = {int(path.rpartition("=")[2]): path for path in files.matching(self.spark, f"{self.history}/day=*")}
+        if not stored:
+            return empty_table(self.spark, batch.schema)
         seconds = self.max_age_minutes * MINUTE
         slot = time_slot("event_time", seconds)
-        touched = new.select("driver_name", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
-        first_day, last_day = (F.floor((F.col("slot") + edge) * seconds / DAY) for edge in (0, 1))
-        days = touched.select(F.explode(F.sequence(first_day, last_day)).alias("day")).distinct()
-        on_those_days = earlier.where(F.col("day").isin([row.day for row in days.collect()]))
-        return on_those_days.withColumn("slot", slot).join(touched, ["driver_name", "slot"], "left_semi").drop("slot")
+        touched = batch.select("driver_name", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
+
+        first_day, last_day = (F.floor((F.unix_seconds("event_time") + reach) / DAY) for reach in (-seconds, seconds))
+        days = batch.select(F.explode(F.sequence(first_day, last_day))).distinct().collect()
+        earlier = read_folders(self.spark, [stored[day] for (day,) in days if day in stored], batch.schema)
+        return earlier.withColumn("slot", slot).join(touched, ["driver_name", "slot"], "left_semi").drop("slot")
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        history = self._remember(batch, batch_id)
-        events = history.where(F.col("batch_id") == batch_id)
-        if batch_id:
-            events = events.unionByName(self._near(history.where(F.col("batch_id") < batch_id), events))
+        # A retried batch finds itself in the history already, which is harmless: identical events count once.
+        events = batch.unionByName(self._earlier_events_near(batch))
+        dated = batch.withColumn("day", time_slot("event_time", DAY))
+        dated.write.mode("append").partitionBy("day").parquet(self.history)
 
         is_ride = F.col("request_id").isNotNull()
         trips = events.where(is_ride).select("driver_name", "event_time", "request_id")

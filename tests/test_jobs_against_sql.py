@@ -2,16 +2,18 @@
 
 import pytest
 
+from fleetlake.concurrency import map_together
 from fleetlake.plans import sql
 from fleetlake.plans.catalog import JOBS
 from tests.comparing import assert_matches_sql
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("job", sql.names())
-def test_job_matches_its_statement(spark, request, job, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(JOBS[job](spark, data_dir), sql.statement(job), data_dir)
+def test_job_matches_its_statement(spark, sample_dir, odd_dir, empty_dir, job):
+    def compare_on(data_dir):
+        assert_matches_sql(JOBS[job](spark, data_dir), sql.statement(job), data_dir)
+
+    map_together(spark, compare_on, [sample_dir, odd_dir, empty_dir])
 
 
 @pytest.mark.parametrize("job", sorted(set(JOBS) - set(sql.names())))

@@ -38,17 +38,18 @@ def test_looking_back_does_not_depend_on_which_keys_are_sliced(spark, setting, h
 
     events = table(spark, ["key", "time", "value"], draw.sample(records, len(records)) + records[:50])
     running = {"last": Last(F.col("value")), "total": Total(F.col("value"))}
-    found = rows(look_back(events, ["key"], ["time"], F.floor(F.col("time") / 7), **running))
+    found = rows(look_back(events, ["key"], ["time"], **running))
     assert len(found) == len(records) and set(found) == expected
 
 
-def test_a_key_that_holds_all_rows_is_spread_over_the_tasks(spark, setting):
+def test_a_key_that_holds_all_rows_at_one_instant_is_spread_over_the_tasks(spark, setting):
     setting("spark.sql.shuffle.partitions", 16)
     setting("spark.sql.adaptive.enabled", "false")
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     events = spark.range(4000).withColumn("key", F.floor(F.col("id") / 4000))
+    events = events.withColumn("instant", F.timestamp_micros(F.col("key") + 123_456_789))
 
-    counted = look_back(events, ["key"], ["id"], F.floor(F.col("id") / 10), earlier=Total(F.lit(1)))
+    counted = look_back(events, ["key"], ["instant", "id"], earlier=Total(F.lit(1)))
     assert largest_task_share(counted.where(F.col("earlier") == F.col("id"))) < 0.2
 
     joined = look_up(events, events.groupBy("key").count(), "key", spread_by="id").where(F.col("count") == 4000)
