@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetlake.functions import ColumnOrName, as_column
-from fleetlake.operators.skew import find_hot_keys, slice_number
+from fleetlake.operators.skew import find_hot_keys, shuffle_tasks, with_slices
 from fleetlake.schemas import REPORT_ORDER
 
+_SLICE = "_slice"
+_OPENING = "_opening"
+
 
 @dataclass(frozen=True)
 class Last:
@@ -53,21 +56,18 @@ def _accumulate(
 
 
 def _accumulate_in_slices(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    slice_of: Column,
-    running: Mapping[str, Running],
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], running: Mapping[str, Running]
 ) -> DataFrame:
     """Open each slice with one extra row that stands for all of the key's earlier slices."""
-    sliced = rows.withColumns({"_slice": slice_of, "_opening": F.lit(False)})
-    summaries = sliced.groupBy(*keys, "_slice").agg(
+    slice_keys = [*keys, _SLICE]
+    summaries = sliced.groupBy(*slice_keys).agg(
         *(kind.of_slice(name, order).alias(name) for name, kind in running.items())
     )
-    openings = _accumulate(summaries, keys, ["_slice"], running).withColumn("_opening", F.lit(True))
-    opened = sliced.unionByName(openings, allowMissingColumns=True)
-    accumulated = _accumulate(opened, [*keys, "_slice"], [F.desc("_opening"), *order], running)
-    return accumulated.where(~F.col("_opening")).drop("_slice", "_opening")
+    openings = _accumulate(summaries, keys, [_SLICE], running).withColumn(_OPENING, F.lit(True))
+    # A hot key's rows compress so well that Spark, left to choose, would merge its slices into one task again.
+    opened = sliced.unionByName(openings, allowMissingColumns=True).repartition(shuffle_tasks(sliced), *slice_keys)
+    accumulated = _accumulate(opened, slice_keys, [F.desc_nulls_last(_OPENING), *order], running)
+    return accumulated.where(F.col(_OPENING).isNull()).drop(_SLICE, _OPENING)
 
 
 def look_back(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **running: Running) -> DataFrame:
@@ -83,10 +83,9 @@ def look_back(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName
     hot = find_hot_keys(rows, keys)
     if hot is None:
         return whole_keys(rows)
-    hot_rows = rows.where(hot.condition)
-    slice_of = slice_number(hot_rows, hot.rows, [F.xxhash64(*keys), *map(as_column, order)])
-    sliced = _accumulate_in_slices(hot_rows.distinct().withColumns(values), keys, order, slice_of, running)
-    return whole_keys(rows.where(~hot.condition)).unionByName(sliced)
+    sliced = with_slices(rows.where(hot.condition), hot.rows, [F.xxhash64(*keys), *map(as_column, order)], _SLICE)
+    hot_rows = _accumulate_in_slices(sliced.distinct().withColumns(values), keys, order, running)
+    return whole_keys(rows.where(~hot.condition)).unionByName(hot_rows)
 
 
 def along_driver_log(reports: DataFrame, backwards: bool = False, **running: Running) -> DataFrame:

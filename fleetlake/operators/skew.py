@@ -9,14 +9,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.workspace import materialize
+
 HOT_KEY_ROWS_SETTING = "spark.fleetlake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
 # Only the largest keys get special care. Any other holds under 1/4096 of the rows and takes the ordinary path.
 _MOST_HOT_KEYS = 4096
 
-# Slices cut at random differ in size, so each task gets several.
+# Slices are dealt to tasks by hash, so each task gets several to even out. The last two bound the sample.
 _SLICES_PER_TASK = 16
+_SAMPLES_PER_SLICE = 8
 _MOST_SLICES = 2**16
 
 
@@ -27,7 +30,8 @@ class HotKeys(NamedTuple):
     rows: int
 
 
-def _tasks(rows: DataFrame) -> int:
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -40,24 +44,24 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return HotKeys(key_hash.isin(*largest), sum(largest.values())) if largest else None
 
 
-def slice_number(rows: DataFrame, row_count: int, order: Sequence[Column]) -> Column:
-    """A number that never decreases along `order` and cuts `rows` into many slices of similar size.
+def with_slices(rows: DataFrame, row_count: int, order: Sequence[Column], name: str) -> DataFrame:
+    """Add a column `name` that never decreases along `order` and cuts the rows into many slices of similar size.
 
-    The cuts are a small sample of the rows, so they fall wherever the rows crowd, even within one instant. They are
-    fixed in the plan, so a retried task cuts in the same places, and each row finds its slice by bisection.
+    The cuts come from a small sample, so they fall wherever the rows crowd, even within one instant. They are
+    written out, so a retried task cuts in the same places, and each row finds its slice among them by bisection.
     """
     position = F.struct(*(part.alias(f"part_{place}") for place, part in enumerate(order)))
-    wanted = min(_SLICES_PER_TASK * _tasks(rows), _MOST_SLICES, row_count)
-    sample = rows.sample(wanted / row_count, seed=0).agg(F.collect_set(position).alias("cuts"))
-
-    precise = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    text, count = sample.select(F.to_json("cuts", precise), F.size("cuts")).first()
-    cuts = F.sort_array(F.from_json(F.lit(text), sample.schema["cuts"].dataType, precise))
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(cuts, passed + step) <= position, passed + step).otherwise(passed)
+    slices = min(_SLICES_PER_TASK * shuffle_tasks(rows), _MOST_SLICES, row_count // _SAMPLES_PER_SLICE)
+    sample = rows.select(position.alias("position")).sample(slices * _SAMPLES_PER_SLICE / row_count, seed=0)
+    evenly_spaced = F.filter(F.sort_array(F.collect_list("position")), lambda _, i: i % _SAMPLES_PER_SLICE == 0)
+    cuts = materialize(sample.agg(evenly_spaced.alias("cuts")), "cuts").scalar()
 
-    return F.aggregate(F.lit([2**power for power in range(count.bit_length(), -1, -1)]), F.lit(0), advance)
+    sliced = rows.withColumns({"_position": position, name: F.lit(0)})
+    for power in range(slices.bit_length(), -1, -1):
+        further = F.col(name) + 2**power
+        reached = F.try_element_at(cuts, further) <= F.col("_position")
+        sliced = sliced.withColumn(name, F.when(reached, further).otherwise(F.col(name)))
+    return sliced.drop("_position")
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -68,7 +72,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> Data
     hot = find_hot_keys(rows, [key])
     if hot is None:
         return rows.join(table, key, "left")
-    salts = F.when(hot.condition, _tasks(rows)).otherwise(1)
+    salts = F.when(hot.condition, shuffle_tasks(rows)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
