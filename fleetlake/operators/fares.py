@@ -10,6 +10,7 @@ from fleetlake.functions.pricing import tariff_fare
 from fleetlake.functions.times import utc_date
 from fleetlake.operators.quantiles import exact_quantiles
 from fleetlake.operators.rides import each_ride_once
+from fleetlake.operators.trips import with_tariff
 
 FARE_INPUTS = ("distance_km", "estimated_ride_time_min", "surge_multiplier", "pickup_distance_km")
 
@@ -59,8 +60,7 @@ def mispriced_rides(rides: DataFrame, tariffs: DataFrame, margin_euros: float =
     expected = tariff_fare(F.col("hour"), *(F.col(name).cast("double") for name in FARE_INPUTS))
     excess = F.col("fare_euros") - F.col("expected_fare")
     mispriced = (
-        rides.where(is_finite("fare_euros", *FARE_INPUTS))
-        .join(tariffs, "vehicle_type")
+        with_tariff(rides.where(is_finite("fare_euros", *FARE_INPUTS)), tariffs)
         .withColumn("expected_fare", expected)
         .where(F.abs(excess) > margin_euros)
     )

@@ -9,6 +9,7 @@ from fleetlake.functions.numbers import is_finite
 from fleetlake.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, floor_time, micros_between, parse_timestamp
 from fleetlake.operators.quantiles import exact_quantiles
 from fleetlake.operators.sequences import Last, look_back
+from fleetlake.operators.trips import with_tariff
 from fleetlake.workspace import materialize
 
 LATENESS_LIMITS = {"over_1_min": MINUTE, "over_10_min": 10 * MINUTE, "over_1_hour": HOUR}
@@ -20,7 +21,7 @@ def with_broken_rules(rides: DataFrame, tariffs: DataFrame) -> DataFrame:
     requirements = {
         "bad_timestamp": parse_timestamp("timestamp").isNotNull(),
         "outside_area": SERVICE_AREA.contains(PICKUP, DESTINATION),
-        "unknown_class": F.col("has_tariff"),
+        "unknown_class": F.col("class_multiplier").isNotNull(),
         "unknown_payment": F.col("payment_method").isin(*pricing.PAYMENT_METHODS),
         "bad_fare": is_finite("fare_euros") & (F.col("fare_euros") >= pricing.MINIMUM_FARE),
         "bad_surge": F.col("surge_multiplier").between(0, pricing.MAXIMUM_SURGE),
@@ -28,8 +29,7 @@ def with_broken_rules(rides: DataFrame, tariffs: DataFrame) -> DataFrame:
         "bad_rating": rating.isNull() | F.isnan(rating) | rating.between(*pricing.RATING_RANGE),
     }
     broken = F.array_compact(F.array(*(F.when(met, None).otherwise(rule) for rule, met in requirements.items())))
-    classes = tariffs.select("vehicle_type", F.lit(True).alias("has_tariff"))
-    return rides.join(classes, "vehicle_type", "left").select(*rides.columns, broken.alias("broken_rules"))
+    return with_tariff(rides, tariffs).select(*rides.columns, broken.alias("broken_rules"))
 
 
 def violations(checked: DataFrame) -> DataFrame:

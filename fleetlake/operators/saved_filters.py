@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.means import means_of_partials, partials
 from fleetlake.operators.hourly import headline_figures, ride_totals
+from fleetlake.operators.skew import broadcast_if_small
 from fleetlake.operators.workload import WORKLOAD_MEANS, assigned_rides, busiest_drivers
 
 
@@ -14,7 +15,7 @@ def _selected_by(totals: DataFrame, filters: DataFrame) -> DataFrame:
         F.col("hour").between(F.col("hour_min"), F.col("hour_max"))
     )
     class_selected = F.col("vehicle_types").isNull() | F.array_contains("vehicle_types", F.col("vehicle_type"))
-    return totals.join(filter_hours, "hour").where(class_selected)
+    return totals.join(broadcast_if_small(filter_hours), "hour").where(class_selected)
 
 
 def headlines_per_filter(rides: DataFrame, filters: DataFrame) -> DataFrame:

@@ -26,9 +26,11 @@ class Last:
     value: Column
 
     def of_slice(self, name: str, order: Sequence[ColumnOrName]) -> Column:
+        """The aggregate that stands for a whole slice."""
         return F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order)))
 
     def over(self, name: str, earlier: WindowSpec) -> Column:
+        """The result for each row."""
         return F.last(name, ignorenulls=True).over(earlier)
 
 
@@ -39,9 +41,11 @@ class Total:
     value: Column
 
     def of_slice(self, name: str, order: Sequence[ColumnOrName]) -> Column:
+        """The aggregate that stands for a whole slice."""
         return F.sum(name)
 
     def over(self, name: str, earlier: WindowSpec) -> Column:
+        """The result for each row."""
         return F.coalesce(F.sum(name).over(earlier), F.lit(0))
 
 

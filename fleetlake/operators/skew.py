@@ -1,4 +1,4 @@
-"""Find the keys that hold too many rows for one task, and spread them over many.
+"""Keep the keys that hold too many rows from ending up in one task.
 
 Whether a key is treated as hot, and where it is cut, changes how its rows are spread and never a result.
 """
@@ -64,6 +64,14 @@ def with_slices(rows: DataFrame, row_count: int, order: Sequence[Column], name:
     return sliced.drop("_position")
 
 
+def broadcast_if_small(table: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """A narrow table marked for broadcast if it has at most `most_rows`, else left to an ordinary shuffled join.
+
+    Shuffling rides by a key with a handful of values, such as their class, would leave all but a few tasks idle.
+    """
+    return F.broadcast(table) if table.offset(most_rows).isEmpty() else table
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left-join `rows` to a `table` with one row per `key`, spreading each hot key over all tasks by `spread_by`.
 

@@ -11,6 +11,7 @@ from fleetlake.functions.numbers import in_units, is_finite, round_half_up
 from fleetlake.functions.times import QUARTER_HOUR, floor_time
 from fleetlake.operators.rides import each_ride_once, with_event_time, without_copies
 from fleetlake.operators.sequences import with_preceding_report
+from fleetlake.operators.skew import broadcast_if_small
 from fleetlake.operators.supply import surge_by_window
 from fleetlake.schemas import RIDE
 from fleetlake.workspace import materialize
@@ -27,6 +28,11 @@ def _finite_or_null(name: str) -> Column:
     return F.when(is_finite(name), F.col(name))
 
 
+def with_tariff(trips: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Add the tariff columns of each row's exact `vehicle_type`; they are null for an unknown class."""
+    return trips.join(broadcast_if_small(tariffs), "vehicle_type", "left")
+
+
 def driver_positions(requests: DataFrame, reports: DataFrame) -> DataFrame:
     """For each request, its driver's last report strictly before it, however old or implausible; else nulls."""
     trips = with_event_time(requests).select("request_id", "driver_name", "event_time")
@@ -72,7 +78,7 @@ def quote_fares(requests: DataFrame, tariffs: DataFrame) -> DataFrame:
     )
     minutes = pricing.travel_minutes(F.col("trip_km"), F.col("traffic"))
     fare = pricing.tariff_fare(F.col("hour"), F.col("trip_km"), minutes, F.col("surge"))
-    return trips.join(tariffs, "vehicle_type", "left").select("request_id", round_half_up(fare, 2).alias("fare_euros"))
+    return with_tariff(trips, tariffs).select("request_id", round_half_up(fare, 2).alias("fare_euros"))
 
 
 def screen_requests(requests: DataFrame, tariffs: DataFrame) -> DataFrame:
@@ -84,7 +90,7 @@ def screen_requests(requests: DataFrame, tariffs: DataFrame) -> DataFrame:
         "unknown_class": F.col("class_multiplier").isNotNull(),
     }
     reason = F.coalesce(*(F.when(met, None).otherwise(name) for name, met in requirements.items()))
-    return with_event_time(without_copies(requests)).join(tariffs, "vehicle_type", "left").withColumn("reason", reason)
+    return with_tariff(with_event_time(without_copies(requests)), tariffs).withColumn("reason", reason)
 
 
 def price_trips(accepted: DataFrame, reports: DataFrame) -> DataFrame:
@@ -102,7 +108,7 @@ def price_trips(accepted: DataFrame, reports: DataFrame) -> DataFrame:
         measure_trips(accepted, reports)
         .fillna(0.0, ["pickup_km", "pickup_distance_km", "pickup_eta_min"])
         .withColumn("window_start", floor_time("event_time", QUARTER_HOUR))
-        .join(surge, "window_start")
+        .join(broadcast_if_small(surge), "window_start")
         .withColumns({"fare_euros": round_half_up(fare, 2), "driver_rating_given": F.coalesce(rating, F.lit(math.nan))})
         .select(*RIDE.names, "event_time")
     )

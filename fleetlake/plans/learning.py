@@ -9,7 +9,7 @@ from fleetlake.models import clusters, demand_forecast, fare_outliers, low_ratin
 from fleetlake.models.training import split_at
 from fleetlake.operators.rides import timed_rides
 from fleetlake.operators.supply import pickups_per_cell_hour
-from fleetlake.reporting import report
+from fleetlake.reporting import write_run_report
 from fleetlake.sources.tables import read_table
 from fleetlake.workspace import materialize, new_folder
 
@@ -18,6 +18,10 @@ FORECAST_HISTORY = timedelta(days=11)
 FORECAST_HORIZON = timedelta(days=3)
 
 
+def _report_evaluation(spark: SparkSession, output: str | None, figures: dict[str, float | None]) -> None:
+    write_run_report(spark, output or new_folder(spark, "model"), "evaluation", figures)
+
+
 def standby_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve waiting points for idle drivers that lie close to where rides begin."""
     return clusters.standby_points(read_table(spark, data_dir, "rides"))
@@ -35,7 +39,7 @@ def ride_time_model(
     examples = materialize(ride_time.examples(read_table(spark, data_dir, "rides")), "examples")
     training, later = split_at(examples, cutoff)
     predicted = ride_time.RideTimeModel.fit(training).predict(later)
-    report(spark, output or new_folder(spark, "ride-time"), "evaluation", ride_time.evaluate(training, predicted))
+    _report_evaluation(spark, output, ride_time.evaluate(training, predicted))
     return predicted.select("request_id", "actual_min", "predicted_min")
 
 
@@ -54,7 +58,7 @@ def low_rating_model(
     examples = materialize(low_rating.examples(read_table(spark, data_dir, "rides")), "examples")
     training, later = split_at(examples, cutoff)
     predicted = low_rating.LowRatingModel.fit(training).predict(later)
-    report(spark, output or new_folder(spark, "low-rating"), "evaluation", low_rating.evaluate(predicted))
+    _report_evaluation(spark, output, low_rating.evaluate(predicted))
     return predicted.select("request_id", "low_rating", "risk")
 
 
@@ -65,5 +69,5 @@ def hourly_demand_forecast(
     rides = timed_rides(read_table(spark, data_dir, "rides"))
     pickups = materialize(pickups_per_cell_hour(rides, cell_degrees=0.02), "pickups")
     forecast = demand_forecast.forecast_pickups(pickups, cutoff - FORECAST_HISTORY, cutoff, cutoff + FORECAST_HORIZON)
-    report(spark, output or new_folder(spark, "forecast"), "evaluation", demand_forecast.evaluate(forecast))
+    _report_evaluation(spark, output, demand_forecast.evaluate(forecast))
     return forecast.select(*CELL, "hour_start", "actual_rides", "forecast_rides")

@@ -20,7 +20,8 @@ def stream_hourly_metrics(spark: SparkSession, data_dir: str, output: str | None
 def stream_closed_hours(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each clock hour's rides and mean fare, appended once when a ten-minute watermark closes the hour."""
     rides = read_records(stream_table(spark, data_dir, "ride_messages"), RIDE, ["timestamp", "fare_euros"])
-    return windows.ClosedHours(rides, output or new_folder(spark, "closed-hours")).catch_up()
+    output = output or new_folder(spark, "closed-hours")
+    return windows.ClosedWindows(rides, output, {"avg_fare": "fare_euros"}).catch_up()
 
 
 def stream_demand_supply(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

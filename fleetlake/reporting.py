@@ -12,7 +12,7 @@ from fleetlake.sources import files
 logger = logging.getLogger(__name__)
 
 
-def report(spark: SparkSession, folder: str, name: str, figures: Mapping[str, object]) -> None:
+def write_run_report(spark: SparkSession, folder: str, name: str, figures: Mapping[str, object]) -> None:
     """Log `figures` and store them as `folder/reports/<name>-<time>.json`."""
     text = json.dumps(dict(figures), default=str)
     logger.info("%s: %s", name, text)

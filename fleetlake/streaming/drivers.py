@@ -32,6 +32,7 @@ class AvailableSupply(LiveTable):
         self.fresh_minutes = fresh_minutes
 
     def read(self) -> DataFrame:
+        """The counts per vehicle class."""
         newest = self.stored_rows().agg(F.max("event_time")).scalar()
         states = super().read().withColumn("age", micros_between("event_time", newest))
         available = F.col("status") == AVAILABLE
@@ -61,6 +62,7 @@ class WorkingSessions(LiveTable):
         self.gap_minutes = gap_minutes
 
     def read(self) -> DataFrame:
+        """One row per session. The window sees at most one row per period, however busy the driver is."""
         in_order = Window.partitionBy("driver_id").orderBy("period")
         pause = micros_between(F.lag("last_report").over(in_order), "first_report")
         periods = super().read().withColumn("after_pause", pause > self.gap_minutes * MICROS_PER_MINUTE)
@@ -94,6 +96,7 @@ class Leaderboard(LiveTable):
         self.size = size
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Each day's list after this batch."""
         # Rows that a crashed attempt at this batch left behind may be an incomplete list.
         listed = self.current(self.stored_rows().where(F.col("batch_id") < batch_id)).select(*batch.columns)
         climbers = busiest_drivers(batch, self.size, "ride_date").select(*batch.columns)

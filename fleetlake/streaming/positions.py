@@ -56,6 +56,7 @@ class RidePositions(LiveTable):
         return earlier.withColumn("slot", slot).join(touched, ["driver_name", "slot"], "left_semi").drop("slot")
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Add the batch to the history, and return the matches among it and the events near it."""
         # A retried batch finds itself in the history already, which is harmless: identical events count once.
         events = batch.unionByName(self._earlier_events_near(batch))
         dated = batch.withColumn("day", time_slot("event_time", DAY))
@@ -74,4 +75,5 @@ class RidePositions(LiveTable):
         )
 
     def read(self) -> DataFrame:
+        """Each matched ride with its best match so far."""
         return super().read().drop("msg_offset", "msg_partition")

@@ -1,28 +1,28 @@
 """Live figures per event-time window.
 
 The live tables have no watermark: a ride counts however late it comes, and its window stays in the state.
-`ClosedHours` makes the opposite trade, with bounded state and final rows but without the latest stragglers.
+`ClosedWindows` makes the opposite trade, with bounded state and final rows but without the latest stragglers.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.functions.geo import CELL, PICKUP, SERVICE_AREA, grid_cell
-from fleetlake.functions.means import means
+from fleetlake.functions.means import Measures, means
 from fleetlake.functions.numbers import is_finite
 from fleetlake.functions.times import HOUR, floor_time
 from fleetlake.operators.hourly import RIDE_MEANS
 from fleetlake.operators.rides import timed_rides
 from fleetlake.operators.supply import AVAILABLE, with_mismatch
-from fleetlake.reporting import report
+from fleetlake.reporting import write_run_report
 from fleetlake.streaming.live_table import LiveTable
 from fleetlake.streaming.queries import CATCH_UP, DEFAULT_TRIGGER, parquet_sink, start_query, supervise
 
 
-def _per_window(rides: DataFrame, window: str, measures: dict[str, str]) -> DataFrame:
+def _per_window(rides: DataFrame, window: str, measures: Measures) -> DataFrame:
     figures = rides.groupBy(F.window("event_time", window)).agg(F.count("*").alias("total_rides"), *means(measures))
     bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
     return figures.select(*bounds, "total_rides", *measures)
@@ -70,39 +70,40 @@ def surge_map(
 
 
 @dataclass(frozen=True)
-class ClosedHours:
-    """A table that gets each hour's rides and mean fare once, when a ride `delay` past the hour's end has been seen.
+class ClosedWindows:
+    """A table that gets each window's rides and `measures` once, when a ride `delay` past its end has been seen.
 
-    The hour's state is then released, and rides that still arrive for it are dropped.
+    The window's state is then released, and rides that still arrive for it are dropped.
     """
 
     rides: DataFrame
     root: str
+    measures: Measures = field(default_factory=RIDE_MEANS.copy)
+    window: str = "1 hour"
     delay: str = "10 minutes"
 
     def _figures(self) -> DataFrame:
         watermarked = timed_rides(self.rides).withWatermark("event_time", self.delay)
-        return _per_window(watermarked, "1 hour", {"avg_fare": "fare_euros"})
+        return _per_window(watermarked, self.window, self.measures)
 
     def start(self, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
-        """Begin, or resume, appending closed hours."""
-        writer = parquet_sink(self._figures(), f"{self.root}/hours")
-        return start_query(writer, "closed_hours", f"{self.root}/checkpoint", trigger)
+        """Begin, or resume, appending closed windows."""
+        writer = parquet_sink(self._figures(), f"{self.root}/windows")
+        return start_query(writer, "closed_windows", f"{self.root}/checkpoint", trigger)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, report what came too late, and return the table."""
         (query,) = supervise(lambda: self.start(CATCH_UP))
-        report(self.rides.sparkSession, self.root, "lateness", lateness_figures(query))
+        write_run_report(self.rides.sparkSession, self.root, "lateness", lateness_figures(query))
         return self.read()
 
     def read(self) -> DataFrame:
-        """The hours closed so far."""
-        schema = "window_start timestamp, window_end timestamp, total_rides bigint, avg_fare double"
-        return self.rides.sparkSession.read.schema(schema).parquet(f"{self.root}/hours")
+        """The windows closed so far."""
+        return self.rides.sparkSession.read.schema(self._figures().schema).parquet(f"{self.root}/windows")
 
     def dropped_rides(self, stored_rides: DataFrame) -> DataFrame:
-        """Exactly how many rides each closed hour missed, given a table of all the rides that were streamed."""
-        complete = _per_window(timed_rides(stored_rides), "1 hour", {}).withColumnRenamed("total_rides", "all_rides")
+        """Exactly how many rides each closed window missed, given a table of all the rides that were streamed."""
+        complete = _per_window(timed_rides(stored_rides), self.window, {}).withColumnRenamed("total_rides", "all_rides")
         compared = self.read().join(complete, ["window_start", "window_end"], "right")
         closed = F.col("window_end") <= self.read().agg(F.max("window_end")).scalar()
         dropped = F.col("all_rides") - F.coalesce("total_rides", F.lit(0))

@@ -10,7 +10,7 @@ from fleetlake.concurrency import map_together
 from fleetlake.operators import coverage, hourly, workload
 from fleetlake.operators.rides import RideFilter, timed_rides, with_event_time
 from fleetlake.operators.saved_filters import vehicle_type_options
-from fleetlake.reporting import report
+from fleetlake.reporting import write_run_report
 from fleetlake.schemas import DRIVER, RIDE
 from fleetlake.sources.lake import read_lake
 from fleetlake.sources.stored import Versions
@@ -44,7 +44,7 @@ def refresh_dashboard(
     with Versions(spark, output).new_version() as folder:
         map_together(spark, lambda name: panels[name].write.parquet(f"{folder}/{name}"), panels)
         untimed = totals.where(F.col("hour").isNull()).agg(F.sum("total_rides")).first()[0]
-        report(spark, folder, "refresh", {"rides_with_invalid_timestamp": untimed or 0})
+        write_run_report(spark, folder, "refresh", {"rides_with_invalid_timestamp": untimed or 0})
     return {name: spark.read.schema(panel.schema).parquet(f"{folder}/{name}") for name, panel in panels.items()}
 
 

@@ -11,6 +11,7 @@ from fleetlake.functions.numbers import is_finite
 from fleetlake.functions.times import day_label, parse_timestamp
 from fleetlake.operators.quality import with_broken_rules
 from fleetlake.operators.rides import without_copies
+from fleetlake.operators.skew import broadcast_if_small
 from fleetlake.schemas import DRIVER, RIDE, require_schema
 from fleetlake.sources.lake import QUARANTINED, STORED, data_files, read_lake, read_prefix, uncommitted_files
 from fleetlake.sources.roster import roster_entries, unreadable_rosters
@@ -68,7 +69,7 @@ def compact_rides(spark: SparkSession, lake: str, output: str, file_bytes: int =
     file_number = (F.col("first_file") + F.pmod(F.xxhash64("request_id"), "files")).cast("int")
     compacted = (
         _with_ride_day(without_copies(rides))
-        .join(days, "ride_day", "left")
+        .join(broadcast_if_small(days), "ride_day", "left")
         .repartitionById(file_count, file_number)
         .select(*RIDE.names, "event_time", "ride_day")
         .sortWithinPartitions("ride_day", "event_time")

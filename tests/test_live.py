@@ -6,7 +6,7 @@ from fleetlake.plans import live, sql
 from fleetlake.plans.catalog import JOBS
 from fleetlake.sources.tables import read_table, stream_table
 from fleetlake.streaming.live_table import LiveTable
-from fleetlake.streaming.windows import ClosedHours
+from fleetlake.streaming.windows import ClosedWindows
 from tests.builders import deliver, message, payload, report, ride, zoneless
 from tests.comparing import assert_matches_sql, reports_in, rows
 from tests.crashing import forget_last_entry
@@ -61,7 +61,7 @@ def test_a_closed_hour_is_written_once_and_its_late_rides_are_reported(spark, tm
     root = tmp_path / "out"
     for times, closed in [(["06:10", "07:09:59"], 0), (["06:50", "07:10"], 1), (["06:20", "06:30", "07:20"], 1)]:
         data_dir = deliver(tmp_path, rides=map(ride, times))
-        hours = ClosedHours(stream_table(spark, data_dir, "rides"), str(root))
+        hours = ClosedWindows(stream_table(spark, data_dir, "rides"), str(root))
         assert rows(hours.catch_up(), "window_start", "total_rides") == [(zoneless("06:00"), 2)] * closed
     assert reports_in(root)[-1] == {"late_groups_dropped": 1, "open_windows": 1}
     assert rows(hours.dropped_rides(read_table(spark, data_dir, "rides"))) == [(zoneless("06:00"), 2)]
