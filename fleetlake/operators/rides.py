@@ -7,19 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions import ColumnOrName
-from fleetlake.functions.times import has_timestamp_shape, hour_of_day, parse_timestamp, read_as_utc
+from fleetlake.functions.times import is_valid_timestamp, read_hour, read_instant
 
 
 def with_event_time(rides: DataFrame) -> DataFrame:
     """All rows, with the parsed `event_time` and its `hour` of day; both are null for an invalid `timestamp`."""
-    return rides.withColumn("event_time", parse_timestamp("timestamp")).withColumn("hour", hour_of_day("event_time"))
+    valid_text = F.when(is_valid_timestamp("timestamp"), F.col("timestamp"))
+    return rides.withColumns({"event_time": read_instant(valid_text), "hour": read_hour(valid_text)})
 
 
 def timed_rides(rides: DataFrame) -> DataFrame:
     """The rows with a valid `timestamp`, with the parsed `event_time` and its `hour` of day."""
-    event_time = read_as_utc("timestamp")
-    valid = rides.where(has_timestamp_shape("timestamp") & event_time.isNotNull())
-    return valid.withColumns({"event_time": event_time, "hour": hour_of_day(event_time)})
+    valid = rides.where(is_valid_timestamp("timestamp"))
+    return valid.withColumns({"event_time": read_instant("timestamp"), "hour": read_hour("timestamp")})
 
 
 def each_ride_once(rides: DataFrame, *columns: ColumnOrName) -> DataFrame:

@@ -27,7 +27,7 @@ def stream_closed_hours(spark: SparkSession, data_dir: str, output: str | None =
 def stream_demand_supply(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rides against distinct available drivers per clock hour, from both streams."""
     rides, reports = stream_table(spark, data_dir, "rides"), stream_table(spark, data_dir, "driver_updates")
-    return windows.demand_and_supply(rides, reports, output or new_folder(spark, "demand-supply")).catch_up()
+    return windows.DemandAndSupply(rides, reports, output or new_folder(spark, "demand-supply")).catch_up()
 
 
 def stream_surge_map(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -97,8 +97,7 @@ class Leaderboard(LiveTable):
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Each day's list after this batch."""
-        # Rows that a crashed attempt at this batch left behind may be an incomplete list.
-        listed = self.current(self.stored_rows().where(F.col("batch_id") < batch_id)).select(*batch.columns)
+        listed = self.before(batch_id).select(*batch.columns)
         climbers = busiest_drivers(batch, self.size, "ride_date").select(*batch.columns)
         contenders = latest_per(listed.unionByName(climbers), ["ride_date", "driver_name"], ["rides_served"])
         return busiest_drivers(contenders, self.size, "ride_date")

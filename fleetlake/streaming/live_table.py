@@ -53,14 +53,14 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.current(self.stored_rows()).drop("batch_id")
+        return self._newest(self.stored_rows()).drop("batch_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Append one batch's changes."""
         rows = self.changes(batch, batch_id).select(*self.schema.names, F.lit(batch_id).cast("long").alias("batch_id"))
         generation, position = divmod(batch_id, self.batches_per_generation)
         if generation and not position:
-            rows = rows.unionByName(self.current(self.stored_rows()))
+            rows = rows.unionByName(self._newest(self.stored_rows()))
         rows.write.mode("append").parquet(f"{self.root}/rows/generation-{generation:08d}")
 
     def stored_rows(self) -> DataFrame:
@@ -68,6 +68,9 @@ class LiveTable:
         schema = StructType([*self.schema.fields, StructField("batch_id", LongType())])
         return read_folders(self.spark, files.matching(self.spark, f"{self.root}/rows/generation-*")[-2:], schema)
 
-    def current(self, stored: DataFrame) -> DataFrame:
-        """The newest of the `stored` rows per key."""
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows that were current before a batch, without any that a crashed attempt at it left behind."""
+        return self._newest(self.stored_rows().where(F.col("batch_id") < batch_id))
+
+    def _newest(self, stored: DataFrame) -> DataFrame:
         return latest_per(stored, self.keys, self.newest_by)

@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fleetlake.functions.geo import CELL, PICKUP, SERVICE_AREA, grid_cell
 from fleetlake.functions.means import Measures, means
@@ -16,7 +17,7 @@ from fleetlake.functions.numbers import is_finite
 from fleetlake.functions.times import HOUR, floor_time
 from fleetlake.operators.hourly import RIDE_MEANS
 from fleetlake.operators.rides import timed_rides
-from fleetlake.operators.supply import AVAILABLE, with_mismatch
+from fleetlake.operators.supply import available_driver, with_mismatch
 from fleetlake.reporting import write_run_report
 from fleetlake.streaming.live_table import LiveTable
 from fleetlake.streaming.queries import CATCH_UP, DEFAULT_TRIGGER, parquet_sink, start_query, supervise
@@ -33,23 +34,40 @@ def ride_metrics(rides: DataFrame, root: str, window: str = "1 hour") -> LiveTab
     return LiveTable("ride_metrics", _per_window(timed_rides(rides), window, RIDE_MEANS), ["window_start"], root)
 
 
-def demand_and_supply(rides: DataFrame, reports: DataFrame, root: str, window_seconds: int = HOUR) -> LiveTable:
+class DemandAndSupply(LiveTable):
     """Rides against distinct available drivers per tumbling window.
 
-    The state has one small entry per window and driver, spread over all tasks, instead of one set per window.
+    The state has one small entry per window and driver, and one without a driver for the window's rides. Unlike a
+    streaming `distinct`, an aggregation combines a fleet account's reports before the shuffle. A driver adds to the
+    window's count in the batch that is both the first and the last to have seen them there.
     """
-    window_start = floor_time("event_time", window_seconds).alias("window_start")
-    is_available = F.col("status") == AVAILABLE
-    events = (
-        timed_rides(rides)
-        .select(window_start, F.lit(True).alias("is_ride"))
-        .unionByName(reports.where(is_available).select(window_start, "driver_id").distinct(), allowMissingColumns=True)
-        .unionByName(reports.where(~is_available).select(window_start), allowMissingColumns=True)
-    )
-    counts = events.groupBy("window_start").agg(
-        F.count("is_ride").alias("requested_rides"), F.count("driver_id").alias("available_drivers")
-    )
-    return LiveTable("demand_and_supply", with_mismatch(counts, "available_drivers"), ["window_start"], root)
+
+    def __init__(self, rides: DataFrame, reports: DataFrame, root: str, window_seconds: int = HOUR):
+        window_start = floor_time("event_time", window_seconds).alias("window_start")
+        entries = (
+            timed_rides(rides)
+            .select(window_start, F.lit(True).alias("is_ride"))
+            .unionByName(reports.select(window_start, available_driver().alias("driver_id")), allowMissingColumns=True)
+            # In a stream this is the time of the batch, which the checkpoint records for retries.
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy("window_start", "driver_id")
+            .agg(F.count("is_ride").alias("rides"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        )
+        schema = "window_start timestamp, requested_rides bigint, available_drivers bigint, gap bigint, ratio double"
+        super().__init__("demand_and_supply", entries, ["window_start"], root, StructType.fromDDL(schema))
+
+    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The new totals of the windows that this batch touched."""
+        news = batch.groupBy("window_start").agg(
+            F.max("rides").alias("rides"),
+            F.count_if(F.col("is_new") & F.col("driver_id").isNotNull()).alias("new_drivers"),
+        )
+        totals = news.join(self.before(batch_id), "window_start", "left").select(
+            "window_start",
+            F.greatest("rides", "requested_rides").alias("requested_rides"),
+            (F.col("new_drivers") + F.coalesce("available_drivers", F.lit(0))).alias("available_drivers"),
+        )
+        return with_mismatch(totals, "available_drivers")
 
 
 def surge_map(

@@ -43,8 +43,9 @@ def test_no_cross_join_and_no_python_in_the_tasks(spark, sample_dir, job):
         ("feed_offset_audit", {"msg_partition", "msg_offset", "msg_time"}),
     ],
 )
-def test_scans_read_only_the_needed_columns(spark, sample_dir, job, columns):
-    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan_of(spark, job, sample_dir))
+def test_scans_of_the_input_read_only_the_needed_columns(spark, sample_dir, job, columns):
+    input_scan = r"Location: .*\.parquet\]\n(?:PushedFilters: .*\n)?ReadSchema: struct<(.*)>"
+    schemas = re.findall(input_scan, plan_of(spark, job, sample_dir))
     assert set(re.findall(r"(\w+):", ",".join(schemas))) - {"outcome"} == columns
 
 
