@@ -6,6 +6,7 @@ import json
 import logging
 import math
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,8 @@ from fleetlake.streaming.ingest import DRIVERS, RIDES, ingest_feeds
 from fleetlake.streaming.queries import CATCH_UP, DEFAULT_TRIGGER
 from fleetlake.workflows.dashboard import refresh_dashboard
 
+_JOB_OPTIONS = ("output", "trigger", "cutoff", "subscribed_at")
+
 
 def _settings(path: str) -> dict[str, str]:
     """The `name=value` lines of a file. Secrets belong there rather than on the command line."""
@@ -33,6 +36,11 @@ def _start(text: str) -> Start:
     return {int(partition): int(offset) for partition, offset in dict(json.loads(text)).items()}
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def _session(args: argparse.Namespace) -> SparkSession:
     name = f"fleetlake {args.command}"
     return local_session(args.local, name, args.settings) if args.local else cluster_session(name, args.settings)
@@ -45,9 +53,10 @@ def _list_jobs(args: argparse.Namespace) -> None:
 
 def _run_job(args: argparse.Namespace) -> None:
     job = JOBS[args.job]
-    if args.output and "output" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{args.job} keeps no tables of its own; use --save to store its result.")
-    result = job(_session(args), args.data, **({"output": args.output} if args.output else {}))
+    options = {name: value for name in _JOB_OPTIONS if (value := getattr(args, name))}
+    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{args.job} takes no {' or '.join(sorted(unknown))}. Any result can be stored with --save.")
+    result = job(_session(args), args.data, **options)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -89,6 +98,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="the folder with the input tables")
     run.add_argument("--output", help="where the job keeps its tables and checkpoints between runs")
+    run.add_argument("--trigger", help="for a live result: keep it running, with this time between batches")
+    run.add_argument("--cutoff", type=_instant, help="for a model: learn from the rides before this UTC time")
+    run.add_argument("--subscribed-at", type=_instant, help="for a replay from latest: the UTC time of subscribing")
     run.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
     run.add_argument("--rows", type=int, default=24, help="how many rows to show")
 

@@ -13,6 +13,7 @@ from fleetlake.operators.skew import look_up
 from fleetlake.workspace import materialize
 
 MOST_RANKED_NODES = 200_000
+_LINKS_PER_TASK = 100_000
 
 
 def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +100,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float, tolerance: flo
         # One JSON literal reaches the JVM in a single call, where a list would take one per element.
         return F.get(F.from_json(F.lit(json.dumps(vector.tolist())), "array<double>"), F.col("place").cast("int"))
 
-    by_target = links.join(places, "node").repartition("target").persist()
+    by_target = links.join(places, "node").repartition(links.count() // _LINKS_PER_TASK + 1, "target").persist()
     try:
 
         def less_inflow(weights: np.ndarray) -> np.ndarray:

@@ -1,10 +1,11 @@
 """Answer every saved dashboard filter from one scan, by totalling the rides first and matching the totals."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.means import means_of_partials, partials
 from fleetlake.operators.hourly import headline_figures, ride_totals
+from fleetlake.operators.sequences import Total, look_back
 from fleetlake.operators.skew import broadcast_if_small
 from fleetlake.operators.workload import WORKLOAD_MEANS, assigned_rides, busiest_drivers
 
@@ -47,5 +48,7 @@ def busiest_drivers_per_filter(rides: DataFrame, filters: DataFrame) -> DataFram
 
 def vehicle_type_options(rows: DataFrame) -> DataFrame:
     """The distinct classes that a filter can offer, with their `place` in code point order."""
-    classes = rows.select("vehicle_type").distinct()
-    return classes.withColumn("place", F.row_number().over(Window.orderBy("vehicle_type")))
+    # Classes are free text, so nothing guarantees that they are few enough to number in one task.
+    classes = rows.select("vehicle_type").distinct().withColumn("list", F.lit(0))
+    counted = look_back(classes, ["list"], ["vehicle_type"], earlier=Total(F.lit(1)))
+    return counted.select("vehicle_type", (F.col("earlier") + 1).cast("int").alias("place"))

@@ -1,4 +1,7 @@
-"""Live results. Each job streams what has arrived since its last run, stops, and returns the result so far."""
+"""Live results. Each job streams what has arrived since its last run, stops, and returns the result so far.
+
+Given an interval such as "30 seconds" as its `trigger`, a job keeps its result up to date until it is stopped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,68 +11,89 @@ from fleetlake.sources.tables import read_table, stream_table
 from fleetlake.streaming import drivers, windows
 from fleetlake.streaming.alerts import FareAlerts
 from fleetlake.streaming.positions import RidePositions
+from fleetlake.streaming.queries import CATCH_UP
 from fleetlake.workspace import new_folder
 
 
-def stream_hourly_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_hourly_metrics(
+    spark: SparkSession, data_dir: str, output: str | None = None, trigger: str = CATCH_UP
+) -> DataFrame:
     """Rides and their mean ETA, fare, traffic and rating per clock hour, counting rides however late they come."""
     rides = stream_table(spark, data_dir, "rides")
-    return windows.ride_metrics(rides, output or new_folder(spark, "ride-metrics")).catch_up()
+    return windows.ride_metrics(rides, output or new_folder(spark, "ride-metrics")).run(trigger)
 
 
-def stream_closed_hours(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_closed_hours(
+    spark: SparkSession, data_dir: str, output: str | None = None, trigger: str = CATCH_UP
+) -> DataFrame:
     """Each clock hour's rides and mean fare, appended once when a ten-minute watermark closes the hour."""
     rides = read_records(stream_table(spark, data_dir, "ride_messages"), RIDE, ["timestamp", "fare_euros"])
     output = output or new_folder(spark, "closed-hours")
-    return windows.ClosedWindows(rides, output, {"avg_fare": "fare_euros"}).catch_up()
+    return windows.ClosedWindows(rides, output, {"avg_fare": "fare_euros"}).run(trigger)
 
 
-def stream_demand_supply(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_demand_supply(
+    spark: SparkSession, data_dir: str, output: str | None = None, trigger: str = CATCH_UP
+) -> DataFrame:
     """Rides against distinct available drivers per clock hour, from both streams."""
     rides, reports = stream_table(spark, data_dir, "rides"), stream_table(spark, data_dir, "driver_updates")
-    return windows.DemandAndSupply(rides, reports, output or new_folder(spark, "demand-supply")).catch_up()
+    return windows.DemandAndSupply(rides, reports, output or new_folder(spark, "demand-supply")).run(trigger)
 
 
-def stream_surge_map(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_surge_map(
+    spark: SparkSession, data_dir: str, output: str | None = None, trigger: str = CATCH_UP
+) -> DataFrame:
     """Mean and highest surge per pickup cell over one hour, sliding every quarter hour."""
     rides = stream_table(spark, data_dir, "rides")
-    return windows.surge_map(rides, output or new_folder(spark, "surge-map")).catch_up()
+    return windows.surge_map(rides, output or new_folder(spark, "surge-map")).run(trigger)
 
 
-def stream_driver_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_driver_state(
+    spark: SparkSession, data_dir: str, output: str | None = None, trigger: str = CATCH_UP
+) -> DataFrame:
     """Each driver's latest position and status, from reports that arrive out of order."""
     reports = stream_table(spark, data_dir, "driver_updates")
-    state = drivers.driver_state(reports, output or new_folder(spark, "driver-state")).catch_up()
+    state = drivers.driver_state(reports, output or new_folder(spark, "driver-state")).run(trigger)
     return state.select(*DRIVER.names, "event_time")
 
 
-def stream_available_supply(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_available_supply(
+    spark: SparkSession, data_dir: str, output: str | None = None, trigger: str = CATCH_UP
+) -> DataFrame:
     """The number of drivers, available drivers and recently available drivers per class, from the driver topic."""
     messages = stream_table(spark, data_dir, "driver_messages")
     records = read_records(messages, DRIVER, ["driver_id", "vehicle_type", "status"])
     reports = records.withColumnRenamed("msg_time", "event_time")
-    return drivers.AvailableSupply(reports, output or new_folder(spark, "available-supply")).catch_up()
+    return drivers.AvailableSupply(reports, output or new_folder(spark, "available-supply")).run(trigger)
 
 
-def stream_driver_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_driver_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None, trigger: str = CATCH_UP
+) -> DataFrame:
     """Each driver's actual working sessions, split wherever reports pause for more than 30 minutes."""
     reports = stream_table(spark, data_dir, "driver_updates")
-    return drivers.WorkingSessions(reports, output or new_folder(spark, "sessions")).catch_up()
+    return drivers.WorkingSessions(reports, output or new_folder(spark, "sessions")).run(trigger)
 
 
-def stream_driver_leaderboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_driver_leaderboard(
+    spark: SparkSession, data_dir: str, output: str | None = None, trigger: str = CATCH_UP
+) -> DataFrame:
     """Each day's ten busiest drivers."""
     rides = stream_table(spark, data_dir, "rides")
-    return drivers.Leaderboard(rides, output or new_folder(spark, "leaderboard")).catch_up()
+    return drivers.Leaderboard(rides, output or new_folder(spark, "leaderboard")).run(trigger)
 
 
-def stream_ride_driver_position(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_ride_driver_position(
+    spark: SparkSession, data_dir: str, output: str | None = None, trigger: str = CATCH_UP
+) -> DataFrame:
     """Each ride with the position and status that its driver reported last, at most 20 minutes before it."""
     rides, reports = stream_table(spark, data_dir, "rides"), stream_table(spark, data_dir, "driver_updates")
-    return RidePositions(rides, reports, output or new_folder(spark, "ride-positions")).catch_up()
+    return RidePositions(rides, reports, output or new_folder(spark, "ride-positions")).run(trigger)
 
 
-def stream_fare_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_fare_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, trigger: str = CATCH_UP
+) -> DataFrame:
     """An alert for each message with an overpriced short trip, judged by a fence learned from the ride lake."""
-    alerts = FareAlerts(spark, output or new_folder(spark, "fare-alerts"))
-    return alerts.catch_up(stream_table(spark, data_dir, "ride_messages"), read_table(spark, data_dir, "rides"))
+    messages, past_rides = stream_table(spark, data_dir, "ride_messages"), read_table(spark, data_dir, "rides")
+    return FareAlerts(messages, past_rides, output or new_folder(spark, "fare-alerts")).run(trigger)

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
-_COMMON_SETTINGS = {
+COMMON_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the INT96 default, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -18,7 +18,7 @@ _COMMON_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-_CLUSTER_SETTINGS = {
+CLUSTER_SETTINGS = {
     # Streaming state grows with the fleet, so it lives on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -29,14 +29,14 @@ _CLUSTER_SETTINGS = {
 
 def cluster_session(app_name: str = "fleetlake", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for `spark-submit`, which supplies the master, the resources and `spark.checkpoint.dir`."""
-    config = {**_COMMON_SETTINGS, **_CLUSTER_SETTINGS, **(settings or {})}
+    config = {**COMMON_SETTINGS, **CLUSTER_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=config).getOrCreate()
 
 
 def local_session(cores: int, app_name: str = "fleetlake", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, with one shuffle partition per core."""
     config = {
-        **_COMMON_SETTINGS,
+        **COMMON_SETTINGS,
         "spark.sql.shuffle.partitions": str(cores),
         # On a local disk the default manager starts shell commands for every checkpoint file it renames.
         "spark.sql.streaming.checkpointFileManagerClass": (

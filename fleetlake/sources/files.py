@@ -69,4 +69,4 @@ def as_pattern(path: str) -> str:
     if not urlparse(path).path:
         return f"{path}/*"
     parent, slash, name = path.rpartition("/")
-    return f"{parent}{slash}{{{name}}}"
+    return parent + slash + "{" + name.replace(",", r"\,") + "}"

@@ -17,6 +17,9 @@ STORED = "stored"
 QUARANTINED = "quarantined"
 LAKE_FOLDERS = StructType([StructField("outcome", StringType()), StructField("arrival_date", DateType())])
 
+BATCH_BYTES_SETTING = "spark.fleetlake.batchBytes"
+DEFAULT_BATCH_BYTES = 256 * 2**30
+
 _PARQUET_IN_ANY_CASE = "*.[pP][aA][rR][qQ][uU][eE][tT]"
 
 
@@ -50,18 +53,17 @@ def read_lake(spark: SparkSession, path: str, schema: StructType, outcome: str =
     return _having_outcome(read_all_outcomes(spark, path, schema), schema, outcome)
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet folder, or a single file, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet folder, or a single file, as a stream. A large backlog comes in several batches, oldest files first."""
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     # The file source takes a folder or a pattern, but not the path of one file.
     return reader.parquet(files.as_pattern(path) if files.is_file(spark, path) else path)
 
 
-def stream_lake(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def stream_lake(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The stored rows of a lake as a stream, as they are committed."""
-    return _having_outcome(stream_files(spark, path, _with_folders(schema), files_per_batch), schema, STORED)
+    return _having_outcome(stream_files(spark, path, _with_folders(schema)), schema, STORED)
 
 
 def read_prefix(spark: SparkSession, prefix: str, schema: StructType) -> DataFrame:

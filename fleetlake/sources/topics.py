@@ -130,8 +130,8 @@ def configured_topic(spark: SparkSession, feed: str) -> KafkaTopic | None:
 
 
 def _offset_of_partition(offsets: Mapping[int, int], partition: Column) -> Column:
-    lookup = F.from_json(F.lit(json.dumps(dict(offsets))), "map<string, bigint>").cast("map<bigint, bigint>")
-    return F.try_element_at(lookup, partition)
+    lookup = F.from_json(F.lit(json.dumps(dict(offsets))), "map<string, bigint>")
+    return F.try_element_at(lookup, partition.cast("string"))
 
 
 @dataclass(frozen=True)
@@ -143,7 +143,6 @@ class FolderTopic:
 
     path: str
     name: str
-    files_per_batch: int | None = None
     now: datetime | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -161,7 +160,7 @@ class FolderTopic:
 
     def subscribe(self, spark: SparkSession, checkpoint: str, start: Start = "latest") -> DataFrame:
         """The messages as a stream. A partition without a starting offset is read from its beginning."""
-        messages = stream_files(spark, self.path, MESSAGE, self.files_per_batch)
+        messages = stream_files(spark, self.path, MESSAGE)
         offsets = self._starting_offsets(spark, f"{checkpoint}/starting_offsets.json", start)
         if not offsets:
             return messages

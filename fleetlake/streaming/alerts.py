@@ -2,9 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fleetlake.operators.fares import AnomalyRule
 from fleetlake.schemas import RIDE
@@ -21,33 +22,35 @@ _ALERT = (
 
 @dataclass(frozen=True)
 class FareAlerts:
-    """A table of alerts under `root`. The fence is learned once, before the first start, and kept over restarts."""
+    """A table of alerts under `root` for a stream of ride `messages`.
 
-    spark: SparkSession
+    The fence is learned from `past_rides` once, before the first start, and kept over restarts.
+    """
+
+    messages: DataFrame
+    past_rides: DataFrame
     root: str
     rule: AnomalyRule = AnomalyRule()
 
-    def fence_euros(self, past_rides: DataFrame) -> float | None:
-        """The stored fence, computed from `past_rides` if there is none yet. An empty cohort gives `None`."""
-        table = SnapshotTable(self.spark, f"{self.root}/fence")
-        fence = table.read() if table.committed() else table.replace(self.rule.fence(past_rides))
+    def fence_euros(self) -> float | None:
+        """The stored fence, which is computed if there is none yet. An empty cohort gives `None`."""
+        table = SnapshotTable(self.messages.sparkSession, f"{self.root}/fence")
+        fence = table.read() if table.committed() else table.replace(self.rule.fence(self.past_rides))
         row = fence.first()
         return row.fence_euros if row else None
 
-    def start(self, messages: DataFrame, past_rides: DataFrame, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
-        """Begin, or resume, checking a stream of ride messages. The check needs no state and no shuffle."""
-        fence = F.lit(self.fence_euros(past_rides)).cast("double")
-        alerts = self.rule.above(read_records(messages, RIDE, _RIDE_FIELDS), fence).select(
-            "msg_partition", "msg_offset", "request_id", "driver_name", "fare_euros", "fence_euros"
-        )
-        writer = parquet_sink(alerts, f"{self.root}/alerts")
+    def start(self, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+        """Begin, or resume, checking the messages. The check needs no state and no shuffle."""
+        fence = F.lit(self.fence_euros()).cast("double")
+        alerts = self.rule.above(read_records(self.messages, RIDE, _RIDE_FIELDS), fence)
+        writer = parquet_sink(alerts.select(*StructType.fromDDL(_ALERT).names), f"{self.root}/alerts")
         return start_query(writer, "fare_alerts", f"{self.root}/checkpoint", trigger)
 
-    def catch_up(self, messages: DataFrame, past_rides: DataFrame) -> DataFrame:
-        """Check everything that has arrived, stop, and return all alerts."""
-        supervise(lambda: self.start(messages, past_rides, CATCH_UP))
+    def run(self, trigger: str = CATCH_UP) -> DataFrame:
+        """Check what has arrived and return all alerts. With an interval as `trigger`, go on until stopped."""
+        supervise(lambda: self.start(trigger))
         return self.read()
 
     def read(self) -> DataFrame:
         """The alerts raised so far."""
-        return self.spark.read.schema(_ALERT).parquet(f"{self.root}/alerts")
+        return self.messages.sparkSession.read.schema(_ALERT).parquet(f"{self.root}/alerts")

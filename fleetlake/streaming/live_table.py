@@ -46,9 +46,9 @@ class LiveTable:
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self.store)
         return start_query(writer, self.name, f"{self.root}/checkpoint", trigger)
 
-    def catch_up(self) -> DataFrame:
-        """Process everything that has arrived, stop, and return the table."""
-        supervise(lambda: self.start(CATCH_UP))
+    def run(self, trigger: str = CATCH_UP) -> DataFrame:
+        """Process what has arrived and return the table. With an interval as `trigger`, go on until stopped."""
+        supervise(lambda: self.start(trigger))
         return self.read()
 
     def read(self) -> DataFrame:

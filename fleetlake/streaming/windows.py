@@ -109,9 +109,9 @@ class ClosedWindows:
         writer = parquet_sink(self._figures(), f"{self.root}/windows")
         return start_query(writer, "closed_windows", f"{self.root}/checkpoint", trigger)
 
-    def catch_up(self) -> DataFrame:
-        """Process everything that has arrived, report what came too late, and return the table."""
-        (query,) = supervise(lambda: self.start(CATCH_UP))
+    def run(self, trigger: str = CATCH_UP) -> DataFrame:
+        """Run until caught up or, with an interval, until stopped. Report what came too late and return the table."""
+        (query,) = supervise(lambda: self.start(trigger))
         write_run_report(self.rides.sparkSession, self.root, "lateness", lateness_figures(query))
         return self.read()
 

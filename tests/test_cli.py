@@ -39,6 +39,12 @@ def test_from_topics_to_the_dashboard_and_a_saved_result(tmp_path, capsys):
     assert (saved["hour"], saved["active_drivers"]) == ([7, 19], [1, 0])
 
 
+def test_a_model_takes_its_cutoff_from_the_command_line(tmp_path):
+    deliver(tmp_path, rides=[ride("07:59"), ride("08:00", request_id="scored")])
+    run("run", "ride_time_model", "--data", tmp_path, "--cutoff", "2025-04-14T08:00", "--save", tmp_path / "result")
+    assert pq.read_table(tmp_path / "result")["request_id"].to_pylist() == ["scored"]
+
+
 def test_mistakes_are_explained(tmp_path):
     with pytest.raises(SystemExit, match="--rides-folder"):
         run("ingest", "--output", tmp_path)

@@ -4,6 +4,8 @@ import pytest
 
 from fleetlake.plans import live, sql
 from fleetlake.plans.catalog import JOBS
+from fleetlake.session import CLUSTER_SETTINGS
+from fleetlake.sources.lake import BATCH_BYTES_SETTING
 from fleetlake.sources.tables import read_table, stream_table
 from fleetlake.streaming.live_table import LiveTable
 from fleetlake.streaming.windows import ClosedWindows
@@ -37,6 +39,17 @@ def test_shuffled_instalments_with_a_crash_give_the_result_of_one_batch(spark, t
     assert_matches_sql(result, sql.statement(job), data_dir)
 
 
+def test_a_backlog_is_taken_in_several_batches_with_state_on_disk(spark, tmp_path, setting):
+    setting(BATCH_BYTES_SETTING, 1)
+    for name, value in CLUSTER_SETTINGS.items():
+        setting(name, value)
+    for driver in "aba":
+        deliver(tmp_path, rides=[ride()], driver_updates=[report(driver_id=driver)])
+    result = live.stream_demand_supply(spark, str(tmp_path), str(tmp_path / "out"))
+    assert rows(result) == [(zoneless("08:00"), 3, 2, 1, 1.5)]
+    assert (tmp_path / "out" / "checkpoint" / "commits" / "2").exists()
+
+
 def test_a_late_report_joins_two_sessions_and_a_pause_of_exactly_the_gap_does_not_split(spark, tmp_path):
     def sessions(*times):
         data_dir = deliver(tmp_path, driver_updates=map(report, times))
@@ -62,7 +75,7 @@ def test_a_closed_hour_is_written_once_and_its_late_rides_are_reported(spark, tm
     for times, closed in [(["06:10", "07:09:59"], 0), (["06:50", "07:10"], 1), (["06:20", "06:30", "07:20"], 1)]:
         data_dir = deliver(tmp_path, rides=map(ride, times))
         hours = ClosedWindows(stream_table(spark, data_dir, "rides"), str(root))
-        assert rows(hours.catch_up(), "window_start", "total_rides") == [(zoneless("06:00"), 2)] * closed
+        assert rows(hours.run(), "window_start", "total_rides") == [(zoneless("06:00"), 2)] * closed
     assert reports_in(root)[-1] == {"late_groups_dropped": 1, "open_windows": 1}
     assert rows(hours.dropped_rides(read_table(spark, data_dir, "rides"))) == [(zoneless("06:00"), 2)]
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.operators.quantiles import exact_quantiles
+from fleetlake.operators.saved_filters import vehicle_type_options
 from fleetlake.operators.sequences import Last, Total, look_back
 from fleetlake.operators.skew import HOT_KEY_ROWS_SETTING, look_up
 from tests.comparing import rows
@@ -57,6 +58,12 @@ def test_a_key_that_holds_all_rows_at_one_instant_is_spread_over_the_tasks(spark
     assert largest_task_share(joined) < 0.3
 
 
+def test_very_many_vehicle_classes_are_still_numbered_in_order(spark):
+    names = [f"class {number}" for number in range(500)]
+    options = vehicle_type_options(table(spark, ["vehicle_type"], [(name,) for name in names * 2]))
+    assert sorted(rows(options)) == [(name, place) for place, name in enumerate(sorted(names), start=1)]
+
+
 def test_quantiles_equal_numpys_for_groups_of_any_shape(spark):
     draw = np.random.default_rng(5)
     groups = {

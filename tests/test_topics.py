@@ -4,14 +4,16 @@ import json
 from collections import defaultdict
 
 import pytest
+from pyspark.sql.streaming import DataStreamReader
 
+from fleetlake.plans.feeds import live_broker_ingest
 from fleetlake.schemas import DRIVER, MESSAGE, RIDE
 from fleetlake.sources.tables import stream_table
 from fleetlake.sources.topics import Broker, FolderTopic, KafkaTopic, configured_topic, from_kafka_rows
 from fleetlake.streaming.ingest import RIDES, FeedLake
 from fleetlake.streaming.queries import CATCH_UP
 from fleetlake.workflows.producer import publish_reports, publish_rides, start_publishing
-from tests.builders import deliver, frame, payload, report, ride, zoneless
+from tests.builders import at, deliver, frame, payload, report, report_message, ride, zoneless
 from tests.comparing import assert_same_rows, rows
 
 TOPIC = KafkaTopic(Broker("broker.invalid:9093", "made-up-user", 'made"up\\word'), "rides")
@@ -49,14 +51,32 @@ def test_a_feeds_own_settings_win_over_the_shared_ones(spark, setting):
     assert configured_topic(spark, "drivers") == KafkaTopic(Broker("broker.invalid:9093", "user", "own"), "fleet")
 
 
-def test_rows_of_the_kafka_source_become_messages(spark):
-    source = (
-        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
-    )
-    assert from_kafka_rows(spark.createDataFrame([], source)).schema == MESSAGE.toNullable()
-
-
-def test_publishing_continues_each_partition_and_the_ingest_reads_it_back(spark, tmp_path):
+def test_a_configured_broker_feeds_the_lake_and_its_password_is_stored_nowhere(
+    spark, tmp_path, setting, monkeypatch, caplog
+):
+    # Files with the columns of Spark's Kafka source stand in for the connector.
+    columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    sent = [(None, value, "rides", 2, offset, at("08:00"), 0) for offset, value in enumerate([payload(ride()), b""])]
+    received = spark.createDataFrame(sent, f"{columns}, timestampType int")
+    received.write.parquet(str(tmp_path / "broker"))
+    stream = spark.readStream.schema(received.schema).parquet(str(tmp_path / "broker"))
+    assert from_kafka_rows(stream).schema == MESSAGE.toNullable()
+
+    monkeypatch.setattr(DataStreamReader, "load", lambda reader: stream)
+    for name, value in {"servers": "broker.invalid:9093", "username": "user", "password": "made-up-secret"}.items():
+        setting(f"spark.fleetlake.rides.{name}", value)
+    data_dir = deliver(tmp_path, driver_messages=[report_message(report())])
+    with caplog.at_level("DEBUG", "fleetlake"):
+        totals = rows(live_broker_ingest(spark, data_dir, str(tmp_path / "lakes")))
+
+    assert sorted(totals) == [("drivers", "folder", 1, 1, 0), ("rides", "broker", 1, 1, 1)]
+    assert "made-up-secret" not in caplog.text
+    assert not any(b"made-up-secret" in path.read_bytes() for path in tmp_path.rglob("*") if path.is_file())
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_publishing_continues_each_partition_and_the_ingest_reads_it_back(spark, tmp_path, setting, ansi):
+    setting("spark.sql.ansi.enabled", ansi)
     topic = FolderTopic(str(tmp_path / "topic"), "rides")
     rides = frame(spark, RIDE, [ride() for _ in range(9)] + [ride(timestamp="soon", driver_name=None)])
     publish_rides(rides.repartition(2), topic)
