@@ -98,6 +98,25 @@ def along_driver_log(reports: DataFrame, backwards: bool = False, **running: Run
     return look_back(reports, ["driver_id"], reverse_order if backwards else REPORT_ORDER, **running)
 
 
+def interleave(trips: DataFrame, reports: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Trips and reports as one table, or stream, of events that each have a `driver_name` and an `event_time`.
+
+    A trip keeps its other columns in the struct `trip`; a report keeps its place in the topic and `columns`.
+    """
+    details = F.struct(*trips.drop("driver_name", "event_time").columns).alias("trip")
+    return trips.select("driver_name", "event_time", details).unionByName(
+        reports.select("driver_name", *REPORT_ORDER, *columns), allowMissingColumns=True
+    )
+
+
+def match_preceding_reports(events: DataFrame) -> DataFrame:
+    """Each distinct trip among the `events` of `interleave`, with the struct `report` that precedes it, or null."""
+    report = F.when(F.col("trip").isNull(), F.struct(*events.drop("driver_name", "trip").columns))
+    # A trip has no offset, and null sorts first, so it comes before any report of the same instant.
+    matched = look_back(events, ["driver_name"], [*REPORT_ORDER, "trip.request_id"], report=Last(report))
+    return matched.where(F.col("trip").isNotNull()).select("driver_name", "event_time", "trip.*", "report")
+
+
 def with_preceding_report(trips: DataFrame, reports: DataFrame, columns: Sequence[str]) -> DataFrame:
     """An as-of join: each `request_id` with the last report of its `driver_name` strictly before its `event_time`.
 
@@ -105,17 +124,5 @@ def with_preceding_report(trips: DataFrame, reports: DataFrame, columns: Sequenc
     is none, or if the trip has no name or time. Both sides are sorted into one sequence, so no pairs are formed.
     """
     can_match = F.col("driver_name").isNotNull() & F.col("event_time").isNotNull()
-    details = [name for name in trips.columns if name not in ("driver_name", "event_time")]
-    sequence = (
-        trips.where(can_match)
-        .select("driver_name", "event_time", F.struct(*details).alias("trip"))
-        .unionByName(reports.select("driver_name", *REPORT_ORDER, *columns), allowMissingColumns=True)
-    )
-    # A trip has no offset, and null sorts first, so it comes before any report of the same instant.
-    report = F.when(F.col("trip").isNull(), F.struct(*REPORT_ORDER, *columns))
-    matched = look_back(sequence, ["driver_name"], [*REPORT_ORDER, "trip.request_id"], report=Last(report))
-    return (
-        matched.where(F.col("trip").isNotNull())
-        .select("driver_name", "event_time", "trip.*", "report")
-        .unionByName(trips.where(~can_match).distinct(), allowMissingColumns=True)
-    )
+    matched = match_preceding_reports(interleave(trips.where(can_match), reports, columns))
+    return matched.unionByName(trips.where(~can_match).distinct(), allowMissingColumns=True)

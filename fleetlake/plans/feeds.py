@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators import hourly, quality
 from fleetlake.operators.rides import timed_rides
-from fleetlake.schemas import DRIVER, RIDE
-from fleetlake.sources.avro import read_records, with_record_field
+from fleetlake.schemas import RIDE
+from fleetlake.sources.avro import read_records, record_id
 from fleetlake.sources.stored import SnapshotTable
 from fleetlake.sources.tables import read_table, table_path
 from fleetlake.sources.topics import FolderTopic, Topic, configured_topic
@@ -32,6 +32,11 @@ def _ingest_to_end(spark: SparkSession, rides: Topic, drivers: Topic, root: str)
     return ingest_feeds(spark, rides, drivers, root, {RIDES.name: "earliest", DRIVERS.name: "earliest"}, CATCH_UP)
 
 
+def _listing(messages: DataFrame, id_name: str) -> DataFrame:
+    value_hex = F.lower(F.hex("msg_value")).alias("value_hex")
+    return messages.select(record_id("msg_value").alias(id_name), "topic", "msg_key", "msg_time", value_hex)
+
+
 def ride_feed_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the whole ride topic into a lake, and return the lake's rides."""
     lake = FeedLake(spark, RIDES, output or new_folder(spark, "lake"))
@@ -99,16 +104,14 @@ def publish_ride_feed(spark: SparkSession, data_dir: str, output: str | None = N
     """Publish the ride lake to a topic folder, for a replay, and return the messages with their payload in hex."""
     topic = _ride_topic(output or new_folder(spark, "topics"))
     publish_rides(read_table(spark, data_dir, "rides"), topic)
-    messages = with_record_field(topic.read(spark), RIDE, "request_id")
-    return messages.select("request_id", "topic", "msg_key", F.lower(F.hex("msg_value")).alias("value_hex"))
+    return _listing(topic.read(spark), "request_id").drop("msg_time")
 
 
 def publish_driver_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the driver lake to a topic folder, for a replay, and return the messages with their payload in hex."""
     topic = _driver_topic(output or new_folder(spark, "topics"))
     publish_reports(read_table(spark, data_dir, "driver_updates"), topic)
-    messages = with_record_field(topic.read(spark), DRIVER, "driver_id")
-    return messages.select("driver_id", "topic", "msg_key", "msg_time", F.lower(F.hex("msg_value")).alias("value_hex"))
+    return _listing(topic.read(spark), "driver_id")
 
 
 def feed_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:

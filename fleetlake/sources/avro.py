@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from fleetlake.functions import ColumnOrName
 from fleetlake.schemas import MESSAGE
 from fleetlake.sources import avro_binary
 
@@ -80,16 +81,14 @@ def read_records(messages: DataFrame, record: StructType, keep: Sequence[str] |
     return intact_records(decode_messages(messages, record, keep))
 
 
-def with_record_field(messages: DataFrame, record: StructType, name: str) -> DataFrame:
-    """The messages as they are, plus one field of the record in their payload; null if that is broken."""
-    fields = _fields(record)
-
-    @F.arrow_udf(record[name].dataType)
-    def field_of(payloads: pa.Array) -> pa.Array:
-        columns, _ = avro_binary.decode(payloads, fields)
-        return columns[name]
-
-    return messages.withColumn(name, field_of("msg_value"))
+def record_id(payload: ColumnOrName) -> Column:
+    """The text in the first field of an intact record, which is its ride's or driver's id, read without Python."""
+    doubled_length, readings = F.lit(0), []
+    for size in range(1, 6):
+        byte = F.conv(F.hex(F.substring(payload, size, 1)), 16, 10).cast("long")
+        doubled_length += byte % 128 * 128 ** (size - 1)
+        readings.append(F.when(byte < 128, F.substring(payload, size + 1, (doubled_length / 2).cast("int"))))
+    return F.coalesce(*readings).cast("string")
 
 
 def encode_records(rows: DataFrame, record: StructType, sent_at: Column) -> DataFrame:

@@ -7,14 +7,12 @@ from pyspark.sql.types import StructType
 from fleetlake.functions.geo import POSITION
 from fleetlake.functions.times import DAY, MICROS_PER_MINUTE, MINUTE, micros_between, time_slot
 from fleetlake.operators.rides import timed_rides
-from fleetlake.operators.sequences import with_preceding_report
+from fleetlake.operators.sequences import interleave, match_preceding_reports
 from fleetlake.operators.workload import assigned_rides
-from fleetlake.schemas import REPORT_ORDER
 from fleetlake.sources import files
 from fleetlake.sources.lake import empty_table, read_folders
 from fleetlake.streaming.live_table import LiveTable
 
-_REPORT_DETAILS = ("driver_id", "status", *POSITION)
 _MATCH = (
     "request_id string, ride_time timestamp, driver_id string, report_time timestamp, status string, "
     "driver_latitude double, driver_longitude double, msg_offset bigint, msg_partition bigint"
@@ -34,9 +32,7 @@ class RidePositions(LiveTable):
 
     def __init__(self, rides: DataFrame, reports: DataFrame, root: str, max_age_minutes: int = 20):
         trips = timed_rides(assigned_rides(rides)).select("driver_name", "event_time", "request_id")
-        events = trips.unionByName(
-            reports.select("driver_name", *REPORT_ORDER, *_REPORT_DETAILS), allowMissingColumns=True
-        )
+        events = interleave(trips, reports, ["driver_id", "status", *POSITION])
         super().__init__("ride_positions", events, ["request_id"], root, StructType.fromDDL(_MATCH))
         self.max_age_minutes = max_age_minutes
         self.history = f"{root}/history"
@@ -62,9 +58,7 @@ class RidePositions(LiveTable):
         dated = batch.withColumn("day", time_slot("event_time", DAY))
         dated.write.mode("append").partitionBy("day").parquet(self.history)
 
-        is_ride = F.col("request_id").isNotNull()
-        trips = events.where(is_ride).select("driver_name", "event_time", "request_id")
-        matched = with_preceding_report(trips, events.where(~is_ride), _REPORT_DETAILS)
+        matched = match_preceding_reports(events)
         recent = micros_between("report.event_time", "event_time") <= self.max_age_minutes * MICROS_PER_MINUTE
         return (
             matched.where(recent)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from fleetlake.plans import feeds
 from fleetlake.schemas import DRIVER, RIDE
 from fleetlake.sources import avro_binary
-from fleetlake.sources.avro import avro_schema
+from fleetlake.sources.avro import avro_schema, record_id
 from tests.builders import payload, ride, varint
 from tests.comparing import assert_same_rows, open_tables, rows
 
@@ -100,6 +100,12 @@ def test_null_in_a_required_field_is_refused():
         encode([PLAIN | {"count": None}])
 
 
+def test_ids_of_any_length_are_read_straight_from_the_payload(spark):
+    ids = ["", "ñ🚕", *("x" * length for length in (63, 64, 8191, 8192, 2**20))]
+    payloads = spark.createDataFrame(pa.table({"payload": [payload(ride(request_id=each)) for each in ids]}))
+    assert rows(payloads.select(record_id("payload"))) == [(each,) for each in ids]
+
+
 def test_the_java_avro_library_reads_a_ride_with_the_derived_schema(spark):
     avro = spark._jvm.org.apache.avro
     reader = avro.generic.GenericDatumReader(avro.Schema.Parser().parse(avro_schema(RIDE, "Ride")))
