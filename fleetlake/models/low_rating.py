@@ -69,7 +69,7 @@ class LowRatingModel:
 
     @classmethod
     def fit(cls, training: DataFrame) -> Self:
-        """Learn from rated rides. Each is judged by its driver's other rides, so that its own rating does not leak."""
+        """Learn from rated rides. A ride's own rating is left out of its driver's reputation, or it would leak."""
         totals = F.count("*").alias("rated_rides"), F.sum("rating").alias("rating_sum")
         records = materialize(assigned_rides(training).groupBy("driver_name").agg(*totals), "driver-records")
         names = ["rating", *_irritants()]

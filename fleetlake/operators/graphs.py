@@ -16,7 +16,7 @@ MOST_RANKED_NODES = 200_000
 _LINKS_PER_TASK = 100_000
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shortcut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A map-side combine: replace each batch of links by one link per node to the lowest node it reaches there."""
     for batch in batches:
         nodes = pc.unique(pa.concat_arrays(batch.columns)).sort()
@@ -60,7 +60,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     """
     links = pairs.toDF("node", "root").where(F.col("node") != F.col("root"))
     while True:
-        links = materialize(links.mapInArrow(_contract_batches, links.schema), "components")
+        links = materialize(links.mapInArrow(_shortcut_batches, links.schema), "components")
         if _is_star_forest(links):
             return links
         links = _small_star(_large_star(links))

@@ -94,6 +94,6 @@ def stream_ride_driver_position(
 def stream_fare_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None, trigger: str = CATCH_UP
 ) -> DataFrame:
-    """An alert for each message with an overpriced short trip, judged by a fence learned from the ride lake."""
+    """An alert for each message with an overpriced short trip, going by a fence learned from the ride lake."""
     messages, past_rides = stream_table(spark, data_dir, "ride_messages"), read_table(spark, data_dir, "rides")
     return FareAlerts(messages, past_rides, output or new_folder(spark, "fare-alerts")).run(trigger)

@@ -1,5 +1,7 @@
 """Join the ride stream to the driver stream: each ride with its driver's most recent report."""
 
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,6 +32,9 @@ class RidePositions(LiveTable):
 
     newest_by = ("report_time", "msg_offset", "msg_partition")
 
+    # A match is seldom superseded, so copying the table forward would not make it smaller.
+    batches_per_generation = sys.maxsize
+
     def __init__(self, rides: DataFrame, reports: DataFrame, root: str, max_age_minutes: int = 20):
         trips = timed_rides(assigned_rides(rides)).select("driver_name", "event_time", "request_id")
         events = interleave(trips, reports, ["driver_id", "status", *POSITION])
@@ -52,16 +57,19 @@ class RidePositions(LiveTable):
         return earlier.withColumn("slot", slot).join(touched, ["driver_name", "slot"], "left_semi").drop("slot")
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Add the batch to the history, and return the matches among it and the events near it."""
+        """Add the batch to the history, and return the matches in which its own rides or reports take part."""
+        arrival = F.lit(batch_id).cast("long")
+        new = batch.withColumns({"arrival": arrival, "trip": F.col("trip").withField("arrival", arrival)})
         # A retried batch finds itself in the history already, which is harmless: identical events count once.
-        events = batch.unionByName(self._earlier_events_near(batch))
-        dated = batch.withColumn("day", time_slot("event_time", DAY))
+        events = new.unionByName(self._earlier_events_near(new))
+        dated = new.withColumn("day", time_slot("event_time", DAY))
         dated.write.mode("append").partitionBy("day").parquet(self.history)
 
-        matched = match_preceding_reports(events)
+        is_news = F.greatest("arrival", "report.arrival") == arrival
         recent = micros_between("report.event_time", "event_time") <= self.max_age_minutes * MICROS_PER_MINUTE
         return (
-            matched.where(recent)
+            match_preceding_reports(events)
+            .where(is_news & recent)
             .select("request_id", F.col("event_time").alias("ride_time"), "report.*")
             .withColumnsRenamed(
                 {"event_time": "report_time", "latitude": "driver_latitude", "longitude": "driver_longitude"}

@@ -28,20 +28,26 @@ def parquet_sink(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").outputMode("append").option("path", path)
 
 
-def _log_active(names: list[str]) -> None:
-    logger.info("Active queries: %s", ", ".join(names))
+def _log_progress(active: list[StreamingQuery]) -> None:
+    for query in active:
+        if progress := query.lastProgress:
+            late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            figures = query.name, progress.batchId, progress.numInputRows, late
+            logger.info("%s is active: batch %d read %d rows and dropped %d late groups", *figures)
+        else:
+            logger.info("%s is active and has not finished a batch yet", query.name)
 
 
 def supervise(
     *starters: Callable[[], StreamingQuery],
     seconds: float = math.inf,
     poll_seconds: float = 5.0,
-    on_poll: Callable[[list[str]], None] = _log_active,
+    on_poll: Callable[[list[StreamingQuery]], None] = _log_progress,
 ) -> list[StreamingQuery]:
     """Run queries side by side until all have ended, one has failed, or `seconds` have passed.
 
-    `on_poll` gets the names of the active queries at every poll. However this ends, every query is stopped first,
-    and a query's failure is then raised.
+    `on_poll` gets the active queries at every poll. However this ends, every query is stopped first, and a query's
+    failure is then raised.
     """
     queries: list[StreamingQuery] = []
     try:
@@ -51,7 +57,7 @@ def supervise(
         while (active := [query for query in queries if query.isActive]) and time.monotonic() < deadline:
             if any(query.exception() for query in queries):
                 break
-            on_poll([query.name for query in active])
+            on_poll(active)
             active[0].awaitTermination(max(0.01, min(poll_seconds, deadline - time.monotonic())))
     finally:
         for query in queries:

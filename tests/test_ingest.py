@@ -106,7 +106,7 @@ def test_both_feeds_are_reported_while_they_run_and_stopped_when_time_is_up(spar
         seconds=1,
         on_poll=polls.append,
     )
-    assert [name.rpartition("_")[0] for name in polls[0]] == ["ingest_rides", "ingest_drivers"]
+    assert [query.name.rpartition("_")[0] for query in polls[0]] == ["ingest_rides", "ingest_drivers"]
     assert spark.streams.active == []
 
 

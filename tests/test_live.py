@@ -68,6 +68,8 @@ def test_a_late_report_from_before_midnight_improves_the_match_of_a_ride_after_i
     assert matched([ride("2025-04-15T00:05")], [report("23:44:59.999"), report("2025-04-15T00:05")]) == []
     assert matched([], [report("23:45")]) == [(zoneless("23:45"),)]
     assert matched([], [report("23:58")]) == [(zoneless("23:58"),)]
+    assert matched([], [report("23:50")]) == [(zoneless("23:58"),)]
+    assert spark.read.parquet(str(tmp_path / "out" / "rows" / "*")).count() == 2
 
 
 def test_a_closed_hour_is_written_once_and_its_late_rides_are_reported(spark, tmp_path):

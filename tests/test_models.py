@@ -1,4 +1,4 @@
-"""Models are judged on rides that they did not learn from, and must cope with odd and scarce rows."""
+"""Models are measured on rides that they did not learn from, and must cope with odd and scarce rows."""
 
 import math
 
