@@ -1,12 +1,11 @@
-"""Iterative graph computations as joins and aggregations."""
+"""Iterative graph computations: connected components and PageRank."""
 
-import json
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.operators.skew import look_up
@@ -79,36 +78,42 @@ def _solve(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, tol
     raise ArithmeticError(f"No solution within {tolerance}.")
 
 
+def _inflow(links: DataFrame, ids: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What each of the sorted node `ids` receives when all nodes pass their `weights` along their links."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        received = np.zeros(len(ids))
+        for batch in batches:
+            source, target = (np.searchsorted(ids, batch[end].to_numpy()) for end in ("node", "target"))
+            received += np.bincount(target, weights[source] * batch["share"].to_numpy(), len(ids))
+        places = np.flatnonzero(received)
+        yield pa.record_batch({"place": places, "received": received[places]})
+
+    sums = links.mapInArrow(add_up, "place bigint, received double").toArrow()
+    return np.bincount(sums["place"].to_numpy(), sums["received"].to_numpy(), len(ids))
+
+
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float, tolerance: float = 1e-9) -> DataFrame:
     """`nodes` with the long-run `rank` of each `node`, to within a relative `tolerance`.
 
     With the chance `damping`, a walker follows one of `links` from its `node` to a `target`, each with its `share`.
     Otherwise, and always from a node without links, it jumps to any node.
 
-    This is for graphs with many links but few nodes, like the cells of a map: the links stay on the cluster, where
-    each step is one aggregation without a shuffle, and one number per node comes back. Solving for the fixed point
-    takes about a third of the steps that iterating towards it would.
+    This is for graphs with many links but few nodes, like the cells of a map. The links stay on the cluster, grouped
+    by target, so each step is one pass without a shuffle that sends back one number per node. Solving for the fixed
+    point takes about a third of the steps that iterating towards it would.
     """
-    ids = [row.node for row in nodes.select("node").orderBy("node").take(MOST_RANKED_NODES + 1)]
+    ids = np.sort([row.node for row in nodes.select("node").take(MOST_RANKED_NODES + 1)])
     if len(ids) > MOST_RANKED_NODES:
         raise ValueError(f"Cannot rank more than {MOST_RANKED_NODES} nodes.")
-    if not ids:
+    if not len(ids):
         return nodes.withColumn("rank", F.lit(0.0))
-    places = F.broadcast(nodes.sparkSession.createDataFrame(pa.table({"node": ids, "place": range(len(ids))})))
 
-    def at_place(vector: np.ndarray) -> Column:
-        # One JSON literal reaches the JVM in a single call, where a list would take one per element.
-        return F.get(F.from_json(F.lit(json.dumps(vector.tolist())), "array<double>"), F.col("place").cast("int"))
-
-    by_target = links.join(places, "node").repartition(links.count() // _LINKS_PER_TASK + 1, "target").persist()
+    by_target = links.repartition(links.count() // _LINKS_PER_TASK + 1, "target").persist()
     try:
-
-        def less_inflow(weights: np.ndarray) -> np.ndarray:
-            inflow = dict(by_target.groupBy("target").agg(F.sum(F.col("share") * at_place(weights))).collect())
-            return weights - damping * np.array([inflow.get(node, 0.0) for node in ids])
-
         # Jumps give every node the same amount, so the ranks are proportional to the weights with one unit of it.
-        ranks = _solve(less_inflow, np.ones(len(ids)), tolerance)
+        weights = _solve(lambda x: x - damping * _inflow(by_target, ids, x), np.ones(len(ids)), tolerance)
     finally:
         by_target.unpersist()
-    return nodes.join(places, "node").withColumn("rank", at_place(ranks / ranks.sum())).drop("place")
+    ranks = nodes.sparkSession.createDataFrame(pa.table({"node": ids, "rank": weights / weights.sum()}))
+    return nodes.join(F.broadcast(ranks), "node")
