@@ -54,15 +54,16 @@ def supervise(
         for start in starters:
             queries.append(start())
         deadline = time.monotonic() + seconds
-        while (active := [query for query in queries if query.isActive]) and time.monotonic() < deadline:
-            if any(query.exception() for query in queries):
-                break
+        while True:
+            active = [query for query in queries if query.isActive]
+            for query in queries:
+                if failure := query.exception():
+                    raise failure
+            remaining = deadline - time.monotonic()
+            if not active or remaining <= 0:
+                return queries
             on_poll(active)
-            active[0].awaitTermination(max(0.01, min(poll_seconds, deadline - time.monotonic())))
+            active[0].awaitTermination(max(0.01, min(poll_seconds, remaining)))
     finally:
         for query in queries:
             query.stop()
-    for query in queries:
-        if failure := query.exception():
-            raise failure
-    return queries

@@ -5,7 +5,7 @@ import struct
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,6 +28,7 @@ RECORD = (
 FIELDS = [(field.name, field.dataType.simpleString(), field.nullable) for field in RECORD]
 PLAIN = {"text": "foo", "maybe": None, "count": -64, "small": 1.0, "large": 2.0}
 
+untimed = settings(deadline=None, suppress_health_check=[HealthCheck.too_slow])
 records = st.fixed_dictionaries(
     {
         "text": st.text() | st.integers(60, 20_000).map(lambda length: "x" * length),
@@ -55,7 +56,7 @@ def test_bytes_follow_the_avro_specification():
 
 
 @given(st.lists(records, max_size=8))
-@settings(deadline=None)
+@untimed
 def test_batches_match_value_by_value_encoding_and_decode_back(batch):
     payloads = encode(batch)
     assert payloads == [payload(record, RECORD) for record in batch]
@@ -63,7 +64,7 @@ def test_batches_match_value_by_value_encoding_and_decode_back(batch):
 
 
 @given(st.lists(st.none() | st.binary(max_size=40), max_size=8))
-@settings(deadline=None)
+@untimed
 def test_noise_does_not_disturb_its_neighbours(noise):
     whole = payload(PLAIN, RECORD)
     mixed = [each for junk in noise for each in (whole, junk)]
