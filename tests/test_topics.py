@@ -4,6 +4,7 @@ import json
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
 from fleetlake.plans.feeds import live_broker_ingest
@@ -74,6 +75,14 @@ def test_a_configured_broker_feeds_the_lake_and_its_password_is_stored_nowhere(
     assert not any(b"made-up-secret" in path.read_bytes() for path in tmp_path.rglob("*") if path.is_file())
 
 
+def test_the_kafka_sink_is_handed_keyless_payloads(spark, monkeypatch):
+    handed_over = []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: handed_over.extend(writer._df.toArrow().to_pylist()))
+    sent = ride()
+    publish_rides(frame(spark, RIDE, [sent]), TOPIC)
+    assert handed_over == [{"value": payload(sent)}]
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_publishing_continues_each_partition_and_the_ingest_reads_it_back(spark, tmp_path, setting, ansi):
     setting("spark.sql.ansi.enabled", ansi)
