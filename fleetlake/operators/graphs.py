@@ -1,6 +1,7 @@
 """Iterative graph computations: connected components and PageRank."""
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,19 +13,26 @@ from fleetlake.operators.skew import look_up
 from fleetlake.workspace import materialize
 
 MOST_RANKED_NODES = 200_000
-_LINKS_PER_TASK = 100_000
+_LINKS_PER_TASK = 250_000
+_COMBINED_BATCHES = 32
+
+
+def lowest_linked(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """For each of `size` numbered nodes in memory, the lowest one that the links from `left` to `right` lead to."""
+    lowest = np.arange(size)
+    while (lowest[left] != lowest[right]).any():
+        np.minimum.at(lowest, np.maximum(lowest[left], lowest[right]), np.minimum(lowest[left], lowest[right]))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+    return lowest
 
 
 def _shortcut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A map-side combine: replace each batch of links by one link per node to the lowest node it reaches there."""
-    for batch in batches:
-        nodes = pc.unique(pa.concat_arrays(batch.columns)).sort()
-        left, right = (pc.index_in(column, nodes).to_numpy() for column in batch.columns)
-        lowest = np.arange(len(nodes))
-        while (lowest[left] != lowest[right]).any():
-            np.minimum.at(lowest, np.maximum(lowest[left], lowest[right]), np.minimum(lowest[left], lowest[right]))
-            while (lowest[lowest] != lowest).any():
-                lowest = lowest[lowest]
+    """A map-side combine: replace a few batches of links by one link per node to the lowest node it reaches there."""
+    while some := list(islice(batches, _COMBINED_BATCHES)):
+        ends = [column.combine_chunks() for column in pa.Table.from_batches(some).columns]
+        nodes = pc.unique(pa.concat_arrays(ends)).sort()
+        lowest = lowest_linked(*(pc.index_in(end, nodes).to_numpy() for end in ends), len(nodes))
         linked = np.flatnonzero(lowest != np.arange(len(nodes)))
         yield pa.record_batch({"node": nodes.take(linked), "root": nodes.take(lowest[linked])})
 
@@ -57,9 +65,11 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     Components in MapReduce and Beyond" (2014), shortens even the longest chain in a few passes. No node's neighbours
     are ever gathered in one row.
     """
-    links = pairs.toDF("node", "root").where(F.col("node") != F.col("root"))
+    links = materialize(pairs.toDF("node", "root").where(F.col("node") != F.col("root")), "links")
+    # Well-filled tasks let the combine settle most links, which saves whole passes.
+    tasks = links.count() // _LINKS_PER_TASK + 1
     while True:
-        links = materialize(links.mapInArrow(_shortcut_batches, links.schema), "components")
+        links = materialize(links.coalesce(tasks).mapInArrow(_shortcut_batches, links.schema), "components")
         if _is_star_forest(links):
             return links
         links = _small_star(_large_star(links))
