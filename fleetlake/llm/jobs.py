@@ -13,7 +13,7 @@ from fleetlake.llm.groups import join_by_id
 from fleetlake.llm.language import identify_languages, learn_languages
 from fleetlake.llm.near_dedup import find_near_copies
 from fleetlake.llm.packing import Packing, cut_into_pieces, pack_pieces
-from fleetlake.llm.piece_coding import encode_and_verify
+from fleetlake.llm.piece_coding import encode_pieces
 from fleetlake.llm.quality import judge_quality
 from fleetlake.llm.resampling import resample, weigh_importance
 from fleetlake.llm.words import tokenizer_file
@@ -34,7 +34,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 
 def sentencepiece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether they equal SentencePiece's own and decode to the text."""
-    encoded = encode_and_verify(read_corpus_table(spark, data_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir), threads=2)
+    docs = read_corpus_table(spark, data_dir)
+    encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL, tokenizer_dir), threads=2, verify=True)
     return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", "parity", "round_trip")
 
 

@@ -12,104 +12,81 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlake.llm import words
-from fleetlake.llm.piece_model import NORMAL, SPACE_MARKER, UNKNOWN, USER_DEFINED, PieceModel
-from fleetlake.llm.texts import map_texts
+from fleetlake.llm.piece_model import NORMAL, USER_DEFINED, PieceModel
+from fleetlake.llm.texts import map_texts, whole_text
 
 _ROWS_PER_SLICE = 512
 
 
-class _Codec:
-    """A model's encoder and decoder for Arrow arrays, which lives as long as one task."""
+def _encoder(model: PieceModel, threads: int) -> Callable[[pa.Array], pa.ListArray]:
+    """The function from texts to their ids, for one task."""
+    words.use_threads(threads)
+    by_words = not any(map(words.SPANS_WORDS.search, model.texts_of(NORMAL, USER_DEFINED)))
+    normalize, encode = model.normalizer().normalize_str, words.word_encoder(model.tokenizer(), by_words)
+    return lambda texts: words.as_integers(encode(pa.array(map(normalize, texts.to_pylist()), pa.large_string())))
 
-    def __init__(self, model: PieceModel, threads: int):
-        words.use_threads(threads)
-        by_words = not any(map(words.SPANS_WORDS.search, model.texts_of(NORMAL, USER_DEFINED)))
-        self._normalizer = model.normalizer()
-        self._encode = words.word_encoder(model.tokenizer(), by_words)
-        self._decoder, self._surfaces = model.decoder(), model.surfaces()
-        self._begins_word = np.array([text.startswith((SPACE_MARKER, ".", ",")) for text in self._surfaces])
-        self._decode = words.WordMemo(self._decode_words, self._word_starts)
-        self._unknown_id = [piece.kind for piece in model.pieces].index(UNKNOWN)
-        self._leading_space = "^ " if model.add_dummy_prefix or model.remove_extra_spaces else "^"
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        normalized = [self._normalizer.normalize_str(text) for text in texts.to_pylist()]
-        return words.as_integers(self._encode(pa.array(normalized, pa.large_string())))
+def _decoder(model: PieceModel) -> Callable[[pa.ListArray], pa.Array]:
+    """The function from lists of ids to the bytes of their texts, for one task."""
+    surfaces, unknown_id = pa.array(model.surfaces(), pa.large_binary()), model.unknown_id
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        flat = ids.flatten().fill_null(self._unknown_id).to_numpy()
-        known = np.where((flat >= 0) & (flat < len(self._surfaces)), flat, self._unknown_id).astype(np.int32)
-        offsets = ids.offsets.to_numpy().astype(np.int64)
-        texts = self._decode(words.pack(4 * (offsets - offsets[0]), known)).cast(pa.string())
-        return pc.replace_substring_regex(texts, self._leading_space, "", max_replacements=1)
+    def decode(ids: pa.ListArray) -> pa.Array:
+        flat, rows = ids.flatten().fill_null(unknown_id).to_numpy(), ids.offsets.to_numpy()
+        offsets, data = words.unpack(surfaces.take(np.where((flat >= 0) & (flat < len(surfaces)), flat, unknown_id)))
+        texts = words.pack(offsets[rows - rows[0]], data).cast(pa.binary())
+        if model.add_dummy_prefix or model.remove_extra_spaces:
+            return pc.replace_substring_regex(texts, "^ ", "", max_replacements=1)
+        return texts
 
-    def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        starts = np.zeros(len(data), bool)
-        starts[::4] = self._begins_word[data.view(np.int32)]
-        return starts
+    return decode
 
-    def _decode_words(self, runs: list[bytes]) -> Iterable[bytes]:
-        decode, surfaces = self._decoder.decode, self._surfaces
-        return [decode([surfaces[number] for number in memoryview(run).cast("i")]).encode() for run in runs]
 
-
-def _codec_factory(rows: DataFrame, proto: bytes, threads: int | None) -> Callable[[], _Codec]:
-    model = rows.sparkSession.sparkContext.broadcast(PieceModel.parse(proto))
-    threads = threads or words.task_threads(rows)
-    return lambda: _Codec(model.value, threads)
-
-
-def encode_pieces(docs: DataFrame, model_path: str, threads: int | None = None) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, threads: int | None = None, verify: bool = False) -> DataFrame:
     """For each row: `doc_id` and the `ids` of its text, without begin or end marks. A null or empty text has none.
 
     Each task encodes its batches on `threads` threads, by default as many as Spark gives it cores.
+
+    `verify` adds two checks of every whole text. `parity` says that the sentencepiece library gives the same ids.
+    `round_trip` says that decoding gives the text back, which it cannot where the model normalises, lacks a
+    character, or finds its own space marker in the text.
     """
-    new_codec = _codec_factory(docs, Path(model_path).read_bytes(), threads)
+    proto = Path(model_path).read_bytes()
+    shared = docs.sparkSession.sparkContext.broadcast((PieceModel.parse(proto), proto))
+    threads = threads or words.task_threads(docs)
 
     def prepare() -> Callable[[pa.Array], Iterable]:
-        codec = new_codec()
-        return lambda texts: [codec.encode(texts)]
+        model, source = shared.value
+        encode = _encoder(model, threads)
+        if not verify:
+            return lambda texts: [encode(texts)]
+        decode, original = _decoder(model), sentencepiece.SentencePieceProcessor(model_proto=source)
+
+        def encode_and_verify(texts: pa.Array) -> Iterable:
+            ids = encode(texts)
+            expected = map(original.encode, texts.to_pylist())
+            parity = [own.values.to_numpy().tolist() == other for own, other in zip(ids, expected, strict=True)]
+            return ids, parity, pc.equal(decode(ids), texts.cast(pa.binary()))
+
+        return encode_and_verify
 
-    return map_texts(docs, prepare, "ids array<int>")
+    return map_texts(docs, prepare, "ids array<int>" + (", parity boolean, round_trip boolean" if verify else ""))
 
 
 def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
     """For each row: `doc_id` and the `text` of its `ids`.
 
     A null list gives the empty text. Control pieces vanish, a null id or one outside the vocabulary is the unknown
-    piece, and a run of byte pieces that is not UTF-8 becomes U+FFFD once per byte.
+    piece, and byte pieces that do not form UTF-8 become U+FFFD.
     """
-    new_codec = _codec_factory(rows, Path(model_path).read_bytes(), threads=1)
+    model = rows.sparkSession.sparkContext.broadcast(PieceModel.parse(Path(model_path).read_bytes()))
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = new_codec()
+    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decode = _decoder(model.value)
         for batch in batches:
             for start in range(0, len(batch), _ROWS_PER_SLICE):
                 some = batch.slice(start, _ROWS_PER_SLICE)
-                yield pa.record_batch({"doc_id": some["doc_id"], "text": codec.decode(some["ids"])})
-
-    ids = F.coalesce(F.col("ids").cast("array<bigint>"), F.array()).alias("ids")
-    return rows.select("doc_id", ids).mapInArrow(decode, StructType([rows.schema["doc_id"]]).add("text", "string"))
-
-
-def encode_and_verify(docs: DataFrame, model_path: str, threads: int | None = None) -> DataFrame:
-    """As `encode_pieces`, with two checks of every whole text in the same pass.
-
-    `parity` says that the sentencepiece library gives the same ids. `round_trip` says that decoding gives the text
-    back, which it cannot where the model normalises, lacks a character, or finds its own space marker in the text.
-    """
-    proto = Path(model_path).read_bytes()
-    new_codec = _codec_factory(docs, proto, threads)
-
-    def prepare() -> Callable[[pa.Array], Iterable]:
-        codec, original = new_codec(), sentencepiece.SentencePieceProcessor(model_proto=proto)
-
-        def encode(texts: pa.Array) -> Iterable:
-            ids = codec.encode(texts)
-            expected = map(original.encode, texts.to_pylist())
-            parity = [own.values.to_numpy().tolist() == other for own, other in zip(ids, expected)]
-            return ids, parity, pc.equal(codec.decode(ids), texts)
-
-        return encode
+                yield pa.record_batch({"doc_id": some["doc_id"], "text": decode(some["ids"])})
 
-    return map_texts(docs, prepare, "ids array<int>, parity boolean, round_trip boolean")
+    listed = rows.select("doc_id", F.coalesce(F.col("ids").cast("array<bigint>"), F.array()).alias("ids"))
+    decoded = listed.mapInArrow(decode_batches, StructType([rows.schema["doc_id"]]).add("text", "binary"))
+    return decoded.withColumn("text", whole_text())

@@ -97,6 +97,10 @@ class PieceModel:
             raise ValueError("Trailing space markers, unescaped spaces and denormalisers are not supported.")
         return model
 
+    @property
+    def unknown_id(self) -> int:
+        return [piece.kind for piece in self.pieces].index(UNKNOWN)
+
     def texts_of(self, *kinds: int) -> list[str]:
         """The pieces of some kinds."""
         return [piece.text for piece in self.pieces if piece.kind in kinds]
@@ -118,24 +122,24 @@ class PieceModel:
         tokenizer.add_tokens([AddedToken(text, normalized=True) for text in self.texts_of(USER_DEFINED)])
         return tokenizer
 
-    def decoder(self) -> decoders.Decoder:
-        """Turns `surfaces` into text, with the leading space still on."""
-        return decoders.Sequence([decoders.ByteFallback(), decoders.Fuse(), decoders.Replace(SPACE_MARKER, " ")])
-
-    def surfaces(self) -> list[str]:
-        """What the decoder is given for each id."""
+    def surfaces(self) -> list[bytes]:
+        """The bytes that each id decodes to. A control piece has none."""
+        decoder = decoders.Metaspace(SPACE_MARKER, prepend_scheme="never")
         special = {CONTROL: "", UNKNOWN: self.unknown_surface}
-        return [special.get(piece.kind, piece.text) for piece in self.pieces]
+        return [
+            bytes([int(text.strip("<>"), 16)]) if kind == BYTE else decoder.decode([special.get(kind, text)]).encode()
+            for text, _, kind in self.pieces
+        ]
 
     def _unigram(self) -> models.Model:
         # Normalised text has no spaces, so a name with one never matches. Byte pieces must keep their names, and
         # score below any way of spelling those out.
         lowest = min(piece.score for piece in self.pieces)
         scored = [
-            (text, len(text) * lowest - 1) if kind == BYTE else (text if kind in (NORMAL, USER_DEFINED) else f" {text}", score)
+            (f" {text}" if kind in (UNKNOWN, CONTROL, UNUSED) else text, len(text) * lowest - 1 if kind == BYTE else score)
             for text, score, kind in self.pieces
         ]
-        return models.Unigram(scored, [piece.kind for piece in self.pieces].index(UNKNOWN), self.byte_fallback)
+        return models.Unigram(scored, self.unknown_id, self.byte_fallback)
 
     def _bpe(self) -> models.Model:
         scores = {piece.text: piece.score for piece in self.pieces if piece.kind == NORMAL}
@@ -144,5 +148,5 @@ class PieceModel:
         # Among equal scores, as for runs of spaces, SentencePiece merges leftmost first, so the left half grows.
         merges.sort(key=lambda merge: (-scores["".join(merge)], -len(merge[0])))
         ids = {piece.text: number for number, piece in enumerate(self.pieces)}
-        unknown = self.texts_of(UNKNOWN)[0]
+        unknown = self.pieces[self.unknown_id].text
         return models.BPE(ids, merges, unk_token=unknown, fuse_unk=True, byte_fallback=self.byte_fallback)

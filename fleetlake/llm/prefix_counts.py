@@ -7,13 +7,16 @@ one fits after the last token of the prefix before it, and the count is that pre
 """
 
 import json
+import re
 from array import array
-from collections.abc import Callable, Iterable
+from bisect import bisect_left
+from collections.abc import Callable, Hashable, Iterable, Sized
 from itertools import accumulate
 from operator import sub
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +25,17 @@ from tokenizers import models
 from fleetlake.llm import words
 from fleetlake.llm.texts import map_texts
 
-# Until this many characters of a word are there, it may be split differently: "'r" is two words and "'re" is one.
+# Such a text is normalised letter by letter and is not split, so the tokenizer need only be asked once per letter.
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+# What follows can change how this many last characters are split: "'r" is two words where "'re" is one, and a space
+# belongs to the white space before it until a word follows.
 _UNSETTLED_CHARACTERS = 2
 _MOST_REMEMBERED_PAIRS = 1_000_000
 
+# A word with one character per byte, and its range of characters in the text.
+_Word = tuple[str, tuple[int, int]]
+
 
 class _Lazy(dict):
     """A dictionary that computes a missing value from its key."""
@@ -33,7 +43,7 @@ class _Lazy(dict):
     def __init__(self, compute: Callable):
         self._compute = compute
 
-    def __missing__(self, key: str):
+    def __missing__(self, key: Hashable):
         value = self[key] = self._compute(key)
         return value
 
@@ -50,9 +60,10 @@ class _WordTable:
         vocabulary = model["vocab"]
         merges = [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in model["merges"]]
         self._vocabulary, self._suffix = vocabulary, model["end_of_word_suffix"] or ""
-        self._models = {suffix: models.BPE(vocabulary, merges, end_of_word_suffix=suffix) for suffix in {"", self._suffix}}
+        self._models = {end: models.BPE(vocabulary, merges, end_of_word_suffix=end) for end in {"", self._suffix}}
         bare = {token.removesuffix(self._suffix) for token in vocabulary}
         self._beginnings = {token[:end] for token in bare for end in range(len(token) + 1)}
+        self._longest = max(map(len, bare))
         self._forget()
 
     def _forget(self) -> None:
@@ -81,13 +92,13 @@ class _WordTable:
 
         return self._predecessors.setdefault((token, suffix), _Lazy(fits_after))
 
-    def counts(self, word: str) -> list[int]:
-        """The number of tokens that the first 0, 1, 2, ... bytes take as a word of their own."""
+    def _extend(self, before: str, last_tokens: list[str], inner_counts: list[int], more: str) -> list[int]:
         if self._pairs > _MOST_REMEMBERED_PAIRS:
             self._forget()
-        successors = self._states[""][0]
-        last_tokens, inner_counts, counts = [""], [0], [0]
-        for byte in word:
+        successors, counts = self._states[""][0], [0]
+        for byte in before:
+            successors = successors[byte][0]
+        for byte in more:
             successors, inner_tokens, final_tokens = successors[byte]
             for size, token, follows in final_tokens:
                 if follows[last_tokens[-size]]:
@@ -100,73 +111,102 @@ class _WordTable:
             last_tokens.append(token)
         return counts
 
+    def counts(self, word: str) -> list[int]:
+        """The number of tokens that the first 0, 1, 2, ... bytes take as a word of their own."""
+        return self._extend("", [""], [0], word)
+
+    def variants(self, word: str) -> Callable[[int, str], int]:
+        """The function that counts, in constant time, the tokens of the word's first bytes with another ending."""
+        last_tokens, inner_counts = [""], [0]
+        self._extend("", last_tokens, inner_counts, word)
+
+        def count(kept: int, ending: str) -> int:
+            recent = slice(max(kept - self._longest, 0), kept + 1)
+            return self._extend(word[recent.start : kept], last_tokens[recent], inner_counts[recent], ending)[-1]
+
+        return count
+
 
 class PrefixCounter:
     """Counts the tokens of every prefix of a text, through the tokenizer's special tokens, normaliser and splitting."""
 
     def __init__(self, file: words.TokenizerFile):
         config, tokenizer = json.loads(file.source), file.load()
-        self._word_counts = _WordTable(config["model"]).counts
+        self._table = _WordTable(config["model"])
         self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spelling = _Lazy(lambda letter: "".join(word for word, _ in self._split(self._normalize(letter))))
         special = sorted((token["content"] for token in config["added_tokens"]), key=len, reverse=True)
-        self._special = regex.compile("|".join(map(regex.escape, special)) or "(?!)")
+        self._special = re.compile("|".join(map(re.escape, special)) or "(?!)")
 
     def counts(self, text: str) -> list[int]:
         """The number of tokens of the first 0, 1, 2, ... characters."""
-        if not self._special.search(text):
-            return self._ordinary(text)
+        if _LATIN_WORD.fullmatch(text):
+            letters = [self._spelling[letter] for letter in text]
+            return self._by_character("".join(letters), letters)
         counts, start = [0], 0
         for match in self._special.finditer(text):
-            before = counts[-1]
-            counts += [before + count for count in self._ordinary(text[start : match.end() - 1])[1:]]
+            counts += [counts[-1] + count for count in self._ordinary(text[start : match.end() - 1])[1:]]
             counts.append(counts[match.start()] + 1)
             start = match.end()
         return counts + [counts[-1] + count for count in self._ordinary(text[start:])[1:]]
 
     def _ordinary(self, text: str) -> list[int]:
         normal = self._normalize(text)
-        counts, anchors = self._normalized(normal)
+        found = self._split(normal)
+        counts = self._normalized(normal, found)
         if normal == text or (len(normal) == len(text) and normal == text.lower()):
             return counts
 
         # Normalising can change the length, and a letter that still lacks some of its accents is another letter.
-        mapped, done, previous = [0], 0, ""
+        mapped, done, previous, count_variant = [0], 0, "", self._variants(normal, found)
         for cluster in regex.findall(r"\X", text):
-            skipped, anchor = len(self._normalize(previous)), anchors[done]
+            skipped = len(self._normalize(previous))
             for end in range(1, len(cluster) + 1):
                 partial = self._normalize(previous + cluster[:end])[skipped:]
-                if normal.startswith(partial, done):
-                    mapped.append(counts[done + len(partial)])
-                else:
-                    mapped.append(anchor[1] + self._total(normal[anchor[0] : done] + partial))
+                on_course = normal.startswith(partial, done)
+                mapped.append(counts[done + len(partial)] if on_course else count_variant(done, partial))
             done, previous = done + len(partial), cluster
         return mapped
 
-    def _normalized(self, text: str) -> tuple[list[int], list[tuple[int, int]]]:
-        """The counts, and for each prefix a place up to which no continuation changes it, with the tokens so far."""
-        found = self._split(text)
-        if len(found) == 1 and found[0][1] == (0, len(text)) and not text.startswith("'"):
-            return self._by_character(text, found[0][0]), [(0, 0)] * (len(text) + 1)
-
-        counts, anchors, anchor, total = [0], [(0, 0)], (0, 0), 0
-        for word, (start, end) in [*found, ("", (len(text), len(text)))]:
-            own = self._by_character(text[start:end], word)
+    def _variants(self, text: str, found: list[_Word]) -> Callable[[int, str], int]:
+        """The function that counts the tokens of a normalised text's first characters with another ending."""
+        starts = [start for _, (start, _) in found]
+        totals = [0, *accumulate(self._table.counts(word)[-1] for word, _ in found)]
+        offsets = [0, *accumulate(len(character.encode()) for character in text)]
+        word_variants = _Lazy(lambda number: self._table.variants(found[number][0]))
+
+        def count(kept: int, ending: str) -> int:
+            settled = kept - _UNSETTLED_CHARACTERS
+            number = bisect_left(starts, settled) - 1
+            if number < 0:
+                return self._total(text[:kept] + ending)
+            start, end = found[number][1]
+            if kept > end or settled - start <= _UNSETTLED_CHARACTERS:
+                return totals[number] + self._total(text[start:kept] + ending)
+            (rest_of_word, _), *others = self._split(text[settled:kept] + ending)
+            in_word = word_variants[number](offsets[settled] - offsets[start], rest_of_word)
+            return totals[number] + in_word + sum(self._table.counts(word)[-1] for word, _ in others)
+
+        return count
+
+    def _normalized(self, text: str, found: list[_Word]) -> list[int]:
+        counts, total, last_start, last_total = [0], 0, 0, 0
+        for word, (start, end) in found:
+            own = self._by_character(word, map(str.encode, text[start:end]))
             counts += [total] * (start + 1 - len(counts)) + [total + count for count in own[1:]]
-            anchors += [anchor] * (len(counts) - len(anchors))
-            for place in range(start + 1, min(start + _UNSETTLED_CHARACTERS, end) + 1):
-                counts[place] = anchor[1] + self._total(text[anchor[0] : place])
-            anchor, total = (start, total), total + own[-1]
-        return counts, anchors
-
-    def _by_character(self, text: str, word: str) -> list[int]:
-        counts = self._word_counts(word)
-        if len(word) == len(text):
-            return counts
-        return [counts[end] for end in accumulate(map(len, map(str.encode, text)), initial=0)]
+            if text[start] == "'" or text[start].isspace():
+                for place in range(start + 1, min(start + _UNSETTLED_CHARACTERS, end) + 1):
+                    counts[place] = last_total + self._total(text[last_start:place])
+            last_start, last_total, total = start, total, total + own[-1]
+        return counts + [total] * (len(text) + 1 - len(counts))
+
+    def _by_character(self, word: str, bytes_per_character: Iterable[Sized]) -> list[int]:
+        counts = self._table.counts(word)
+        return [counts[end] for end in accumulate(map(len, bytes_per_character), initial=0)]
 
     def _total(self, normalized: str) -> int:
-        return sum(self._word_counts(word)[-1] for word, _ in self._split(normalized))
+        return sum(self._table.counts(word)[-1] for word, _ in self._split(normalized))
 
 
 def count_prefixes(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -193,7 +233,7 @@ def count_prefixes(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
         def tables(texts: pa.Array) -> Iterable:
             steps = words.as_integers(memo(texts))
-            return pa.compute.binary_length(texts), [np.cumsum(row.values, dtype=np.int32) for row in steps]
+            return pc.binary_length(texts), [np.cumsum(row.values, dtype=np.int32) for row in steps]
 
         return tables
 
