@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlake.llm import words
-from fleetlake.llm.piece_model import NORMAL, USER_DEFINED, PieceModel
+from fleetlake.llm.piece_model import PieceModel
 from fleetlake.llm.texts import map_texts, whole_text
 
 _ROWS_PER_SLICE = 512
@@ -21,8 +21,8 @@ _ROWS_PER_SLICE = 512
 def _encoder(model: PieceModel, threads: int) -> Callable[[pa.Array], pa.ListArray]:
     """The function from texts to their ids, for one task."""
     words.use_threads(threads)
-    by_words = not any(map(words.SPANS_WORDS.search, model.texts_of(NORMAL, USER_DEFINED)))
-    normalize, encode = model.normalizer().normalize_str, words.word_encoder(model.tokenizer(), by_words)
+    normalize = model.normalizer().normalize_str
+    encode = words.word_encoder(model.tokenizer(), model.keeps_words_apart())
     return lambda texts: words.as_integers(encode(pa.array(map(normalize, texts.to_pylist()), pa.large_string())))
 
 

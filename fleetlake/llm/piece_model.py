@@ -5,7 +5,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers
+from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
+
+from fleetlake.llm.words import SPANS_WORDS
 
 SPACE_MARKER = "▁"
 
@@ -105,6 +107,11 @@ class PieceModel:
         """The pieces of some kinds."""
         return [piece.text for piece in self.pieces if piece.kind in kinds]
 
+    def keeps_words_apart(self) -> bool:
+        """Whether neither a piece nor a run of unknown characters can reach across the start of a word."""
+        texts = self.texts_of(NORMAL, USER_DEFINED)
+        return not any(map(SPANS_WORDS.search, texts)) and (self.byte_fallback or {SPACE_MARKER, ".", ","} <= set(texts))
+
     def normalizer(self) -> normalizers.Normalizer:
         """The steps that need the whole text: the character map, the trimming of spaces and the leading space."""
         steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
@@ -119,6 +126,9 @@ class PieceModel:
         """Turns normalised text into pieces. The names of control and byte pieces are ordinary text to it."""
         tokenizer = Tokenizer(self._unigram() if self.model_type == UNIGRAM else self._bpe())
         tokenizer.normalizer = normalizers.Replace(" ", SPACE_MARKER)
+        if unknown := set("".join(self.texts_of(BYTE))) - set("".join(self.texts_of(NORMAL))):
+            # A character that no piece has always stands alone. Cutting there hides the byte names that contain it.
+            tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"[{''.join(sorted(unknown))}]"), "isolated")
         tokenizer.add_tokens([AddedToken(text, normalized=True) for text in self.texts_of(USER_DEFINED)])
         return tokenizer
 
