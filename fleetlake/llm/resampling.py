@@ -45,9 +45,9 @@ class HashedGrams:
 
     def log_ratios(self, target_counts: np.ndarray, raw_counts: np.ndarray) -> np.ndarray:
         """For each slot, the logarithm of its chance in the target model over its chance in the raw model."""
-        raw = (raw_counts + 1 / self.slots) / (raw_counts.sum() + 1)
-        target = raw * (target_counts + self.smoothing) / (raw * target_counts.sum() + self.smoothing)
-        return np.log(target / target.sum() / raw)
+        raw = raw_counts / max(raw_counts.sum(), 1)
+        ratios = (target_counts + self.smoothing) / (raw * target_counts.sum() + self.smoothing)
+        return np.log(ratios / (raw @ ratios or 1))
 
 
 def weigh_importance(docs: DataFrame, target: DataFrame, grams: HashedGrams = HashedGrams()) -> DataFrame:
