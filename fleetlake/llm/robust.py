@@ -25,7 +25,9 @@ from fleetlake.workspace import materialize
 _ESTIMATE = "group bigint, centre array<double>, whitening array<double>, log_volume double, settled boolean"
 _MOST_BROADCAST_GROUPS = 20_000
 _RINGS_PER_DOUBLING = 8
-_LEAST_GAIN = 0.01
+
+# A group is settled once a step lowers the logarithm of its determinant by less than this.
+_LEAST_GAIN = 0.001
 
 
 def chi_square_quantile(chance: float, freedom: int) -> float:
