@@ -1,7 +1,7 @@
 """Labelled example pages in the common layouts of the web, filled with made-up words.
 
 Pages that mark their article label themselves, but teach nothing about pages that do not. These examples cover both:
-semantic tags, plain elements with telling names, and elements without any names.
+semantic tags, plain elements with telling names, elements without any names, and tables.
 """
 
 import random
@@ -17,7 +17,7 @@ class _Page:
 
     def __init__(self, seed: int):
         self.random = random.Random(seed)
-        self.style = self.random.choice(["semantic", "semantic", "named", "named", "anonymous"])
+        self.style = self.random.choice(["semantic"] * 4 + ["named"] * 4 + ["anonymous"] * 2 + ["table"])
         self.main: list[str] = []
 
     def maybe(self, chance: float) -> bool:
@@ -37,9 +37,12 @@ class _Page:
     def kept(self, tag: str, text: str) -> str:
         self.main.append(text)
         first, space, rest = text.partition(" ")
-        return f"<{tag}><a href=x>{first}</a>{space}{rest}</{tag}>" if self.maybe(0.15) else f"<{tag}>{text}</{tag}>"
+        inner = f"<a href=x>{first}</a> {rest}" if space and self.maybe(0.15) else text
+        return f"{inner}<br>" if tag == "br" else f"<{tag}>{inner}</{tag}>"
 
     def part(self, name: str, inner: str) -> str:
+        if self.style == "table":
+            return f"<table><tr><td>{inner}</td></tr></table>"
         if self.style == "semantic" and name in _SEMANTIC_TAGS and self.maybe(0.8):
             return f"<{_SEMANTIC_TAGS[name]}>{inner}</{_SEMANTIC_TAGS[name]}>"
         if self.style == "anonymous" or (self.style == "named" and self.maybe(0.1)):
@@ -89,7 +92,7 @@ class _Page:
         return self.kept(paragraph, self.prose())
 
     def article(self) -> str:
-        paragraph = "div" if self.maybe(0.15) else "p"
+        paragraph = self.random.choice(["p", "br"] if self.style == "table" else ["p"] * 8 + ["div", "br"])
         title = self.kept("h1" if self.maybe(0.85) else "h2", self.words(1, 12)) if self.maybe(0.9) else ""
         passages = self.some(0, self.random.choice([2, 8, 20]))
         body = self.kept(paragraph, self.prose()) + "".join(self.passage(paragraph) for _ in passages)
@@ -97,7 +100,7 @@ class _Page:
             body = self.part(CONTENT, body)
         body += self.clutter(0.15, "advert", "sidebar", "footer", "comments", "form")
         if self.style != "semantic":
-            return f"<table><tr><td>{title}{body}</td></tr></table>" if self.maybe(0.15) else self.part(CONTENT, title + body)
+            return self.part(CONTENT, title + body)
         tag = self.random.choice(["article", "article", "main"])
         return f"<{tag}><header>{title}</header>{body}</{tag}>" if self.maybe(0.25) else f"<{tag}>{title}{body}</{tag}>"
 
@@ -106,7 +109,7 @@ class _Page:
         middle += self.clutter(0.45, "advert", "comments", "form", "sidebar")
         if self.maybe(0.4):
             # A wrapper is sometimes named after a part that it only makes room for, as in "with-sidebar".
-            name = "" if self.style == "anonymous" else self.random.choice(["", "content", "main", "with-sidebar"])
+            name = self.random.choice(["", "content", "main", "with-sidebar"] if self.style in ("semantic", "named") else [""])
             tag = "main" if self.style == "semantic" and self.maybe(0.5) else "div"
             middle = f'<{tag} class="{name}">{middle}</{tag}>'
         return f"<html><body>{self.clutter(0.7, 'notice', 'header', 'menu')}{middle}{self.clutter(0.7, 'footer', 'notice')}"
