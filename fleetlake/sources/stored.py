@@ -4,7 +4,8 @@ Every write goes to a new numbered folder, which counts only once its marker fil
 deleted, so readers keep seeing the previous state until a write is complete. A table has one writer at a time.
 """
 
-from collections.abc import Iterator, Sequence
+import json
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -47,21 +48,29 @@ class Versions:
         """The note that the newest complete version was committed with."""
         return files.read_text(self.spark, f"{self.newest()}/{_MARKER}")
 
+    def next_version(self) -> int:
+        """A number that no complete or abandoned version has."""
+        return max(self._numbers(""), default=0) + 1
+
+    def commit(self, version: int, note: str = "") -> None:
+        """Declare a version complete."""
+        files.create_text(self.spark, f"{self.path(version)}/{_MARKER}", note)
+
     @contextmanager
     def new_version(self, note: str = "") -> Iterator[str]:
         """Yield an unused folder, and commit it if the block ends without an error."""
-        folder = self.path(max(self._numbers(""), default=0) + 1)
-        yield folder
-        files.create_text(self.spark, f"{folder}/{_MARKER}", note)
+        version = self.next_version()
+        yield self.path(version)
+        self.commit(version, note)
 
 
 @dataclass(frozen=True)
 class SnapshotTable(Versions):
     """A table that each write replaces as a whole."""
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), note: str = "") -> DataFrame:
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the table's content, and return them as read back."""
-        with self.new_version(note) as folder:
+        with self.new_version() as folder:
             rows.write.partitionBy(*partition_by).parquet(folder)
             files.create_text(self.spark, f"{folder}/_schema.ddl", rows.schema.toDDL())
         return self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
@@ -73,6 +82,34 @@ class SnapshotTable(Versions):
         return self.spark.read.schema(schema).parquet(folder).select(*schema.names)
 
 
+@dataclass(frozen=True)
+class DailyTable(Versions):
+    """A table with a folder per `day`. A write replaces some days, and its marker lists the version of every day."""
+
+    schema: StructType
+
+    def _marker(self) -> dict:
+        return json.loads(self.note()) if self.committed() else {"days": {}, "progress": None}
+
+    def progress(self) -> object:
+        """What the last write said about how far its job had come, or `None` before the first."""
+        return self._marker()["progress"]
+
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The current rows of some days, or of all, without the column `day`."""
+        versions = self._marker()["days"]
+        folders = [f"{self.path(versions[day])}/day={day}" for day in versions if days is None or day in days]
+        return read_folders(self.spark, folders, self.schema)
+
+    def replace_days(self, rows: DataFrame, progress: object) -> None:
+        """Make `rows` the content of the days that occur in them. The files of other days are left alone."""
+        version = self.next_version()
+        rows.select(*self.schema.names, "day").write.partitionBy("day").parquet(self.path(version))
+        written = [folder.rpartition("=")[2] for folder in files.matching(self.spark, f"{self.path(version)}/day=*")]
+        days = self._marker()["days"] | dict.fromkeys(written, version)
+        self.commit(version, json.dumps({"days": days, "progress": progress}))
+
+
 @dataclass(frozen=True)
 class InsertOnlyTable(Versions):
     """A keyed table whose rows never change. Each version holds only the rows that it added."""
@@ -80,10 +117,10 @@ class InsertOnlyTable(Versions):
     schema: StructType
     keys: Sequence[str]
 
-    def read(self, after_version: int = 0) -> DataFrame:
-        """All rows, or those added after a version."""
-        folders = [self.path(version) for version in self.committed() if version > after_version]
-        return read_folders(self.spark, folders, self.schema)
+    def read(self, versions: Sequence[int] | None = None) -> DataFrame:
+        """All rows, or those that some versions added."""
+        folders = map(self.path, self.committed() if versions is None else versions)
+        return read_folders(self.spark, list(folders), self.schema)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add those of `rows`, which must have distinct keys, whose key is new. Repeating a call adds nothing."""

@@ -1,19 +1,17 @@
 """Fold topic messages into stored tables. Applying the same messages again changes no ride, driver or total."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetlake.functions.means import means_of_partials, merged_partials, partials
-from fleetlake.functions.times import HOUR, floor_time, parse_timestamp, utc_date
+from fleetlake.functions.times import HOUR, day_label, floor_time, parse_timestamp
 from fleetlake.operators.fleet import current_reports
 from fleetlake.operators.ranking import earliest_per
 from fleetlake.operators.rides import without_copies
 from fleetlake.schemas import DRIVER, DRIVER_REPORT, MESSAGE_ORDER, REPORT_ORDER, RIDE
 from fleetlake.sources.avro import BROKEN_MESSAGE, broken_messages, decode_messages, intact_records, read_records
-from fleetlake.sources.stored import InsertOnlyTable, SnapshotTable
+from fleetlake.sources.stored import DailyTable, InsertOnlyTable, SnapshotTable
 from fleetlake.workspace import materialize
 
 
@@ -86,8 +84,9 @@ class DriverTable:
 class HourlyRollup:
     """Rides, mean fare and mean ETA per clock hour and class, which late rides correct without a rebuild.
 
-    New rides first go into a ledger that holds each ride once. The summary keeps sums and counts, and notes up to
-    which version of the ledger it reaches, so a stop between the two writes is made up for by the next call.
+    New rides first go into a ledger that holds each ride once; a merge of any number of days reads its ids once.
+    The summary keeps sums and counts in a folder per date, and only the dates that get new rides are rewritten. It
+    notes how far into the ledger it reaches, so a stop at any point is made up for by the next call.
     """
 
     KEYS = ("hour_start", "vehicle_type")
@@ -95,37 +94,44 @@ class HourlyRollup:
     FIELDS = ("request_id", "timestamp", "vehicle_type", "fare_euros", "pickup_eta_min")
 
     def __init__(self, spark: SparkSession, root: str):
-        schema = StructType([RIDE[name] for name in self.FIELDS])
-        self.ledger = InsertOnlyTable(spark, f"{root}/ledger", schema, ["request_id"])
-        self.summary = SnapshotTable(spark, f"{root}/summary")
+        entry = StructType([*(RIDE[name] for name in self.FIELDS), StructField("arrival", StringType())])
+        sums = ", ".join(f"{name}_sum double, {name}_count bigint" for name in self.MEANS)
+        totals = StructType.fromDDL(f"hour_start timestamp, vehicle_type string, rides bigint, {sums}")
+        self.ledger = InsertOnlyTable(spark, f"{root}/ledger", entry, ["request_id"])
+        self.summary = DailyTable(spark, f"{root}/daily_summary", totals)
 
-    def _fold(self, rides: DataFrame) -> None:
+    def _count(self, rides: DataFrame) -> None:
         self.ledger.insert_missing(rides)
-        reached = int(self.summary.note()) if self.summary.committed() else 0
+        reached, last_arrival = self.summary.progress() or (0, None)
+        for version in self.ledger.committed():
+            if version > reached or (version == reached and last_arrival):
+                self._fold(version, after=last_arrival if version == reached else "")
+
+    def _fold(self, version: int, after: str) -> None:
+        """Add one version of the ledger to the summary, one day of arrival after another."""
         totals = (
-            self.ledger.read(after_version=reached)
+            self.ledger.read([version])
             .withColumn("hour_start", floor_time(parse_timestamp("timestamp"), HOUR))
             .where(F.col("hour_start").isNotNull())
-            .groupBy(*self.KEYS)
+            .groupBy(F.coalesce("arrival", F.lit("lake")).alias("arrival"), *self.KEYS)
             .agg(F.count("*").alias("rides"), *partials(self.MEANS))
         )
-        if reached:
-            both = totals.unionByName(self.summary.read())
-            totals = both.groupBy(*self.KEYS).agg(F.sum("rides").alias("rides"), *merged_partials(self.MEANS))
-        self.summary.replace(totals, note=str(self.ledger.committed()[-1]))
+        totals = materialize(totals.where(F.col("arrival") > after), "hourly-totals")
+        touched = dict(totals.groupBy("arrival").agg(F.collect_set(day_label("hour_start"))).collect())
+        for arrival, days in sorted(touched.items()):
+            both = totals.where(F.col("arrival") == arrival).drop("arrival").unionByName(self.summary.read(days))
+            merged = both.groupBy(*self.KEYS).agg(F.sum("rides").alias("rides"), *merged_partials(self.MEANS))
+            progress = version, None if arrival == max(touched) else arrival
+            self.summary.replace_days(merged.withColumn("day", day_label("hour_start")), progress)
 
     def load(self, rides: DataFrame) -> None:
         """Count the rides of a lake that have not been counted yet."""
-        self._fold(rides.select(*self.FIELDS).distinct())
-
-    def merge(self, messages: DataFrame) -> list[date]:
-        """Count the new rides in ride messages, one day of arrival after another. Returns those days."""
-        records = read_records(messages, RIDE, self.FIELDS).withColumn("arrival_date", utc_date("msg_time"))
-        arrivals = materialize(records, "arrivals", partition_by=["arrival_date"])
-        days = sorted(row.arrival_date for row in arrivals.select("arrival_date").distinct().collect())
-        for day in days:
-            self._fold(earliest_per(arrivals.where(F.col("arrival_date") == day), ["request_id"], MESSAGE_ORDER))
-        return days
+        self._count(rides.select(*self.FIELDS).distinct().withColumn("arrival", F.lit(None).cast("string")))
+
+    def merge(self, messages: DataFrame) -> None:
+        """Count the new rides in ride messages, each by its first message."""
+        first = earliest_per(read_records(messages, RIDE, self.FIELDS), ["request_id"], MESSAGE_ORDER)
+        self._count(materialize(first.select(*self.FIELDS, day_label("msg_time").alias("arrival")), "arrivals"))
 
     def read(self) -> DataFrame:
         """The current summary."""
