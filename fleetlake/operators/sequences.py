@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions import ColumnOrName, as_column
 from fleetlake.operators.skew import find_hot_keys, shuffle_tasks, with_slices
 from fleetlake.schemas import REPORT_ORDER
+from fleetlake.workspace import materialize
 
 _SLICE = "_slice"
 _OPENING = "_opening"
@@ -74,20 +75,26 @@ def _accumulate_in_slices(
     return accumulated.where(F.col(_OPENING).isNull()).drop(_SLICE, _OPENING)
 
 
-def look_back(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **running: Running) -> DataFrame:
+def look_back(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], copies_matter: bool = True, **running: Running
+) -> DataFrame:
     """Give each distinct row one new column per `running` item, computed over the earlier rows of its key.
 
     `order` lists ascending expressions that tell any two distinct rows of a key apart. Identical rows count once.
+    If no `copies_matter` to the caller, those of ordinary keys are left in, which saves comparing whole rows.
     """
     values = {name: kind.value for name, kind in running.items()}
 
     def whole_keys(part: DataFrame) -> DataFrame:
-        return _accumulate(part.repartition(*keys).distinct().withColumns(values), keys, order, running)
+        single = part.repartition(*keys).distinct() if copies_matter else part
+        return _accumulate(single.withColumns(values), keys, order, running)
 
-    hot = find_hot_keys(rows, keys)
+    hot = find_hot_keys(rows.groupBy(*keys).count(), keys)
     if hot is None:
         return whole_keys(rows)
-    sliced = with_slices(rows.where(hot.condition), hot.rows, [F.xxhash64(*keys), *map(as_column, order)], _SLICE)
+    # Cutting, summing up and accumulating each pass over the hot rows, so these are taken from the source only once.
+    crowded = rows.where(hot.condition) if rows.is_cached else materialize(rows.where(hot.condition), "hot-rows")
+    sliced = with_slices(crowded, hot.rows, [F.xxhash64(*keys), *map(as_column, order)], _SLICE)
     hot_rows = _accumulate_in_slices(sliced.distinct().withColumns(values), keys, order, running)
     return whole_keys(rows.where(~hot.condition)).unionByName(hot_rows)
 
@@ -109,20 +116,23 @@ def interleave(trips: DataFrame, reports: DataFrame, columns: Sequence[str]) ->
     )
 
 
-def match_preceding_reports(events: DataFrame) -> DataFrame:
+def match_preceding_reports(events: DataFrame, trips_repeat: bool = True) -> DataFrame:
     """Each distinct trip among the `events` of `interleave`, with the struct `report` that precedes it, or null."""
     report = F.when(F.col("trip").isNull(), F.struct(*events.drop("driver_name", "trip").columns))
     # A trip has no offset, and null sorts first, so it comes before any report of the same instant.
-    matched = look_back(events, ["driver_name"], [*REPORT_ORDER, "trip.request_id"], report=Last(report))
+    matched = look_back(events, ["driver_name"], [*REPORT_ORDER, "trip.request_id"], trips_repeat, report=Last(report))
     return matched.where(F.col("trip").isNotNull()).select("driver_name", "event_time", "trip.*", "report")
 
 
-def with_preceding_report(trips: DataFrame, reports: DataFrame, columns: Sequence[str]) -> DataFrame:
+def with_preceding_report(
+    trips: DataFrame, reports: DataFrame, columns: Sequence[str], trips_repeat: bool = True
+) -> DataFrame:
     """An as-of join: each `request_id` with the last report of its `driver_name` strictly before its `event_time`.
 
     The match is the struct `report`, with the report's time, place in the topic and `columns`. It is null if there
     is none, or if the trip has no name or time. Both sides are sorted into one sequence, so no pairs are formed.
     """
     can_match = F.col("driver_name").isNotNull() & F.col("event_time").isNotNull()
-    matched = match_preceding_reports(interleave(trips.where(can_match), reports, columns))
-    return matched.unionByName(trips.where(~can_match).distinct(), allowMissingColumns=True)
+    matched = match_preceding_reports(interleave(trips.where(can_match), reports, columns), trips_repeat)
+    others = trips.where(~can_match)
+    return matched.unionByName(others.distinct() if trips_repeat else others, allowMissingColumns=True)

@@ -3,14 +3,14 @@
 Whether a key is treated as hot, and where it is cut, changes how its rows are spread and never a result.
 """
 
+import functools
+import operator
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.workspace import materialize
-
 HOT_KEY_ROWS_SETTING = "spark.fleetlake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
@@ -35,26 +35,36 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The hot keys of `rows`, if any. This runs one job, which shuffles only a hash and a count per key and task."""
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    key_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(key_hash).count()
-    largest = dict(sizes.where(F.col("count") > threshold).orderBy(F.desc("count")).take(_MOST_HOT_KEYS))
-    return HotKeys(key_hash.isin(*largest), sum(largest.values())) if largest else None
+def _is_one_of(key: str, values: set) -> Column:
+    """A test that is never null, and that Spark can hand to a Parquet scan."""
+    listed = F.col(key).isin(*values - {None})
+    return F.col(key).isNull() | listed if None in values else F.col(key).isNotNull() & listed
+
+
+def find_hot_keys(sizes: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The hot keys, if any, in a table of each key's `count` of rows.
+
+    With several key columns, any combination of hot keys' values counts as hot too.
+    """
+    threshold = int(sizes.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    largest = sizes.where(F.col("count") > threshold).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+    if not largest:
+        return None
+    tests = [_is_one_of(key, {row[key] for row in largest}) for key in keys]
+    return HotKeys(functools.reduce(operator.and_, tests), sum(row["count"] for row in largest))
 
 
 def with_slices(rows: DataFrame, row_count: int, order: Sequence[Column], name: str) -> DataFrame:
     """Add a column `name` that never decreases along `order` and cuts the rows into many slices of similar size.
 
     The cuts come from a small sample, so they fall wherever the rows crowd, even within one instant. They are
-    written out, so a retried task cuts in the same places, and each row finds its slice among them by bisection.
+    fixed first, so a retried task cuts in the same places, and each row finds its slice among them by bisection.
     """
     position = F.struct(*(part.alias(f"part_{place}") for place, part in enumerate(order)))
     slices = min(_SLICES_PER_TASK * shuffle_tasks(rows), _MOST_SLICES, row_count // _SAMPLES_PER_SLICE)
     sample = rows.select(position.alias("position")).sample(slices * _SAMPLES_PER_SLICE / row_count, seed=0)
     evenly_spaced = F.filter(F.sort_array(F.collect_list("position")), lambda _, i: i % _SAMPLES_PER_SLICE == 0)
-    cuts = materialize(sample.agg(evenly_spaced.alias("cuts")), "cuts").scalar()
+    cuts = rows.sparkSession.createDataFrame(sample.agg(evenly_spaced.alias("cuts")).toArrow()).scalar()
 
     sliced = rows.withColumns({"_position": position, name: F.lit(0)})
     for power in range(slices.bit_length(), -1, -1):
@@ -72,12 +82,13 @@ def broadcast_if_small(table: DataFrame, most_rows: int = 100_000) -> DataFrame:
     return F.broadcast(table) if table.offset(most_rows).isEmpty() else table
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str, sizes: DataFrame | None = None) -> DataFrame:
     """Left-join `rows` to a `table` with one row per `key`, spreading each hot key over all tasks by `spread_by`.
 
-    Spark's own skew handling does not apply when the table comes straight from an aggregation on the key.
+    Spark's own skew handling does not apply when the table comes straight from an aggregation on the key. A caller
+    that has each key's `count` of rows already can pass these `sizes`, which saves a pass.
     """
-    hot = find_hot_keys(rows, [key])
+    hot = find_hot_keys(sizes or rows.groupBy(key).count(), [key])
     if hot is None:
         return rows.join(table, key, "left")
     salts = F.when(hot.condition, shuffle_tasks(rows)).otherwise(1)

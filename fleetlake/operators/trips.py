@@ -45,13 +45,15 @@ def driver_positions(requests: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
-def measure_trips(trips: DataFrame, reports: DataFrame, speed_kmh: float = pricing.CITY_SPEED_KMH) -> DataFrame:
+def measure_trips(
+    trips: DataFrame, reports: DataFrame, speed_kmh: float = pricing.CITY_SPEED_KMH, trips_repeat: bool = True
+) -> DataFrame:
     """Each distinct trip with the rounded `TRIP_MEASURES` and the unrounded `trip_km` and `pickup_km`.
 
     The pickup leg starts at the driver's last position in the service area before the trip's `event_time`, and
     ignores traffic. A leg with an end that is unknown or outside the area has a null length and time.
     """
-    located = with_preceding_report(trips, reports.where(SERVICE_AREA.contains(POSITION)), POSITION)
+    located = with_preceding_report(trips, reports.where(SERVICE_AREA.contains(POSITION)), POSITION, trips_repeat)
     lengths = {
         "trip_km": _km_within_service_area(PICKUP, DESTINATION),
         "pickup_km": _km_within_service_area(Point("report.latitude", "report.longitude"), PICKUP),
@@ -81,39 +83,59 @@ def quote_fares(requests: DataFrame, tariffs: DataFrame) -> DataFrame:
     return with_tariff(trips, tariffs).select("request_id", round_half_up(fare, 2).alias("fare_euros"))
 
 
-def screen_requests(requests: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """Each distinct request with its time and tariff, and the first `reason` why it cannot be priced, if any."""
+def screen_requests(requests: DataFrame, tariffs: DataFrame, as_quoted: bool = False) -> DataFrame:
+    """Each distinct request with its time and tariff, and the first `reason` why it cannot be priced, if any.
+
+    A request that is to be priced `as_quoted` also needs its quoted surge.
+    """
     requirements = {
         "bad_timestamp": F.col("event_time").isNotNull(),
         "outside_area": SERVICE_AREA.contains(PICKUP, DESTINATION),
         "bad_traffic": is_finite("traffic_delay_multiplier"),
+        "bad_surge": is_finite("quoted_surge") if as_quoted else F.lit(True),
         "unknown_class": F.col("class_multiplier").isNotNull(),
     }
     reason = F.coalesce(*(F.when(met, None).otherwise(name) for name, met in requirements.items()))
     return with_tariff(with_event_time(without_copies(requests)), tariffs).withColumn("reason", reason)
 
 
-def price_trips(accepted: DataFrame, reports: DataFrame) -> DataFrame:
-    """One finished ride, with its `event_time`, per row of `screen_requests` that has no `reason`.
+def _finished_rides(trips: DataFrame, reports: DataFrame) -> DataFrame:
+    """Accepted requests that have a `surge_multiplier`, with all of a ride's fields and the `quoted_fare`.
 
-    Surge comes from these requests and the available drivers of the same quarter hour. The ride record has no null
-    for a number, so an unknown pickup leg becomes 0 and a missing rating NaN. Numbers stay doubles until encoded.
+    The ride record has no null for a number, so an unknown pickup leg becomes 0 and a missing rating NaN. Numbers
+    stay doubles until encoded.
     """
-    surge = materialize(surge_by_window(accepted, reports).select("window_start", "surge_multiplier"), "surge")
-    fare = pricing.tariff_fare(
-        F.col("hour"), F.col("trip_km"), F.col("estimated_ride_time_min"), F.col("surge_multiplier"), F.col("pickup_km")
-    )
+
+    def fare(pickup_km: Column | float) -> Column:
+        inputs = map(F.col, ("hour", "trip_km", "estimated_ride_time_min", "surge_multiplier"))
+        return round_half_up(pricing.tariff_fare(*inputs, pickup_km), 2)
+
     rating, _ = pricing.normalized_rating(F.col("raw_rating"))
     return (
-        measure_trips(accepted, reports)
+        measure_trips(trips, reports, trips_repeat=False)
         .fillna(0.0, ["pickup_km", "pickup_distance_km", "pickup_eta_min"])
-        .withColumn("window_start", floor_time("event_time", QUARTER_HOUR))
-        .join(broadcast_if_small(surge), "window_start")
-        .withColumns({"fare_euros": round_half_up(fare, 2), "driver_rating_given": F.coalesce(rating, F.lit(math.nan))})
-        .select(*RIDE.names, "event_time")
+        .withColumns({"fare_euros": fare(F.col("pickup_km")), "quoted_fare": fare(0.0)})
+        .withColumn("driver_rating_given", F.coalesce(rating, F.lit(math.nan)))
     )
 
 
+def price_trips(accepted: DataFrame, reports: DataFrame) -> DataFrame:
+    """One finished ride, with its `event_time`, per row of `screen_requests` that has no `reason`.
+
+    Surge comes from these requests and the available drivers of the same quarter hour.
+    """
+    surge = materialize(surge_by_window(accepted, reports).select("window_start", "surge_multiplier"), "surge")
+    windowed = accepted.withColumn("window_start", floor_time("event_time", QUARTER_HOUR))
+    surged = windowed.join(broadcast_if_small(surge), "window_start").drop("window_start")
+    return _finished_rides(surged, reports).select(*RIDE.names, "event_time")
+
+
+def price_as_quoted(accepted: DataFrame, reports: DataFrame) -> DataFrame:
+    """As `price_trips`, but at each request's quoted surge, and with the `quoted_fare` that has no pickup leg."""
+    surged = accepted.withColumnRenamed("quoted_surge", "surge_multiplier")
+    return _finished_rides(surged, reports).select(*RIDE.names, "event_time", "quoted_fare")
+
+
 def normalize_ratings(requests: DataFrame) -> DataFrame:
     """Add `driver_rating_given`, the `raw_rating` on the published scale, and whether it was `clamped`."""
     rating, clamped = pricing.normalized_rating(F.col("raw_rating"))

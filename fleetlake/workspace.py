@@ -4,7 +4,8 @@ import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,12 +32,21 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Write `rows` to the shared folder and read them back.
 
     This cuts the lineage, lets several consumers share one computation, and gives the planner the table's true
     size, so that it broadcasts the table only if it really is small.
     """
     path = new_folder(rows.sparkSession, name)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for a block, such as one batch of a stream. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -51,7 +51,12 @@ def test_scans_of_the_input_read_only_the_needed_columns(spark, sample_dir, job,
 
 @pytest.mark.parametrize(
     ("job", "condition"),
-    [("filtered_rides", r"In\(vehicle_type"), ("coverage_density", r"GreaterThanOrEqual\(latitude,40.3\)")],
+    [
+        ("filtered_rides", r"In\(vehicle_type"),
+        ("coverage_density", r"GreaterThanOrEqual\(latitude,40.3\)"),
+        ("attach_driver_position", r"Not\((In|EqualTo)\(driver_name"),
+        ("driver_daily_utilization", r"Not\((In|EqualTo)\(driver_id"),
+    ],
 )
 def test_filters_reach_the_scan(spark, sample_dir, job, condition):
     assert re.search(f"PushedFilters: .*{condition}", plan_of(spark, job, sample_dir))
