@@ -31,30 +31,36 @@ def nearest_centre(features: Sequence[Column], centres: Sequence[Centre]) -> Col
     return F.array_min(F.array(*options).cast("array<struct<squared_distance: double, number: int>>"))
 
 
-def fit_centres(points: DataFrame, features: Sequence[Column], weight: Column, k: int, tries: int) -> list[Centre]:
-    """`k` centres that are each the nearest to some point, or all distinct points if there are no more than `k`.
-
-    K-means can settle in a poor optimum, so the best of several seeded tries is kept. It can also leave a centre
-    unused, which is then replaced by the point that is served worst.
-    """
-    distinct = points.select(*features).distinct().take(k + 1)
+def _k_means(summary: DataFrame, features: Sequence[Column], weight: Column, k: int, tries: int) -> list[Centre]:
+    """Up to `k` centres. K-means can settle in a poor optimum, so the best of several seeded tries is kept."""
+    distinct = summary.select(*features).distinct().take(k + 1)
     if len(distinct) <= k:
         return sorted(map(tuple, distinct))
-
-    examples = points.select(feature_vector(features), weight.alias("weight"))
+    examples = summary.select(feature_vector(features), weight.alias("weight"))
     estimators = [KMeans(k=k, seed=seed, weightCol="weight", tol=0.05) for seed in range(tries)]
-    fits = map_together(points.sparkSession, lambda estimator: estimator.fit(examples), estimators)
+    fits = map_together(summary.sparkSession, lambda estimator: estimator.fit(examples), estimators)
     best = min(fits, key=lambda model: model.summary.trainingCost)
-    centres = sorted(tuple(centre.tolist()) for centre in best.clusterCenters())
-    while True:
-        used, worst = (
-            points.withColumn("nearest", nearest_centre(features, centres))
-            .agg(F.collect_set("nearest.number"), F.max_by(F.struct(*features), "nearest.squared_distance"))
-            .first()
-        )
-        if len(used) == k:
-            return centres
-        centres = sorted([*(centres[number - 1] for number in used), tuple(worst)])
+    return sorted(tuple(centre.tolist()) for centre in best.clusterCenters())
+
+
+def fit_centres(
+    points: DataFrame, summary: DataFrame, features: Sequence[Column], weight: Column, k: int, tries: int
+) -> list[Centre]:
+    """`k` centres that are each the nearest to some of the `points`, or one per distinct point if these are fewer.
+
+    K-means learns from `summary`, whose rows stand for the points with their `weight`. While fewer than `k` centres
+    are in use, the point that is served worst becomes another.
+    """
+    centres = _k_means(summary, features, weight, k, tries)
+    while centres:
+        served_worst = F.max(F.struct("nearest.squared_distance", F.struct(*features)))
+        served = points.withColumn("nearest", nearest_centre(features, centres))
+        used, (distance, worst) = served.agg(F.collect_set("nearest.number"), served_worst).first()
+        centres = sorted(centres[number - 1] for number in used)
+        if len(centres) == k or not distance:
+            break
+        centres = sorted([*centres, tuple(worst)])
+    return centres
 
 
 def standby_points(rides: DataFrame, k: int = 12, cell_degrees: float = 0.0005, tries: int = 2) -> DataFrame:
@@ -70,7 +76,7 @@ def standby_points(rides: DataFrame, k: int = 12, cell_degrees: float = 0.0005,
         spots.groupBy(*grid_cell(PICKUP, cell_degrees)).agg(*mean_pickup, F.sum("rides").alias("rides")), "pickup-cells"
     )
     on_plane = [F.col(name) * km for name, km in zip(PICKUP, KM_PER_DEGREE, strict=True)]
-    centres = fit_centres(cells if cells.count() >= 10 * k else spots, on_plane, F.col("rides"), k, tries)
+    centres = fit_centres(spots, cells, on_plane, F.col("rides"), k, tries)
 
     served = (
         spots.withColumn("nearest", nearest_centre(on_plane, centres))
@@ -109,7 +115,7 @@ def driver_segments(rides: DataFrame, k: int = 5, least_rides: int = 5, tries: i
     )
     drivers = materialize(drivers.where(F.col("rides_served") >= least_rides).dropna(), "driver-profiles")
     profile = _standardized(drivers, [F.log("rides_served"), *map(F.col, SEGMENT_MEANS)])
-    centres = fit_centres(drivers, profile, F.lit(1.0), k, tries)
+    centres = fit_centres(drivers, drivers, profile, F.lit(1.0), k, tries)
 
     cluster = nearest_centre(profile, centres)["number"]
     lowest_names = drivers.groupBy(cluster.alias("cluster")).agg(F.min("driver_name").alias("name")).collect()

@@ -1,28 +1,29 @@
 """Learn what rides normally cost, without knowing the tariff, and flag those that cost far more."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.numbers import is_finite
 from fleetlake.functions.pricing import MINIMUM_FARE
-from fleetlake.models.training import LinearScore
 from fleetlake.operators.fares import FARE_INPUTS
 from fleetlake.operators.rides import each_ride_once, timed_rides
+from fleetlake.operators.skew import broadcast_if_small
+from fleetlake.workspace import materialize
 
-# The commonest classes get prices of their own. Rare and unseen ones take those fitted to all rides together.
-_MOST_CLASSES = 12
-_LEAST_RIDES_PER_CLASS = 30
+# With this many rides, a class's prices lie halfway between its own and those of all rides together.
+_RIDES_FOR_HALF_TRUST = 3
 
-# No real ride has a measure this large, and a single such record would tilt a least-squares fit.
-_LARGEST_TRAINING_MEASURE = 1000.0
+# A slight pull towards the common prices settles whatever a class's own rides leave open.
+_RIDGE = 1e-4
 
-# The second fit uses only the rides whose fare is within this share of the first fit's.
-_INLIER_SHARE = 0.25
+# In the second fit, a ride counts half if its fare is off the first fit's by this share, and soon nothing beyond.
+_HALF_WEIGHT_ERROR = 0.25
 
 
 def examples(rides: DataFrame) -> DataFrame:
@@ -33,58 +34,74 @@ def examples(rides: DataFrame) -> DataFrame:
 
 
 def _features() -> list[Column]:
-    km = F.col("distance_km")
-    return [km, km * F.col("surge_multiplier"), F.col("estimated_ride_time_min"), F.col("pickup_distance_km")]
+    km, minutes, pickup_km = map(F.col, ("distance_km", "estimated_ride_time_min", "pickup_distance_km"))
+    return [F.lit(1.0), km, km * F.col("surge_multiplier"), minutes, pickup_km]
 
 
-def _fit_prices(rides: DataFrame) -> dict[str | None, LinearScore]:
-    """Least squares on the relative error, per class and, under `None`, for all rides together.
+def _normal_equations(rides: DataFrame, weight: Column) -> DataFrame:
+    """The five-by-six `equations` of least squares per class and, under a null class, for all rides together.
 
-    One aggregation gives every class's normal equations, which are five by five.
+    Each ride is scaled by its largest number. That is usually the fare, which makes the error a relative one, and it
+    leaves a record with an absurd distance no more pull than any other.
     """
-    fare = F.col("fare_euros")
-    scale = F.greatest(fare, F.lit(MINIMUM_FARE))
-    terms = {f"term_{i}": term / scale for i, term in enumerate([F.lit(1.0), *_features(), fare])}
+    numbers = [*_features(), F.col("fare_euros")]
+    terms = {f"term_{place}": number * F.col("scale") for place, number in enumerate(numbers)}
+    scaled = rides.withColumn("scale", F.sqrt(weight) / F.greatest(*map(F.abs, numbers))).withColumns(terms)
     products = F.array(*(F.array(*(F.sum(F.col(a) * F.col(b)) for b in terms)) for a in list(terms)[:-1]))
-    sums = rides.withColumns(terms).rollup("vehicle_type").agg(F.count("*").alias("rides"), products.alias("products"))
-    fitted = sums.where((F.col("rides") >= _LEAST_RIDES_PER_CLASS) | F.col("vehicle_type").isNull())
+    return scaled.rollup("vehicle_type").agg(F.count("*").alias("rides"), products.alias("equations"))
 
-    prices = {}
-    for row in fitted.orderBy(F.desc("rides"), "vehicle_type").take(_MOST_CLASSES + 1):
-        equations = np.array(row.products)
-        intercept, *weights = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-10)[0].tolist()
-        prices[row.vehicle_type] = LinearScore(intercept, weights)
-    return prices
+
+def _class_prices(equations: DataFrame, common: np.ndarray) -> DataFrame:
+    """Solve each class's equations, and move from the `common` prices towards the solution as its rides grow."""
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = np.array(batch["equations"].to_pylist())
+            products, targets = sums[..., :-1], sums[..., -1]
+            ridge = _RIDGE * np.eye(len(common)) * np.where(products > 0, products, 1)
+            own_shift = np.linalg.solve(products + ridge, (targets - products @ common)[..., None])[..., 0]
+            trust = 1 / (1 + (_RIDES_FOR_HALF_TRUST / batch["rides"].to_numpy()) ** 2)
+            prices = common + trust[:, None] * own_shift
+            yield pa.record_batch({"vehicle_type": batch["vehicle_type"], "prices": list(prices)})
+
+    return equations.mapInArrow(solve, "vehicle_type string, prices array<double>")
 
 
 @dataclass(frozen=True)
 class FareModel:
-    """Per vehicle class, a price list that is linear in distance, surged distance, time and pickup leg."""
+    """Price lists that are linear in distance, surged distance, time and pickup leg.
 
-    prices: Mapping[str | None, LinearScore]
+    The table `by_class` has one for every class seen in training, however many there are. Others get `common`.
+    """
+
+    by_class: DataFrame
+    common: list[float]
 
     @classmethod
     def fit(cls, training: DataFrame) -> Self:
         """Minimise the relative error, on which even a huge overcharge has little pull, then refit without outliers."""
-        plausible = training.where(F.greatest(*map(F.abs, FARE_INPUTS)) <= _LARGEST_TRAINING_MEASURE)
         # A fare at or below the minimum says nothing about the price of distance and time.
-        metered = plausible.where(F.col("fare_euros") > MINIMUM_FARE)
-        rough = cls(_fit_prices(metered))
-        inliers = metered.where(F.abs(rough.expected_fare() / F.col("fare_euros") - 1) <= _INLIER_SHARE)
-        return cls({**rough.prices, **_fit_prices(inliers)})
-
-    def expected_fare(self) -> Column:
-        """What a ride should cost; never less than the minimum fare, which is also all that an untrained model says."""
-        features = _features()
-        own = [
-            F.when(F.col("vehicle_type") == name, prices.of(features))
-            for name, prices in self.prices.items()
-            if name is not None
-        ]
-        common = self.prices[None].of(features) if self.prices else F.lit(MINIMUM_FARE)
-        return F.greatest(F.coalesce(*own, common), F.lit(MINIMUM_FARE))
+        metered = training.where(F.col("fare_euros") > MINIMUM_FARE)
+        error = F.col("expected_fare") / F.col("fare_euros") - 1
+        rough = cls._fit_weighted(metered, F.lit(1.0))
+        return cls._fit_weighted(rough.predict(metered), 1 / (1 + (error / _HALF_WEIGHT_ERROR) ** 4))
+
+    @classmethod
+    def _fit_weighted(cls, rides: DataFrame, weight: Column) -> Self:
+        equations, of_all = materialize(_normal_equations(rides, weight), "equations"), F.isnull("vehicle_type")
+        common = np.zeros(len(_features()))
+        if pooled := equations.where(of_all).first():
+            sums = np.array(pooled.equations)
+            common = np.linalg.lstsq(sums[:, :-1], sums[:, -1], rcond=1e-10)[0]
+        return cls(materialize(_class_prices(equations.where(~of_all), common), "class-prices"), common.tolist())
 
     def predict(self, rides: DataFrame, outlier_factor: float = 1.5) -> DataFrame:
-        """Add `expected_fare`, and `outlier` where the fare is more than `outlier_factor` times that."""
-        priced = rides.withColumn("expected_fare", self.expected_fare())
-        return priced.withColumn("outlier", F.col("fare_euros") > outlier_factor * F.col("expected_fare"))
+        """Add `expected_fare`, and `outlier` where the fare is more than `outlier_factor` times that.
+
+        No ride is expected to cost less than the minimum fare, which is also all that an untrained model says.
+        """
+        prices = F.coalesce("prices", F.lit(self.common))
+        metered = sum(prices[place] * feature for place, feature in enumerate(_features()))
+        priced = rides.join(broadcast_if_small(self.by_class), "vehicle_type", "left")
+        expected = priced.withColumn("expected_fare", F.greatest(metered, F.lit(MINIMUM_FARE))).drop("prices")
+        return expected.withColumn("outlier", F.col("fare_euros") > outlier_factor * F.col("expected_fare"))

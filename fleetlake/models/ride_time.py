@@ -16,10 +16,9 @@ from fleetlake.operators.quantiles import exact_quantiles
 from fleetlake.operators.rides import each_ride_once, timed_rides
 
 _ANY_HOUR = -1
-_LEAST_RIDES_PER_HOUR = 3
 
-# On shorter trips the rounding of stored minutes swamps the pace.
-_SHORTEST_TRAINING_KM = 0.1
+# Every hour's pace is blended with the overall pace, as if this distance had also been driven at the latter.
+_PRIOR_METRES = 5000
 
 
 def examples(rides: DataFrame) -> DataFrame:
@@ -42,15 +41,20 @@ class RideTimeModel:
 
     @classmethod
     def fit(cls, training: DataFrame) -> Self:
-        """Take each hour's median pace, which bad records cannot drag. A thin hour takes the overall median."""
-        paces = training.where(F.col("trip_km") >= _SHORTEST_TRAINING_KM).select(
+        """Take each hour's median pace per metre driven, which has the least absolute error and resists bad records.
+
+        Short trips, whose pace is mostly rounding, thus count for little, and a thin hour leans on the overall pace.
+        """
+        paces = training.select(
             F.explode(F.array("hour", F.lit(_ANY_HOUR))).alias("hour"),
-            (F.col("actual_min") / F.col("trip_km")).cast("float").alias("pace"),
+            F.try_divide("actual_min", "trip_km").cast("float").alias("pace"),
+            F.ceil(1000 * F.col("trip_km")).alias("metres"),
         )
-        medians = exact_quantiles(paces.where(is_finite("pace")), ["hour"], "pace", {"pace": 0.5})
-        trusted = medians.where((F.col("count") >= _LEAST_RIDES_PER_HOUR) | (F.col("hour") == _ANY_HOUR))
-        by_hour = dict(trusted.select("hour", F.greatest("pace", F.lit(0.0))).collect())
-        return cls([by_hour.get(hour, by_hour.get(_ANY_HOUR, 0.0)) for hour in range(24)])
+        medians = exact_quantiles(paces.where(is_finite("pace")), ["hour"], "pace", {"pace": 0.5}, F.col("metres"))
+        by_hour = {hour: (metres, max(pace, 0.0)) for hour, metres, pace in medians.collect()}
+        _, overall = by_hour.get(_ANY_HOUR, (0, 0.0))
+        own = (by_hour.get(hour, (0, 0.0)) for hour in range(24))
+        return cls([overall + (pace - overall) * metres / (metres + _PRIOR_METRES) for metres, pace in own])
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add `predicted_min` to rows with an `hour` and a `trip_km`."""

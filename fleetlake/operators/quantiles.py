@@ -30,14 +30,18 @@ def _interpolated(fraction: float) -> Column:
     return below + (above - below) * F.max(position - F.floor(position))
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float], weight: Column | int = 1
+) -> DataFrame:
     """Per group, its `count` and one column per entry of `fractions`. Values must be finite and keys not null.
 
     A quantile `p` is interpolated linearly at position `p * (count - 1)` of the sorted values. No rows give no row.
+    Each row counts `weight` times, a positive whole number.
     """
     number = F.col(value).cast("double")
     band = (F.signum(number) * F.floor(F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)).cast("int")
-    histogram = rows.groupBy(*keys, F.coalesce(band, F.lit(0)).alias("band"), number.alias("value")).count()
+    values = rows.groupBy(*keys, F.coalesce(band, F.lit(0)).alias("band"), number.alias("value"))
+    histogram = values.agg(F.sum(F.lit(weight)).alias("count"))
 
     bands_in_order = Window.partitionBy(*keys).orderBy("band")
     holds_position = [

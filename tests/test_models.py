@@ -1,6 +1,7 @@
 """Models are measured on rides that they did not learn from, and must cope with odd and scarce rows."""
 
 import math
+import random
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,32 @@ def test_expected_fares_are_close_and_flag_the_rides_that_the_tariff_would(spark
     assert scored.outlier[~overcharged].mean() < 0.005
 
 
+def test_each_of_fifty_classes_gets_its_own_price_despite_absurd_records(spark, tmp_path):
+    draw = random.Random(1)
+
+    def priced(day, number):
+        km, minutes = draw.uniform(1, 20), draw.uniform(3, 50)
+        fare = 4 + (1 + number) * 0.4 * km + 0.3 * minutes
+        measures = {"distance_km": km, "estimated_ride_time_min": minutes, "fare_euros": fare}
+        return ride(f"2025-04-0{day}T08:00", vehicle_type=f"class {number}", **measures)
+
+    rides = [priced(day, number) for number in range(50) for day in [1] * 25 + [5] * 4]
+    rides += [priced(1, 0) | {"distance_km": 900.0}, priced(1, 1) | {"estimated_ride_time_min": 1e30}]
+    scored = learning.fare_outlier_model(spark, deliver(tmp_path, rides=rides)).toArrow().to_pandas()
+    assert len(scored) == 200 and (scored.expected_fare / scored.fare_euros - 1).abs().max() < 0.1
+
+
+def test_thin_hours_lean_on_the_overall_pace_and_short_trips_still_teach(spark, tmp_path):
+    def hop(day, hour, minutes):
+        ends = {"destination_latitude": 40.4205, "destination_longitude": -3.70}
+        return ride(f"2025-04-0{day}T{hour:02}:00", estimated_ride_time_min=minutes, **ends)
+
+    slow_hours = [hop(1, hour, 3.0) for hour in range(5) for _ in range(hour)]
+    rides = [*(hop(1, 12, 1.0) for _ in range(50)), *slow_hours, *(hop(5, hour, 1.0) for hour in range(5))]
+    predicted = [row[2] for row in sorted(rows(learning.ride_time_model(spark, deliver(tmp_path, rides=rides))))]
+    assert predicted[0] == pytest.approx(1) and all(0 < step < 0.1 for step in np.diff(predicted))
+
+
 def test_low_ratings_are_ranked_above_others(spark, tmp_path, sample_dir):
     scored = learning.low_rating_model(spark, sample_dir, str(tmp_path)).toArrow().to_pandas()
     margins = np.subtract.outer(scored.risk[scored.low_rating].to_numpy(), scored.risk[~scored.low_rating].to_numpy())
