@@ -91,8 +91,7 @@ def hot_regions(rides: DataFrame, cell_degrees: float = 0.002, factor: float = 2
 def fleet_drift(rides: DataFrame, cell_degrees: float = 0.005, follow_chance: float = 0.85) -> DataFrame:
     """The long-run `fleet_share` of each cell, for cars that follow a trip observed from their cell.
 
-    A car does so with `follow_chance`. Otherwise, or if no trip starts in its cell, it moves to a random cell. The
-    service area has about 3,000 cells of the default size, however many rides there are.
+    A car does so with `follow_chance`. Otherwise, or if no trip starts in its cell, it moves to a random cell.
     """
     routes = materialize(_routes(rides, cell_degrees).withColumn("share", _origin_share()), "routes")
     ends = routes.select(*ORIGIN, "total_rides").union(routes.select(*TARGET, F.lit(0))).toDF(*CELL, "rides")

@@ -1,6 +1,6 @@
 """Iterative graph computations: connected components and PageRank."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from fleetlake.operators.skew import look_up
 from fleetlake.workspace import materialize
 
-MOST_RANKED_NODES = 200_000
 _LINKS_PER_TASK = 250_000
 _COMBINED_BATCHES = 32
+_STEPS_PER_PASS = 4
 
 
 def lowest_linked(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
@@ -75,55 +75,45 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         links = _small_star(_large_star(links))
 
 
-def _solve(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, tolerance: float) -> np.ndarray:
-    """The `x` with `multiply(x) = target`, by GMRES: the best blend of the directions that repeated products give."""
-    directions, images = [target / np.linalg.norm(target)], []
-    for _ in range(len(target)):
-        images.append(multiply(directions[-1]))
-        basis, reached = np.column_stack(directions), np.column_stack(images)
-        blend = np.linalg.lstsq(reached, target, rcond=None)[0]
-        if np.abs(reached @ blend - target).max() <= tolerance:
-            return basis @ blend
-        directions.append(np.linalg.qr(np.column_stack([basis, images[-1]]))[0][:, -1])
-    raise ArithmeticError(f"No solution within {tolerance}.")
+def _walk(weights: DataFrame, links: DataFrame, damping: float, jumping_in: float) -> DataFrame:
+    """One step: every node passes its `weight` along its links, and receives what is `jumping_in`."""
+    received = jumping_in + damping * F.sum(F.col("weight") * F.col("share"))
+    return links.join(weights, "node").groupBy(F.col("target").alias("node")).agg(received.alias("weight"))
 
 
-def _inflow(links: DataFrame, ids: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """What each of the sorted node `ids` receives when all nodes pass their `weights` along their links."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = np.zeros(len(ids))
-        for batch in batches:
-            source, target = (np.searchsorted(ids, batch[end].to_numpy()) for end in ("node", "target"))
-            received += np.bincount(target, weights[source] * batch["share"].to_numpy(), len(ids))
-        places = np.flatnonzero(received)
-        yield pa.record_batch({"place": places, "received": received[places]})
-
-    sums = links.mapInArrow(add_up, "place bigint, received double").toArrow()
-    return np.bincount(sums["place"].to_numpy(), sums["received"].to_numpy(), len(ids))
-
-
-def page_rank(nodes: DataFrame, links: DataFrame, damping: float, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(nodes: DataFrame, links: DataFrame, damping: float, tolerance: float = 1e-8) -> DataFrame:
     """`nodes` with the long-run `rank` of each `node`, to within a relative `tolerance`.
 
     With the chance `damping`, a walker follows one of `links` from its `node` to a `target`, each with its `share`.
     Otherwise, and always from a node without links, it jumps to any node.
 
-    This is for graphs with many links but few nodes, like the cells of a map. The links stay on the cluster, grouped
-    by target, so each step is one pass without a shuffle that sends back one number per node. Solving for the fixed
-    point takes about a third of the steps that iterating towards it would.
+    The weights stay in a table. Each pass takes several steps in one plan and stores the outcome, which cuts the
+    lineage. Only a few totals reach the driver, to set the amount that jumps and to tell when nothing moves any more.
     """
-    ids = np.sort([row.node for row in nodes.select("node").take(MOST_RANKED_NODES + 1)])
-    if len(ids) > MOST_RANKED_NODES:
-        raise ValueError(f"Cannot rank more than {MOST_RANKED_NODES} nodes.")
-    if not len(ids):
-        return nodes.withColumn("rank", F.lit(0.0))
-
-    by_target = links.repartition(links.count() // _LINKS_PER_TASK + 1, "target").persist()
-    try:
-        # Jumps give every node the same amount, so the ranks are proportional to the weights with one unit of it.
-        weights = _solve(lambda x: x - damping * _inflow(by_target, ids, x), np.ones(len(ids)), tolerance)
-    finally:
-        by_target.unpersist()
-    ranks = nodes.sparkSession.createDataFrame(pa.table({"node": ids, "rank": weights / weights.sum()}))
-    return nodes.join(F.broadcast(ranks), "node")
+    stays = F.col("node") == F.col("target")
+    chances = links.groupBy("node").agg(
+        (damping * F.sum("share")).alias("follows"), (damping * F.sum(F.when(stays, F.col("share")))).alias("stays")
+    )
+    described = nodes.join(chances, "node", "left").fillna(0.0, ["follows", "stays"])
+    ranked = materialize(described.withColumn("weight", F.lit(1.0)), "ranks")
+
+    # A weight counts arrivals from elsewhere, and how long these stay follows in closed form. That saves most steps.
+    # What remains of a node's link to itself has no share, and only keeps the nodes that nobody travels to.
+    onward = links.where(~stays).join(ranked, "node").select("node", "target", F.col("share") / (1 - F.col("stays")))
+    idle = ranked.select("node", "node", F.lit(0.0))
+    moves = materialize(onward.union(idle).toDF("node", "target", "share"), "moves")
+    presence = F.col("weight") / (1 - F.col("stays"))
+    jumping = F.avg(presence * (1 - F.col("follows")))
+
+    # A pass shrinks the error to about this share or less, so the error left is bounded by the pass's own change.
+    shrinkage, change = damping**_STEPS_PER_PASS, F.lit(1.0)
+    while True:
+        total, jumping_in, largest_change = ranked.agg(F.sum(presence), jumping, F.max(change)).first()
+        if not total or largest_change * shrinkage / (1 - shrinkage) <= tolerance:
+            return ranked.select(*nodes.columns, (presence / (total or 1)).alias("rank"))
+        weights = ranked.select("node", "weight")
+        for _ in range(_STEPS_PER_PASS):
+            weights = _walk(weights, moves, damping, jumping_in)
+        earlier = ranked.select(*described.columns, F.col("weight").alias("earlier"))
+        ranked = materialize(earlier.join(weights, "node"), "ranks")
+        change = F.abs(1 - F.col("earlier") / F.col("weight"))

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from fleetlake.operators.dispatch import nearest_available_driver
-from fleetlake.operators.graphs import connected_components
+from fleetlake.operators.graphs import connected_components, page_rank
 from fleetlake.operators.rides import timed_rides
 from fleetlake.plans import geography, sql
 from fleetlake.sources.tables import read_table
@@ -17,7 +17,7 @@ from tests.builders import deliver, report, request, ride
 from tests.comparing import assert_matches_sql, open_tables, rows
 
 
-@pytest.mark.parametrize("batch_rows", [10_000, 20])
+@pytest.mark.parametrize("batch_rows", [10_000, 20, 1])
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark, setting, batch_rows):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     draw = random.Random(7)
@@ -62,6 +62,13 @@ def test_fleet_shares_of_a_single_ride(spark, tmp_path, destination):
     assert_drift_is_the_fixed_point(spark, deliver(tmp_path, rides=[only]))
 
 
+def test_a_quarter_of_a_million_nodes_are_ranked(spark):
+    nodes = spark.range(250_000).toDF("node")
+    links = nodes.where("node % 2 = 1").selectExpr("node", "node - 1 AS target", "1D AS share")
+    ranks = page_rank(nodes, links, damping=0.5).selectExpr("node % 2", "round(rank * 250000, 6)").distinct()
+    assert sorted(rows(ranks)) == [(0, 1.2), (1, 0.8)]
+
+
 @pytest.mark.parametrize("cell_capacity", [8, 1000])
 def test_the_nearest_driver_is_found_beside_and_far_from_a_crowded_rank(spark, tmp_path, cell_capacity):
     draw = random.Random(11)
