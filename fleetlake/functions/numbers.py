@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from fleetlake.functions import ColumnOrName, as_column
 
 # Far below the last kept digit, but above the error that a few floating-point operations leave on an exact half.
+# On large values a fixed amount would vanish, so two units in the last place are added to it.
 _HALF_NUDGE = 1e-9
+_RELATIVE_NUDGE = 2.0**-51
 
 
 def is_finite(first: ColumnOrName, *others: ColumnOrName) -> Column:
@@ -27,10 +29,14 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def _nearest_half_up(value: Column) -> Column:
+    return F.rint(value + (_HALF_NUDGE + F.least(F.abs(value) * _RELATIVE_NUDGE, F.lit(0.25))))
+
+
 def round_half_up(value: ColumnOrName, digits: int) -> Column:
     """A computed value rounded to `digits` decimals, with halves going up."""
     scale = 10.0**digits
-    return F.rint(as_column(value) * scale + _HALF_NUDGE) / scale
+    return _nearest_half_up(as_column(value) * scale) / scale
 
 
 def in_units(value: ColumnOrName, digits: int) -> Column:
@@ -39,7 +45,7 @@ def in_units(value: ColumnOrName, digits: int) -> Column:
     A 32-bit 1.1 reads as 1.10000002, which is above 1.1. Counted in hundredths, both are 110.
     """
     scaled = as_column(value).cast("double") * 10.0**digits
-    return F.signum(scaled) * F.rint(F.abs(scaled) + _HALF_NUDGE)
+    return F.signum(scaled) * _nearest_half_up(F.abs(scaled))
 
 
 def round_half_even(value: Column, digits: int) -> Column:
@@ -55,3 +61,10 @@ def round_half_even(value: Column, digits: int) -> Column:
     lost = (head * scale - scaled) + (value - head) * scale
     on_half = F.abs(scaled - F.rint(scaled)) == 0.5
     return F.rint(F.when(on_half, scaled + F.signum(lost) / 4).otherwise(scaled)) / scale
+
+
+def fixed_point_text(value: ColumnOrName, digits: int) -> Column:
+    """A number as Python formats it: rounded by its binary value with halves to even, and `nan` if it is missing."""
+    number = F.coalesce(as_column(value), F.lit(math.nan))
+    rounded = F.translate(F.format_number(number, digits), ",", "")
+    return F.when(is_finite(number), rounded).when(F.isnan(number), "nan").when(number > 0, "inf").otherwise("-inf")

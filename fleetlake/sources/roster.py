@@ -5,7 +5,7 @@ import operator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, StructField, StructType, VariantType
 
 from fleetlake.schemas import DRIVER, ROSTER_ENTRY
 
@@ -23,13 +23,19 @@ def read_roster_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _untyped(expected: DataType) -> DataType:
+    """The same members, with each plain value left as whatever JSON type it has."""
+    if isinstance(expected, StructType):
+        return StructType([StructField(member.name, _untyped(member.dataType)) for member in expected])
+    return VariantType()
+
+
 def _conforms(value: Column, expected: DataType) -> Column:
-    """Whether a parsed JSON value is absent, null or of the expected type."""
-    kind = F.schema_of_variant(value)
+    """Whether a value that was parsed as `_untyped` is absent, null or of the expected type."""
     if isinstance(expected, StructType):
-        members = [_conforms(F.try_variant_get(value, f"$.{m.name}", "variant"), m.dataType) for m in expected]
-        matches = functools.reduce(operator.and_, members, kind.startswith("OBJECT"))
-    elif isinstance(expected, IntegerType):
+        return functools.reduce(operator.and_, [_conforms(value[member.name], member.dataType) for member in expected])
+    kind = F.schema_of_variant(value)
+    if isinstance(expected, IntegerType):
         matches = (kind == "BIGINT") & value.try_cast("int").isNotNull()
     elif isinstance(expected, DoubleType):
         matches = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)")
@@ -39,21 +45,23 @@ def _conforms(value: Column, expected: DataType) -> Column:
 
 
 def _is_readable(text: Column) -> Column:
-    """Whether text is exactly one JSON array of well-typed driver objects.
+    """Whether text is exactly one JSON array of well-typed driver objects. Unknown members are not looked at.
 
     `from_json` alone is too forgiving: it takes a lone object for an array, reads numbers as text, and ignores what
-    follows the first value. Here the text is parsed strictly as the first element of a pair. Only if it is exactly
+    follows the first value. Here the text is parsed strictly as the first member of a pair. Only if it is exactly
     one value does its own digest come out as the second.
     """
     digest = F.md5(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
-
-    def is_driver(entry: Column) -> Column:
-        return entry.isNotNull() & ~F.is_variant_null(entry) & _conforms(entry, ROSTER_ENTRY)
+    entries = ArrayType(_untyped(ROSTER_ENTRY))
+    pair = F.from_json(
+        F.concat(F.lit('{"entries":'), text, F.lit(',"digest":"'), digest, F.lit('"}')),
+        StructType().add("entries", entries).add("digest", "string").add("error", "string"),
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"},
+    )
 
     def is_roster(parsed: Column) -> Column:
-        entries = F.try_variant_get(parsed, "$[0]", "array<variant>")
-        return (F.try_variant_get(parsed, "$[1]", "string") == digest) & F.forall(entries, is_driver)
+        are_drivers = F.forall(parsed["entries"], lambda entry: entry.isNotNull() & _conforms(entry, ROSTER_ENTRY))
+        return parsed["error"].isNull() & (parsed["digest"] == digest) & are_drivers
 
     # Binding the pair to a lambda variable parses it once, however often it is used.
     return F.exists(F.array(pair), is_roster).eqNullSafe(True)

@@ -27,8 +27,9 @@ UNREADABLE_ROSTERS = [
     *("", "export failed", '[{"driver_id": "d1"}, {"driver_id": "d2', '{"driver_id": "d1"}', "null", "[1]", "[null]"),
     *('[{"driver_id": 7}]', '[{"driver_id": "d1", "shift_start": "6"}]', '[{"driver_id": "d1", "shift_start": 6.5}]'),
     *('[{"driver_id": "d1"}] trailing', '[{"driver_id": "d1"}], []', "[{'driver_id': 'd1'}]", '[{"location": [1, 2]}]'),
-    '[{"driver_id": "d1", "shift_start": 3000000000}]',
+    *('[{"driver_id": "d1", "shift_start": 3000000000}]', '[{"location": ""}]', '[{"location": 4}, {}]', "[[], {}]"),
 ]
+REPEATED_UNKNOWN_MEMBERS = '[{"driver_id": "d3", "note": 1, "note": {"a": 1, "a": 2}, "location": {"x": 1, "x": 2}}]'
 
 
 class OddTables(random.Random):
@@ -121,7 +122,7 @@ class OddTables(random.Random):
         rides = [self.ride(number) for number in range(500)]
         reports = [self.report(number) for number in range(900)]
         sent_rides = self.with_copies(rides[:20] + [self.ride(number) for number in range(490, 640)])
-        rosters = [self.roster() for _ in range(8)] + UNREADABLE_ROSTERS
+        rosters = [self.roster() for _ in range(8)] + [*UNREADABLE_ROSTERS, REPEATED_UNKNOWN_MEMBERS]
         filters = [(0, 23, None), (0, 23, []), (22, 2, None), (7, 7, ["XL", None, "XL"]), (-5, 99, ["", "Van"])]
         return {
             "rides": self.with_copies(rides),

@@ -43,6 +43,7 @@ def test_computed_halves_round_up_and_stored_halves_away_from_zero(spark):
     assert evaluate(spark, numbers.round_half_up("x", 2), x=[1.3 + 9 / 8 - 1, 1.005, 1.00499]) == [1.43, 1.01, 1.0]
     stored = pa.array([1.1, 0.125, -0.125, math.inf], pa.float32())
     assert evaluate(spark, numbers.in_units("x", 2), x=stored) == [110, 13, -13, math.inf]
+    assert evaluate(spark, numbers.in_units("x", 2), x=[200000.125, -200000.125]) == [20000013, -20000013]
 
 
 def test_a_point_on_a_grid_line_belongs_to_the_cell_above_it(spark):
