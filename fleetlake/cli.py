@@ -1,12 +1,11 @@
-"""The command line: list and run jobs, keep the ingest running, and refresh the dashboard."""
+"""The command line: list and run jobs, ingest and publish the feeds, and refresh the dashboard."""
 
 import argparse
 import inspect
-import json
 import logging
 import math
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -14,11 +13,12 @@ from pyspark.sql import SparkSession
 from fleetlake.operators.rides import RideFilter
 from fleetlake.plans.catalog import JOBS
 from fleetlake.session import cluster_session, local_session
-from fleetlake.sources.tables import table_path
-from fleetlake.sources.topics import FolderTopic, Start, Topic, configured_topic
-from fleetlake.streaming.ingest import DRIVERS, RIDES, ingest_feeds
+from fleetlake.sources.tables import read_table, table_path
+from fleetlake.sources.topics import FolderTopic, Topic, configured_topic, parse_start, topic_name
+from fleetlake.streaming.ingest import DRIVERS, FEEDS, RIDES, Feed, configured_start, ingest_feeds
 from fleetlake.streaming.queries import CATCH_UP, DEFAULT_TRIGGER
 from fleetlake.workflows.dashboard import refresh_dashboard
+from fleetlake.workflows.producer import replay_lakes
 
 _JOB_OPTIONS = ("output", "trigger", "cutoff", "subscribed_at")
 
@@ -30,12 +30,6 @@ def _settings(path: str) -> dict[str, str]:
     return {name.strip(): value.strip() for name, _, value in pairs}
 
 
-def _start(text: str) -> Start:
-    if text in ("latest", "earliest"):
-        return text
-    return {int(partition): int(offset) for partition, offset in dict(json.loads(text)).items()}
-
-
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
@@ -63,25 +57,34 @@ def _run_job(args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=40)
 
 
-def _topic(spark: SparkSession, feed: str, folder: str | None) -> Topic:
-    topic = FolderTopic(folder, feed) if folder else configured_topic(spark, feed)
+def _topic(spark: SparkSession, feed: Feed, args: argparse.Namespace) -> Topic:
+    folder = getattr(args, f"{feed.name}_folder")
+    topic = FolderTopic(folder, topic_name(spark, feed.name)) if folder else configured_topic(spark, feed.name)
     if topic is None:
-        raise SystemExit(f"Name a broker in --settings, or give --{feed}-folder.")
+        raise SystemExit(f"Name a broker in --settings, or give --{feed.name}-folder.")
     return topic
 
 
 def _ingest(args: argparse.Namespace) -> None:
     spark = _session(args)
-    topics = _topic(spark, RIDES.name, args.rides_folder), _topic(spark, DRIVERS.name, args.drivers_folder)
-    starts = {RIDES.name: args.rides_start, DRIVERS.name: args.drivers_start}
+    topics = [_topic(spark, feed, args) for feed in FEEDS]
+    chosen = {feed.name: start for feed in FEEDS if (start := getattr(args, f"{feed.name}_start")) is not None}
+    starts = {feed.name: configured_start(spark, feed) for feed in FEEDS} | chosen
     rides, drivers = ingest_feeds(spark, *topics, args.output, starts, args.trigger, args.seconds)
     rides.account().unionByName(drivers.account()).orderBy("feed", "msg_partition").show(1000)
 
 
+def _publish(args: argparse.Namespace) -> None:
+    spark = _session(args)
+    topics = [_topic(spark, feed, args) for feed in FEEDS]
+    sent = replay_lakes(*(read_table(spark, args.data, feed.table) for feed in FEEDS), *topics)
+    sent.groupBy("feed").sum("messages", "payload_bytes").orderBy("feed").show()
+
+
 def _refresh(args: argparse.Namespace) -> None:
     lakes = table_path(args.data, RIDES.table), table_path(args.data, DRIVERS.table)
     selection = RideFilter(*args.hours, args.vehicle_types)
-    refresh_dashboard(_session(args), *lakes, args.output, selection, args.top)["kpi"].show()
+    refresh_dashboard(_session(args), *lakes, args.output, selection, args.top, args.days)["tiles"].show()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -111,7 +114,13 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--seconds", type=float, default=math.inf, help="stop after this long")
     for feed in (RIDES.name, DRIVERS.name):
         ingest.add_argument(f"--{feed}-folder", help="read this folder of messages instead of the broker")
-        ingest.add_argument(f"--{feed}-start", type=_start, default="latest", help='latest, earliest or {"0": 42}')
+        ingest.add_argument(f"--{feed}-start", type=parse_start, help='latest (the default), earliest or {"0": 42}')
+
+    publish = commands.add_parser("publish", parents=[session], help="replay both lakes to their topics in time order")
+    publish.set_defaults(action=_publish)
+    publish.add_argument("--data", required=True, help="the folder with both lakes")
+    for feed in (RIDES.name, DRIVERS.name):
+        publish.add_argument(f"--{feed}-folder", help="write to this folder of messages instead of the broker")
 
     dashboard = commands.add_parser("dashboard", parents=[session], help="refresh the dashboard's tables")
     dashboard.set_defaults(action=_refresh)
@@ -119,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     dashboard.add_argument("--output", required=True, help="the folder for the panels")
     dashboard.add_argument("--hours", type=int, nargs=2, default=(0, 23), metavar=("FROM", "TO"))
     dashboard.add_argument("--vehicle-types", nargs="*", metavar="CLASS")
+    dashboard.add_argument("--days", type=date.fromisoformat, nargs=2, metavar=("FROM", "TO"), help="UTC arrival dates")
     dashboard.add_argument("--top", type=int, default=10, help="how many of the busiest drivers to list")
     return parser
 

@@ -6,19 +6,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import CELL, CITY_CENTRE, GLOBE, POSITION, SERVICE_AREA, Area, grid_cell, map_tile
-from fleetlake.functions.numbers import without_nan
+from fleetlake.functions.means import means_of_partials, partials
 from fleetlake.functions.times import utc_date
 from fleetlake.operators.ranking import top_per
 from fleetlake.operators.supply import AVAILABLE
+from fleetlake.workspace import materialize
 
+_POSITION_MEANS = {name: name for name in POSITION}
 
-def fleet_centroid(reports: DataFrame, default: tuple[float, float] = CITY_CENTRE) -> DataFrame:
-    """One row: the number of `reports` and their mean position, or `default` if there are none."""
+
+def position_totals(reports: DataFrame, *keys: str) -> DataFrame:
+    """The number of `reports` and the sums and counts behind their mean position, per `keys`."""
+    return reports.groupBy(*keys).agg(F.count("*").alias("reports"), *partials(_POSITION_MEANS))
+
+
+def fleet_centroid(totals: DataFrame, default: tuple[float, float] = CITY_CENTRE) -> DataFrame:
+    """From `position_totals`, one row: the number of `reports` and their mean position, or `default` without any."""
+    overall = totals.agg(F.coalesce(F.sum("reports"), F.lit(0)).alias("reports"), *means_of_partials(_POSITION_MEANS))
     position = [
-        F.when(F.count("*") == 0, fallback).otherwise(F.avg(without_nan(name))).alias(name)
+        F.when(F.col("reports") == 0, fallback).otherwise(F.col(name)).alias(name)
         for name, fallback in zip(POSITION, default, strict=True)
     ]
-    return reports.agg(F.count("*").alias("reports"), *position)
+    return overall.select("reports", *position)
 
 
 def _reports_per_cell(reports: DataFrame, area: Area, cell_degrees: float) -> DataFrame:
@@ -28,11 +37,10 @@ def _reports_per_cell(reports: DataFrame, area: Area, cell_degrees: float) -> Da
 
 def coverage_grid(reports: DataFrame, cell_degrees: float = 0.005) -> DataFrame:
     """`reports`, distinct `drivers` and the `share` of all reports per cell, anywhere on the globe."""
-    usable = reports.where(GLOBE.contains(POSITION))
-    cells = usable.groupBy(*grid_cell(POSITION, cell_degrees)).agg(
-        F.count("*").alias("reports"), F.count_distinct("driver_id").alias("drivers")
-    )
-    return cells.withColumn("share", F.col("reports") / usable.agg(F.count("*")).scalar())
+    per_cell = reports.where(GLOBE.contains(POSITION)).groupBy(*grid_cell(POSITION, cell_degrees))
+    counts = F.count("*").alias("reports"), F.count_distinct("driver_id").alias("drivers")
+    cells = materialize(per_cell.agg(*counts), "coverage-cells")
+    return cells.withColumn("share", F.col("reports") / cells.agg(F.sum("reports")).scalar())
 
 
 def coverage_zones(

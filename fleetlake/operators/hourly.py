@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.means import means_of_partials, merged_partials, partials
-from fleetlake.functions.numbers import is_finite
+from fleetlake.functions.numbers import fixed_point_text
 
 HEADLINE_MEANS = {"avg_fare": "fare_euros", "avg_eta_to_pickup": "pickup_eta_min"}
 RIDE_MEANS = {
@@ -59,12 +59,9 @@ def headline_figures(totals: DataFrame, *keys: str) -> DataFrame:
 
 
 def with_tile_labels(headlines: DataFrame) -> DataFrame:
-    """Add `fare_label` and `eta_label`, the means as their tiles show them: a dash where there is no number."""
-
-    def label(name: str, pattern: str) -> Column:
-        return F.when(is_finite(name), F.format_string(pattern, name)).otherwise("-")
-
-    return headlines.withColumns({"fare_label": label("avg_fare", "%.2f"), "eta_label": label("avg_eta", "%.1f")})
+    """Add `fare_label` and `eta_label`, the means as their tiles show them."""
+    labels = {"fare_label": fixed_point_text("avg_fare", 2), "eta_label": fixed_point_text("avg_eta", 1)}
+    return headlines.withColumns(labels)
 
 
 def hourly_demand(rides: DataFrame) -> DataFrame:
@@ -77,15 +74,15 @@ def supply_by_shift(reports: DataFrame) -> DataFrame:
     return reports.groupBy("shift_start").agg(F.count("*").alias("active_drivers"))
 
 
-def with_shift_supply(by_hour: DataFrame, reports: DataFrame) -> DataFrame:
-    """Add `shift_start` and `active_drivers` to a table of hours. Both are 0 where no shift starts."""
+def with_shift_supply(by_hour: DataFrame, supply: DataFrame) -> DataFrame:
+    """Add the columns of `supply_by_shift` to a table of hours. Both are 0 where no shift starts."""
     # The filter leaves at most 24 rows to broadcast.
-    supply = supply_by_shift(reports.where(F.col("shift_start").between(0, 23)))
-    joined = by_hour.join(F.broadcast(supply), F.col("hour") == F.col("shift_start"), "left")
+    possible = supply.where(F.col("shift_start").between(0, 23))
+    joined = by_hour.join(F.broadcast(possible), F.col("hour") == F.col("shift_start"), "left")
     return joined.fillna(0, ["shift_start", "active_drivers"])
 
 
-def hourly_report(totals: DataFrame, reports: DataFrame) -> DataFrame:
+def hourly_report(totals: DataFrame, supply: DataFrame) -> DataFrame:
     """Rides, their means and the shift supply for each hour that has rides, in hour order."""
-    figures = with_shift_supply(hourly_figures(totals), reports)
+    figures = with_shift_supply(hourly_figures(totals), supply)
     return figures.select("hour", "total_rides", *RIDE_MEANS, "active_drivers").orderBy("hour")

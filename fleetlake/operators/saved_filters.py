@@ -1,13 +1,22 @@
 """Answer every saved dashboard filter from one scan, by totalling the rides first and matching the totals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.means import means_of_partials, partials
 from fleetlake.operators.hourly import headline_figures, ride_totals
+from fleetlake.operators.rides import RideFilter
 from fleetlake.operators.sequences import Total, look_back
 from fleetlake.operators.skew import broadcast_if_small
 from fleetlake.operators.workload import WORKLOAD_MEANS, assigned_rides, busiest_drivers
+from fleetlake.schemas import SAVED_FILTER
+
+
+def as_saved_filter(spark: SparkSession, selection: RideFilter, top_n: int) -> DataFrame:
+    """One selection as a table of saved filters, with the `filter_id` 0."""
+    classes = None if selection.vehicle_types is None else list(selection.vehicle_types)
+    values = zip(SAVED_FILTER, (0, selection.hour_min, selection.hour_max, classes, top_n), strict=True)
+    return spark.range(1).select(*(F.lit(value).cast(field.dataType).alias(field.name) for field, value in values))
 
 
 def _selected_by(totals: DataFrame, filters: DataFrame) -> DataFrame:

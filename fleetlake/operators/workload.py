@@ -1,6 +1,8 @@
 """How much each driver works, and who works most. Rides name their driver, so namesakes fall together."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.means import means
@@ -33,13 +35,13 @@ def busiest_drivers(workload: DataFrame, n: int = 10, *keys: str) -> DataFrame:
     return top_per(workload, keys, [F.desc("rides_served"), "driver_name"], n)
 
 
-def scorecard(busiest: DataFrame) -> DataFrame:
+def scorecard(busiest: DataFrame, *keys: str, rounding: Callable[[Column, int], Column] = round_half_up) -> DataFrame:
     """What each driver's gauge shows: the `rating` to two decimals and its colour `band`."""
-    rating = round_half_up("avg_rating", 2)
+    rating = rounding(F.col("avg_rating"), 2)
     band = F.when(rating < MID_RATING, "low").when(rating < HIGH_RATING, "mid").when(rating >= HIGH_RATING, "high")
-    return busiest.select("place", "driver_name", "rides_served", rating.alias("rating"), band.alias("band"))
+    return busiest.select(*keys, "place", "driver_name", "rides_served", rating.alias("rating"), band.alias("band"))
 
 
-def trip_means_long(workload: DataFrame) -> DataFrame:
+def trip_means_long(workload: DataFrame, *keys: str) -> DataFrame:
     """Mean distance and duration as two (`metric`, `value`) rows per driver, for a grouped chart."""
-    return workload.unpivot("driver_name", ["avg_distance_km", "avg_duration_min"], "metric", "value")
+    return workload.unpivot([*keys, "driver_name"], ["avg_distance_km", "avg_duration_min"], "metric", "value")

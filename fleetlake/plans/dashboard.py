@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlake.operators import hourly, saved_filters, workload
 from fleetlake.operators.rides import RideFilter, timed_rides
 from fleetlake.sources.tables import read_table, table_path
-from fleetlake.workflows.dashboard import panel_figures, refresh_dashboard
+from fleetlake.workflows.dashboard import panel_figures, refresh_dashboard, refresh_saved_views, view_figures
 from fleetlake.workspace import new_folder
 
 DAYTIME_STANDARD_AND_ELECTRIC = RideFilter(hour_min=7, hour_max=20, vehicle_types=("Standard", "Electric"))
@@ -21,6 +21,12 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = N
     return panel_figures(refresh_dashboard(spark, *lakes, output or new_folder(spark, "dashboard")))
 
 
+def saved_view_panels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the tiles, driver charts and gauges of every saved view, and return their figures and labels."""
+    rides, filters = read_table(spark, data_dir, "rides"), read_table(spark, data_dir, "dashboard_filters")
+    return view_figures(refresh_saved_views(rides, filters, output or new_folder(spark, "saved-views")))
+
+
 def filtered_rides(
     spark: SparkSession, data_dir: str, selection: RideFilter = DAYTIME_STANDARD_AND_ELECTRIC
 ) -> DataFrame:
@@ -65,7 +71,8 @@ def supply_by_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_vs_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each hour with rides, their number beside the driver reports whose shift starts then, in hour order."""
     demand = hourly.hourly_demand(_timed_rides(spark, data_dir))
-    return hourly.with_shift_supply(demand, read_table(spark, data_dir, "driver_updates")).orderBy("hour")
+    supply = hourly.supply_by_shift(read_table(spark, data_dir, "driver_updates"))
+    return hourly.with_shift_supply(demand, supply).orderBy("hour")
 
 
 def driver_workload(spark: SparkSession, data_dir: str) -> DataFrame:

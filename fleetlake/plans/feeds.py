@@ -5,27 +5,27 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.operators import hourly, quality
+from fleetlake.operators import hourly, quality, reconciliation
 from fleetlake.operators.rides import timed_rides
 from fleetlake.schemas import RIDE
 from fleetlake.sources.avro import read_records, record_id
 from fleetlake.sources.stored import SnapshotTable
 from fleetlake.sources.tables import read_table, table_path
-from fleetlake.sources.topics import FolderTopic, Topic, configured_topic
-from fleetlake.streaming.ingest import DRIVERS, RIDES, FeedLake, ingest_feeds
+from fleetlake.sources.topics import FolderTopic, Topic
+from fleetlake.streaming.ingest import DRIVERS, FEEDS, RIDES, FeedLake, configured_start, feed_topics, ingest_feeds
 from fleetlake.streaming.queries import CATCH_UP
-from fleetlake.workflows.producer import publish_reports, publish_rides
+from fleetlake.workflows.producer import publish_reports, publish_rides, replay_lakes
 from fleetlake.workspace import new_folder
 
 DEFAULT_SUBSCRIPTION_TIME = datetime(2025, 4, 8, tzinfo=UTC)
 
 
 def _ride_topic(folder: str, now: datetime | None = None) -> FolderTopic:
-    return FolderTopic(table_path(folder, "ride_messages"), RIDES.name, now=now)
+    return FolderTopic(table_path(folder, RIDES.recording), RIDES.name, now=now)
 
 
 def _driver_topic(folder: str) -> FolderTopic:
-    return FolderTopic(table_path(folder, "driver_messages"), DRIVERS.name)
+    return FolderTopic(table_path(folder, DRIVERS.recording), DRIVERS.name)
 
 
 def _ingest_to_end(spark: SparkSession, rides: Topic, drivers: Topic, root: str) -> tuple[FeedLake, FeedLake]:
@@ -74,44 +74,58 @@ def dual_feed_ingest(spark: SparkSession, data_dir: str, output: str | None = No
     return rides.account().unionByName(drivers.account())
 
 
-def live_broker_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def live_broker_ingest(spark: SparkSession, recordings: str | None, output: str | None = None) -> DataFrame:
     """Catch up with both topics on the broker named in the session's settings, and return each feed's totals.
 
-    A feed for which no broker is set is replayed from the data folder instead; the `source` column says which.
+    Given a data folder of `recordings`, a session without any broker setting replays those from their beginning;
+    the `source` column says which it was. Settings that cover only one feed, or half a connection, are an error.
     """
-    topics = (
-        configured_topic(spark, RIDES.name) or _ride_topic(data_dir),
-        configured_topic(spark, DRIVERS.name) or _driver_topic(data_dir),
-    )
-    lakes = _ingest_to_end(spark, *topics, output or new_folder(spark, "lakes"))
-    rides, drivers = (
-        lake.account().withColumn("source", F.lit("folder" if isinstance(topic, FolderTopic) else "broker"))
-        for lake, topic in zip(lakes, topics, strict=True)
-    )
-    feeds = rides.unionByName(drivers).groupBy("feed", "source")
+    topics = feed_topics(spark, *FEEDS, offline_folder=recordings)
+    replay = isinstance(topics[0], FolderTopic)
+    starts = {feed.name: configured_start(spark, feed, "earliest" if replay else "latest") for feed in FEEDS}
+    rides, drivers = ingest_feeds(spark, *topics, output or new_folder(spark, "lakes"), starts, CATCH_UP)
+    source = F.lit("folder" if replay else "broker").alias("source")
+    feeds = rides.account().unionByName(drivers.account()).groupBy("feed", source)
     return feeds.agg(F.count("*").alias("partitions"), *(F.sum(name).alias(name) for name in ("stored", "quarantined")))
 
 
+def live_broker_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Replay both lakes in time order to their topics, and return the messages and bytes sent per five minutes.
+
+    Without any broker setting this is a rehearsal, with folders in `output` as the topics. The command `publish`
+    does the same work, but writes to folders only when told to.
+    """
+    topics = feed_topics(spark, *FEEDS, offline_folder=output or new_folder(spark, "topics"))
+    return replay_lakes(*(read_table(spark, data_dir, feed.table) for feed in FEEDS), *topics)
+
+
 def feeds_to_hourly_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest both topics, then write and return the hourly report of rides, fares, ratings and supply."""
     output = output or new_folder(spark, "lakes")
     rides, drivers = _ingest_to_end(spark, _ride_topic(data_dir), _driver_topic(data_dir), output)
-    report = hourly.hourly_report(hourly.ride_totals(timed_rides(rides.records())), drivers.records())
+    totals, supply = hourly.ride_totals(timed_rides(rides.records())), hourly.supply_by_shift(drivers.records())
+    report = hourly.hourly_report(totals, supply)
     return SnapshotTable(spark, f"{output}/hourly_report").replace(report).orderBy("hour")
 
 
 def publish_ride_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the ride lake to a topic folder, for a replay, and return the messages with their payload in hex."""
-    topic = _ride_topic(output or new_folder(spark, "topics"))
-    publish_rides(read_table(spark, data_dir, "rides"), topic)
-    return _listing(topic.read(spark), "request_id").drop("msg_time")
+    """Publish the ride lake to the broker, or offline to `output`, and return the messages sent, in hex."""
+    (topic,) = feed_topics(spark, RIDES, offline_folder=output or new_folder(spark, "topics"))
+    return _listing(publish_rides(read_table(spark, data_dir, "rides"), topic), "request_id").drop("msg_time")
 
 
 def publish_driver_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the driver lake to a topic folder, for a replay, and return the messages with their payload in hex."""
-    topic = _driver_topic(output or new_folder(spark, "topics"))
-    publish_reports(read_table(spark, data_dir, "driver_updates"), topic)
-    return _listing(topic.read(spark), "driver_id")
+    """Publish the driver lake to the broker, or offline to `output`, and return the messages sent, in hex."""
+    (topic,) = feed_topics(spark, DRIVERS, offline_folder=output or new_folder(spark, "topics"))
+    return _listing(publish_reports(read_table(spark, data_dir, "driver_updates"), topic), "driver_id")
+
+
+def feed_lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offset ranges of both topics whose messages are stored in the lake, differ there, are missing or broken."""
+    rides, drivers = ([read_table(spark, data_dir, name) for name in (feed.recording, feed.table)] for feed in FEEDS)
+    of_rides = reconciliation.ride_verdicts(*rides).withColumn("feed", F.lit(RIDES.name))
+    of_drivers = reconciliation.report_verdicts(*drivers).withColumn("feed", F.lit(DRIVERS.name))
+    return reconciliation.verdict_runs(of_rides.unionByName(of_drivers))
 
 
 def feed_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from fleetlake.workspace import new_folder
 
 def fleet_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of all reported positions, on which the map is centred."""
-    return coverage.fleet_centroid(read_table(spark, data_dir, "driver_updates"))
+    return coverage.fleet_centroid(coverage.position_totals(read_table(spark, data_dir, "driver_updates")))
 
 
 def coverage_grid(spark: SparkSession, data_dir: str) -> DataFrame:

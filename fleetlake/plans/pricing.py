@@ -5,20 +5,24 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlake.functions.geo import DESTINATION, PICKUP
 from fleetlake.operators import fares, supply, trips
 from fleetlake.operators.rides import timed_rides, with_event_time
-from fleetlake.sources.tables import read_table, table_path
-from fleetlake.sources.topics import FolderTopic
+from fleetlake.sources.tables import read_table
+from fleetlake.streaming.ingest import RIDES, feed_topics
 from fleetlake.workflows.producer import price_and_publish
 from fleetlake.workspace import new_folder
 
 
 def price_and_publish_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Price every request that can be priced, publish the rides to a topic folder, and return their figures."""
+    """Price every request that can be priced, publish the rides not sent before, and return all their figures.
+
+    The rides go to the broker named in the session's settings or, offline, to a folder in `output`.
+    """
     output = output or new_folder(spark, "producer")
+    (topic,) = feed_topics(spark, RIDES, offline_folder=output)
     priced = price_and_publish(
         read_table(spark, data_dir, "trip_requests"),
         read_table(spark, data_dir, "driver_updates"),
         read_table(spark, data_dir, "vehicle_tariffs"),
-        FolderTopic(table_path(output, "ride_messages"), "rides"),
+        topic,
         output,
     )
     return priced.select(

@@ -1,4 +1,4 @@
 SELECT *, coalesce(peak_hour || ':00', '-') AS peak_label,
-       if(isfinite(avg_fare), printf('%.2f', avg_fare), '-') AS fare_label,
-       if(isfinite(avg_eta), printf('%.1f', avg_eta), '-') AS eta_label
+       coalesce(printf('%.2f', nullif(avg_fare, 'NaN')), 'nan') AS fare_label,
+       coalesce(printf('%.1f', nullif(avg_eta, 'NaN')), 'nan') AS eta_label
 FROM ($headline_figures)

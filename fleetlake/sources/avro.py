@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, FractionalType, StructField, StructType
 
 from fleetlake.functions import ColumnOrName
 from fleetlake.schemas import MESSAGE
@@ -81,6 +81,15 @@ def read_records(messages: DataFrame, record: StructType, keep: Sequence[str] |
     return intact_records(decode_messages(messages, record, keep))
 
 
+def record_digest(record: StructType) -> Column:
+    """32 bytes that are equal for equal records. JSON has one spelling of NaN, and adding 0 turns -0.0 into 0.0."""
+    fields = [
+        (F.col(field.name) + 0.0).alias(field.name) if isinstance(field.dataType, FractionalType) else field.name
+        for field in record
+    ]
+    return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
+
+
 def record_id(payload: ColumnOrName) -> Column:
     """The text in the first field of an intact record, which is its ride's or driver's id, read without Python."""
     doubled_length, readings = F.lit(0), []

@@ -5,11 +5,13 @@ A lake written by a stream has a commit log, and may hold files of crashed attem
 """
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from fleetlake.functions.times import utc_date
 from fleetlake.sources import files
 
 # An ingested lake keeps records and broken messages in sibling folders, so that one commit covers both.
@@ -33,6 +35,23 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType
     return spark.read.schema(schema).parquet(*folders) if folders else empty_table(spark, schema)
 
 
+def append_by(rows: DataFrame, path: str, column: str) -> None:
+    """Append to a table with a folder per value of `column`. A small value gets one file, a large one many tasks."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.repartitionByRange(tasks, F.col(column), F.xxhash64(*rows.columns))
+    dealt.write.mode("append").partitionBy(column).parquet(path)
+
+
+def read_parts(path: str, schema: StructType, wanted: DataFrame) -> DataFrame:
+    """From a table of `append_by`, the folders that the one column of `wanted` names. No others are even listed."""
+    spark, (column,) = wanted.sparkSession, wanted.columns
+    values = wanted.distinct().collect() if files.exists(spark, path) else []
+    folders = [folder for (value,) in values if files.exists(spark, folder := f"{path}/{column}={value}")]
+    if not folders:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
+
+
 def _with_folders(schema: StructType) -> StructType:
     # When it follows a commit log Spark trusts "not null", which does not hold for the fields of a broken message.
     fields = [field for field in schema.toNullable() if field.name not in LAKE_FOLDERS.names]
@@ -53,10 +72,27 @@ def read_lake(spark: SparkSession, path: str, schema: StructType, outcome: str =
     return _having_outcome(read_all_outcomes(spark, path, schema), schema, outcome)
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet folder, or a single file, as a stream. A large backlog comes in several batches, oldest files first."""
-    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+def read_arrivals(
+    spark: SparkSession, path: str, schema: StructType, days: tuple[date, date], time: Column
+) -> DataFrame:
+    """The committed rows that arrived on or between two UTC `days`. Only those days' folders are read.
+
+    A plain Parquet table does not say when its rows arrived, so there each row's own `time` decides.
+    """
+    undated = F.isnull("arrival_date") & utc_date(time).between(*days)
+    rows = read_all_outcomes(spark, path, schema).where(F.col("arrival_date").between(*days) | undated)
+    return _having_outcome(rows, schema, STORED)
+
+
+def stream_files(spark: SparkSession, path: str, schema: StructType, whole_backlog: bool = False) -> DataFrame:
+    """A Parquet folder, or a single file, as a stream. A large backlog comes in several batches, oldest files first.
+
+    The age of a file says nothing about the times in it, so a query with a watermark must take the `whole_backlog`
+    in one batch. Otherwise the first files would make punctual rows of the others look late.
+    """
+    reader = spark.readStream.schema(schema)
+    if not whole_backlog:
+        reader = reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
     # The file source takes a folder or a pattern, but not the path of one file.
     return reader.parquet(files.as_pattern(path) if files.is_file(spark, path) else path)
 

@@ -3,24 +3,38 @@
 Both kinds deliver rows of the `MESSAGE` schema, so nothing downstream knows which one it reads.
 """
 
+import hashlib
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Literal, Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.schemas import MESSAGE
 from fleetlake.sources import files
-from fleetlake.sources.lake import stream_files
+from fleetlake.sources.lake import read_folders, stream_files
 
 # Where a new subscription begins. A mapping gives the first offset to read in each partition.
 Start = Literal["latest", "earliest"] | Mapping[int, int]
 
+SETTINGS = "spark.fleetlake"
+CONNECTION_SETTINGS = ("servers", "username", "password")
+
+# Spark's Kafka sink stamps a message with the time of sending, so its own time travels in this header.
+TIME_HEADER = "msg_time_micros"
+
 _CREATION_TIME = 0
 _ROW_NUMBER_BITS = 33
+_NUMBER_SETTINGS = {
+    "partitions": "partitions",
+    "batch_messages": "maxOffsetsPerTrigger",
+    "task_messages": "maxRecordsPerPartition",
+    "least_tasks": "minPartitions",
+}
 
 
 class Topic(Protocol):
@@ -29,8 +43,25 @@ class Topic(Protocol):
     def subscribe(self, spark: SparkSession, checkpoint: str, start: Start = "latest") -> DataFrame:
         """The messages as a stream. `start` only counts the first time; a restart follows `checkpoint`."""
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append a batch of `msg_value` and `msg_time` rows, returning once all are delivered."""
+    def publish(self, messages: DataFrame, in_time_order: bool = False) -> DataFrame:
+        """Append `msg_value` and `msg_time` rows. Once all are delivered, return them with `topic` and `msg_key`.
+
+        With `in_time_order`, their times never fall as the offsets of a partition rise.
+        """
+
+    def fingerprint(self) -> str:
+        """A short name that tells this topic from any other without giving its address away."""
+
+
+def parse_start(text: str) -> Start:
+    """A start that is given as `latest`, `earliest`, or offsets by partition in JSON, such as `{"0": 42}`."""
+    if text in ("latest", "earliest"):
+        return text
+    return {int(partition): int(offset) for partition, offset in dict(json.loads(text)).items()}
+
+
+def _fingerprint(*address: str) -> str:
+    return hashlib.sha256(json.dumps(address).encode()).hexdigest()[:16]
 
 
 def _check_start(start: Start) -> None:
@@ -44,9 +75,9 @@ def _quoted(text: str) -> str:
 
 @dataclass(frozen=True)
 class Broker:
-    """A Kafka-compatible endpoint that takes a user name and password over TLS. The login is never printed."""
+    """A Kafka-compatible endpoint that takes a user name and password over TLS. None of this is ever printed."""
 
-    servers: str
+    servers: str = field(repr=False)
     username: str = field(repr=False)
     password: str = field(repr=False)
 
@@ -64,24 +95,35 @@ class Broker:
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source in the `MESSAGE` schema."""
+    """Rows of Spark's Kafka source in the `MESSAGE` schema. A `TIME_HEADER` wins over the broker's timestamp."""
+    header = F.get(F.filter("headers", lambda header: header["key"] == TIME_HEADER), 0)
+    own_time = F.timestamp_micros(header["value"].cast("string").try_cast("long"))
     return rows.select(
         F.col("offset").alias("msg_offset"),
         F.col("partition").cast("long").alias("msg_partition"),
         "topic",
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
-        F.col("timestamp").alias("msg_time"),
-        F.col("timestampType").alias("msg_time_type"),
+        F.coalesce(own_time, "timestamp").alias("msg_time"),
+        F.when(own_time.isNull(), F.col("timestampType")).otherwise(_CREATION_TIME).alias("msg_time_type"),
     )
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a broker. Needs Spark's Kafka connector; `extra_options` go to it unchanged."""
+    """A topic on a broker. Needs Spark's Kafka connector; `extra_options` go to it unchanged.
+
+    A backlog is read in batches of at most `batch_messages`. A batch is spread over tasks of at most `task_messages`,
+    and at least `least_tasks` of them, however uneven the partitions are. Only publishing in time order needs to know
+    the number of `partitions`.
+    """
 
     broker: Broker
     name: str
+    partitions: int | None = None
+    batch_messages: int = 500_000_000
+    task_messages: int = 500_000
+    least_tasks: int = 1
     group_prefix: str = "fleetlake"
     extra_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
@@ -93,6 +135,10 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": start if isinstance(start, str) else json.dumps({self.name: dict(start)}),
             "groupIdPrefix": self.group_prefix,
+            "includeHeaders": "true",
+            "maxOffsetsPerTrigger": str(self.batch_messages),
+            "maxRecordsPerPartition": str(self.task_messages),
+            "minPartitions": str(self.least_tasks),
             **self.extra_options,
         }
 
@@ -104,29 +150,55 @@ class KafkaTopic:
         """The messages as a stream. The connector records its own starting offsets in the query's checkpoint."""
         return from_kafka_rows(spark.readStream.format("kafka").options(**self.source_options(start)).load())
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send the payloads, each at least once. Spark's sink stamps them with the time of sending."""
-        messages.select(F.col("msg_value").alias("value")).write.format("kafka").options(**self.sink_options()).save()
+    def publish(self, messages: DataFrame, in_time_order: bool = False) -> DataFrame:
+        """Send the messages, each at least once. To keep them in order, each partition is written by one task."""
+        micros = F.unix_micros("msg_time").cast("string").cast("binary")
+        header = F.struct(F.lit(TIME_HEADER).alias("key"), micros.alias("value"))
+        rows, columns = messages, [F.col("msg_value").alias("value"), F.array(header).alias("headers")]
+        options = self.sink_options()
+        if in_time_order:
+            if not self.partitions:
+                raise ValueError(f"Publishing to {self.name} in time order needs the setting partitions.")
+            dealt = messages.withColumn("partition", F.pmod(F.hash("msg_value", "msg_time"), F.lit(self.partitions)))
+            rows = dealt.repartitionById(self.partitions, "partition").sortWithinPartitions("msg_time")
+            columns.append("partition")
+            # With several requests under way, a retried one could overtake another.
+            options = {"kafka.max.in.flight.requests.per.connection": "1", **options}
+        rows.select(*columns).write.format("kafka").options(**options).save()
+        return messages.withColumns({"topic": F.lit(self.name), "msg_key": F.lit(None).cast("binary")})
+
+    def fingerprint(self) -> str:
+        """A digest of the broker's address and the topic's name."""
+        return _fingerprint(self.broker.servers, self.name)
+
+
+def feed_setting(spark: SparkSession, feed: str, name: str) -> str | None:
+    """A setting under `spark.fleetlake.<feed>` or, failing that, under `spark.fleetlake.broker`."""
+    return spark.conf.get(f"{SETTINGS}.{feed}.{name}", None) or spark.conf.get(f"{SETTINGS}.broker.{name}", None)
+
+
+def topic_name(spark: SparkSession, feed: str) -> str:
+    """The setting `spark.fleetlake.<feed>.topic`, by default the feed's name."""
+    return spark.conf.get(f"{SETTINGS}.{feed}.topic", feed)
 
 
 def configured_topic(spark: SparkSession, feed: str) -> KafkaTopic | None:
-    """A feed's topic as the session's settings describe it, or `None` if they name no broker.
+    """A feed's topic as the session's settings describe it, or `None` if they say nothing of a broker.
 
-    The settings are `servers`, `username` and `password`, under `spark.fleetlake.<feed>` or, for both feeds, under
-    `spark.fleetlake.broker`. The topic is `spark.fleetlake.<feed>.topic`, by default the feed's name.
+    Some but not all of the `CONNECTION_SETTINGS` raise a ValueError, since that is most likely a typing error.
     """
+    connection = {name: feed_setting(spark, feed, name) for name in CONNECTION_SETTINGS}
+    if not any(connection.values()):
+        return None
+    if missing := [name for name, value in connection.items() if not value]:
+        raise ValueError(f"The broker for {feed} lacks the settings {' and '.join(missing)}.")
+    numbers = {part: feed_setting(spark, feed, name) for part, name in _NUMBER_SETTINGS.items()}
+    given = {part: int(value) for part, value in numbers.items() if value}
+    return KafkaTopic(Broker(**connection), topic_name(spark, feed), **given)
 
-    def setting(name: str) -> str | None:
-        return spark.conf.get(f"spark.fleetlake.{feed}.{name}", None) or spark.conf.get(
-            f"spark.fleetlake.broker.{name}", None
-        )
 
-    servers, username, password = setting("servers"), setting("username"), setting("password")
-    if not servers:
-        return None
-    if not (username and password):
-        raise ValueError(f"The broker for {feed} needs a username and a password setting.")
-    return KafkaTopic(Broker(servers, username, password), spark.conf.get(f"spark.fleetlake.{feed}.topic", feed))
+def _end_offsets(messages: DataFrame) -> dict[int, int]:
+    return dict(messages.groupBy("msg_partition").agg(F.max("msg_offset") + 1).collect())
 
 
 def _offset_of_partition(offsets: Mapping[int, int], partition: Column) -> Column:
@@ -154,9 +226,7 @@ class FolderTopic:
         if not files.exists(spark, self.path):
             return {}
         messages = self.read(spark)
-        if before is not None:
-            messages = messages.where(F.col("msg_time") < before)
-        return dict(messages.groupBy("msg_partition").agg(F.max("msg_offset") + 1).collect())
+        return _end_offsets(messages if before is None else messages.where(F.col("msg_time") < before))
 
     def subscribe(self, spark: SparkSession, checkpoint: str, start: Start = "latest") -> DataFrame:
         """The messages as a stream. A partition without a starting offset is read from its beginning."""
@@ -175,17 +245,33 @@ class FolderTopic:
             else:
                 offsets = {} if start == "earliest" else dict(start)
             files.create_text(spark, record, json.dumps(offsets))
-        return {int(partition): offset for partition, offset in json.loads(files.read_text(spark, record)).items()}
+        return parse_start(files.read_text(spark, record))
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append the messages. Each task continues one partition of the topic, so nothing is shuffled."""
-        numbered = messages.withColumns(
+    def _data_files(self, spark: SparkSession) -> set[str]:
+        return set(map(unquote, self.read(spark).inputFiles())) if files.exists(spark, self.path) else set()
+
+    def _offsets_record(self, data_files: set[str]) -> str:
+        """Where the end offsets are noted. After a crash or a change by someone else, no note has this name."""
+        return f"{self.path}/_offsets/{_fingerprint(*sorted(data_files))}.json"
+
+    def publish(self, messages: DataFrame, in_time_order: bool = False) -> DataFrame:
+        """Append the messages. Each task writes one partition of the topic, so nothing is shuffled.
+
+        Tasks continue the existing partitions, or open new ones if the messages must be in time order.
+        """
+        spark = messages.sparkSession
+        earlier = self._data_files(spark)
+        record = self._offsets_record(earlier)
+        ends = parse_start(files.read_text(spark, record)) if files.exists(spark, record) else self.end_offsets(spark)
+
+        first_partition = max(ends, default=-1) + 1 if in_time_order else 0
+        numbered = (messages.sortWithinPartitions("msg_time") if in_time_order else messages).withColumns(
             {
-                "msg_partition": F.spark_partition_id().cast("long"),
+                "msg_partition": F.spark_partition_id().cast("long") + first_partition,
                 "row_number": F.monotonically_increasing_id().bitwiseAND(2**_ROW_NUMBER_BITS - 1),
             }
         )
-        first = _offset_of_partition(self.end_offsets(messages.sparkSession), F.col("msg_partition"))
+        first = _offset_of_partition(ends, F.col("msg_partition"))
         envelope = {
             "msg_offset": F.coalesce(first, F.lit(0)) + F.col("row_number"),
             "topic": F.lit(self.name),
@@ -193,3 +279,13 @@ class FolderTopic:
             "msg_time_type": F.lit(_CREATION_TIME),
         }
         numbered.withColumns(envelope).select(*MESSAGE.names).write.mode("append").parquet(self.path)
+
+        present = self._data_files(spark)
+        written = read_folders(spark, sorted(present - earlier), MESSAGE)
+        if present != earlier:
+            files.create_text(spark, self._offsets_record(present), json.dumps(ends | _end_offsets(written)))
+        return written
+
+    def fingerprint(self) -> str:
+        """A digest of the folder's path."""
+        return _fingerprint(self.path)

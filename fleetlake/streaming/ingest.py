@@ -5,46 +5,64 @@ quarantine are committed together or not at all. There is no shuffle unless rese
 """
 
 import functools
+import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import FractionalType, StructType
+from pyspark.sql.types import StructType
 
 from fleetlake.functions.times import utc_date
 from fleetlake.schemas import DRIVER, DRIVER_REPORT, MESSAGE, RIDE
-from fleetlake.sources.avro import BROKEN_MESSAGE, ENVELOPE, decode_messages
+from fleetlake.sources.avro import BROKEN_MESSAGE, ENVELOPE, decode_messages, record_digest
 from fleetlake.sources.lake import LAKE_FOLDERS, QUARANTINED, STORED, read_all_outcomes, read_lake
 from fleetlake.sources.tables import table_path
-from fleetlake.sources.topics import Start, Topic
+from fleetlake.sources.topics import FolderTopic, Start, Topic, configured_topic, feed_setting, parse_start, topic_name
 from fleetlake.streaming.queries import CATCH_UP, DEFAULT_TRIGGER, parquet_sink, start_query, supervise
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of message: the `record` in its payload, and the `table` and `schema` under which it is stored."""
+    """A kind of message: the `record` in its payload, the `table` and `schema` under which it is stored, and the
+    table that holds a `recording` of its topic."""
 
     name: str
     record: StructType
     id_field: str
     table: str
     schema: StructType
+    recording: str
 
 
-RIDES = Feed("rides", RIDE, "request_id", "rides", StructType([*RIDE.fields, *(MESSAGE[name] for name in ENVELOPE)]))
-DRIVERS = Feed("drivers", DRIVER, "driver_id", "driver_updates", DRIVER_REPORT)
+_STORED_RIDE = StructType([*RIDE.fields, *(MESSAGE[name] for name in ENVELOPE)])
+RIDES = Feed("rides", RIDE, "request_id", "rides", _STORED_RIDE, "ride_messages")
+DRIVERS = Feed("drivers", DRIVER, "driver_id", "driver_updates", DRIVER_REPORT, "driver_messages")
+FEEDS = (RIDES, DRIVERS)
 
 
-def _record_digest(record: StructType) -> Column:
-    """32 bytes that are equal for equal records. JSON has one spelling of NaN, and adding 0 turns -0.0 into 0.0."""
-    fields = [
-        (F.col(field.name) + 0.0).alias(field.name) if isinstance(field.dataType, FractionalType) else field.name
-        for field in record
-    ]
-    return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
+def feed_topics(spark: SparkSession, *feeds: Feed, offline_folder: str | None = None) -> list[Topic]:
+    """The feeds' topics on the broker that the session's settings describe.
+
+    Recordings in a data folder stand in only if the caller offers one as `offline_folder` and none of the feeds has
+    any broker setting. Live and recorded feeds are never mixed.
+    """
+    topics = [configured_topic(spark, feed.name) for feed in feeds]
+    if offline_folder and not any(topics):
+        logger.info("No broker is set, so the topics are folders in %s", offline_folder)
+        return [FolderTopic(table_path(offline_folder, feed.recording), topic_name(spark, feed.name)) for feed in feeds]
+    if unset := [feed.name for feed, topic in zip(feeds, topics, strict=True) if topic is None]:
+        raise ValueError(f"No broker is set for {' and '.join(unset)}.")
+    return topics
+
+
+def configured_start(spark: SparkSession, feed: Feed, default: str = "latest") -> Start:
+    """Where a feed first begins, by its setting `start`."""
+    return parse_start(feed_setting(spark, feed.name, "start") or default)
 
 
 def decode_without_resends(messages: DataFrame, record: StructType) -> DataFrame:
@@ -54,7 +72,7 @@ def decode_without_resends(messages: DataFrame, record: StructType) -> DataFrame
     """
     decoded = decode_messages(messages, record, thin_repeats=True)
     place = F.concat_ws(":", "msg_partition", "msg_offset").cast("binary")
-    identity = F.when(F.col("decoded"), _record_digest(record)).otherwise(place)
+    identity = F.when(F.col("decoded"), record_digest(record)).otherwise(place)
     return decoded.withColumn("identity", identity).dropDuplicates(["identity"]).drop("identity")
 
 

@@ -1,22 +1,41 @@
 """Refresh the tables behind every panel of the dashboard."""
 
 from collections.abc import Mapping
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.concurrency import map_together
-from fleetlake.operators import coverage, hourly, workload
+from fleetlake.functions.numbers import round_half_even
+from fleetlake.functions.times import parse_timestamp
+from fleetlake.operators import coverage, hourly, saved_filters, workload
 from fleetlake.operators.rides import RideFilter, timed_rides, with_event_time
-from fleetlake.operators.saved_filters import vehicle_type_options
 from fleetlake.reporting import write_run_report
-from fleetlake.schemas import DRIVER, RIDE
-from fleetlake.sources.lake import read_lake
+from fleetlake.schemas import DRIVER_REPORT, RIDE
+from fleetlake.sources.lake import read_arrivals, read_lake
 from fleetlake.sources.stored import Versions
 from fleetlake.workspace import materialize
 
 
+def _stored_together(*summaries: DataFrame) -> list[DataFrame]:
+    return map_together(summaries[0].sparkSession, lambda rows: materialize(rows, "dashboard-totals"), summaries)
+
+
+def _view_panels(headlines: DataFrame, busiest: DataFrame, *keys: str) -> dict[str, DataFrame]:
+    return {
+        "tiles": hourly.with_tile_labels(headlines),
+        "driver_metrics": workload.trip_means_long(busiest, *keys, "place"),
+        "gauges": workload.scorecard(busiest, *keys, rounding=round_half_even),
+    }
+
+
+def _write_panels(spark: SparkSession, panels: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    map_together(spark, lambda name: panels[name].write.parquet(f"{folder}/{name}"), panels)
+    return {name: spark.read.schema(panel.schema).parquet(f"{folder}/{name}") for name, panel in panels.items()}
+
+
 def refresh_dashboard(
     spark: SparkSession,
     ride_lake: str,
@@ -24,28 +43,76 @@ def refresh_dashboard(
     output: str,
     selection: RideFilter = RideFilter(),
     top_n: int = 10,
+    days: tuple[date, date] | None = None,
 ) -> dict[str, DataFrame]:
-    """Write each panel's table under `output`, and return them as read back.
+    """Write each panel's table under `output`, and return them as read back. Each lake is scanned twice.
 
     The panels replace the previous refresh all at once. `selection` applies to rides only, and not to the list of
-    vehicle classes. Rides with an invalid timestamp are left out, and their number is reported.
+    vehicle classes. `days` limits both lakes to a range of arrival dates. Rides with an invalid timestamp are left
+    out, and their number is reported.
     """
-    rides, reports = read_lake(spark, ride_lake, RIDE), read_lake(spark, driver_lake, DRIVER)
-    totals = materialize(hourly.ride_totals(with_event_time(rides), "vehicle_type"), "ride-totals")
-    busiest = workload.busiest_drivers(workload.driver_workload(selection.apply(timed_rides(rides))), top_n)
+    if days:
+        rides = read_arrivals(spark, ride_lake, RIDE, days, parse_timestamp("timestamp"))
+        reports = read_arrivals(spark, driver_lake, DRIVER_REPORT, days, F.col("event_time"))
+    else:
+        rides, reports = read_lake(spark, ride_lake, RIDE), read_lake(spark, driver_lake, DRIVER_REPORT)
+    totals, busiest, shifts = _stored_together(
+        hourly.ride_totals(with_event_time(rides), "vehicle_type"),
+        workload.busiest_drivers(workload.driver_workload(selection.apply(timed_rides(rides))), top_n),
+        coverage.position_totals(reports, "shift_start"),
+    )
+    headlines = hourly.headline_figures(selection.apply(totals))
+    supply = shifts.select("shift_start", F.col("reports").alias("active_drivers"))
     panels = {
-        "kpi": hourly.headline_figures(selection.apply(totals)),
-        "hourly": hourly.hourly_report(selection.apply(totals), reports),
+        "kpi": headlines,
+        "hourly": hourly.hourly_report(selection.apply(totals), supply),
         "drivers": busiest,
-        "map": coverage.fleet_centroid(reports),
+        **_view_panels(headlines, busiest),
+        "map": coverage.fleet_centroid(shifts),
         "heatmap": coverage.coverage_grid(reports),
-        "vehicle_types": vehicle_type_options(totals),
+        "vehicle_types": saved_filters.vehicle_type_options(totals),
     }
     with Versions(spark, output).new_version() as folder:
-        map_together(spark, lambda name: panels[name].write.parquet(f"{folder}/{name}"), panels)
         untimed = totals.where(F.col("hour").isNull()).agg(F.sum("total_rides")).first()[0]
         write_run_report(spark, folder, "refresh", {"rides_with_invalid_timestamp": untimed or 0})
-    return {name: spark.read.schema(panel.schema).parquet(f"{folder}/{name}") for name, panel in panels.items()}
+        return _write_panels(spark, panels, folder)
+
+
+def refresh_saved_views(
+    rides: DataFrame, filters: DataFrame | RideFilter, output: str, top_n: int = 10
+) -> dict[str, DataFrame]:
+    """Write the `tiles`, `driver_metrics` and `gauges` of every view under `output`, and return them as read back.
+
+    `filters` is a table of saved filters, each with its own top N, or one selection, which gets `top_n` and the
+    `filter_id` 0. The tables replace the previous refresh all at once. Any number of views takes two scans.
+    """
+    spark, timed = rides.sparkSession, timed_rides(rides)
+    if isinstance(filters, RideFilter):
+        filters = saved_filters.as_saved_filter(spark, filters, top_n)
+    headlines, busiest = _stored_together(
+        saved_filters.headlines_per_filter(timed, filters), saved_filters.busiest_drivers_per_filter(timed, filters)
+    )
+    with Versions(spark, output).new_version() as folder:
+        return _write_panels(spark, _view_panels(headlines, busiest, "filter_id"), folder)
+
+
+def view_figures(panels: Mapping[str, DataFrame]) -> DataFrame:
+    """The tables of `refresh_saved_views` as one row per `filter_id`, `place` and `metric`. Tiles have place 0."""
+
+    def figure(metric: str, label: Column) -> Column:
+        value = F.col(metric).cast("double")
+        return F.struct(F.lit(metric).alias("metric"), value.alias("value"), label.cast("string").alias("label"))
+
+    labels = {"avg_fare": "fare_label", "avg_eta": "eta_label", "peak_hour": "peak_label", "total_rides": "total_rides"}
+    tiles = F.array(*(figure(metric, F.col(label)) for metric, label in labels.items()))
+    gauge = F.array(figure("rides_served", F.lit(None)), figure("rating", F.col("band")))
+    parts = [
+        panels["tiles"].select("filter_id", F.lit(0).alias("place"), F.inline(tiles)),
+        panels["gauges"].select("filter_id", "place", "driver_name", F.inline(gauge)),
+        panels["driver_metrics"],
+    ]
+    figures = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
+    return figures.select("filter_id", "place", "metric", "driver_name", "value", "label")
 
 
 def read_panel(spark: SparkSession, output: str, name: str) -> DataFrame:

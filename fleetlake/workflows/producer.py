@@ -1,34 +1,69 @@
 """The producer's side: publish stored or newly priced records to the topics."""
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from fleetlake.functions.times import parse_timestamp
+from fleetlake.concurrency import map_together
+from fleetlake.functions.times import MINUTE, floor_time, parse_timestamp
 from fleetlake.operators.trips import price_trips, screen_requests
 from fleetlake.schemas import DRIVER, RIDE
 from fleetlake.sources.avro import encode_records
-from fleetlake.sources.stored import SnapshotTable
+from fleetlake.sources.stored import InsertOnlyTable, SnapshotTable
 from fleetlake.sources.topics import Topic
+from fleetlake.streaming.ingest import DRIVERS, RIDES
 from fleetlake.streaming.queries import DEFAULT_TRIGGER, start_query
 from fleetlake.workspace import materialize
 
+TICK_SECONDS = 5 * MINUTE
 
-def publish_rides(rides: DataFrame, topic: Topic) -> None:
-    """Send one message per row, unchanged. It is dated by the ride, or by the present if the ride has no valid time."""
-    topic.publish(encode_records(rides, RIDE, F.coalesce(parse_timestamp("timestamp"), F.current_timestamp())))
 
+def _ride_messages(rides: DataFrame, now: datetime) -> DataFrame:
+    return encode_records(rides, RIDE, F.coalesce(parse_timestamp("timestamp"), F.lit(now)))
 
-def publish_reports(reports: DataFrame, topic: Topic) -> None:
-    """Send one message per row, unchanged and dated by the report's `event_time`."""
-    topic.publish(encode_records(reports, DRIVER, F.col("event_time")))
+
+def _report_messages(reports: DataFrame) -> DataFrame:
+    return encode_records(reports, DRIVER, F.col("event_time"))
+
+
+def publish_rides(rides: DataFrame, topic: Topic) -> DataFrame:
+    """Send and return one message per row, dated by the ride, or by the present if the ride has no valid time."""
+    return topic.publish(_ride_messages(rides, datetime.now(UTC)))
+
+
+def publish_reports(reports: DataFrame, topic: Topic) -> DataFrame:
+    """Send and return one message per row, dated by the report's `event_time`."""
+    return topic.publish(_report_messages(reports))
+
+
+def replay_lakes(rides: DataFrame, reports: DataFrame, ride_topic: Topic, driver_topic: Topic) -> DataFrame:
+    """Send every row of both lakes, side by side and in time order within each partition of their topics.
+
+    Returns the `messages` and `payload_bytes` that this call delivered, per `feed` and five-minute `tick_start`.
+    Rides without a valid time are sent as of now, and counted under a null tick.
+    """
+    now = datetime.now(UTC)
+    feeds = {
+        RIDES.name: (_ride_messages(rides, now), ride_topic),
+        DRIVERS.name: (_report_messages(reports), driver_topic),
+    }
+
+    def send(feed: str) -> DataFrame:
+        messages, topic = feeds[feed]
+        tick = floor_time(F.nullif("msg_time", F.lit(now)), TICK_SECONDS)
+        ticks = topic.publish(messages, in_time_order=True).groupBy(F.lit(feed).alias("feed"), tick.alias("tick_start"))
+        return ticks.agg(F.count("*").alias("messages"), F.sum(F.length("msg_value")).alias("payload_bytes"))
+
+    return DataFrame.unionByName(*map_together(rides.sparkSession, send, feeds))
 
 
 def start_publishing(
     stream: DataFrame,
-    publish: Callable[[DataFrame, Topic], None],
+    publish: Callable[[DataFrame, Topic], DataFrame],
     topic: Topic,
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
@@ -44,10 +79,15 @@ def price_and_publish(
     """Price each distinct request and publish the finished ride. Returns the priced rides.
 
     They are stored as `priced` under `output` before anything is sent, and the rest as `quarantine`, with a reason.
+    The ids sent to each topic are recorded, so a rerun sends only the rest. Only a crash between sending and
+    recording repeats messages.
     """
     spark = requests.sparkSession
     screened, rejected = materialize(screen_requests(requests, tariffs), "requests"), F.col("reason").isNotNull()
     SnapshotTable(spark, f"{output}/quarantine").replace(screened.where(rejected).select(*requests.columns, "reason"))
     priced = SnapshotTable(spark, f"{output}/priced").replace(price_trips(screened.where(~rejected), reports))
-    publish_rides(priced, topic)
+    ids = StructType([RIDE["request_id"]])
+    sent = InsertOnlyTable(spark, f"{output}/sent/{topic.fingerprint()}", ids, ids.names)
+    publish_rides(priced.join(sent.read(), "request_id", "left_anti"), topic)
+    sent.insert_missing(priced)
     return priced

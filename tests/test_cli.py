@@ -39,6 +39,14 @@ def test_from_topics_to_the_dashboard_and_a_saved_result(tmp_path, capsys):
     assert (saved["hour"], saved["active_drivers"]) == ([7, 19], [1, 0])
 
 
+def test_publishing_writes_to_folders_only_when_told_to(tmp_path):
+    deliver(tmp_path, rides=[ride(), ride()], driver_updates=[report()])
+    with pytest.raises(SystemExit, match="--rides-folder"):
+        run("publish", "--data", tmp_path)
+    run("publish", "--data", tmp_path, "--rides-folder", tmp_path / "rides", "--drivers-folder", tmp_path / "drivers")
+    assert [pq.read_table(tmp_path / feed).num_rows for feed in ("rides", "drivers")] == [2, 1]
+
+
 def test_a_model_takes_its_cutoff_from_the_command_line(tmp_path):
     deliver(tmp_path, rides=[ride("07:59"), ride("08:00", request_id="scored")])
     run("run", "ride_time_model", "--data", tmp_path, "--cutoff", "2025-04-14T08:00", "--save", tmp_path / "result")

@@ -1,13 +1,18 @@
 """Six rides and six reports whose results were worked out by hand."""
 
+from datetime import date
+
 import pytest
 
+from fleetlake.operators.coverage import coverage_grid
 from fleetlake.operators.rides import RideFilter
-from fleetlake.plans import dashboard, fleet, geography, pricing
-from fleetlake.sources.tables import table_path
-from fleetlake.workflows.dashboard import read_panel, refresh_dashboard
-from tests.builders import deliver, report, ride
+from fleetlake.plans import dashboard, feeds, fleet, geography, pricing
+from fleetlake.sources.lake import read_lake
+from fleetlake.sources.tables import read_table, table_path
+from fleetlake.workflows.dashboard import read_panel, refresh_dashboard, refresh_saved_views
+from tests.builders import deliver, report, report_message, ride
 from tests.comparing import reports_in, rows
+from tests.scans import counting_scans
 
 COLUMNS = (
     *("request_id", "timestamp", "driver_name", "vehicle_type", "surge_multiplier", "traffic_delay_multiplier"),
@@ -84,6 +89,10 @@ def test_a_refresh_replaces_the_last_and_filters_only_rides(spark, tmp_path):
     panels = refresh_dashboard(spark, *lakes, str(output), RideFilter(6, 7, ["XL", "Standard", "Luxury"]), top_n=1)
     assert rows(panels["kpi"]) == [(3, 19, 4, 6, "6:00")]
     assert rows(panels["drivers"], "driver_name", "rides_served") == [("A", 2)]
+    assert rows(panels["tiles"], "fare_label", "eta_label") == [("19.00", "4.0")]
+    assert rows(panels["gauges"]) == [(1, "A", 2, 4.25, "high")]
+    metrics = sorted(rows(panels["driver_metrics"]))
+    assert metrics == about((1, "A", "avg_distance_km", 3), (1, "A", "avg_duration_min", 8.1))
 
     refresh_dashboard(spark, *lakes, str(output), RideFilter(vehicle_types=[]))
     current = {name: rows(read_panel(spark, str(output), name)) for name in panels}
@@ -92,3 +101,37 @@ def test_a_refresh_replaces_the_last_and_filters_only_rides(spark, tmp_path):
     assert current["heatmap"] == [(8084, -740, 6, 3, 1)]
     assert len(current["vehicle_types"]) == 5
     assert reports_in(output) == [{"rides_with_invalid_timestamp": 1}] * 2
+
+
+def test_labels_and_gauges_round_exact_halves_to_even(spark, tmp_path):
+    data_dir = deliver(tmp_path, rides=[ride(fare_euros=1010.125, pickup_eta_min=4.25, driver_rating_given=4.125)])
+    assert rows(dashboard.headline_kpis(spark, data_dir), "fare_label", "eta_label") == [("1010.12", "4.2")]
+    for classes, gauges in [(None, [(0, 4.12)]), ([], [])]:
+        refresh_saved_views(read_table(spark, data_dir, "rides"), RideFilter(8, 8, classes), str(tmp_path / "views"))
+        assert rows(read_panel(spark, str(tmp_path / "views"), "gauges"), "filter_id", "rating") == gauges
+
+
+def test_a_refresh_scans_each_lake_twice_and_the_coverage_grid_once(spark, tmp_path, data_dir, monkeypatch):
+    reports, rows_read = counting_scans(read_table(spark, data_dir, "driver_updates"))
+    assert len(rows(coverage_grid(reports))) == 1 and rows_read.value == len(SHIFT_STARTS)
+
+    counted = []
+
+    def counted_lake(*args):
+        counted.append(counting_scans(read_lake(*args)))
+        return counted[-1][0]
+
+    monkeypatch.setattr("fleetlake.workflows.dashboard.read_lake", counted_lake)
+    dashboard.dashboard_refresh(spark, data_dir, str(tmp_path))
+    assert [rows_read.value for _, rows_read in counted] == [2 * len(RIDES), 2 * len(SHIFT_STARTS)]
+
+
+def test_a_range_of_days_opens_no_folder_of_another_day(spark, tmp_path, data_dir):
+    sent = [report_message(report(f"2025-04-{day}T08:00")) for day in (14, 15, 15)]
+    feeds.driver_feed_ingest(spark, deliver(tmp_path, driver_messages=sent), str(tmp_path))
+    # Made-up damage: reading the earlier day would now fail.
+    (earlier,) = tmp_path.glob("**/arrival_date=2025-04-14/*.parquet")
+    earlier.write_bytes(b"damaged")
+    lakes = table_path(data_dir, "rides"), table_path(tmp_path, "driver_updates")
+    panels = refresh_dashboard(spark, *lakes, str(tmp_path / "panels"), days=(date(2025, 4, 15), date(2025, 4, 16)))
+    assert rows(panels["kpi"], "total_rides") == [(1,)] and rows(panels["map"], "reports") == [(2,)]

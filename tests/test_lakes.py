@@ -1,6 +1,7 @@
 """Reading lakes, stored tables that survive a stop, and the jobs that maintain them."""
 
 import json
+import math
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,16 +9,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.plans import lakes, sql
+from fleetlake.plans import feeds, lakes, sql
 from fleetlake.schemas import DRIVER_REPORT, MESSAGE, RIDE, TARIFF, SchemaMismatchError
 from fleetlake.sources.lake import data_files, read_prefix
 from fleetlake.sources.roster import read_roster_files
-from fleetlake.sources.stored import InsertOnlyTable, SnapshotTable
-from fleetlake.sources.tables import read_table, table_path
+from fleetlake.sources.stored import DailyTable, InsertOnlyTable, SnapshotTable
+from fleetlake.sources.tables import read_table, stream_table, table_path
+from fleetlake.streaming.queries import CATCH_UP, parquet_sink, start_query
 from fleetlake.workflows import housekeeping
 from fleetlake.workflows.merges import DriverTable, HourlyRollup, RideTable
 from fleetlake.workspace import materialize, shared_folder
-from tests.builders import TARIFFS, frame, message, payload, report, report_message, ride
+from tests.builders import TARIFFS, at, deliver, frame, message, payload, report, report_message, ride
 from tests.comparing import assert_matches_sql, assert_same_rows, rows
 
 
@@ -99,7 +101,7 @@ def test_the_rollup_makes_up_for_a_stop_between_its_two_writes(spark, tmp_path,
     rollup.load(frame(spark, RIDE, [ride(fare_euros=10)]))
     late = frame(spark, MESSAGE, [message(payload(ride(fare_euros=20)), "2025-04-16T00:00")])
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(SnapshotTable, "replace", stop)
+        patch.setattr(DailyTable, "replace_days", stop)
         rollup.merge(late)
     assert rows(rollup.read(), "total_rides", "avg_fare") == [(1, 10)]
     for _ in range(2):
@@ -107,6 +109,62 @@ def test_the_rollup_makes_up_for_a_stop_between_its_two_writes(spark, tmp_path,
         assert rows(rollup.read(), "total_rides", "avg_fare") == [(2, 15)]
 
 
+def test_merging_many_days_reads_the_ledger_once_and_rewrites_only_their_dates(spark, tmp_path, monkeypatch):
+    rollup, whole_reads, writes = HourlyRollup(spark, str(tmp_path)), [], []
+    rollup.load(frame(spark, RIDE, [ride(f"2025-04-0{day}T08:00") for day in (1, 2, 3)]))
+    records = [payload(ride(f"2025-04-0{day}T08:30")) for day in (2, 4, 2)]
+    late = [message(record, f"2025-04-1{day}T00:00") for day, record in enumerate(records)]
+    read, replace_days = InsertOnlyTable.read, DailyTable.replace_days
+
+    def counted_read(table, versions=None):
+        whole_reads.append(versions is None)
+        return read(table, versions)
+
+    def stop_on_the_second_day(table, *args):
+        writes.append(args)
+        if len(writes) == 2:
+            raise Stopped
+        replace_days(table, *args)
+
+    monkeypatch.setattr(InsertOnlyTable, "read", counted_read)
+    monkeypatch.setattr(DailyTable, "replace_days", stop_on_the_second_day)
+    with pytest.raises(Stopped):
+        rollup.merge(frame(spark, MESSAGE, late))
+    rollup.merge(frame(spark, MESSAGE, late))
+    assert sum(whole_reads) == 2
+    assert [count for _, count in sorted(rows(rollup.read(), "hour_start", "total_rides"))] == [1, 3, 1, 1]
+    assert sorted(folder.name[-1] for folder in tmp_path.glob("daily_summary/*/day=*")) == list("122234")
+
+
+def test_the_audit_lists_the_files_that_a_lake_never_committed(spark, tmp_path):
+    lake, stream = tmp_path / "lake", stream_table(spark, deliver(tmp_path, rides=[ride(), ride()]), "rides")
+    start_query(parquet_sink(stream, str(lake)), "copy", str(tmp_path / "checkpoint"), CATCH_UP).awaitTermination()
+    pq.write_table(frame(spark, RIDE, [ride()]).toArrow(), lake / "stray.parquet")
+    audit = housekeeping.audit_commits(spark, str(lake), RIDE, "payment_method", str(tmp_path / "audit"))
+    assert rows(audit) == [("Cash", 2, 3, 1)]
+    assert rows(SnapshotTable(spark, str(tmp_path / "audit")).read(), "path") == [(f"file:{lake}/stray.parquet",)]
+
+
+def test_reconciliation_tells_stored_changed_missing_and_broken_messages_apart(spark, tmp_path):
+    kept, changed, moved = ride(driver_name=None, fare_euros=math.nan), ride(), report(msg_offset=4)
+    values = [payload(kept), payload(kept), payload(changed), None, b"", payload(ride()), payload(kept)]
+    data_dir = deliver(
+        tmp_path,
+        rides=[kept, kept, changed | {"driver_name": "a"}, ride()],
+        ride_messages=[message(value, msg_offset=10 * place) for place, value in enumerate(values)],
+        driver_updates=[moved | {"event_time": at("08:00:00.001")}],
+        driver_messages=[report_message(moved)],
+    )
+    assert sorted(rows(feeds.feed_lake_reconciliation(spark, data_dir).drop("msg_partition"))) == [
+        ("drivers", 4, 4, "differs", 1),
+        ("rides", 0, 10, "stored", 2),
+        ("rides", 20, 20, "differs", 1),
+        ("rides", 30, 40, "broken", 2),
+        ("rides", 50, 50, "missing", 1),
+        ("rides", 60, 60, "stored", 1),
+    ]
+
+
 def test_validation_keeps_every_row_on_one_side_and_refuses_other_tables(spark, tmp_path, odd_dir):
     rides, tariffs = read_table(spark, odd_dir, "rides"), frame(spark, TARIFF, TARIFFS)
     clean, quarantined = housekeeping.validate_rides(spark, table_path(odd_dir, "rides"), tariffs, str(tmp_path))

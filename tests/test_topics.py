@@ -5,19 +5,41 @@ from collections import defaultdict
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from fleetlake.plans.feeds import live_broker_ingest
+from fleetlake.plans.feeds import live_broker_ingest, live_broker_publish, publish_driver_feed, publish_ride_feed
+from fleetlake.plans.pricing import price_and_publish_trips
 from fleetlake.schemas import DRIVER, MESSAGE, RIDE
 from fleetlake.sources.tables import stream_table
 from fleetlake.sources.topics import Broker, FolderTopic, KafkaTopic, configured_topic, from_kafka_rows
 from fleetlake.streaming.ingest import RIDES, FeedLake
 from fleetlake.streaming.queries import CATCH_UP
 from fleetlake.workflows.producer import publish_reports, publish_rides, start_publishing
-from tests.builders import at, deliver, frame, payload, report, report_message, ride, zoneless
+from tests.builders import TARIFFS, at, deliver, frame, payload, report, request, ride, zoneless
 from tests.comparing import assert_same_rows, rows
 
 TOPIC = KafkaTopic(Broker("broker.invalid:9093", "made-up-user", 'made"up\\word'), "rides")
+CONNECTION = {"servers": "broker.invalid:9093", "username": "user", "password": "made-up-secret"}
+
+
+@pytest.fixture
+def sink(setting, monkeypatch):
+    """Sets a broker, and lists the options and rows, with their task, that its connector is handed in its place."""
+    handed_over = []
+
+    def options(writer, **given):
+        writer.given = given
+        return writer
+
+    def save(writer):
+        handed_over.append((writer.given, writer._df.withColumn("task", F.spark_partition_id()).toArrow()))
+
+    for name, value in CONNECTION.items():
+        setting(f"spark.fleetlake.broker.{name}", value)
+    monkeypatch.setattr(DataFrameWriter, "options", options)
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+    return handed_over
 
 
 def test_a_subscription_is_encrypted_authenticated_and_starts_at_the_latest_offsets():
@@ -34,8 +56,8 @@ def test_a_subscription_can_start_at_given_offsets_but_not_at_nonsense():
         TOPIC.source_options("newest")
 
 
-def test_printing_a_topic_does_not_show_its_login():
-    assert "broker.invalid" in repr(TOPIC)
+def test_printing_a_topic_shows_neither_its_address_nor_its_login():
+    assert "broker.invalid" not in repr(TOPIC)
     assert "made" not in repr(TOPIC)
 
 
@@ -59,28 +81,93 @@ def test_a_configured_broker_feeds_the_lake_and_its_password_is_stored_nowhere(
     columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
     sent = [(None, value, "rides", 2, offset, at("08:00"), 0) for offset, value in enumerate([payload(ride()), b""])]
     received = spark.createDataFrame(sent, f"{columns}, timestampType int")
+    received = received.withColumn("headers", F.lit(None).cast("array<struct<key: string, value: binary>>"))
     received.write.parquet(str(tmp_path / "broker"))
     stream = spark.readStream.schema(received.schema).parquet(str(tmp_path / "broker"))
     assert from_kafka_rows(stream).schema == MESSAGE.toNullable()
 
+    subscriptions = []
+    monkeypatch.setattr(DataStreamReader, "options", lambda reader, **given: subscriptions.append(given) or reader)
     monkeypatch.setattr(DataStreamReader, "load", lambda reader: stream)
-    for name, value in {"servers": "broker.invalid:9093", "username": "user", "password": "made-up-secret"}.items():
-        setting(f"spark.fleetlake.rides.{name}", value)
-    data_dir = deliver(tmp_path, driver_messages=[report_message(report())])
+    for name, value in (CONNECTION | {"maxOffsetsPerTrigger": 1000, "minPartitions": 64}).items():
+        setting(f"spark.fleetlake.broker.{name}", value)
+    setting("spark.fleetlake.drivers.start", "earliest")
     with caplog.at_level("DEBUG", "fleetlake"):
-        totals = rows(live_broker_ingest(spark, data_dir, str(tmp_path / "lakes")))
+        totals = rows(live_broker_ingest(spark, None, str(tmp_path / "lakes")))
 
-    assert sorted(totals) == [("drivers", "folder", 1, 1, 0), ("rides", "broker", 1, 1, 1)]
-    assert "made-up-secret" not in caplog.text
+    assert sorted(totals) == [("drivers", "broker", 1, 0, 2), ("rides", "broker", 1, 1, 1)]
+    names = "subscribe", "startingOffsets", "maxOffsetsPerTrigger", "minPartitions"
+    limits = [[options[name] for name in names] for options in subscriptions]
+    assert limits == [["rides", "latest", "1000", "64"], ["drivers", "earliest", "1000", "64"]]
+    assert "made-up-secret" not in caplog.text and "broker.invalid" not in caplog.text
     assert not any(b"made-up-secret" in path.read_bytes() for path in tmp_path.rglob("*") if path.is_file())
 
 
-def test_the_kafka_sink_is_handed_keyless_payloads(spark, monkeypatch):
-    handed_over = []
-    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: handed_over.extend(writer._df.toArrow().to_pylist()))
-    sent = ride()
-    publish_rides(frame(spark, RIDE, [sent]), TOPIC)
-    assert handed_over == [{"value": payload(sent)}]
+@pytest.mark.parametrize(
+    ("settings", "complaint"),
+    [
+        ({f"rides.{name}": value for name, value in CONNECTION.items()}, "No broker is set for drivers"),
+        ({"broker.server": "mistyped", "broker.username": "user", "broker.password": "made-up"}, "settings servers"),
+    ],
+)
+def test_a_half_configured_broker_is_never_replaced_by_recordings(spark, setting, empty_dir, settings, complaint):
+    with pytest.raises(ValueError, match="rides and drivers"):
+        live_broker_ingest(spark, None)
+    for name, value in settings.items():
+        setting(f"spark.fleetlake.{name}", value)
+    for job in (live_broker_ingest, live_broker_publish):
+        with pytest.raises(ValueError, match=complaint):
+            job(spark, empty_dir)
+
+
+def test_publishing_jobs_hand_keyless_payloads_to_the_configured_topic(spark, tmp_path, setting, sink):
+    setting("spark.fleetlake.rides.topic", "finished")
+    sent, output = ride(), tmp_path / "output"
+    data_dir = deliver(tmp_path, rides=[sent], trip_requests=[request()], driver_updates=[], vehicle_tariffs=TARIFFS)
+    published = publish_ride_feed(spark, data_dir, str(output))
+    assert rows(published, "topic", "value_hex") == [("finished", payload(sent).hex())]
+    for _ in range(2):
+        price_and_publish_trips(spark, data_dir, str(output))
+    assert [(options["topic"], len(table)) for options, table in sink] == [("finished", count) for count in (1, 1, 0)]
+    assert sink[0][1].drop(["headers", "task"]).to_pylist() == [{"value": payload(sent)}]
+    assert not (output / "ride_messages.parquet").exists()
+
+
+def test_a_report_keeps_its_time_through_the_broker(spark, tmp_path, sink):
+    publish_driver_feed(spark, deliver(tmp_path, driver_updates=[report("08:15:00.123")]))
+    stamps = {"key": None, "topic": "drivers", "partition": 0, "offset": 0}
+    stamps |= {"timestamp": at("23:00"), "timestampType": 1}
+    received = spark.createDataFrame(sink[0][1]).withColumns({name: F.lit(value) for name, value in stamps.items()})
+    assert rows(from_kafka_rows(received), "msg_time", "msg_time_type") == [(zoneless("08:15:00.123"), 0)]
+
+
+def test_a_replay_writes_each_partition_of_a_broker_from_one_task_in_time_order(spark, setting, odd_dir, sink):
+    with pytest.raises(ValueError, match="partitions"):
+        live_broker_publish(spark, odd_dir)
+    setting("spark.fleetlake.broker.partitions", 5)
+    totals = dict(rows(live_broker_publish(spark, odd_dir).groupBy("feed").sum("messages")))
+    assert {options["topic"]: len(table) for options, table in sink} == totals
+    for _, table in sink:
+        order = [(row["task"], int(row["headers"][0]["value"])) for row in table.to_pylist()]
+        assert order == sorted(order) and table["task"] == table["partition"] and len(table["task"].unique()) == 5
+
+
+def test_a_second_replay_to_folders_keeps_time_order_and_counts_only_itself(spark, tmp_path, odd_dir):
+    first, second = (rows(live_broker_publish(spark, odd_dir, str(tmp_path))) for _ in range(2))
+    assert_same_rows(first, second)
+    topic = spark.read.parquet(f"{tmp_path}/driver_messages.parquet")
+    sent = sorted(rows(topic, "msg_partition", "msg_offset", "msg_time"))
+    assert sent == sorted(sent, key=lambda row: (row[0], row[2]))
+    assert len(sent) == 2 * sum(messages for feed, _, messages, _ in first if feed == "drivers")
+
+
+def test_publishing_again_returns_only_its_own_messages_and_rereads_none(spark, tmp_path):
+    data_dir, output = deliver(tmp_path, rides=[ride(), ride()]), tmp_path / "out put"
+    first = rows(publish_ride_feed(spark, data_dir, str(output)))
+    # Made-up damage: reading the earlier messages would now fail.
+    for path in output.glob("*/*.parquet"):
+        path.write_bytes(b"damaged")
+    assert rows(publish_ride_feed(spark, data_dir, str(output))) == first and len(first) == 2
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
