@@ -5,12 +5,16 @@ Given an interval such as "30 seconds" as its `trigger`, a job keeps its result
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.schemas import DRIVER, RIDE
+from fleetlake.operators.trips import TRIP_MEASURES
+from fleetlake.schemas import DRIVER, MESSAGE, RIDE
 from fleetlake.sources.avro import read_records
-from fleetlake.sources.tables import read_table, stream_table
+from fleetlake.sources.lake import stream_files
+from fleetlake.sources.tables import read_table, stream_table, table_path
 from fleetlake.streaming import drivers, windows
 from fleetlake.streaming.alerts import FareAlerts
+from fleetlake.streaming.ingest import RIDES, feed_topics
 from fleetlake.streaming.positions import RidePositions
+from fleetlake.streaming.pricing import TripPricing
 from fleetlake.streaming.queries import CATCH_UP
 from fleetlake.workspace import new_folder
 
@@ -27,7 +31,8 @@ def stream_closed_hours(
     spark: SparkSession, data_dir: str, output: str | None = None, trigger: str = CATCH_UP
 ) -> DataFrame:
     """Each clock hour's rides and mean fare, appended once when a ten-minute watermark closes the hour."""
-    rides = read_records(stream_table(spark, data_dir, "ride_messages"), RIDE, ["timestamp", "fare_euros"])
+    messages = stream_files(spark, table_path(data_dir, RIDES.recording), MESSAGE, whole_backlog=True)
+    rides = read_records(messages, RIDE, ["timestamp", "fare_euros"])
     output = output or new_folder(spark, "closed-hours")
     return windows.ClosedWindows(rides, output, {"avg_fare": "fare_euros"}).run(trigger)
 
@@ -97,3 +102,14 @@ def stream_fare_alerts(
     """An alert for each message with an overpriced short trip, going by a fence learned from the ride lake."""
     messages, past_rides = stream_table(spark, data_dir, "ride_messages"), read_table(spark, data_dir, "rides")
     return FareAlerts(messages, past_rides, output or new_folder(spark, "fare-alerts")).run(trigger)
+
+
+def stream_trip_pricing(
+    spark: SparkSession, data_dir: str, output: str | None = None, trigger: str = CATCH_UP
+) -> DataFrame:
+    """Each request priced at its quoted surge as it arrives, and sent on to the broker or, offline, to `output`."""
+    output = output or new_folder(spark, "trip-pricing")
+    (topic,) = feed_topics(spark, RIDES, offline_folder=output)
+    reports, tariffs = read_table(spark, data_dir, "driver_updates"), read_table(spark, data_dir, "vehicle_tariffs")
+    priced = TripPricing(stream_table(spark, data_dir, "trip_requests"), reports, tariffs, topic, output).run(trigger)
+    return priced.select("request_id", *TRIP_MEASURES, "quoted_fare", "fare_euros")

@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from fleetlake.operators.ranking import latest_per
 from fleetlake.sources import files
 from fleetlake.sources.lake import read_folders
+from fleetlake.sources.stored import SnapshotTable
 from fleetlake.streaming.queries import CATCH_UP, DEFAULT_TRIGGER, start_query, supervise
 
 
@@ -26,8 +27,10 @@ class LiveTable:
     # Of two stored rows with one key, the one that is greater in these columns is current.
     newest_by: Sequence[str] = ("batch_id",)
 
-    # A generation folder opens with a copy of the current rows, so readers need only the newest two.
+    # A generation folder opens with a copy of the current rows, so readers need only the newest two. A table that
+    # makes no such copies compacts each generation once, when the next one opens, and readers need them all.
     batches_per_generation = 500
+    copies_forward = True
 
     def __init__(self, name: str, stream: DataFrame, keys: Sequence[str], root: str, schema: StructType | None = None):
         self.name = name
@@ -59,14 +62,29 @@ class LiveTable:
         """Append one batch's changes."""
         rows = self.changes(batch, batch_id).select(*self.schema.names, F.lit(batch_id).cast("long").alias("batch_id"))
         generation, position = divmod(batch_id, self.batches_per_generation)
-        if generation and not position:
+        if generation and not position and self.copies_forward:
             rows = rows.unionByName(self._newest(self.stored_rows()))
-        rows.write.mode("append").parquet(f"{self.root}/rows/generation-{generation:08d}")
+        elif generation and not position:
+            finished = self._newest(self._read([self._folder(generation - 1)]))
+            self._compacted(generation - 1).replace(finished)
+        rows.write.mode("append").parquet(self._folder(generation))
+
+    def _folder(self, generation: int) -> str:
+        return f"{self.root}/rows/generation-{generation:08d}"
+
+    def _compacted(self, generation: int) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.root}/compacted/generation-{generation:08d}")
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        return read_folders(self.spark, folders, StructType([*self.schema.fields, StructField("batch_id", LongType())]))
 
     def stored_rows(self) -> DataFrame:
         """Current and superseded rows, with the `batch_id` that wrote them."""
-        schema = StructType([*self.schema.fields, StructField("batch_id", LongType())])
-        return read_folders(self.spark, files.matching(self.spark, f"{self.root}/rows/generation-*")[-2:], schema)
+        folders = files.matching(self.spark, f"{self.root}/rows/generation-*")
+        if self.copies_forward:
+            return self._read(folders[-2:])
+        compacted = {folder: self._compacted(int(folder.rpartition("-")[2])) for folder in folders}
+        return self._read([table.newest() if table.committed() else folder for folder, table in compacted.items()])
 
     def before(self, batch_id: int) -> DataFrame:
         """The rows that were current before a batch, without any that a crashed attempt at it left behind."""

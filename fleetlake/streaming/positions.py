@@ -1,19 +1,17 @@
 """Join the ride stream to the driver stream: each ride with its driver's most recent report."""
 
-import sys
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlake.functions.geo import POSITION
-from fleetlake.functions.times import DAY, MICROS_PER_MINUTE, MINUTE, micros_between, time_slot
+from fleetlake.functions.times import MICROS_PER_MINUTE, MINUTE, micros_between, time_slot
 from fleetlake.operators.rides import timed_rides
 from fleetlake.operators.sequences import interleave, match_preceding_reports
 from fleetlake.operators.workload import assigned_rides
-from fleetlake.sources import files
-from fleetlake.sources.lake import empty_table, read_folders
+from fleetlake.sources.lake import append_by, read_parts
 from fleetlake.streaming.live_table import LiveTable
+from fleetlake.workspace import cached
 
 _MATCH = (
     "request_id string, ride_time timestamp, driver_id string, report_time timestamp, status string, "
@@ -27,13 +25,13 @@ class RidePositions(LiveTable):
     Spark's stream-stream join would pair every ride of a fleet account with every report of that account in range.
     Instead each batch is added to a history, and an as-of join is run over the part of the history that the batch
     can affect. Whichever side comes late, a match can only improve, so the row with the newest report is current.
-    Each batch scans the days that it touches, so a trigger of minutes suits this table better than one of seconds.
+    The history has a folder per slot of `max_age_minutes`, so a new row reads only its own slot and one neighbour.
     """
 
     newest_by = ("report_time", "msg_offset", "msg_partition")
 
     # A match is seldom superseded, so copying the table forward would not make it smaller.
-    batches_per_generation = sys.maxsize
+    copies_forward = False
 
     def __init__(self, rides: DataFrame, reports: DataFrame, root: str, max_age_minutes: int = 20):
         trips = timed_rides(assigned_rides(rides)).select("driver_name", "event_time", "request_id")
@@ -42,30 +40,27 @@ class RidePositions(LiveTable):
         self.max_age_minutes = max_age_minutes
         self.history = f"{root}/history"
 
-    def _earlier_events_near(self, batch: DataFrame) -> DataFrame:
+    def _earlier_events_near(self, new: DataFrame) -> DataFrame:
         """The events in the history that share a name with a new one and may be close enough in time to match it."""
-        stored = {int(path.rpartition("=")[2]): path for path in files.matching(self.spark, f"{self.history}/day=*")}
-        if not stored:
-            return empty_table(self.spark, batch.schema)
-        seconds = self.max_age_minutes * MINUTE
-        slot = time_slot("event_time", seconds)
-        touched = batch.select("driver_name", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
-
-        first_day, last_day = (F.floor((F.unix_seconds("event_time") + reach) / DAY) for reach in (-seconds, seconds))
-        days = batch.select(F.explode(F.sequence(first_day, last_day))).distinct().collect()
-        earlier = read_folders(self.spark, [stored[day] for (day,) in days if day in stored], batch.schema)
-        return earlier.withColumn("slot", slot).join(touched, ["driver_name", "slot"], "left_semi").drop("slot")
+        # A ride looks back for reports, and a report looks ahead for rides.
+        neighbour = F.col("slot") + F.when(F.isnull("trip"), 1).otherwise(-1)
+        touched = new.select("driver_name", F.explode(F.array("slot", neighbour)).alias("slot"))
+        earlier = read_parts(self.history, new.schema, touched.select("slot"))
+        return earlier.join(touched.distinct(), ["driver_name", "slot"], "left_semi")
 
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Add the batch to the history, and return the matches in which its own rides or reports take part."""
-        arrival = F.lit(batch_id).cast("long")
-        new = batch.withColumns({"arrival": arrival, "trip": F.col("trip").withField("arrival", arrival)})
-        # A retried batch finds itself in the history already, which is harmless: identical events count once.
-        events = new.unionByName(self._earlier_events_near(new))
-        dated = new.withColumn("day", time_slot("event_time", DAY))
-        dated.write.mode("append").partitionBy("day").parquet(self.history)
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the batch's matches and add it to the history, reading its sources once."""
+        arrival, slot = F.lit(batch_id).cast("long"), time_slot("event_time", self.max_age_minutes * MINUTE)
+        marks = {"arrival": arrival, "trip": F.col("trip").withField("arrival", arrival), "slot": slot}
+        with cached(batch.withColumns(marks)) as new:
+            # A retried batch may find itself in the history, which is harmless: identical events count once.
+            with cached(new.unionByName(self._earlier_events_near(new)).drop("slot")) as events:
+                super().store(events, batch_id)
+            append_by(new, self.history, "slot")
 
-        is_news = F.greatest("arrival", "report.arrival") == arrival
+    def changes(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """The matches in which the batch's own rides or reports take part."""
+        is_news = F.greatest("arrival", "report.arrival") == batch_id
         recent = micros_between("report.event_time", "event_time") <= self.max_age_minutes * MICROS_PER_MINUTE
         return (
             match_preceding_reports(events)

@@ -20,7 +20,7 @@ from fleetlake.operators.rides import timed_rides
 from fleetlake.operators.supply import available_driver, with_mismatch
 from fleetlake.reporting import write_run_report
 from fleetlake.streaming.live_table import LiveTable
-from fleetlake.streaming.queries import CATCH_UP, DEFAULT_TRIGGER, parquet_sink, start_query, supervise
+from fleetlake.streaming.queries import CATCH_UP, parquet_sink, start_query, supervise
 
 
 def _per_window(rides: DataFrame, window: str, measures: Measures) -> DataFrame:
@@ -87,11 +87,29 @@ def surge_map(
     return LiveTable("surge_map", flat, ["window_start", *CELL], root)
 
 
+class _Arrivals(LiveTable):
+    """A running count of all rides per window, late or not. It adds up stored rows, so the query has no state."""
+
+    def __init__(self, rides: DataFrame, root: str, window: str):
+        times = timed_rides(rides).select(F.window("event_time", window), "event_time").select("window.*", "event_time")
+        schema = "window_start timestamp, window_end timestamp, arrived bigint, newest timestamp"
+        stream = times.toDF("window_start", "window_end", "newest").withColumn("arrived", F.lit(1))
+        super().__init__("window_arrivals", stream, ["window_start", "window_end"], root, StructType.fromDDL(schema))
+
+    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The new totals of the windows that this batch touched."""
+        both = batch.unionByName(self.before(batch_id), allowMissingColumns=True).groupBy(*self.keys)
+        touched = F.bool_or(F.isnull("batch_id")).alias("touched")
+        return both.agg(F.sum("arrived").alias("arrived"), F.max("newest").alias("newest"), touched).where("touched")
+
+
 @dataclass(frozen=True)
 class ClosedWindows:
     """A table that gets each window's rides and `measures` once, when a ride `delay` past its end has been seen.
 
-    The window's state is then released, and rides that still arrive for it are dropped.
+    The window's state is then released, and rides that still arrive for it are dropped. Spark does not say how many
+    rides those are, so a second query counts all arrivals. No batch of `rides` may run ahead of the next one: read a
+    backlog of files as a whole.
     """
 
     rides: DataFrame
@@ -104,37 +122,29 @@ class ClosedWindows:
         watermarked = timed_rides(self.rides).withWatermark("event_time", self.delay)
         return _per_window(watermarked, self.window, self.measures)
 
-    def start(self, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
-        """Begin, or resume, appending closed windows."""
+    def _arrivals(self) -> _Arrivals:
+        return _Arrivals(self.rides, f"{self.root}/arrivals", self.window)
+
+    def _start(self, trigger: str) -> StreamingQuery:
         writer = parquet_sink(self._figures(), f"{self.root}/windows")
         return start_query(writer, "closed_windows", f"{self.root}/checkpoint", trigger)
 
     def run(self, trigger: str = CATCH_UP) -> DataFrame:
         """Run until caught up or, with an interval, until stopped. Report what came too late and return the table."""
-        (query,) = supervise(lambda: self.start(trigger))
-        write_run_report(self.rides.sparkSession, self.root, "lateness", lateness_figures(query))
+        supervise(lambda: self._start(trigger), lambda: self._arrivals().start(trigger))
+        windows, rides = self.dropped_rides().agg(F.count("*"), F.sum("dropped_rides")).first()
+        figures = {"late_rides_dropped": rides or 0, "windows_affected": windows}
+        write_run_report(self.rides.sparkSession, self.root, "lateness", figures)
         return self.read()
 
     def read(self) -> DataFrame:
         """The windows closed so far."""
         return self.rides.sparkSession.read.schema(self._figures().schema).parquet(f"{self.root}/windows")
 
-    def dropped_rides(self, stored_rides: DataFrame) -> DataFrame:
-        """Exactly how many rides each closed window missed, given a table of all the rides that were streamed."""
-        complete = _per_window(timed_rides(stored_rides), self.window, {}).withColumnRenamed("total_rides", "all_rides")
-        compared = self.read().join(complete, ["window_start", "window_end"], "right")
-        closed = F.col("window_end") <= self.read().agg(F.max("window_end")).scalar()
-        dropped = F.col("all_rides") - F.coalesce("total_rides", F.lit(0))
-        return compared.where(closed & (dropped > 0)).select("window_start", dropped.alias("dropped_rides"))
-
-
-def lateness_figures(query: StreamingQuery) -> dict[str, int]:
-    """From a windowed query's recent batches: what the watermark dropped, and how many windows are still open.
-
-    Spark counts drops after adding up each batch, so the unit is one window's late rows in one batch.
-    """
-    states = [progress.stateOperators[0] for progress in query.recentProgress if progress.stateOperators]
-    return {
-        "late_groups_dropped": sum(state.numRowsDroppedByWatermark for state in states),
-        "open_windows": states[-1].numRowsTotal if states else 0,
-    }
+    def dropped_rides(self) -> DataFrame:
+        """How many rides each closed window missed, over all batches and runs. Exact once both queries are level."""
+        arrivals = self._arrivals().read()
+        closed = F.col("window_end") + F.expr(f"INTERVAL {self.delay}") <= arrivals.agg(F.max("newest")).scalar()
+        compared = arrivals.where(closed).join(self.read(), ["window_start", "window_end"], "left")
+        dropped = F.col("arrived") - F.coalesce("total_rides", F.lit(0))
+        return compared.where(dropped > 0).select("window_start", dropped.alias("dropped_rides"))

@@ -1,18 +1,25 @@
 """Live results must not depend on batching, arrival order, restarts or repeated batches."""
 
+from pathlib import Path
+
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
+from fleetlake.operators.skew import HOT_KEY_ROWS_SETTING
 from fleetlake.plans import live, sql
 from fleetlake.plans.catalog import JOBS
 from fleetlake.session import CLUSTER_SETTINGS
 from fleetlake.sources.lake import BATCH_BYTES_SETTING
-from fleetlake.sources.tables import read_table, stream_table
+from fleetlake.sources.tables import stream_table, table_path
 from fleetlake.streaming.live_table import LiveTable
+from fleetlake.streaming.positions import RidePositions
 from fleetlake.streaming.windows import ClosedWindows
 from tests.builders import deliver, message, payload, report, ride, zoneless
-from tests.comparing import assert_matches_sql, reports_in, rows
+from tests.comparing import assert_matches_sql, open_tables, reports_in, rows
 from tests.crashing import forget_last_entry
 from tests.odd_tables import OddTables
+from tests.scans import counting_scans
 
 
 @pytest.mark.parametrize(
@@ -78,8 +85,50 @@ def test_a_closed_hour_is_written_once_and_its_late_rides_are_reported(spark, tm
         data_dir = deliver(tmp_path, rides=map(ride, times))
         hours = ClosedWindows(stream_table(spark, data_dir, "rides"), str(root))
         assert rows(hours.run(), "window_start", "total_rides") == [(zoneless("06:00"), 2)] * closed
-    assert reports_in(root)[-1] == {"late_groups_dropped": 1, "open_windows": 1}
-    assert rows(hours.dropped_rides(read_table(spark, data_dir, "rides"))) == [(zoneless("06:00"), 2)]
+    assert reports_in(root)[-1] == {"late_rides_dropped": 2, "windows_affected": 1}
+
+    forget_last_entry(root / "arrivals" / "checkpoint" / "commits")
+    deliver(tmp_path, rides=map(ride, ["06:40", "03:00"]))
+    hours.run()
+    assert reports_in(root)[-1] == {"late_rides_dropped": 4, "windows_affected": 2}
+    assert sorted(rows(hours.dropped_rides())) == [(zoneless("03:00"), 1), (zoneless("06:00"), 3)]
+
+
+def test_a_backlog_stored_by_partition_loses_no_punctual_ride(spark, tmp_path, setting, sample_dir):
+    setting(BATCH_BYTES_SETTING, 1)
+    messages = pq.read_table(table_path(sample_dir, "ride_messages"))
+    for partition in messages["msg_partition"].unique():
+        deliver(tmp_path, ride_messages=messages.filter(pc.field("msg_partition") == partition).to_pylist())
+    bounds = """
+        SELECT hour, count(*) FILTER (seen < hour + INTERVAL 70 MINUTE), count(*) FROM (
+            SELECT date_trunc('hour', time) AS hour, max(time) OVER (ORDER BY msg_time) AS seen,
+                   max(time) OVER () AS last
+            FROM (SELECT msg_time, $event_time AS time FROM ($ride_records))
+        ) WHERE last >= hour + INTERVAL 70 MINUTE GROUP BY hour
+    """
+    with open_tables(sample_dir) as tables:
+        closed = tables.sql(sql.expand(bounds)).fetchall()
+    counted = dict(rows(live.stream_closed_hours(spark, str(tmp_path)), "window_start", "total_rides"))
+    assert len(closed) > 50 and counted.keys() <= {hour for hour, _, _ in closed}
+    assert all(punctual <= counted.get(hour, 0) <= total for hour, punctual, total in closed)
+
+
+def test_a_new_report_reads_its_source_once_and_only_two_slots_of_history(spark, tmp_path, setting):
+    setting(HOT_KEY_ROWS_SETTING, 1)
+    shared, root = Path(spark.conf.get("spark.checkpoint.dir")), tmp_path / "out"
+    working_folders = set(shared.iterdir())
+    times = [f"{hour:02}:{minute}" for hour in (7, 8, 9) for minute in (10, 30, 50)]
+    live.stream_ride_driver_position(spark, deliver(tmp_path, rides=map(ride, times), driver_updates=[]), str(root))
+
+    # Made-up damage: reading any other slot than those from 8:20 to 9:00 would now fail.
+    slots = sorted((root / "history").glob("slot=*"))
+    for path in (path for slot in slots[:4] + slots[6:] for path in slot.glob("*.parquet")):
+        path.write_bytes(b"damaged")
+    data_dir = deliver(tmp_path, driver_updates=[report("08:35")])
+    reports, rows_read = counting_scans(stream_table(spark, data_dir, "driver_updates"))
+    matched = RidePositions(stream_table(spark, data_dir, "rides"), reports, str(root)).run()
+    assert rows(matched, "ride_time") == [(zoneless("08:50"),)]
+    assert len(slots) == 9 and rows_read.value == 1 and set(shared.iterdir()) == working_folders
 
 
 def test_a_restart_keeps_the_fence_and_repeats_no_alert(spark, tmp_path):

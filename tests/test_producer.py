@@ -2,10 +2,12 @@ import math
 
 import pytest
 
-from fleetlake.plans import feeds, pricing
+from fleetlake.plans import feeds, live, pricing, sql
 from fleetlake.sources.stored import SnapshotTable
 from tests.builders import TARIFFS, deliver, report, request
-from tests.comparing import rows
+from tests.comparing import assert_matches_sql, rows
+from tests.crashing import forget_last_entry
+from tests.odd_tables import OddTables
 
 
 def test_requests_are_priced_published_and_ingested_or_quarantined_with_a_reason(spark, tmp_path):
@@ -34,3 +36,29 @@ def test_requests_are_priced_published_and_ingested_or_quarantined_with_a_reason
 
     rejected = rows(SnapshotTable(spark, f"{output}/quarantine").read(), "request_id", "reason")
     assert len(rejected) == 4 and all(name == reason for name, reason in rejected)
+
+
+def test_a_rerun_sends_only_the_trips_that_were_not_sent_before(spark, tmp_path):
+    data_dir, output = deliver(tmp_path, driver_updates=[report()], vehicle_tariffs=TARIFFS), str(tmp_path / "producer")
+    for name in "ab":
+        deliver(data_dir, trip_requests=[request(request_id=name)])
+        pricing.price_and_publish_trips(spark, data_dir, output)
+    assert sorted(rows(feeds.ride_feed_ingest(spark, output), "request_id")) == [("a",), ("b",)]
+
+
+def test_streamed_requests_are_priced_and_sent_once_over_instalments_and_a_crash(spark, tmp_path):
+    tables, output = OddTables(2).tables(), tmp_path / "output"
+    data_dir = deliver(tmp_path, driver_updates=tables["driver_updates"][:60], vehicle_tariffs=TARIFFS)
+    for instalment in range(3):
+        deliver(data_dir, trip_requests=tables["trip_requests"][instalment::3])
+        priced = live.stream_trip_pricing(spark, data_dir, str(output))
+        if instalment == 1:
+            forget_last_entry(output / "checkpoint" / "commits")
+    assert_matches_sql(priced, sql.statement("stream_trip_pricing"), data_dir)
+
+    quotes = sorted(rows(pricing.quoted_trip_fares(spark, data_dir)))
+    assert sorted(rows(priced, "request_id", "quoted_fare")) == [quote for quote in quotes if quote[1]]
+    assert sorted(rows(feeds.ride_feed_ingest(spark, str(output)), "request_id")) == sorted(rows(priced, "request_id"))
+    rejected = sorted(rows(spark.read.parquet(str(output / "quarantine")), "request_id", "reason"))
+    assert [name for name, _ in rejected] == [name for name, fare in quotes if not fare]
+    assert len({reason for _, reason in rejected}) == 5
