@@ -5,69 +5,75 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The usual decay rates of the Adam optimiser.
-_MOMENTUM, _SQUARED_MOMENTUM = 0.9, 0.999
+# The decay rates of the Adam optimiser. A short memory suits exact gradients, which shrink quickly.
+_MOMENTUM, _SQUARED_MOMENTUM = 0.8, 0.9
 
 Features = Sequence[Sequence[str]]
 
+# An item with this feature is tied to the one before it by a second table of transitions.
+BOUNDARY = "boundary"
+
 
 class ChainModel(NamedTuple):
     """What each feature adds to an item's score under the label True, and the score of each pair of neighbours."""
 
     weights: dict[str, float]
-    transitions: list[list[float]]
+    transitions: list[list[list[float]]]
 
     def decode(self, items: Features) -> list[bool]:
         """The most likely labels, by Viterbi's algorithm. Unknown features count nothing, and ties go to False."""
         best, choices = None, []
         for features in items:
-            arriving = [[best[old] + self.transitions[old][new] if best else 0.0 for old in (0, 1)] for new in (0, 1)]
+            moves, score = self.transitions[BOUNDARY in features], sum(self.weights.get(name, 0.0) for name in features)
+            arriving = [[best[old] + moves[old][new] if best else 0.0 for old in (0, 1)] for new in (0, 1)]
             choices.append([scores[True] > scores[False] for scores in arriving])
-            best = [max(arriving[False]), max(arriving[True]) + sum(self.weights.get(name, 0.0) for name in features)]
+            best = [max(arriving[False]), max(arriving[True]) + score]
         labels = [best[True] > best[False]] if best else []
         for choice in reversed(choices[1:]):
             labels.append(choice[labels[-1]])
         return labels[::-1]
 
 
-def marginals(scores: np.ndarray, present: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward over padded chains, one per column: each item's chance of True, and the expected transitions."""
+def marginals(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Forward-backward over chains of one length, one per column, with a table of transitions for each step.
+
+    Returns each item's chance of True, and each step's chances of the four pairs of labels. Padding a chain with
+    zeros changes nothing.
+    """
     chance = 0.5 + 0.5 * np.tanh(np.clip(scores, -30, 30) / 2)
-    emissions, moves = np.stack([1 - chance, chance], axis=-1), np.exp(transitions)
-    forward, backward = emissions.copy(), np.ones_like(emissions)
+    forward = np.stack([1 - chance, chance], axis=-1)
+    backward, moves = np.ones_like(forward), np.exp(transitions) * forward[1:, :, None, :]
     for step in range(1, len(scores)):
-        forward[step] *= forward[step - 1] @ moves
-        forward[step] /= forward[step].sum(axis=-1, keepdims=True)
-    for step in range(len(scores) - 1, 0, -1):
-        earlier = (emissions[step] * backward[step]) @ moves.T
-        backward[step - 1] = np.where(present[step, :, None], earlier / earlier.sum(axis=-1, keepdims=True), 1)
-
-    before, after = forward[:-1][present[1:]], (emissions * backward)[1:][present[1:]]
-    expected = moves * (before.T @ (after / ((before @ moves) * after).sum(axis=-1, keepdims=True)))
-    both = forward * backward
-    return both[..., 1] / both.sum(axis=-1), expected
+        reached = np.einsum("ci,cij->cj", forward[step - 1], moves[step - 1])
+        remaining = np.einsum("cij,cj->ci", moves[-step], backward[-step])
+        forward[step], backward[-step - 1] = (each / (each[:, :1] + each[:, 1:]) for each in (reached, remaining))
+    singles, pairs = forward * backward, forward[:-1, :, :, None] * moves * backward[1:, :, None, :]
+    return singles[..., 1] / np.einsum("sci->sc", singles), pairs / np.einsum("scij->sc", pairs)[..., None, None]
 
 
-def train(chains: Sequence[tuple[Features, Sequence[bool]]], penalty: float = 1.0, steps: int = 150) -> ChainModel:
+def train(chains: Sequence[tuple[Features, Sequence[bool]]], penalty: float = 0.3, steps: int = 120) -> ChainModel:
     """Maximise the likelihood of non-empty labelled chains, less `penalty` times half the squared weights."""
     items = [features for chain, _ in chains for features in chain]
     names, feature = np.unique([name for features in items for name in features], return_inverse=True)
     item = np.repeat(np.arange(len(items)), [len(features) for features in items])
     lengths = np.array([len(labels) for _, labels in chains])
     present = np.arange(lengths.max()) < lengths[:, None]
-    truth = np.zeros(present.shape, np.int64)
+    truth, table = np.zeros((2, *present.shape), np.int64)
     truth[present] = np.concatenate([labels for _, labels in chains])
-    seen = np.bincount((2 * truth[:, :-1] + truth[:, 1:])[present[:, 1:]], minlength=4)
+    table[present] = [BOUNDARY in features for features in items]
+    # For each step of each chain, which of the two tables applies. Neither does in the padding.
+    applies = (np.eye(2)[table] * present[..., None]).transpose(1, 0, 2)[1:].reshape(-1, 2)
+    seen = np.bincount((4 * table[:, 1:] + 2 * truth[:, :-1] + truth[:, 1:])[present[:, 1:]], minlength=8)
 
-    # The four transitions come first, then the features.
-    parameters, pace, size = np.zeros((3, 4 + len(names)))
+    parameters, pace, size = np.zeros((3, len(seen) + len(names)))
+    transitions, weights = parameters[: len(seen)].reshape(2, 4), parameters[len(seen) :]
     scores = np.zeros(present.shape)
-    for step in range(1, steps + 1):
-        scores[present] = np.bincount(item, parameters[4:][feature], len(items))
-        chances, expected = marginals(scores.T, present.T, parameters[:4].reshape(2, 2))
-        surprise = (truth - chances.T)[present]
-        slope = np.append(seen - expected.ravel(), np.bincount(feature, surprise[item])) - penalty * parameters
+    for step in range(steps):
+        scores[present] = np.bincount(item, weights[feature], len(items))
+        chances, pairs = marginals(scores.T, (applies @ transitions).reshape(lengths.max() - 1, len(chains), 2, 2))
+        expected, surprise = (applies.T @ pairs.reshape(-1, 4)).ravel(), (truth - chances.T)[present]
+        slope = np.append(seen - expected, np.bincount(feature, surprise[item])) - penalty * parameters
         pace = _MOMENTUM * pace + (1 - _MOMENTUM) * slope
         size = _SQUARED_MOMENTUM * size + (1 - _SQUARED_MOMENTUM) * slope**2
-        parameters += 0.5 * pace / (1 - _MOMENTUM**step) / (np.sqrt(size / (1 - _SQUARED_MOMENTUM**step)) + 1e-9)
-    return ChainModel(dict(zip(names.tolist(), parameters[4:].tolist())), parameters[:4].reshape(2, 2).tolist())
+        parameters += 0.5 * (1 - step / steps) * pace / (np.sqrt(size) + 1e-3)
+    return ChainModel(dict(zip(names.tolist(), weights.tolist())), transitions.reshape(2, 2, 2).tolist())

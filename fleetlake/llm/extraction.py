@@ -8,45 +8,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm import crf
-from fleetlake.llm.html_blocks import CONTENT, Block, leaf_blocks
+from fleetlake.llm.html_blocks import CONTENT, Block, Element, leaf_blocks
 from fleetlake.llm.layouts import example_pages
 from fleetlake.llm.texts import map_texts, row_by_row, whole_text
 
-_CHAIN_BLOCKS = 64
+_CHAIN_BLOCKS = 32
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 
 
+def _may_be_title(element: Element) -> bool:
+    """Whether this is a main heading other than the name of the site."""
+    return element.block_tag == "h1" and (CONTENT in element.parts or "header" not in element.parts)
+
+
+def _kinship(element: Element, title: Element) -> str:
+    """How many containers up from the title lies the first that also holds the element, and if it does so directly."""
+    shared = next((number for number in title.containers[:2] if number in element.containers), None)
+    return "far" if shared is None else f"{title.containers.index(shared)}:{element.containers[0] == shared}"
+
+
 def block_features(blocks: Sequence[Block]) -> list[list[str]]:
     """For each block, features of its ancestors, of its text, and of its place on the page. None needs a language."""
-    prose = Counter()
-    for block in blocks:
-        prose[block.element.container] += len(block.text) - block.link_chars
-    most_prose = max([1, *prose.values()])
-    headings = [place for place, block in enumerate(blocks) if block.element.block_tag == "h1"]
-    title = max(headings, key=lambda place: (prose[blocks[place].element.container], -place), default=None)
+    if not blocks:
+        return []
+    containers, prose = [block.element.containers[0] for block in blocks], Counter()
+    for container, block in zip(containers, blocks):
+        prose[container] += len(block.text) - block.link_chars
+    most_prose = max(1, *prose.values())
+    headings = [place for place, block in enumerate(blocks) if _may_be_title(block.element)]
+    # The title is the main heading beside most prose. A page without one goes by where most prose begins.
+    reach = 2 if headings else 1
+    title_place = max(headings or range(len(blocks)), key=lambda at: max(map(prose.get, containers[at : at + reach])))
+    title = blocks[title_place].element
     has_article = any("article" in block.element.tags for block in blocks)
     has_content = any(CONTENT in block.element.parts for block in blocks)
 
-    def describe(place: int, text: str, link_chars: int, element) -> list[str]:
-        to_title = "none" if title is None else (place > title) - (place < title)
-        with_title = title is not None and element.container == blocks[title].element.container
-        neighbours = sum(other.element.container == element.container for other in blocks[max(place - 1, 0) : place + 2])
+    def describe(place: int, text: str, link_chars: int, element: Element) -> list[str]:
+        # A name such as "with-sidebar" on an element that also holds the title says little.
+        clutter = element.parts - title.parts - {CONTENT}
+        part = element.part if element.part in (*clutter, CONTENT) else ""
         return [
             "bias",
             f"tag:{element.block_tag}",
             *(f"under:{tag}" for tag in sorted(element.tags - {"html", "body"})),
-            *(f"within:{part}" for part in sorted(element.parts)),
-            f"part:{element.part}",
-            f"part:{element.part}:{CONTENT in element.parts}:{element.block_tag in ('h1', 'h2')}",
+            *(f"within:{name}:{name in clutter}" for name in sorted(element.parts)),
+            f"part:{part}:{CONTENT in element.parts}:{element.block_tag in ('h1', 'h2')}",
+            f"clutter:{bool(clutter)}:{bool(headings)}",
             f"article:{has_article}:{'article' in element.tags}",
             f"content:{has_content}:{CONTENT in element.parts}",
             f"length:{min(len(text).bit_length(), 10)}",
             f"links:{-(-3 * link_chars // len(text))}",
             f"sentence:{text.endswith(_SENTENCE_ENDS)}",
             f"copyright:{'©' in text}",
-            f"prose:{4 * prose[element.container] // most_prose}",
-            f"title:{to_title}:{with_title}",
-            f"neighbours:{neighbours}",
+            f"prose:{4 * prose[containers[place]] // most_prose}",
+            f"alone:{prose[containers[place]] == len(text) - link_chars}",
+            f"title:{bool(headings)}:{place >= title_place}:{_kinship(element, title)}",
+            crf.BOUNDARY if containers[place] != containers[max(place - 1, 0)] else "continues",
         ]
 
     return [describe(place, *block) for place, block in enumerate(blocks)]
@@ -68,11 +85,11 @@ def _given_labels(blocks: Sequence[Block], main_text: str) -> list[bool]:
 
 
 def labelled_chains(pages: Iterable[tuple[str, str | None]]) -> Iterator[tuple[crf.Features, list[bool]]]:
-    """Training chains of bounded length, from pages' HTML and main text. Pages without any article give none."""
+    """Training chains of bounded length, from pages' HTML and main text. Pages without any label give none."""
     for html, main_text in pages:
         blocks = leaf_blocks(html)
         labels = _marked_labels(blocks) if main_text is None else _given_labels(blocks, main_text)
-        features = block_features(blocks) if any(labels) else []
+        features = block_features(blocks) if any(labels) or main_text == "" else []
         for start in range(0, len(features), _CHAIN_BLOCKS):
             yield features[start : start + _CHAIN_BLOCKS], labels[start : start + _CHAIN_BLOCKS]
 
@@ -82,7 +99,7 @@ def fit_extractor(pages: DataFrame, sample_size: int = 300, examples: int = 600)
 
     `main_text` is the label: the article's blocks, one per line. Where it is null, the page's own `article` or `main`
     element is the label, if it has one. About `sample_size` pages are drawn by a hash of their id, and at most that
-    many chains of 64 blocks reach the driver. With no usable page, the examples alone are learned.
+    many chains of 32 blocks reach the driver. With no usable page, the examples alone are learned.
     """
 
     def chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

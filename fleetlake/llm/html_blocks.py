@@ -13,6 +13,9 @@ _BLOCK = frozenset(
     footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre section summary table
     tbody td tfoot th thead tr ul""".split()
 )
+_CONTAINER = frozenset("article aside body div footer form header main nav section td".split())
+_ANCESTORS = 5
+
 # An opening tag ends these open elements, whose end tags may be left out.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY |= {"tr": {"td", "th", "tr"}, "body": {"head"}}
@@ -37,7 +40,8 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 class Element(NamedTuple):
-    """What an open element inherits: all `tags` and `parts` around it, and the nearest `part`, block and container."""
+    """What an open element inherits: all `tags` and `parts` around it, the nearest `part` and block, and the
+    numbers of the nearest few `containers`, innermost first."""
 
     tag: str = ""
     tags: frozenset[str] = frozenset()
@@ -45,7 +49,7 @@ class Element(NamedTuple):
     part: str = ""
     block_tag: str = ""
     block_depth: int = 0
-    container: int = 0
+    containers: tuple[int, ...] = (0,)
     unseen: bool = False
 
 
@@ -68,8 +72,6 @@ def _named_part(tag: str, attributes: dict[str, str | None]) -> str:
 class _BlockReader(HTMLParser):
     """Follows the open elements as a browser would for common sloppy markup, in constant time per tag."""
 
-    _CONTAINERS = frozenset("article aside body div footer form header main nav section td".split())
-
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
@@ -85,7 +87,7 @@ class _BlockReader(HTMLParser):
             return
         parent, attributes = self._stack[-1], dict(attrs)
         part = _named_part(tag, attributes) if tag in _BLOCK else ""
-        self._containers += tag in self._CONTAINERS
+        self._containers += tag in _CONTAINER
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         element = Element(
             tag=tag,
@@ -94,7 +96,7 @@ class _BlockReader(HTMLParser):
             part=part or parent.part,
             block_tag=tag if tag in _BLOCK else parent.block_tag,
             block_depth=len(self._stack) if tag in _BLOCK else parent.block_depth,
-            container=self._containers if tag in self._CONTAINERS else parent.container,
+            containers=(self._containers, *parent.containers[:_ANCESTORS]) if tag in _CONTAINER else parent.containers,
             unseen=parent.unseen or tag in _UNSEEN or (hidden and tag not in ("html", "body")),
         )
         self._stack.append(element)

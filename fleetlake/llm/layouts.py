@@ -58,18 +58,21 @@ class _Page:
         text = self.words(3, 25) + self.random.choice(["", ".", ".", f". <a href=x>{self.words(1, 3)}</a>"])
         return f"<p>{text}</p>" if self.maybe(0.5) else text
 
+    def heading(self) -> str:
+        return f"<h3>{self.words(1, 3)}</h3>" if self.maybe(0.6) else ""
+
     def comments(self) -> str:
         tag = self.random.choice(["div", "li", "article"] if self.style == "semantic" else ["div", "li"])
         body = 'div class="text"' if self.style == "named" and self.maybe(0.3) else "p"
         author = f"<div>{self.words(1, 3)}</div>" if self.maybe(0.6) else ""
-        heading = f"<h3>{self.words(1, 2)}</h3>" if self.maybe(0.6) else ""
-        return heading + "".join(f"<{tag}>{author}<{body}>{self.prose()}</{body.split()[0]}></{tag}>" for _ in self.some(1, 5))
+        texts = (f"<{body}>{self.prose()}</{body.split()[0]}>" for _ in self.some(1, 5))
+        return self.heading() + "".join(f"<{tag}>{author}{text}</{tag}>" if author else text for text in texts)
 
     def clutter(self, chance: float, *names: str) -> str:
         fillings = {
             "header": lambda: self.random.choice([f"<h1>{self.words(1, 3)}</h1>", self.remark(), self.links(1)]),
             "menu": lambda: self.links(2),
-            "sidebar": lambda: f"<h3>{self.words(1, 3)}</h3>" + self.random.choice([self.links(9), f"<p>{self.prose()}</p>"]),
+            "sidebar": lambda: self.heading() + self.random.choice([self.links(9), self.remark(), f"<p>{self.prose()}"]),
             "form": lambda: f"<form>{self.remark()}<label>{self.words(1, 2)}</label><input></form>",
             "footer": lambda: self.random.choice(["© ", "© ", self.links(2), ""]) + self.remark(),
             "comments": self.comments,
@@ -96,6 +99,8 @@ class _Page:
         title = self.kept("h1" if self.maybe(0.85) else "h2", self.words(1, 12)) if self.maybe(0.9) else ""
         passages = self.some(0, self.random.choice([2, 8, 20]))
         body = self.kept(paragraph, self.prose()) + "".join(self.passage(paragraph) for _ in passages)
+        if self.maybe(0.15):
+            body += f"<section>{''.join(self.passage(paragraph) for _ in self.some(2, 4))}</section>"
         if self.maybe(0.3):
             body = self.part(CONTENT, body)
         body += self.clutter(0.15, "advert", "sidebar", "footer", "comments", "form")
@@ -105,7 +110,9 @@ class _Page:
         return f"<{tag}><header>{title}</header>{body}</{tag}>" if self.maybe(0.25) else f"<{tag}>{title}{body}</{tag}>"
 
     def html(self) -> str:
-        middle = self.clutter(0.3, "menu", "sidebar", "notice", "advert") + self.article()
+        if self.maybe(0.04):
+            return "".join(self.kept("p", self.prose()) for _ in self.some(1, 2))
+        middle = self.clutter(0.3, "menu", "sidebar", "notice", "advert") + (self.article() if self.maybe(0.92) else "")
         middle += self.clutter(0.45, "advert", "comments", "form", "sidebar")
         if self.maybe(0.4):
             # A wrapper is sometimes named after a part that it only makes room for, as in "with-sidebar".
