@@ -84,7 +84,8 @@ def resample(weights: DataFrame, share: float, seed: int = 0) -> DataFrame:
     count = keyed.count()
 
     order = [F.col("n_grams") == 0, -F.col("key"), F.col("doc_id")]
-    sliced = with_slices(keyed, max(count, 1), order, "slice")
+    # Stored, because the planner would otherwise expand the whole bisection behind the join key.
+    sliced = materialize(with_slices(keyed, max(count, 1), order, "slice"), "importance-slices")
     # There are at most 2^17 slices, however many rows there are.
     earlier = F.sum("count").over(Window.orderBy("slice")) - F.col("count")
     offsets = F.broadcast(sliced.groupBy("slice").count().select("slice", earlier.alias("earlier")))
