@@ -92,7 +92,6 @@ class QualityRules:
     group_by: tuple[str, ...] = ("lang", "source")
     outlier_chance: float = 1e-4
     share: float = 0.6
-    block_rows: int = 4096
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -112,11 +111,13 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     too_repetitive = 100 * F.col("n_repeat_words") > rules.most_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.least_words) | too_repetitive
     described = counts.withColumns({"base_failed": base_failed, "vector": F.array(*statistics)})
-    vectors = materialize(described.where(~F.col("base_failed")).select("group", "vector").distinct(), "vectors")
+    usable = described.where(~F.col("base_failed")).select("group", "vector").distinct()
+    vectors = materialize(usable.withColumn("corpus", F.lit(0).cast("bigint")), "vectors")
 
-    estimator = robust.Estimator(len(statistics), rules.share, block_rows=rules.block_rows)
-    corpus = robust.estimate_groups(vectors.withColumn("group", F.lit(0).cast("bigint")), estimator).first()
-    estimates = robust.estimate_groups(vectors, replace(estimator, prior=corpus and robust.Ellipsoid.of_row(corpus)))
+    estimator = robust.Estimator(len(statistics), rules.share)
+    corpus = robust.estimate_groups(vectors.select(F.col("corpus").alias("group"), "vector"), estimator).first()
+    prior = robust.Ellipsoid.of_row(corpus) if corpus else None
+    estimates = robust.estimate_groups(vectors.drop("corpus"), replace(estimator, prior=prior))
 
     limit = math.sqrt(robust.chi_square_quantile(1 - rules.outlier_chance, len(statistics)))
     kept = ~F.col("base_failed") & (F.col("distance") <= limit)

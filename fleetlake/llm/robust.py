@@ -81,7 +81,7 @@ class Estimator:
     ridge: float = 1.0
     prior: Ellipsoid | None = None
     prior_rows: int = 16
-    block_rows: int = 4096
+    block_rows: int = 512
 
     def _consistency(self) -> float:
         """How much wider a normal distribution's covariance is than that of its central `share`."""
