@@ -109,8 +109,7 @@ class PieceModel:
 
     def keeps_words_apart(self) -> bool:
         """Whether neither a piece nor a run of unknown characters can reach across the start of a word."""
-        texts = self.texts_of(NORMAL, USER_DEFINED)
-        return not any(map(SPANS_WORDS.search, texts)) and (self.byte_fallback or {SPACE_MARKER, ".", ","} <= set(texts))
+        return self.byte_fallback and not any(map(SPANS_WORDS.search, self.texts_of(NORMAL, USER_DEFINED)))
 
     def normalizer(self) -> normalizers.Normalizer:
         """The steps that need the whole text: the character map, the trimming of spaces and the leading space."""
@@ -125,11 +124,15 @@ class PieceModel:
     def tokenizer(self) -> Tokenizer:
         """Turns normalised text into pieces. The names of control and byte pieces are ordinary text to it."""
         tokenizer = Tokenizer(self._unigram() if self.model_type == UNIGRAM else self._bpe())
-        tokenizer.normalizer = normalizers.Replace(" ", SPACE_MARKER)
+        steps = [pre_tokenizers.Metaspace(SPACE_MARKER, prepend_scheme="never", split=False)]
         if unknown := set("".join(self.texts_of(BYTE))) - set("".join(self.texts_of(NORMAL))):
             # A character that no piece has always stands alone. Cutting there hides the byte names that contain it.
-            tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"[{''.join(sorted(unknown))}]"), "isolated")
-        tokenizer.add_tokens([AddedToken(text, normalized=True) for text in self.texts_of(USER_DEFINED)])
+            steps.append(pre_tokenizers.Split(Regex(f"[{''.join(sorted(unknown))}]"), "isolated"))
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(steps)
+        if user_defined := self.texts_of(USER_DEFINED):
+            # These are looked for before the steps above, and may contain the marker.
+            tokenizer.normalizer = normalizers.Replace(" ", SPACE_MARKER)
+            tokenizer.add_tokens([AddedToken(text, normalized=True) for text in user_defined])
         return tokenizer
 
     def surfaces(self) -> list[bytes]:

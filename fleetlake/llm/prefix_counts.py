@@ -23,10 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import models
 
 from fleetlake.llm import words
-from fleetlake.llm.texts import map_texts
-
-# Such a text is normalised letter by letter and is not split, so the tokenizer need only be asked once per letter.
-_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+from fleetlake.llm.texts import map_texts, once_per_worker
 
 # What follows can change how this many last characters are split: "'r" is two words where "'re" is one, and a space
 # belongs to the white space before it until a word follows.
@@ -135,15 +132,17 @@ class PrefixCounter:
         self._table = _WordTable(config["model"])
         self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
-        self._spelling = _Lazy(lambda letter: "".join(word for word, _ in self._split(self._normalize(letter))))
+        self._spelling = words.latin_spelling(tokenizer).__getitem__
         special = sorted((token["content"] for token in config["added_tokens"]), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, special)) or "(?!)")
 
     def counts(self, text: str) -> list[int]:
         """The number of tokens of the first 0, 1, 2, ... characters."""
-        if _LATIN_WORD.fullmatch(text):
-            letters = [self._spelling[letter] for letter in text]
-            return self._by_character("".join(letters), letters)
+        if words.LATIN_WORD.fullmatch(text):
+            word = "".join(map(self._spelling, text))
+            if text.isascii():
+                return [0] * (len(text) - len(word)) + self._table.counts(word)
+            return self._by_character(word, map(self._spelling, text))
         counts, start = [0], 0
         for match in self._special.finditer(text):
             counts += [counts[-1] + count for count in self._ordinary(text[start : match.end() - 1])[1:]]
@@ -209,6 +208,23 @@ class PrefixCounter:
         return sum(self._table.counts(word)[-1] for word, _ in self._split(normalized))
 
 
+def _tabulator(file: words.TokenizerFile) -> Callable[[pa.Array], Iterable]:
+    """The function from texts to their sizes and tables. Each distinct word's steps in the count are worked out once."""
+    counter = PrefixCounter(file)
+
+    def steps_of(word: bytes) -> bytes:
+        counts = counter.counts(word.decode())
+        return array("i", [*map(sub, counts[1:], counts)]).tobytes()
+
+    memo = words.WordMemo(lambda new: map(steps_of, new), words.word_starts)
+
+    def tables(texts: pa.Array) -> Iterable:
+        steps = words.as_integers(memo(texts))
+        return pc.binary_length(texts), [np.cumsum(row.values, dtype=np.int32) for row in steps]
+
+    return tables
+
+
 def count_prefixes(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """For each row: `doc_id`, `n_bytes`, and `prefix_tokens`, whose n-th entry counts the first n characters' tokens.
 
@@ -220,24 +236,8 @@ def count_prefixes(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     variants = ("dropout", "continuing_subword_prefix", "ignore_merges")
     if not file.by_words or model["type"] != "BPE" or any(map(model.get, variants)):
         raise ValueError("Prefix counts need a plain byte-level BPE tokenizer that splits at words.")
-    shared = docs.sparkSession.sparkContext.broadcast(file)
-
-    def prepare() -> Callable[[pa.Array], Iterable]:
-        counter = PrefixCounter(shared.value)
-
-        def steps_of(word: bytes) -> bytes:
-            counts = counter.counts(word.decode())
-            return array("i", map(sub, counts[1:], counts)).tobytes()
-
-        memo = words.WordMemo(lambda new: map(steps_of, new), words.word_starts)
-
-        def tables(texts: pa.Array) -> Iterable:
-            steps = words.as_integers(memo(texts))
-            return pc.binary_length(texts), [np.cumsum(row.values, dtype=np.int32) for row in steps]
-
-        return tables
-
-    return map_texts(docs, prepare, "n_bytes bigint, prefix_tokens array<int>")
+    tabulator = once_per_worker(docs, lambda: _tabulator(file))
+    return map_texts(docs, tabulator, "n_bytes bigint, prefix_tokens array<int>")
 
 
 def tokens_in(prefix_tokens: Column, characters: Column | None = None) -> Column:

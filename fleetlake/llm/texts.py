@@ -3,10 +3,12 @@
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,6 +18,8 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 2**21
 _ROW_BYTES = 1024
 
+Tool = TypeVar("Tool")
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column with null as the empty text, and U+FFFD in place of bytes that are not UTF-8."""
@@ -64,6 +68,22 @@ def map_texts(
     return docs.select(*keep, whole_text().alias("text")).mapInArrow(over_texts, schema)
 
 
+def once_per_worker(rows: DataFrame, build: Callable[[], Tool]) -> Callable[[], Tool]:
+    """Broadcast `build` with the fixed-size model that it refers to, and give the function that returns its result.
+
+    A Python worker holds on to a broadcast while it runs tasks of the same job, so these share one result and whatever
+    it remembers. Pickling it here includes the library's code, which executors then need not have installed.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
+
+    def tool() -> Tool:
+        if "tool" not in shared.value:
+            shared.value["tool"] = cloudpickle.loads(shared.value["build"])()
+        return shared.value["tool"]
+
+    return tool
+
+
 def row_by_row(describe: Callable[[str], tuple]) -> Callable[[pa.Array], Iterable]:
     """Adapt a function from one text to its values for `map_texts`."""
     return lambda texts: zip(*map(describe, texts.to_pylist()))

@@ -1,4 +1,4 @@
-"""Tokenizing each distinct word once per task instead of once per occurrence.
+"""Tokenizing each distinct word once per worker instead of once per occurrence.
 
 Common tokenizers never join tokens across the start of a word, so the result for a text is the concatenation of the
 results for its words. Most words of a corpus are repeats, which makes this several times faster.
@@ -16,11 +16,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+_LATIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_WORD_ENDINGS = '\n!"#$%&()*,.:;?'
+
 # Covers every place where `word_starts` may cut. A vocabulary with a token that matches must not be cut there.
-SPANS_WORDS = re.compile(r"[^\s▁][ ▁]|[A-Za-z][.,]")
+SPANS_WORDS = re.compile(rf"[^\s▁][ ▁]|{_LATIN_LETTER}[{_WORD_ENDINGS}]|\n[A-Za-zÀ-ÿ]")
+
+# A byte-level tokenizer normalises such a word letter by letter and does not split it.
+LATIN_WORD = re.compile(f" ?{_LATIN_LETTER}+")
 
-# A published splitting pattern, besides the byte-level default, whose pieces never span the start of a word.
+# A published splitting pattern, besides the byte-level default, and normalisers that never span the start of a word.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_LOCAL_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 
 _MEMORY_BYTES = 2**27
 _ENTRY_BYTES = 150
@@ -67,14 +78,25 @@ def as_integers(rows: pa.Array) -> pa.ListArray:
 
 
 def word_starts(data: np.ndarray) -> np.ndarray:
-    """Which bytes of UTF-8 text are a space after a visible character, or a comma or stop after an ASCII letter."""
+    """Which bytes of UTF-8 text begin a word.
+
+    Those are a space after a visible character, punctuation after a Latin letter, and such a letter that opens a line
+    after a visible ASCII character.
+    """
+
+    def is_ascii_letter(values: np.ndarray) -> np.ndarray:
+        return (values | 0x20) - np.uint8(ord("a")) < 26
+
     padded = np.concatenate([np.zeros(3, np.uint8), data])
     last, second_last, third_last = padded[2:-1], padded[1:-2], padded[:-3]
     # All white space beyond ASCII, and the space marker of SentencePiece, begins with one of these bytes.
     maybe_space = (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
     after_visible = (data == ord(" ")) & (last > ord(" ")) & ~maybe_space
-    after_letter = ((last | 0x20) >= ord("a")) & ((last | 0x20) <= ord("z"))
-    return after_visible | (after_letter & ((data == ord(",")) | (data == ord("."))))
+    # The accented letters all begin with 0xC3, as do only the signs for times and divided by, 0x97 and 0xB7.
+    after_letter = is_ascii_letter(last) | ((second_last == 0xC3) & ((last | 0x20) != 0xB7))
+    ends_word = np.logical_or.reduce([data == ord(ending) for ending in _WORD_ENDINGS])
+    opens_line = (last == ord("\n")) & (second_last > ord(" ")) & (second_last < 0x80)
+    return after_visible | (after_letter & ends_word) | (opens_line & (is_ascii_letter(data) | (data == 0xC3)))
 
 
 def no_starts(data: np.ndarray) -> np.ndarray:
@@ -118,6 +140,12 @@ class WordMemo:
         return pa.array([known[word] for word in words], pa.large_binary())
 
 
+def encode_each(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
+    """The ids of some UTF-8 texts as 32-bit integers, without added special tokens. The texts share all threads."""
+    encodings = tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+    return [array("I", encoding.ids).tobytes() for encoding in encodings]
+
+
 def word_encoder(tokenizer: Tokenizer, by_words: bool) -> WordMemo:
     """Turns texts into their ids as 32-bit integers, without added special tokens."""
 
@@ -128,6 +156,14 @@ def word_encoder(tokenizer: Tokenizer, by_words: bool) -> WordMemo:
     return WordMemo(encode, word_starts if by_words else no_starts)
 
 
+def latin_spelling(tokenizer: Tokenizer) -> dict[str, str]:
+    """How each character of a `LATIN_WORD` reaches the model of a tokenizer that keeps words apart."""
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    characters = [character for character in map(chr, range(256)) if LATIN_WORD.fullmatch(f"{character}a")]
+    split = tokenizer.pre_tokenizer.pre_tokenize_str
+    return {character: "".join(word for word, _ in split(normalize(character))) for character in characters}
+
+
 class TokenizerFile:
     """The content of a JSON file of the tokenizers library. Only the machine that reads it needs the file."""
 
@@ -142,6 +178,26 @@ class TokenizerFile:
         tokenizer.no_padding()
         return tokenizer
 
+    def encoder(self) -> WordMemo:
+        """Turns texts into their ids as 32-bit integers. Latin words go straight to the model, in half the time."""
+        tokenizer = self.load()
+        if not self.by_words:
+            return WordMemo(lambda texts: encode_each(tokenizer, texts), no_starts)
+        spelling, tokenize = str.maketrans(latin_spelling(tokenizer)), tokenizer.model.tokenize
+
+        def encode(word: str) -> bytes:
+            if LATIN_WORD.fullmatch(word):
+                return array("I", [token.id for token in tokenize(word.translate(spelling))]).tobytes()
+            return array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+        return WordMemo(lambda new: map(encode, map(bytes.decode, new)), word_starts)
+
+
+def _is_self_contained(token: dict) -> bool:
+    """Whether an added token is found in the raw text whatever surrounds it, and never in or across Latin words."""
+    looks_around = any(token[flag] for flag in ("lstrip", "rstrip", "single_word", "normalized"))
+    return not (looks_around or SPANS_WORDS.search(token["content"]) or LATIN_WORD.fullmatch(f"{token['content']}a"))
+
 
 def _keeps_words_apart(config: dict) -> bool:
     """Whether a tokenizer is byte-level and all its steps are known not to reach across the start of a word."""
@@ -157,12 +213,6 @@ def _keeps_words_apart(config: dict) -> bool:
         byte_level["type"] == "ByteLevel"
         and not byte_level["add_prefix_space"]
         and patterns == ([] if byte_level.get("use_regex", True) else [({"Regex": _WORD_PATTERN}, "Removed", True)])
-        and all(
-            step["type"] in ("NFC", "Lowercase") or (step.get("pattern"), step.get("content")) == ({"Regex": r"\s+"}, " ")
-            for step in steps("normalizer", "normalizers")
-        )
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or SPANS_WORDS.search(token["content"])
-            for token in config["added_tokens"]
-        )
+        and all(step in _LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
+        and all(map(_is_self_contained, config["added_tokens"]))
     )
