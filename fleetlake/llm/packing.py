@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlake.llm import words
-from fleetlake.llm.texts import slices, whole_text
+from fleetlake.llm.texts import once_per_worker, slices, whole_text
 from fleetlake.workspace import materialize
 
 RESIDUAL_NORM, DOT_PRODUCT = "residual_norm", "dot_product"
@@ -92,14 +92,14 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, longest_p
     Only a document over `longest_piece` tokens is cut, and only its first piece may be shorter than that. A null or
     empty text is one piece with just `end_id`. `ids` holds little-endian unsigned 32-bit integers.
     """
-    file = docs.sparkSession.sparkContext.broadcast(words.TokenizerFile(tokenizer_path))
+    encoder = once_per_worker(docs, words.TokenizerFile(tokenizer_path).encoder)
     threads = words.task_threads(docs)
     added = StructType.fromDDL("piece int, start bigint, length bigint, ids binary")
     schema = StructType([docs.schema["doc_id"], *added])
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words.use_threads(threads)
-        encode = words.word_encoder(file.value.load(), file.value.by_words)
+        encode = encoder()
         end, nothing = (pa.scalar(value, pa.large_binary()) for value in (end_id.to_bytes(4, "little"), b""))
         for batch in slices(batches):
             offsets, data = words.unpack(pc.binary_join_element_wise(encode(batch["text"]), end, nothing))
