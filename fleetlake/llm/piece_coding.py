@@ -1,6 +1,8 @@
 """SentencePiece encoding and decoding on the tokenizers library, with a check against SentencePiece itself."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -10,24 +12,40 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from tokenizers import Tokenizer
 
 from fleetlake.llm import words
 from fleetlake.llm.piece_model import PieceModel
-from fleetlake.llm.texts import map_texts, whole_text
+from fleetlake.llm.texts import map_texts, once_per_worker, whole_text
 
 _ROWS_PER_SLICE = 512
+_WORDS_PER_TEXT = 64
+
+
+def _encode_words(tokenizer: Tokenizer, new: list[bytes]) -> list[bytes]:
+    """The ids of each word. A text costs the library more than a word does, so words go in joined by a zero byte.
+
+    No piece holds that byte, so its byte piece marks the ends of the words, unless the words contain it themselves.
+    """
+    joined = [b"\0".join([*new[start : start + _WORDS_PER_TEXT], b""]) for start in range(0, len(new), _WORDS_PER_TEXT)]
+    ids = b"".join(words.encode_each(tokenizer, joined))
+    ends = 4 * np.flatnonzero(np.frombuffer(ids, np.uint32) == tokenizer.token_to_id("<0x00>"))
+    if len(ends) != len(new):
+        return words.encode_each(tokenizer, new)
+    return [ids[previous + 4 : end] for previous, end in pairwise([-4, *ends.tolist()])]
 
 
 def _encoder(model: PieceModel, threads: int) -> Callable[[pa.Array], pa.ListArray]:
-    """The function from texts to their ids, for one task."""
+    """The function from texts to their ids."""
     words.use_threads(threads)
-    normalize = model.normalizer().normalize_str
-    encode = words.word_encoder(model.tokenizer(), model.keeps_words_apart())
+    normalize, by_words = model.normalizer().normalize_str, model.keeps_words_apart()
+    compute = partial(_encode_words if by_words else words.encode_each, model.tokenizer())
+    encode = words.WordMemo(compute, words.word_starts if by_words else words.no_starts)
     return lambda texts: words.as_integers(encode(pa.array(map(normalize, texts.to_pylist()), pa.large_string())))
 
 
 def _decoder(model: PieceModel) -> Callable[[pa.ListArray], pa.Array]:
-    """The function from lists of ids to the bytes of their texts, for one task."""
+    """The function from lists of ids to the bytes of their texts."""
     surfaces, unknown_id = pa.array(model.surfaces(), pa.large_binary()), model.unknown_id
 
     def decode(ids: pa.ListArray) -> pa.Array:
@@ -51,15 +69,13 @@ def encode_pieces(docs: DataFrame, model_path: str, threads: int | None = None,
     character, or finds its own space marker in the text.
     """
     proto = Path(model_path).read_bytes()
-    shared = docs.sparkSession.sparkContext.broadcast((PieceModel.parse(proto), proto))
-    threads = threads or words.task_threads(docs)
+    model, threads = PieceModel.parse(proto), threads or words.task_threads(docs)
 
     def prepare() -> Callable[[pa.Array], Iterable]:
-        model, source = shared.value
         encode = _encoder(model, threads)
         if not verify:
             return lambda texts: [encode(texts)]
-        decode, original = _decoder(model), sentencepiece.SentencePieceProcessor(model_proto=source)
+        decode, original = _decoder(model), sentencepiece.SentencePieceProcessor(model_proto=proto)
 
         def encode_and_verify(texts: pa.Array) -> Iterable:
             ids = encode(texts)
@@ -69,7 +85,8 @@ def encode_pieces(docs: DataFrame, model_path: str, threads: int | None = None,
 
         return encode_and_verify
 
-    return map_texts(docs, prepare, "ids array<int>" + (", parity boolean, round_trip boolean" if verify else ""))
+    columns = "ids array<int>" + (", parity boolean, round_trip boolean" if verify else "")
+    return map_texts(docs, once_per_worker(docs, prepare), columns)
 
 
 def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
@@ -78,10 +95,10 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
     A null list gives the empty text. Control pieces vanish, a null id or one outside the vocabulary is the unknown
     piece, and byte pieces that do not form UTF-8 become U+FFFD.
     """
-    model = rows.sparkSession.sparkContext.broadcast(PieceModel.parse(Path(model_path).read_bytes()))
+    decoder = once_per_worker(rows, partial(_decoder, PieceModel.parse(Path(model_path).read_bytes())))
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = _decoder(model.value)
+        decode = decoder()
         for batch in batches:
             for start in range(0, len(batch), _ROWS_PER_SLICE):
                 some = batch.slice(start, _ROWS_PER_SLICE)

@@ -146,16 +146,6 @@ def encode_each(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
     return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
 
-def word_encoder(tokenizer: Tokenizer, by_words: bool) -> WordMemo:
-    """Turns texts into their ids as 32-bit integers, without added special tokens."""
-
-    def encode(words: list[bytes]) -> Iterable[bytes]:
-        encodings = tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
-
-    return WordMemo(encode, word_starts if by_words else no_starts)
-
-
 def latin_spelling(tokenizer: Tokenizer) -> dict[str, str]:
     """How each character of a `LATIN_WORD` reaches the model of a tokenizer that keeps words apart."""
     normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
