@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.hashing import scramble
-from fleetlake.llm.texts import all_characters, code_points, map_texts, sum_over_texts
+from fleetlake.llm.texts import all_characters, code_points, map_texts, once_per_worker, sum_over_texts
 
 UNDETERMINED = "und"
 
@@ -128,10 +128,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only the text is looked at. A tie goes to the language that sorts first. A text without a letter, null included,
     is `UNDETERMINED` with score 0, and so is every text if the model knows no language.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def prepare() -> Callable[[pa.Array], Iterable]:
-        space, languages, prototypes = shared.value
+        space, languages, prototypes = model
         profile = space.profiler()
 
         def verdict(vector: np.ndarray) -> tuple[str, float]:
@@ -148,7 +147,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
         return identify
 
-    return map_texts(docs, prepare, "lang_pred string, score double")
+    return map_texts(docs, once_per_worker(docs, prepare), "lang_pred string, score double")
 
 
 def is_recognized(model: LanguageModel, deviations: float = 4.0) -> Column:
