@@ -24,7 +24,7 @@ def md5_bytes(text: Column) -> Column:
 
 
 def _group(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each row's fingerprint under a `row` number, and for rows that share a `key`, their group's first row and size."""
+    """Each row's fingerprint under a `row` number, and for rows that share a `key`, the first and how many."""
     numbered = keyed.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "key", F.sha2("text", 256).alias("text_sha256")
     )

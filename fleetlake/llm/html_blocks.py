@@ -7,7 +7,9 @@ from typing import NamedTuple
 
 # Groups of HTML elements, by how they affect a page's text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _BLOCK = frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre section summary table
@@ -28,7 +30,8 @@ PART_NAMES = {
     "advert": "ad ads adsense advert advertisement advertising banner promo promotion sponsor sponsored".split(),
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay paywall popup".split(),
     "form": "form login newsletter search signup subscribe".split(),
-    "sidebar": "aside complementary popular rail recommended related share sharing side sidebar social tags widget".split(),
+    "sidebar": """aside complementary popular rail recommended related share sharing side sidebar social tags
+        widget""".split(),
     "menu": "nav breadcrumb breadcrumbs crumbs menu navbar navigation pager pagination toolbar".split(),
     "footer": "footer colophon contentinfo copyright foot legal".split(),
     "header": "header logo masthead topbar".split(),
@@ -106,7 +109,8 @@ class _BlockReader(HTMLParser):
         if tag in _BLOCK:
             self.end_block()
         if self._open[tag]:
-            self._close_from(next(depth for depth in reversed(range(len(self._stack))) if self._stack[depth].tag == tag))
+            innermost_first = reversed(range(len(self._stack)))
+            self._close_from(next(depth for depth in innermost_first if self._stack[depth].tag == tag))
 
     def handle_data(self, data: str) -> None:
         if not self._stack[-1].unseen:

@@ -12,7 +12,7 @@ from fleetlake.llm.extraction import extract_main_text, fit_extractor
 from fleetlake.llm.groups import join_by_id
 from fleetlake.llm.language import identify_languages, learn_languages
 from fleetlake.llm.near_dedup import find_near_copies
-from fleetlake.llm.packing import Packing, cut_into_pieces, pack_pieces
+from fleetlake.llm.packing import Packing, assemble_sequences, cut_into_pieces, pack_pieces
 from fleetlake.llm.piece_coding import encode_pieces
 from fleetlake.llm.quality import judge_quality
 from fleetlake.llm.resampling import resample, weigh_importance
@@ -49,11 +49,19 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_copies(read_corpus_table(spark, data_dir))
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    return cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT, CONTEXT_TOKENS)
+
+
 def plan_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of `docs` in a training sequence, with a checksum in place of its ids."""
-    packing = Packing(tokens=CONTEXT_TOKENS)
-    pieces = cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT, packing.longest_piece)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), packing)
+    digests = _pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(digests, Packing(tokens=CONTEXT_TOKENS))
+
+
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences that `plan_sequences` describes, one per row and with their ids."""
+    return assemble_sequences(pack_pieces(_pieces(docs, tokenizer_dir), Packing(tokens=CONTEXT_TOKENS)))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -93,7 +101,8 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text statistics, and whether it passes the quality rules."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judge_quality(read_corpus_table(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "distance")
+    judged = judge_quality(read_corpus_table(spark, data_dir))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,17 @@ from fleetlake.llm.html_blocks import CONTENT, PART_NAMES
 
 _SEMANTIC_TAGS = {"menu": "nav", "sidebar": "aside", "header": "header", "footer": "footer", "form": "form"}
 
+# Choices, each listed as often as it is to be drawn.
+_STYLES = ["semantic"] * 4 + ["named"] * 4 + ["anonymous"] * 2 + ["table"]
+_PASSAGES = ["paragraph"] * 14 + ["heading"] * 2 + ["list", "quote", "table"] + ["clutter"] * 2
+
 
 class _Page:
     """Writes one random page, and notes the blocks of its article in `main`."""
 
     def __init__(self, seed: int):
         self.random = random.Random(seed)
-        self.style = self.random.choice(["semantic"] * 4 + ["named"] * 4 + ["anonymous"] * 2 + ["table"])
+        self.style = self.random.choice(_STYLES)
         self.main: list[str] = []
 
     def maybe(self, chance: float) -> bool:
@@ -61,6 +65,9 @@ class _Page:
     def heading(self) -> str:
         return f"<h3>{self.words(1, 3)}</h3>" if self.maybe(0.6) else ""
 
+    def sidebar(self) -> str:
+        return self.heading() + self.random.choice([self.links(9), self.remark(), f"<p>{self.prose()}"])
+
     def comments(self) -> str:
         tag = self.random.choice(["div", "li", "article"] if self.style == "semantic" else ["div", "li"])
         body = 'div class="text"' if self.style == "named" and self.maybe(0.3) else "p"
@@ -72,7 +79,7 @@ class _Page:
         fillings = {
             "header": lambda: self.random.choice([f"<h1>{self.words(1, 3)}</h1>", self.remark(), self.links(1)]),
             "menu": lambda: self.links(2),
-            "sidebar": lambda: self.heading() + self.random.choice([self.links(9), self.remark(), f"<p>{self.prose()}"]),
+            "sidebar": self.sidebar,
             "form": lambda: f"<form>{self.remark()}<label>{self.words(1, 2)}</label><input></form>",
             "footer": lambda: self.random.choice(["© ", "© ", self.links(2), ""]) + self.remark(),
             "comments": self.comments,
@@ -80,9 +87,10 @@ class _Page:
         return "".join(self.part(name, fillings.get(name, self.remark)()) for name in names if self.maybe(chance))
 
     def passage(self, paragraph: str) -> str:
-        kind = self.random.choice(["paragraph"] * 14 + ["heading", "heading", "list", "quote", "table", "clutter", "clutter"])
+        kind = self.random.choice(_PASSAGES)
         if kind == "heading":
-            return self.kept(self.random.choice(["h2", "h3", "h4"]), self.words(1, 8)) + self.kept(paragraph, self.prose())
+            heading = self.kept(self.random.choice(["h2", "h3", "h4"]), self.words(1, 8))
+            return heading + self.kept(paragraph, self.prose())
         if kind == "list":
             tag = self.random.choice(["ul", "ol"])
             return f"<{tag}>{''.join(self.kept('li', self.prose()) for _ in self.some(1, 4))}</{tag}>"
@@ -116,10 +124,12 @@ class _Page:
         middle += self.clutter(0.45, "advert", "comments", "form", "sidebar")
         if self.maybe(0.4):
             # A wrapper is sometimes named after a part that it only makes room for, as in "with-sidebar".
-            name = self.random.choice(["", "content", "main", "with-sidebar"] if self.style in ("semantic", "named") else [""])
+            names = ["", "content", "main", "with-sidebar"] if self.style in ("semantic", "named") else [""]
+            name = self.random.choice(names)
             tag = "main" if self.style == "semantic" and self.maybe(0.5) else "div"
             middle = f'<{tag} class="{name}">{middle}</{tag}>'
-        return f"<html><body>{self.clutter(0.7, 'notice', 'header', 'menu')}{middle}{self.clutter(0.7, 'footer', 'notice')}"
+        top, bottom = self.clutter(0.7, "notice", "header", "menu"), self.clutter(0.7, "footer", "notice")
+        return f"<html><body>{top}{middle}{bottom}</body></html>"
 
 
 def example_pages(count: int, first_seed: int = 0) -> Iterator[tuple[str, str]]:

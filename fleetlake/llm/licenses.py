@@ -103,7 +103,7 @@ class Automaton:
         return state
 
     def _closure(self, runs: dict) -> dict:
-        """`runs` and all that follow by skips. A run maps its state and characters used to its fixed words and start."""
+        """`runs` and all that follow by skips. Each maps a state and characters used to fixed words and start."""
         pending = list(runs)
         while pending:
             state, used = here = pending.pop()

@@ -61,7 +61,7 @@ class Similarity:
         return np.sort(hashes) if self.weighted else np.unique(hashes)
 
     def occurrences(self, text: str) -> np.ndarray:
-        """A hash for each unit of weight. The plain Jaccard similarity of such sets is the weighted one of the texts."""
+        """A hash for each unit of weight. The plain Jaccard similarity of such sets is the texts' weighted one."""
         shingles = self.shingles(text)
         repeat = np.arange(len(shingles)) - np.searchsorted(shingles, shingles)
         return shingles + repeat.view(np.uint64) * GOLDEN

@@ -159,8 +159,5 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One training row per `sequence_id`: its `ids`, and the `doc_ids` and `offsets` of its pieces, in order."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    return (
-        placed.groupBy("sequence_id")
-        .agg(parts)
-        .select("sequence_id", ids.alias("ids"), F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets"))
-    )
+    boundaries = F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets")
+    return placed.groupBy("sequence_id").agg(parts).select("sequence_id", ids.alias("ids"), *boundaries)

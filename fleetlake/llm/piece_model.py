@@ -95,7 +95,8 @@ class PieceModel:
         )
         if model.model_type not in (UNIGRAM, BPE) or not model.texts_of(UNKNOWN):
             raise ValueError("Only unigram and BPE models with an unknown piece are supported.")
-        if trainer.get(_SPACE_AS_SUFFIX) or not normalizer.get(_ESCAPE_SPACES, True) or denormalizer.get(_CHARACTER_MAP):
+        unusual_spaces = trainer.get(_SPACE_AS_SUFFIX) or not normalizer.get(_ESCAPE_SPACES, True)
+        if unusual_spaces or denormalizer.get(_CHARACTER_MAP):
             raise ValueError("Trailing space markers, unescaped spaces and denormalisers are not supported.")
         return model
 
@@ -148,11 +149,9 @@ class PieceModel:
         # Normalised text has no spaces, so a name with one never matches. Byte pieces must keep their names, and
         # score below any way of spelling those out.
         lowest = min(piece.score for piece in self.pieces)
-        scored = [
-            (f" {text}" if kind in (UNKNOWN, CONTROL, UNUSED) else text, len(text) * lowest - 1 if kind == BYTE else score)
-            for text, score, kind in self.pieces
-        ]
-        return models.Unigram(scored, self.unknown_id, self.byte_fallback)
+        names = [f" {text}" if kind in (UNKNOWN, CONTROL, UNUSED) else text for text, _, kind in self.pieces]
+        scores = [len(text) * lowest - 1 if kind == BYTE else score for text, score, kind in self.pieces]
+        return models.Unigram(list(zip(names, scores)), self.unknown_id, self.byte_fallback)
 
     def _bpe(self) -> models.Model:
         scores = {piece.text: piece.score for piece in self.pieces if piece.kind == NORMAL}

@@ -209,7 +209,7 @@ class PrefixCounter:
 
 
 def _tabulator(file: words.TokenizerFile) -> Callable[[pa.Array], Iterable]:
-    """The function from texts to their sizes and tables. Each distinct word's steps in the count are worked out once."""
+    """The function from texts to their sizes and tables. It works out each distinct word only once."""
     counter = PrefixCounter(file)
 
     def steps_of(word: bytes) -> bytes:

@@ -1,4 +1,4 @@
-"""Quality rules: two fixed limits, then rejecting documents whose statistics are outliers in their language and source."""
+"""Quality rules: two fixed limits, then rejecting the statistical outliers of each language and source."""
 
 import math
 from collections.abc import Callable

@@ -160,8 +160,10 @@ def _concentrate(blocks: DataFrame, estimates: DataFrame, estimator: Estimator)
 
     def estimate(rings: pa.Table) -> pa.Table:
         moments = np.column_stack(rings.sort_by("ring").select(names).columns)
-        better = estimator.ellipsoid((estimator.shares_kept(moments[:, 0]) @ moments).reshape(estimator.dimensions + 1, -1))
-        return better.as_table(rings["group"][0].as_py(), better.log_volume > rings["log_volume"][0].as_py() - _LEAST_GAIN)
+        kept = estimator.shares_kept(moments[:, 0]) @ moments
+        better = estimator.ellipsoid(kept.reshape(estimator.dimensions + 1, -1))
+        gain = rings["log_volume"][0].as_py() - better.log_volume
+        return better.as_table(rings["group"][0].as_py(), settled=gain < _LEAST_GAIN)
 
     current = _with_group(blocks.select("group", "block", "vectors"), estimates, "block").where("centre IS NOT NULL")
     schema = ", ".join(["group bigint", *(f"{name} double" for name in ("log_volume", "ring", *names))])
@@ -182,7 +184,8 @@ def estimate_groups(rows: DataFrame, estimator: Estimator) -> DataFrame:
 
 def with_distance(rows: DataFrame, estimates: DataFrame, dimensions: int, spread_by: str) -> DataFrame:
     """`rows` with the Mahalanobis `distance` of their `vector` in their `group`; null where that has no estimate."""
-    axes = range(dimensions)
-    whitened = (" + ".join(f"whitening[{i * dimensions + j}] * (vector[{j}] - centre[{j}])" for j in axes[: i + 1]) for i in axes)
-    distance = F.sqrt(F.expr(" + ".join(f"pow({deviation}, 2)" for deviation in whitened)))
-    return _with_group(rows, estimates, spread_by).select(*rows.columns, distance.alias("distance"))
+    terms = [[f"whitening[{i * dimensions + j}] * deviation[{j}]" for j in range(i + 1)] for i in range(dimensions)]
+    distance = F.sqrt(F.expr(" + ".join(f"pow({' + '.join(row)}, 2)" for row in terms)))
+    deviation = F.zip_with("vector", "centre", lambda value, centre: value - centre)
+    compared = _with_group(rows, estimates, spread_by).withColumn("deviation", deviation)
+    return compared.select(*rows.columns, distance.alias("distance"))
