@@ -8,12 +8,13 @@ No table of candidate pairs is ever built, and no bucket is capped:
 3. A cell is dealt into blocks of bounded size, each with the pivot. A task compares a block exactly and returns at
    most one link per document. This settles every cell of one block, and every large cell of true copies.
 4. What remains are large cells of documents that are not all linked, typically because they share boilerplate.
-   These are regrouped by their rarest shingles, which loses no similar pair (prefix filtering; Bayardo et al., 2007).
-   The blocks of the new cells are compared with each other, except where both lie in the cell's largest class.
+   These are regrouped by their rarest shingles, which loses no similar pair (prefix filtering; Xiao et al., 2008).
+   The blocks of the new cells are compared with each other, except where that cannot yield a new link.
 """
 
 import math
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,10 @@ _FREQUENCY_SLOTS = 2**20
 _MATRIX_COLUMNS = 4096
 _ROUNDING = 1e-9
 
+# Marks that a member of a cell can have. Two members that share a mark need not be compared there.
+_IN_PIVOTS_CLASS, _NOT_EARLY = 1, 2
+_KINDS = range((_IN_PIVOTS_CLASS | _NOT_EARLY) + 1)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -94,7 +99,7 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _compare(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links that connect the similar texts within each of the `tiles` of a `cell`, at most one per text and tile."""
+    """Links that connect the similar texts within each `tile` of a `cell`, at most one per text and tile."""
 
     def spanning_links(tile: pa.Table) -> pa.Table:
         sets = [similarity.occurrences(text) for text in tile["text"].to_pylist()]
@@ -105,7 +110,7 @@ def _compare(members: DataFrame, similarity: Similarity) -> DataFrame:
         ids = tile["doc_id"].to_numpy()
         return pa.table({"node": ids[linked], "root": ids[lowest[linked]]})
 
-    tiled = members.select("cell", F.explode("tiles").alias("tile"), "doc_id", "text")
+    tiled = members.select("cell", "tile", "doc_id", "text")
     return tiled.groupBy("cell", "tile").applyInArrow(spanning_links, "node bigint, root bigint")
 
 
@@ -131,7 +136,7 @@ def _twins(sketches: DataFrame) -> DataFrame:
 
 
 def _band_cells(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of each `cell`, its number of `blocks`, and the blocks that a member goes to, as `tiles`."""
+    """The members of each `cell`, its number of `blocks`, and each block that a member goes to, as `tile`."""
     shared = with_totals(
         sketches.select("doc_id", "load", F.explode("buckets").alias("bucket")),
         "bucket",
@@ -144,7 +149,8 @@ def _band_cells(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     blocks = _block_count("total", similarity)
     is_pivot = F.col("doc_id") == F.col("cell")
     tiles = F.when(is_pivot, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
-    return materialize(members.select("doc_id", "cell", "load", blocks.alias("blocks"), tiles.alias("tiles")), "cells")
+    dealt = members.select("doc_id", "cell", "load", blocks.alias("blocks"), F.explode(tiles).alias("tile"))
+    return materialize(dealt, "cells")
 
 
 def _unsettled(crowded: DataFrame, classes: DataFrame) -> DataFrame:
@@ -165,7 +171,8 @@ def _unsettled(crowded: DataFrame, classes: DataFrame) -> DataFrame:
 def _rarest_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """So many of each text's rarest shingles, one per row, that two similar texts are sure to share one.
 
-    That holds for any order of shingles which all texts agree on, so a fixed number of shared counters will do.
+    For the shorter of the two it is even among the `early` ones, about half as many. That holds for any order of
+    shingles which all texts agree on, so a fixed number of shared counters will do.
     """
 
     def slots(shingles: np.ndarray) -> np.ndarray:
@@ -176,44 +183,53 @@ def _rarest_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     frequencies = docs.sparkSession.sparkContext.broadcast(sum_over_texts(docs, lambda: count, F.lit("all"))["all"])
 
-    def rarest(text: str) -> tuple[np.ndarray]:
-        shingles = similarity.occurrences(text)
-        may_differ = len(shingles) - math.ceil(similarity.threshold * len(shingles) - _ROUNDING)
+    def rarest(text: str) -> tuple[np.ndarray, int]:
+        shingles, threshold = similarity.occurrences(text), similarity.threshold
+        least_overlaps = (len(shingles) * share for share in (threshold, 2 * threshold / (1 + threshold)))
+        wanted, early = (len(shingles) - math.ceil(overlap - _ROUNDING) + 1 for overlap in least_overlaps)
         order = np.lexsort((shingles, frequencies.value[slots(shingles)]))
-        return (shingles[order[: may_differ + 1]].view(np.int64),)
+        return shingles[order[:wanted]].view(np.int64), early
 
     keep = ["doc_id", "load", "root", "class_size"]
-    listed = materialize(map_texts(docs, lambda: row_by_row(rarest), "rarest array<bigint>", keep), "rarest")
-    return listed.select(*keep, F.explode("rarest").alias("shingle"))
+    listed = materialize(map_texts(docs, lambda: row_by_row(rarest), "rarest array<bigint>, early int", keep), "rarest")
+    placed = listed.select(*keep, "early", F.posexplode("rarest").alias("place", "shingle"))
+    return placed.select(*keep, "shingle", (F.col("place") < F.col("early")).alias("early"))
 
 
 def _rare_shingle_cells(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of each `cell`, and the pairs of blocks that a member takes part in, as `tiles`.
+    """The members of each `cell`, and each pair of blocks that a member takes part in, as `tile`.
 
-    The pivot comes from the largest class. That class is the cell's core, whose blocks need not meet each other.
+    A block holds members with the same marks. The pivot comes from the largest class, so a cell of true copies, or of
+    pages that share a template and little else, costs no more than one meeting of each block with the few others.
     """
     shared = with_totals(
         _rarest_shingles(docs, similarity),
         "shingle",
         spread_by="doc_id",
-        having=F.col("lowest") != F.col("highest"),
+        having=F.col("ever_early") & (F.col("lowest") != F.col("highest")),
         pivot=(F.max, F.struct("class_size", "root", "doc_id")),
+        ever_early=(F.max, "early"),
         lowest=(F.min, "root"),
         highest=(F.max, "root"),
     )
-    in_core = (F.col("root") == F.col("pivot.root")).alias("in_core")
-    members = with_totals(
-        shared.select(F.col("pivot.doc_id").alias("cell"), "doc_id", "load", in_core).distinct(),
-        "cell",
-        spread_by="doc_id",
-        core_load=(F.sum, F.when(F.col("in_core"), F.col("load")).otherwise(0)),
-        rest_load=(F.sum, F.when(F.col("in_core"), 0).otherwise(F.col("load"))),
-    )
-    core, rest = _block_count("core_load", similarity), _block_count("rest_load", similarity)
-    own = F.when(F.col("in_core"), rest + _block(core)).otherwise(_block(rest))
-    partners = F.sequence(F.lit(0), F.when(F.col("in_core"), rest).otherwise(rest + core) - 1)
-    tiles = F.transform(partners, lambda other: F.least(own, other) * (rest + core) + F.greatest(own, other))
-    return materialize(members.select("doc_id", "cell", tiles.alias("tiles")), "cells")
+    marks = _IN_PIVOTS_CLASS * (F.col("root") == F.col("pivot.root")).cast("int")
+    marks += _NOT_EARLY * (~F.col("early")).cast("int")
+    marked = shared.groupBy(F.col("pivot.doc_id").alias("cell"), "doc_id", "load").agg(F.bit_and(marks).alias("kind"))
+    loads = {f"load_{kind}": (F.sum, F.col("load") * (F.col("kind") == kind).cast("int")) for kind in _KINDS}
+    members = with_totals(marked, "cell", "doc_id", **loads)
+
+    # Blocks are numbered through the kinds in order.
+    counts = [_block_count(load, similarity) for load in loads]
+    firsts = list(accumulate(counts, initial=F.lit(0)))
+    own = F.get(F.array(*firsts), "kind") + _block(F.get(F.array(*counts), "kind"))
+
+    def partners(kind: int) -> Column:
+        may_link = (F.col("kind").bitwiseAND(kind) == 0) & (counts[kind] > 0)
+        return F.when(may_link, F.sequence(firsts[kind], firsts[kind + 1] - 1)).otherwise(F.array())
+
+    meetings = members.withColumn("own", own).withColumn("other", F.explode(F.concat(*map(partners, _KINDS))))
+    tile = F.shiftleft(F.least("own", "other"), 32) + F.greatest("own", "other")
+    return materialize(meetings.select("doc_id", "cell", tile.alias("tile")), "cells")
 
 
 def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -228,6 +244,9 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     sketches = materialize(map_texts(texts, lambda: row_by_row(similarity.sketch), columns), "sketches")
 
     named = sketches.where(F.col("doc_id").isNotNull())
+    if not named.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        # Rows are spread by their id, so the repeats of one row must be merged first.
+        named, texts = named.distinct(), texts.distinct()
     twins = _twins(named)
     cells = _band_cells(named.join(twins, ["doc_id", "content"], "left_anti"), similarity)
     links = _compare(join_by_id(texts, cells, "inner"), similarity)
