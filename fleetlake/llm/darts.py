@@ -20,7 +20,7 @@ _POISSON_LIMITS = (np.cumsum([1 / math.e / math.factorial(n) for n in range(15)]
 _REGION_BITS = 6
 
 
-def _enumerate_repeats(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def enumerate_repeats(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For items that repeat `counts` times each: the item of every repeat, and the repeat's number from 0."""
     items = np.repeat(np.arange(len(counts)), counts)
     return items, np.arange(len(items)) - (np.cumsum(counts) - counts)[items]
@@ -32,12 +32,12 @@ def throw_darts(elements: np.ndarray, weights: np.ndarray, most_rank: float) ->
     Region v of an element spans the weights from 2^v - 1 to 2^(v+1) - 1. It is cut along the rank into cells of area
     one, so a heavy element costs only the logarithm of its weight.
     """
-    owner, region = _enumerate_repeats(np.ceil(np.log2(weights + 1.0)).astype(np.int64))
+    owner, region = enumerate_repeats(np.ceil(np.log2(weights + 1.0)).astype(np.int64))
     width = np.ldexp(1.0, region)
-    strip, level = _enumerate_repeats(np.ceil(most_rank * width).astype(np.int64))
+    strip, level = enumerate_repeats(np.ceil(most_rank * width).astype(np.int64))
     cells = scramble(elements[owner[strip]] + ((level << _REGION_BITS) + region[strip]).view(np.uint64) * GOLDEN)
 
-    cell, number = _enumerate_repeats(np.searchsorted(_POISSON_LIMITS, cells))
+    cell, number = enumerate_repeats(np.searchsorted(_POISSON_LIMITS, cells))
     darts = scramble(cells[cell] + number.view(np.uint64) * GOLDEN)
     strip = strip[cell]
     width = width[strip]

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.darts import signature
+from fleetlake.llm.darts import enumerate_repeats, signature
 from fleetlake.llm.groups import join_by_id, with_totals
 from fleetlake.llm.hashing import GOLDEN, window_hashes, word_hashes
 from fleetlake.llm.texts import map_texts, row_by_row, sum_over_texts, whole_text
@@ -42,8 +42,9 @@ _KINDS = range((_IN_PIVOTS_CLASS | _NOT_EARLY) + 1)
 class Similarity:
     """When two texts are near copies, and how they are searched for.
 
-    The similarity is the weighted Jaccard similarity of their shingles of `shingle_words` words. A shingle weighs as
-    much as it occurs, or 1 if not `weighted`. A text with fewer words is one shingle.
+    The similarity is the weighted Jaccard similarity of their shingles of `shingle_words` words. A text with fewer
+    words is one shingle. A shingle weighs 1 and, if `weighted`, 1 more for each fourfold of its count. Plain counts
+    would make copies of any two texts that repeat the same filler often enough.
 
     A pair of similarity s shares no bucket with the chance (1 - s^band_rows)^bands: by default 3 in a million at
     0.8, and 4 in 10^13 at 0.9. A block holds about `block_docs` documents or `block_shingles` shingles at most.
@@ -57,26 +58,26 @@ class Similarity:
     block_docs: int = 512
     block_shingles: int = 2**19
 
-    def shingles(self, text: str) -> np.ndarray:
-        """The sorted hashes of a text's shingles, each as often as it weighs."""
+    def shingles(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes of a text's distinct shingles, and their weights."""
         words = word_hashes(text)
         if len(words) < self.shingle_words:
             words = np.pad(words, (0, self.shingle_words - len(words)))
-        hashes = window_hashes(words, self.shingle_words)
-        return np.sort(hashes) if self.weighted else np.unique(hashes)
+        hashes, counts = np.unique(window_hashes(words, self.shingle_words), return_counts=True)
+        return hashes, 1 + self.weighted * (np.log2(counts).astype(np.int64) // 2)
 
     def occurrences(self, text: str) -> np.ndarray:
         """A hash for each unit of weight. The plain Jaccard similarity of such sets is the texts' weighted one."""
-        shingles = self.shingles(text)
-        repeat = np.arange(len(shingles)) - np.searchsorted(shingles, shingles)
-        return shingles + repeat.view(np.uint64) * GOLDEN
+        hashes, weights = self.shingles(text)
+        shingle, unit = enumerate_repeats(weights)
+        return hashes[shingle] + unit.view(np.uint64) * GOLDEN
 
     def sketch(self, text: str) -> tuple[bytes, int, np.ndarray]:
         """A 128-bit hash of a text's shingles, the room that the text takes in a block, and its bucket in each band."""
-        shingles = self.shingles(text)
-        darts = signature(*np.unique(shingles, return_counts=True), self.bands * self.band_rows)
-        load = min(max(len(shingles), self.block_shingles // self.block_docs), self.block_shingles // 2)
-        return xxhash.xxh3_128_digest(shingles), load, darts.reshape(self.bands, -1).sum(axis=1).view(np.int64)
+        hashes, weights = self.shingles(text)
+        darts = signature(hashes, weights, self.bands * self.band_rows).reshape(self.bands, -1)
+        load = min(max(weights.sum(), self.block_shingles // self.block_docs), self.block_shingles // 2)
+        return xxhash.xxh3_128_digest(hashes.tobytes() + weights.tobytes()), load, darts.sum(axis=1).view(np.int64)
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
