@@ -23,10 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.darts import enumerate_repeats, signature
-from fleetlake.llm.groups import join_by_id, with_totals
+from fleetlake.llm.groups import MOST_BROADCAST_IDS, join_by_id, with_totals
 from fleetlake.llm.hashing import GOLDEN, window_hashes, word_hashes
 from fleetlake.llm.texts import map_texts, row_by_row, sum_over_texts, whole_text
 from fleetlake.operators.graphs import connected_components, lowest_linked
+from fleetlake.operators.skew import broadcast_if_small, look_up
 from fleetlake.workspace import materialize
 
 _FREQUENCY_SLOTS = 2**20
@@ -138,14 +139,13 @@ def _twins(sketches: DataFrame) -> DataFrame:
 
 def _band_cells(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of each `cell`, its number of `blocks`, and each block that a member goes to, as `tile`."""
-    shared = with_totals(
-        sketches.select("doc_id", "load", F.explode("buckets").alias("bucket")),
-        "bucket",
-        spread_by="doc_id",
-        having=F.col("cell") != F.col("last"),
-        cell=(F.min, "doc_id"),
-        last=(F.max, "doc_id"),
-    )
+    entries = sketches.select("doc_id", "load", F.explode("buckets").alias("bucket"))
+    sizes = entries.groupBy("bucket").agg(F.min("doc_id").alias("cell"), F.count("*").alias("count"))
+    buckets = materialize(sizes.where(F.col("count") > 1), "shared-buckets")
+    if buckets.count() <= MOST_BROADCAST_IDS:
+        shared = entries.join(F.broadcast(buckets), "bucket")
+    else:
+        shared = look_up(entries, buckets, "bucket", spread_by="doc_id", sizes=buckets).where(F.isnotnull("cell"))
     members = with_totals(shared.select("cell", "doc_id", "load").distinct(), "cell", "doc_id", total=(F.sum, "load"))
     blocks = _block_count("total", similarity)
     is_pivot = F.col("doc_id") == F.col("cell")
@@ -249,7 +249,8 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
         # Rows are spread by their id, so the repeats of one row must be merged first.
         named, texts = named.distinct(), texts.distinct()
     twins = _twins(named)
-    cells = _band_cells(named.join(twins, ["doc_id", "content"], "left_anti"), similarity)
+    originals = named.join(broadcast_if_small(twins, MOST_BROADCAST_IDS), ["doc_id", "content"], "left_anti")
+    cells = _band_cells(originals, similarity)
     links = _compare(join_by_id(texts, cells, "inner"), similarity)
     classes = connected_components(links.union(twins.drop("content")))
 
