@@ -5,15 +5,19 @@ some of those rows with their columns unchanged. Verdicts apply by `doc_id`: row
 if any of them does, and deduplication reduces repeated rows to one. An empty table passes through every stage.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.exact_dedup import find_exact_copies
 from fleetlake.llm.groups import keep_documents
-from fleetlake.llm.jobs import plan_sequences, read_corpus_table
+from fleetlake.llm.jobs import plan_sequences, read_corpus_table, training_sequences
 from fleetlake.llm.language import identify_languages, is_recognized, learn_languages
 from fleetlake.llm.near_dedup import find_near_copies
 from fleetlake.llm.quality import judge_quality
+from fleetlake.session import cluster_session, local_session
 from fleetlake.workspace import materialize
 
 
@@ -30,7 +34,7 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     model = learn_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return keep_documents(docs, identify_languages(docs, model).withColumn("kept", is_recognized(model)))
+    return keep_documents(docs, identify_languages(docs, model).withColumn("kept", is_recognized()))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +61,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared folder and read back."""
+def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is written to the shared folder and read back."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Clean a data folder's documents, and write the packed sequences with their token ids."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder with documents.parquet")
+    parser.add_argument("--save", required=True, help="a new Parquet folder for the sequences")
+    parser.add_argument("--tokenizers", help="the folder with the vocabulary files; by default TOKENIZER_DIR")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
+    args = parser.parse_args(arguments)
+    spark = local_session(args.local, "corpus pipeline") if args.local else cluster_session("corpus pipeline")
+    training_sequences(_apply(STAGES[:-1], spark, args.data), args.tokenizers).write.parquet(args.save)
+
+
+if __name__ == "__main__":
+    main()

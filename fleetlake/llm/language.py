@@ -150,6 +150,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return map_texts(docs, once_per_worker(docs, prepare), "lang_pred string, score double")
 
 
-def is_recognized(model: LanguageModel, deviations: float = 4.0) -> Column:
-    """Whether a verdict names a language, with a cosine more than `deviations` above what unrelated vectors give."""
-    return (F.col("lang_pred") != UNDETERMINED) & (F.col("score") > deviations / model.space.dimensions**0.5)
+def is_recognized(least_score: float = 0.2) -> Column:
+    """Whether a verdict names a language with some confidence. Unrelated text scores within about 0.07 of zero."""
+    return (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)
