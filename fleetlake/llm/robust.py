@@ -175,7 +175,9 @@ def estimate_groups(rows: DataFrame, estimator: Estimator) -> DataFrame:
     """For stored, distinct rows of an integer `group` and a `vector`: each group's `centre` and `whitening`."""
     blocks = materialize(_solved_blocks(rows, estimator), "vector-blocks")
     best = blocks.groupBy("group").agg(F.min(F.struct("log_volume", "centre", "whitening", "settled")).alias("best"))
-    estimates = materialize(best.select("group", "best.*"), "estimates")
+    # The determinant of the luckiest block is no measure for the first step over its whole group.
+    log_volume = F.when(F.col("settled"), F.col("log_volume")).otherwise(math.inf)
+    estimates = materialize(best.select("group", "best.*").withColumn("log_volume", log_volume), "estimates")
     while not (moving := estimates.where(~F.col("settled"))).isEmpty():
         stepped = _concentrate(blocks, moving, estimator)
         estimates = materialize(estimates.where("settled").unionByName(stepped), "estimates")

@@ -34,7 +34,8 @@ def test_a_group_of_many_blocks_gets_the_estimate_of_solving_it_whole(spark, mon
     assert found.centre == pytest.approx([0, 0], abs=0.3)
     distances = np.array(by_id(robust.with_distance(table, estimates, 2, "doc_id"), "distance"))
     assert distances == pytest.approx(np.sqrt(found.squared_distances(vectors)))
-    assert distances[4500:].min() > 4.5 > distances[:4500].max()
+    assert distances[4500:].min() > distances[:4500].max()
+    assert np.median(distances[:4500]) == pytest.approx(robust.chi_square_quantile(0.5, 2) ** 0.5, rel=0.12)
 
 
 def test_a_style_is_judged_within_its_own_source_and_a_tiny_group_by_the_corpus(spark):
