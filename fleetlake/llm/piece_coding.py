@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from fleetlake.llm import words
-from fleetlake.llm.piece_model import PieceModel
+from fleetlake.llm.piece_model import CONTROL, SPACE_MARKER, PieceModel
 from fleetlake.llm.texts import map_texts, once_per_worker, whole_text
 
 _ROWS_PER_SLICE = 512
@@ -47,14 +47,19 @@ def _encoder(model: PieceModel, threads: int) -> Callable[[pa.Array], pa.ListArr
 def _decoder(model: PieceModel) -> Callable[[pa.ListArray], pa.Array]:
     """The function from lists of ids to the bytes of their texts."""
     surfaces, unknown_id = pa.array(model.surfaces(), pa.large_binary()), model.unknown_id
+    # At the start of a text, silent pieces are passed over, and the first other piece loses its space marker.
+    trims, adds_space = model.remove_extra_spaces, model.add_dummy_prefix or model.remove_extra_spaces
+    silent = np.array([kind == CONTROL or (trims and text == SPACE_MARKER) for text, _, kind in model.pieces])
+    leading_space = np.array([adds_space and piece.text.startswith(SPACE_MARKER) for piece in model.pieces])
 
     def decode(ids: pa.ListArray) -> pa.Array:
-        flat, rows = ids.flatten().fill_null(unknown_id).to_numpy(), ids.offsets.to_numpy()
-        offsets, data = words.unpack(surfaces.take(np.where((flat >= 0) & (flat < len(surfaces)), flat, unknown_id)))
-        texts = words.pack(offsets[rows - rows[0]], data).cast(pa.binary())
-        if model.add_dummy_prefix or model.remove_extra_spaces:
-            return pc.replace_substring_regex(texts, "^ ", "", max_replacements=1)
-        return texts
+        flat, rows = np.append(ids.flatten().fill_null(unknown_id), unknown_id), ids.offsets.to_numpy()
+        flat, rows = np.where((flat >= 0) & (flat < len(surfaces)), flat, unknown_id), rows - rows[0]
+        offsets, data = words.unpack(surfaces.take(flat))
+        sounding = np.flatnonzero(~silent[flat])
+        first = sounding[np.searchsorted(sounding, rows[:-1])]
+        ranges = zip(offsets[first] + leading_space[flat[first]], offsets[rows[1:]])
+        return pa.array([data[start:end].tobytes() for start, end in ranges], pa.binary())
 
     return decode
 

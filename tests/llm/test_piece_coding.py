@@ -70,7 +70,7 @@ def test_a_compiled_character_map_is_applied(spark, tmp_path):
     folding = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_normalizer_spec()
     usual_spaces = field(3, 1) + field(4, 1) + field(5, 1)
     (tmp_path / "small.model").write_bytes(small_model(piece_model.UNIGRAM, True, folding + usual_spaces))
-    assert_same_as_the_original(spark, str(tmp_path / "small.model"), ["ＴＨＥ　ﬁ  HEART\n", "\t①é "])
+    assert_same_as_the_original(spark, str(tmp_path / "small.model"), ["ＴＨＥ\u3000ﬁ  HEART\n", "\t①é "])
 
 
 def test_all_sample_documents_have_parity_and_come_back(spark, sample_dir):
@@ -86,7 +86,7 @@ def test_odd_ids_decode_to_defined_text(spark):
     lists = [None, [], [1, 2], [None], [-1], [2**40], [3 + 0xC3]]
     ids = spark.createDataFrame(enumerate(lists), "doc_id bigint, ids array<bigint>")
     decoded = by_id(decode_pieces(ids, tokenizer_file(PIECE_MODEL)), "text")
-    assert [text.strip() for text in decoded] == ["", "", "", "⁇", "⁇", "⁇", "�"]
+    assert decoded == ["", "", "", " ⁇ ", " ⁇ ", " ⁇ ", "\ufffd"]
 
 
 @pytest.mark.parametrize(
