@@ -40,6 +40,8 @@ PART_NAMES = {
 _PART_TAGS = frozenset("article aside dialog footer form header main menu nav".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits. Eight are already beyond the last character.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Element(NamedTuple):
@@ -134,7 +136,7 @@ class _BlockReader(HTMLParser):
 def leaf_blocks(html: str) -> list[Block]:
     """The visible, non-empty blocks in page order, with references decoded and white space as single spaces."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     reader.end_block()
     return reader.blocks

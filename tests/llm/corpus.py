@@ -19,9 +19,10 @@ SYLLABLES = {
 
 # Fragments that tokenizers, normalisers and word splitters each treat in some special way.
 AWKWARD = [
-    *(" ", " ", " ", "  ", " " * 15, "\n", "\t", "\r\n", "\x0b", "\x00", "\x1c", "\x85", "\xa0", " ", "　", "▁"),
+    *(" ", " ", " ", "  ", " " * 15, "\n", "\t", "\r\n", "\x0b", "\x00", "\x1c", "\x85", "\xa0", " ", "\u3000", "▁"),
     *("a", "e", "l", "r", "the", "ing", "Hello", "'", "'s", "'re", "'ll", ".", ",", "!", "...", "1", "42", "#", "<"),
-    *("é", "é", "́", "̣", "̸", "İ", "Σ", "ß", "Å", "한", "ᄒ", "ᅡ", "中文", "😀", "‍"),
+    *("é", "e\u0301", "\u0301", "\u0323", "\u0338", "İ", "Σ", "ß", "\u212b"),
+    *("\u2003", "한", "\u1112", "\u1161", "中文", "😀", "\u200d"),
     *("<|endoftext|>", "<|startoftext|>", "<|", "<s>", "<0x0A>", "×", "ÿ", ".\n", "%", "?", '"'),
 ]
 

@@ -34,9 +34,10 @@ def model(spark, sample_dir):
         ('<title>t</title><script>s="</p>"</script><style>p{}</style><!-- c --><p hidden>h</p>seen', ["seen"]),
         ("</div></p>a < b <![if x]><p title='>'>c<svg><text>d</text></svg>", ["a < b", "c"]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
+        (f"&#{'9' * 5000};&#{'0' * 5000}65;", ["\ufffdA"]),
         ("", []),
     ],
-    ids=["inline", "unclosed", "unseen", "broken", "deep", "empty"],
+    ids=["inline", "unclosed", "unseen", "broken", "deep", "long references", "empty"],
 )
 def test_leaf_blocks(html, texts):
     assert [block.text for block in leaf_blocks(html)] == texts

@@ -32,7 +32,7 @@ def test_each_stage_removes_just_its_own_cases(spark, tmp_path):
     ("stage", "removed"),
     [
         (corpus_pipeline.drop_poor_quality, [30, 31, 32, 36]),
-        (corpus_pipeline.drop_unknown_languages, [30, 31, 32]),
+        (corpus_pipeline.drop_unknown_languages, [30, 31, 32, 36]),
         (corpus_pipeline.drop_exact_copies, [31, 37, 39, 39]),
         (corpus_pipeline.drop_near_copies, [31, 32, 37, 38, 39, 39]),
     ],

@@ -21,7 +21,8 @@ def counted_by_the_library(name, texts):
 @pytest.mark.parametrize("name", [COUNTING_TOKENIZER, PACKING_TOKENIZER])
 def test_every_prefix_has_the_count_that_encoding_it_gives(spark, name):
     draw = random.Random(4)
-    accented = ["".join(draw.choices("aelrs'!≮̣́", [9, 9, 4, 4, 2, 1, 1, 1, 5, 2, 1], k=25)) for _ in range(300)]
+    characters, weights = "aelrs'!<\u0301\u0323\u0338", [9, 9, 4, 4, 2, 1, 1, 1, 5, 2, 1]
+    accented = ["".join(draw.choices(characters, weights, k=25)) for _ in range(300)]
     texts = [*awkward_texts(1200), *accented, prose(1), prose(2, lang="cc"), "a" * 200, "=" * 200]
     tables = by_id(count_prefixes(documents(spark, texts), words.tokenizer_file(name)), "prefix_tokens")
     prefixes = [text[: end + 1] for text in texts for end in range(len(text))]
@@ -29,7 +30,7 @@ def test_every_prefix_has_the_count_that_encoding_it_gives(spark, name):
     assert [count for table in tables for count in table] == counted_by_the_library(name, prefixes)
 
 
-@pytest.mark.parametrize("word", ["ab" * 100_000, "é" * 30_000], ids=["plain", "decomposed"])
+@pytest.mark.parametrize("word", ["ab" * 100_000, "e\u0301" * 30_000], ids=["plain", "decomposed"])
 def test_a_very_long_word_is_counted_whole(word):
     counts = PrefixCounter(words.TokenizerFile(words.tokenizer_file(COUNTING_TOKENIZER))).counts(word)
     assert counts[-2:] == counted_by_the_library(COUNTING_TOKENIZER, [word[:-1], word])
