@@ -2,14 +2,23 @@
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
+# Markup that is never closed runs to the end of the page, as in a browser. Python's own parser instead starts over
+# at every such tag, which takes hours on a large broken page.
+_MARKUP = re.compile(
+    r"""<!(?=--) .*? (?: --> | \Z )
+      | <(?P<raw> script | style | textarea | title ) (?=[\s/>]) .*? (?: </(?P=raw) [^>]*+ >? | \Z )
+      | <(?P<closing>/)? (?P<tag> [a-z] [^\s/>]*+ ) (?P<attributes> (?: =\s*+"[^"]*+" | =\s*+'[^']*+' | [^>] )*+ ) >?
+      | <[!?/] [^>]*+ >?""",
+    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+
 # Groups of HTML elements, by how they affect a page's text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
+_UNSEEN = frozenset("audio button canvas iframe noscript object select svg template video".split())
 _BLOCK = frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre section summary table
@@ -66,7 +75,7 @@ class Block(NamedTuple):
     element: Element
 
 
-def _named_part(tag: str, attributes: dict[str, str | None]) -> str:
+def _named_part(tag: str, attributes: dict[str, str]) -> str:
     if tag in ("html", "body") or not (attributes or tag in _PART_TAGS):
         return ""
     names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
@@ -74,26 +83,25 @@ def _named_part(tag: str, attributes: dict[str, str | None]) -> str:
     return next((part for part, known in PART_NAMES.items() if not words.isdisjoint(known)), "") if words else ""
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     """Follows the open elements as a browser would for common sloppy markup, in constant time per tag."""
 
     def __init__(self):
-        super().__init__()
         self.blocks: list[Block] = []
         self._stack, self._open, self._containers = [Element()], Counter(), 0
         self._runs: list[tuple[str, Element]] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCK:
             self.end_block()
             while tag != "br" and self._stack[-1].block_tag in {"p", *_ENDED_BY.get(tag, ())}:
                 self._close_from(self._stack[-1].block_depth)
         if tag in _VOID:
             return
-        parent, attributes = self._stack[-1], dict(attrs)
+        parent = self._stack[-1]
         part = _named_part(tag, attributes) if tag in _BLOCK else ""
         self._containers += tag in _CONTAINER
-        hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+        hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         element = Element(
             tag=tag,
             tags=parent.tags | {tag} if tag in _BLOCK or tag == "a" else parent.tags,
@@ -107,20 +115,16 @@ class _BlockReader(HTMLParser):
         self._stack.append(element)
         self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def close_tag(self, tag: str) -> None:
         if tag in _BLOCK:
             self.end_block()
         if self._open[tag]:
             innermost_first = reversed(range(len(self._stack)))
             self._close_from(next(depth for depth in innermost_first if self._stack[depth].tag == tag))
 
-    def handle_data(self, data: str) -> None:
-        if not self._stack[-1].unseen:
-            self._runs.append((data, self._stack[-1]))
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        # Browsers read "<![" as the start of a comment, where some Python versions raise an error.
-        return self.parse_bogus_comment(i, report)
+    def add_text(self, text: str) -> None:
+        if text and not self._stack[-1].unseen:
+            self._runs.append((unescape(_LONG_REFERENCE.sub(r"&#\1", text)), self._stack[-1]))
 
     def _close_from(self, depth: int) -> None:
         self._open.subtract(element.tag for element in self._stack[depth:])
@@ -135,8 +139,14 @@ class _BlockReader(HTMLParser):
 
 def leaf_blocks(html: str) -> list[Block]:
     """The visible, non-empty blocks in page order, with references decoded and white space as single spaces."""
-    reader = _BlockReader()
-    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
-    reader.close()
+    reader, position = _BlockReader(), 0
+    for markup in _MARKUP.finditer(html):
+        reader.add_text(html[position : markup.start()])
+        position, tag = markup.end(), (markup["tag"] or "").lower()
+        if tag and not markup["closing"]:
+            reader.open_tag(tag, {name.lower(): value for name, value in _ATTRIBUTE.findall(markup["attributes"])})
+        if markup["closing"] or (tag in _UNSEEN and markup["attributes"].endswith("/")):
+            reader.close_tag(tag)
+    reader.add_text(html[position:])
     reader.end_block()
     return reader.blocks

@@ -1,6 +1,8 @@
 """Extraction of main text. All pages here are made up."""
 
 import random
+import re
+from html import unescape
 from itertools import product
 
 import numpy as np
@@ -35,9 +37,10 @@ def model(spark, sample_dir):
         ("</div></p>a < b <![if x]><p title='>'>c<svg><text>d</text></svg>", ["a < b", "c"]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
         (f"&#{'9' * 5000};&#{'0' * 5000}65;", ["\ufffdA"]),
+        ("<svg/>before" + "<a " * 100_000, ["before"]),
         ("", []),
     ],
-    ids=["inline", "unclosed", "unseen", "broken", "deep", "long references", "empty"],
+    ids=["inline", "unclosed", "unseen", "broken", "deep", "long references", "never closed", "empty"],
 )
 def test_leaf_blocks(html, texts):
     assert [block.text for block in leaf_blocks(html)] == texts
@@ -121,5 +124,6 @@ def test_given_labels_teach_a_layout_that_the_examples_would_get_wrong(spark):
 def test_sample_pages_give_their_article(spark, sample_dir):
     pages = dict(rows(read_corpus_table(spark, sample_dir, "pages"), "page_id", "html"))
     for number, _, text, characters in rows(page_texts(spark, sample_dir)):
-        article = pages[number].partition("<article>")[2].partition("</article>")[0]
-        assert text == "\n".join(block.text for block in leaf_blocks(article)) and characters == len(text)
+        article = pages[number].partition("<article>")[2].partition("</article>")[0].replace("<b>", "")
+        blocks = (" ".join(unescape(block).split()) for block in re.split("</?(?:h1|p|br)>", article))
+        assert text == "\n".join(filter(None, blocks)) and characters == len(text)
