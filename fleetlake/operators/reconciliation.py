@@ -20,9 +20,9 @@ def _verdicts(decoded: DataFrame, lake: DataFrame, keys: Sequence[str], content:
     sent = materialize(sent, "sent-digests")
     intact = sent.where("decoded")
 
-    # A lake reaches back much further than its topic, so it is narrowed to the messages' keys before it is grouped.
-    counterparts = lake.select(*keys, content.alias("content")).join(intact, list(keys), "left_semi")
-    stored = materialize(counterparts.groupBy(*keys).agg(F.collect_set("content").alias("stored")), "stored-digests")
+    # Grouping first merges copies before the shuffle. Where the messages are few, Spark moves the join ahead of it.
+    contents = lake.groupBy(*keys).agg(F.collect_set(content).alias("stored"))
+    stored = materialize(contents.join(intact, list(keys), "left_semi"), "stored-digests")
     verdict = F.when(F.isnull("stored"), "missing").when(F.array_contains("stored", F.col("sent")), "stored")
     compared = intact.join(stored, list(keys), "left").select(*_PLACE, verdict.otherwise("differs").alias("verdict"))
     return compared.unionByName(sent.where(~F.col("decoded")).select(*_PLACE, F.lit("broken").alias("verdict")))
