@@ -22,6 +22,8 @@ from fleetlake.workspace import materialize
 
 RESIDUAL_NORM, DOT_PRODUCT = "residual_norm", "dot_product"
 
+_SLICE_BYTES = 2**20
+
 
 @dataclass(frozen=True)
 class Packing:
@@ -101,7 +103,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, longest_p
         words.use_threads(threads)
         encode = encoder()
         end, nothing = (pa.scalar(value, pa.large_binary()) for value in (end_id.to_bytes(4, "little"), b""))
-        for batch in slices(batches):
+        for batch in slices(batches, _SLICE_BYTES):
+            pa.default_memory_pool().release_unused()
             offsets, data = words.unpack(pc.binary_join_element_wise(encode(batch["text"]), end, nothing))
             sizes = np.diff(offsets) // 4
             counts = -(-sizes // longest_piece)

@@ -107,13 +107,16 @@ def no_starts(data: np.ndarray) -> np.ndarray:
 class WordMemo:
     """Turns each value of an array into the concatenated results of `compute` for its words.
 
-    `find_starts` marks the bytes that begin a word. Results are remembered in a bounded amount of memory.
+    `find_starts` marks the bytes that begin a word. Results are remembered in about `memory_bytes`.
     """
 
     def __init__(
-        self, compute: Callable[[list[bytes]], Iterable[bytes]], find_starts: Callable[[np.ndarray], np.ndarray]
+        self,
+        compute: Callable[[list[bytes]], Iterable[bytes]],
+        find_starts: Callable[[np.ndarray], np.ndarray],
+        memory_bytes: int = _MEMORY_BYTES,
     ):
-        self._compute, self._find_starts = compute, find_starts
+        self._compute, self._find_starts, self._memory_bytes = compute, find_starts, memory_bytes
         self._known: dict[bytes, bytes] = {}
         self._used_bytes = 0
 
@@ -128,7 +131,7 @@ class WordMemo:
         return pack(result_starts[np.searchsorted(starts, row_starts)], joined)
 
     def _results(self, words: list[bytes]) -> pa.Array:
-        if self._used_bytes > _MEMORY_BYTES:
+        if self._used_bytes > self._memory_bytes:
             self._known, self._used_bytes = {}, 0
         known = self._known
         new = [word for word in words if word not in known]
@@ -180,7 +183,8 @@ class TokenizerFile:
                 return array("I", [token.id for token in tokenize(word.translate(spelling))]).tobytes()
             return array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
-        return WordMemo(lambda new: map(encode, map(bytes.decode, new)), word_starts)
+        # A forgotten word costs little here, so fewer are remembered.
+        return WordMemo(lambda new: map(encode, map(bytes.decode, new)), word_starts, _MEMORY_BYTES // 3)
 
 
 def _is_self_contained(token: dict) -> bool:

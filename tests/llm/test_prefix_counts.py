@@ -69,7 +69,6 @@ def test_a_tokenizer_that_may_reach_across_words_encodes_whole_texts_and_counts_
         count_prefixes(documents(spark, []), str(tmp_path / "other.json"))
 
 
-def test_a_memo_that_overflows_still_gives_the_same(monkeypatch):
-    monkeypatch.setattr(words, "_MEMORY_BYTES", 0)
-    memo = words.WordMemo(lambda new: [b"[" + word + b"]" for word in new], words.word_starts)
+def test_a_memo_that_overflows_still_gives_the_same():
+    memo = words.WordMemo(lambda new: [b"[" + word + b"]" for word in new], words.word_starts, memory_bytes=0)
     assert [memo(pa.array(["a b  c.", ""])).to_pylist() for _ in range(2)] == [[b"[a][ b][  c][.]", b""]] * 2
