@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.groups import join_by_id, with_totals
+from fleetlake.llm.groups import IDENTITY, join_by_id, precedence, with_identity, with_totals
 from fleetlake.operators.skew import broadcast_if_small
 from fleetlake.workspace import materialize
 
@@ -26,7 +26,7 @@ def md5_bytes(text: Column) -> Column:
 def _group(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each row's fingerprint under a `row` number, and for rows that share a `key`, the first and how many."""
     numbered = keyed.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "key", F.sha2("text", 256).alias("text_sha256")
+        F.monotonically_increasing_id().alias("row"), *IDENTITY, "key", F.sha2("text", 256).alias("text_sha256")
     )
     prints = materialize(numbered, "fingerprints")
     copies = with_totals(
@@ -34,7 +34,7 @@ def _group(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
         "key",
         spread_by="row",
         having=F.col("group_size") > 1,
-        first=(F.min, F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")),
+        first=(F.min, precedence()),
         group_size=(F.sum, F.lit(1)),
     )
     return prints, materialize(copies.select("row", "doc_id", "first", "group_size"), "copies")
@@ -47,17 +47,17 @@ def _collisions(keyed: DataFrame) -> DataFrame:
 
 
 def find_exact_copies(docs: DataFrame, content_hash: Callable[[Column], Column] = md5_bytes) -> DataFrame:
-    """For each row: `doc_id`, the `keep_id` and `group_size` of its equal texts, `kept` and `text_sha256`.
+    """For each row: `doc_id`, the `keep_id` and `group_size` of its equal texts, `kept`, `text_sha256`, `text_key`.
 
     Texts are equal if `even_spaces` makes them identical, so null equals empty. Exactly one row of each group is
-    kept: the one with the smallest id, where null comes last, and just one of them if that row is repeated.
+    kept: the one with the smallest id, where null comes last, and just one of them if several have that id.
 
     Groups are formed from hashes alone. Only texts that share a hash are then shuffled and compared byte by byte,
     and should a hash prove to cover different texts, its rows are grouped by their bytes.
     """
 
     def hashed(rows: DataFrame) -> DataFrame:
-        texts = rows.select("doc_id", even_spaces(F.col("text")).alias("text"))
+        texts = with_identity(rows, even_spaces(F.col("text")).alias("text"))
         return texts.withColumn("key", content_hash(F.col("text")))
 
     prints, copies = _group(hashed(docs))
@@ -73,4 +73,5 @@ def find_exact_copies(docs: DataFrame, content_hash: Callable[[Column], Column]
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         F.coalesce(F.col("first.row") == F.col("row"), F.lit(True)).alias("kept"),
         "text_sha256",
+        "text_key",
     )

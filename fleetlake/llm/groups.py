@@ -11,6 +11,9 @@ from fleetlake.workspace import materialize
 # Up to this many narrow rows are sent to the texts. Beyond it the texts are shuffled by id.
 MOST_BROADCAST_IDS = 1_000_000
 
+# The columns by which a verdict finds its document again.
+IDENTITY = ("doc_id", "text_key")
+
 
 def with_totals(
     rows: DataFrame,
@@ -31,23 +34,48 @@ def with_totals(
     return salted.join(whole if having is None else whole.where(having), [key, "_salt"]).drop("_salt")
 
 
-def join_by_id(docs: DataFrame, table: DataFrame, how: str) -> DataFrame:
-    """Join `docs` to a stored, narrow `table` on `doc_id`, with null as an id like any other."""
-    other_id = "_" + max([*docs.columns, *table.columns], key=len).replace(".", "_")
-    listed = broadcast_if_small(table.withColumnRenamed("doc_id", other_id), MOST_BROADCAST_IDS)
-    return docs.join(listed, F.col("doc_id").eqNullSafe(F.col(other_id)), how).drop(other_id)
+def text_key() -> Column:
+    """A hash of the `text` as it is stored, which tells apart the rows that share an id or have none."""
+    return F.xxhash64(F.col("text").cast("string"))
+
+
+def with_identity(docs: DataFrame, *others: Column | str) -> DataFrame:
+    """The `IDENTITY` of each row of `docs`, and some other columns."""
+    return docs.select("doc_id", text_key().alias("text_key"), *others)
+
+
+def precedence() -> Column:
+    """Least for the copy that stays: by id with null last, then by `text_key`, and among repeats by `row` number."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), *IDENTITY, "row")
+
+
+def unused_prefix(*tables: DataFrame) -> str:
+    """A beginning for names that no column of the tables can have."""
+    return "_" * max(len(name) for table in tables for name in table.columns)
+
+
+def join_by_id(docs: DataFrame, table: DataFrame, how: str, **further_keys: Column) -> DataFrame:
+    """Join `docs` to a stored, narrow `table` on `doc_id`, with null as an id like any other.
+
+    Each of the `further_keys` names a column of the table, and gives the value that it must equal for a document.
+    """
+    keys = {"doc_id": F.col("doc_id"), **further_keys}
+    names = {name: unused_prefix(docs, table) + name for name in keys}
+    listed = broadcast_if_small(table.withColumnsRenamed(names), MOST_BROADCAST_IDS)
+    matches = [value.eqNullSafe(F.col(names[name])) for name, value in keys.items()]
+    return docs.join(listed, matches, how).drop(*names.values())
 
 
 def keep_documents(docs: DataFrame, verdicts: DataFrame, once: bool = False) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose `doc_id` is `kept` in some row of `verdicts`.
+    """The rows of `docs`, with all their columns, whose `IDENTITY` is `kept` in some row of `verdicts`.
 
-    Rows that share an id, or have none, stay or go together. With `once`, those of them that also share their text
-    are reduced to one row.
+    Rows with the same id and the same text stay or go together. With `once`, they are reduced to one of them.
     """
-    outcomes = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    outcomes = verdicts.groupBy(*IDENTITY).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     special = materialize(outcomes.where(~F.col("kept") | (F.lit(once) & (F.col("rows") > 1))), "verdicts")
-    ordinary = join_by_id(docs, special.select("doc_id"), "left_anti")
-    repeated = special.where("kept").select("doc_id")
+    ordinary = join_by_id(docs, special.select(*IDENTITY), "left_anti", text_key=text_key())
+    repeated = special.where("kept").select(*IDENTITY)
     if not once or repeated.isEmpty():
         return ordinary
-    return ordinary.union(join_by_id(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    repeats = join_by_id(docs, repeated, "left_semi", text_key=text_key())
+    return ordinary.union(repeats.dropDuplicates(["doc_id", "text"]))

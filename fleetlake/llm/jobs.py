@@ -41,12 +41,12 @@ def sentencepiece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the group of texts that equal it but for white space, and the one that stays."""
-    return find_exact_copies(read_corpus_table(spark, data_dir))
+    return find_exact_copies(read_corpus_table(spark, data_dir)).drop("text_key")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its class of near copies: five-word shingles with a similarity of 0.8 or more."""
-    return find_near_copies(read_corpus_table(spark, data_dir))
+    return find_near_copies(read_corpus_table(spark, data_dir)).drop("text_key")
 
 
 def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.llm.groups import IDENTITY, with_identity
 from fleetlake.llm.hashing import scramble
 from fleetlake.llm.texts import all_characters, code_points, map_texts, once_per_worker, sum_over_texts
 
@@ -123,7 +124,7 @@ def learn_languages(docs: DataFrame, space: Space = Space()) -> LanguageModel:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """For each row: `doc_id`, the nearest language as `lang_pred`, and its cosine, at least 0, as `score`.
+    """For each row: its `IDENTITY`, the nearest language as `lang_pred`, and its cosine, at least 0, as `score`.
 
     Only the text is looked at. A tie goes to the language that sorts first. A text without a letter, null included,
     is `UNDETERMINED` with score 0, and so is every text if the model knows no language.
@@ -147,7 +148,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
         return identify
 
-    return map_texts(docs, once_per_worker(docs, prepare), "lang_pred string, score double")
+    texts = with_identity(docs, "text")
+    return map_texts(texts, once_per_worker(docs, prepare), "lang_pred string, score double", IDENTITY)
 
 
 def is_recognized(least_score: float = 0.2) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.darts import enumerate_repeats, signature
-from fleetlake.llm.groups import MOST_BROADCAST_IDS, join_by_id, with_totals
+from fleetlake.llm.groups import IDENTITY, MOST_BROADCAST_IDS, join_by_id, precedence, with_identity, with_totals
 from fleetlake.llm.hashing import GOLDEN, window_hashes, word_hashes
 from fleetlake.llm.texts import map_texts, row_by_row, sum_over_texts, whole_text
 from fleetlake.operators.graphs import connected_components, lowest_linked
@@ -134,7 +134,7 @@ def _twins(sketches: DataFrame) -> DataFrame:
         root=(F.min, "doc_id"),
         last=(F.max, "doc_id"),
     )
-    return materialize(grouped.where(F.col("doc_id") != F.col("root")).select("doc_id", "root", "content"), "twins")
+    return materialize(grouped.where(F.col("doc_id") != F.col("root")).select("doc_id", "root"), "twins")
 
 
 def _band_cells(sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -233,32 +233,55 @@ def _rare_shingle_cells(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(meetings.select("doc_id", "cell", tile.alias("tile")), "cells")
 
 
-def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """For each row: its integer `doc_id`, the `class_id` that it shares with its near copies, and `kept`.
-
-    A class is a connected component of the similar pairs. It is named after its smallest id, which is the one kept.
-    Texts without words, null included, form one class. Rows that share an id share a class, and a row without an id
-    is kept in no class.
-    """
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    columns = "content binary, load int, buckets array<bigint>"
-    sketches = materialize(map_texts(texts, lambda: row_by_row(similarity.sketch), columns), "sketches")
-
-    named = sketches.where(F.col("doc_id").isNotNull())
-    if not named.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
-        # Rows are spread by their id, so the repeats of one row must be merged first.
-        named, texts = named.distinct(), texts.distinct()
-    twins = _twins(named)
-    originals = named.join(broadcast_if_small(twins, MOST_BROADCAST_IDS), ["doc_id", "content"], "left_anti")
+def _classes(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """For documents with distinct ids: every `node` but the lowest of its class, with that one as its `root`."""
+    twins = _twins(sketches)
+    originals = sketches.join(broadcast_if_small(twins.select("doc_id"), MOST_BROADCAST_IDS), "doc_id", "left_anti")
     cells = _band_cells(originals, similarity)
     links = _compare(join_by_id(texts, cells, "inner"), similarity)
-    classes = connected_components(links.union(twins.drop("content")))
+    classes = connected_components(links.union(twins))
 
     crowded = cells.where(F.col("blocks") > 1)
-    if not crowded.isEmpty() and not (unsettled := _unsettled(crowded, classes)).isEmpty():
-        remaining = materialize(join_by_id(texts, unsettled, "inner"), "unsettled-texts")
-        cells = _rare_shingle_cells(remaining, similarity)
-        classes = connected_components(classes.union(_compare(remaining.join(cells, "doc_id"), similarity)))
+    if crowded.isEmpty() or (unsettled := _unsettled(crowded, classes)).isEmpty():
+        return classes
+    remaining = materialize(join_by_id(texts, unsettled, "inner"), "unsettled-texts")
+    cells = _rare_shingle_cells(remaining, similarity)
+    return connected_components(classes.union(_compare(remaining.join(cells, "doc_id"), similarity)))
+
+
+def _with_stand_ins(texts: DataFrame, sketches: DataFrame, unclear: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's `class_id` and `kept`, where a hash of its id and text must stand in for each `unclear` id."""
+    stand_in = F.xxhash64(*IDENTITY)
+
+    def told_apart(rows: DataFrame) -> DataFrame:
+        renamed = join_by_id(rows, unclear, "left_semi").withColumn("doc_id", stand_in)
+        return join_by_id(rows, unclear, "left_anti").union(renamed.distinct())
+
+    classes = _classes(told_apart(texts), told_apart(sketches), similarity)
+    node = F.when(F.isnull("count"), F.col("doc_id")).otherwise(stand_in).alias("node")
+    nodes = join_by_id(sketches, unclear, "left").select(*IDENTITY, node)
+    numbered = materialize(nodes.withColumn("row", F.monotonically_increasing_id()), "nodes")
+    rooted = look_up(numbered, classes, "node", spread_by="row").withColumn("root", F.coalesce("root", "node"))
+    classed = with_totals(rooted, "root", spread_by="row", first=(F.min, precedence()))
+    return classed.withColumns({"class_id": F.col("first.doc_id"), "kept": F.col("first.row") == F.col("row")})
 
-    classed = sketches.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return classed.select("doc_id", F.coalesce("root", "doc_id").alias("class_id"), F.isnull("root").alias("kept"))
+
+def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """For each row: its integer `doc_id`, the `class_id` that it shares with its near copies, `kept` and `text_key`.
+
+    A class is a connected component of the similar pairs. Exactly one of its rows is kept and gives it its name: the
+    one with the smallest id, where null comes last. Texts without words, null included, form one class. Only texts
+    link rows, so those that share an id, or have none, are compared like any others.
+    """
+    texts = with_identity(docs, whole_text().alias("text")).withColumn("doc_id", F.col("doc_id").cast("bigint"))
+    columns = "content binary, load int, buckets array<bigint>"
+    sketches = materialize(map_texts(texts, lambda: row_by_row(similarity.sketch), columns, IDENTITY), "sketches")
+
+    unclear = sketches.groupBy("doc_id").count().where((F.col("count") > 1) | F.isnull("doc_id"))
+    if unclear.isEmpty():
+        classes = _classes(texts, sketches, similarity).withColumnRenamed("node", "doc_id")
+        verdict = {"class_id": F.coalesce("root", "doc_id"), "kept": F.isnull("root")}
+        classed = sketches.join(classes, "doc_id", "left").withColumns(verdict)
+    else:
+        classed = _with_stand_ins(texts, sketches, materialize(unclear, "unclear-ids"), similarity)
+    return classed.select("doc_id", "class_id", "kept", "text_key")

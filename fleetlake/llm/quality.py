@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm import robust
+from fleetlake.llm.groups import IDENTITY, with_identity
 from fleetlake.llm.hashing import window_hashes, word_hashes
 from fleetlake.llm.texts import all_characters, code_points, map_texts, row_by_row
 from fleetlake.workspace import materialize
@@ -95,7 +96,7 @@ class QualityRules:
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """For each row: `doc_id`, the `COUNTS`, `base_failed` for the fixed limits, `kept`, and the robust `distance`.
+    """For each row: its `IDENTITY` and `COUNTS`, `base_failed` for the fixed limits, `kept` and the robust `distance`.
 
     Words are separated by ASCII white space. A null or empty text has none and fails. A null language or source is a
     group like any other. Groups are fitted to all their documents within the limits, with copies counted once, and
@@ -104,8 +105,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     """
     group = F.xxhash64(F.to_json(F.array(*(F.col(name).cast("string") for name in rules.group_by))))
     columns = ", ".join(f"{name} bigint" for name in COUNTS)
-    grouped = docs.select("doc_id", "text", group.alias("group"))
-    counts = materialize(map_texts(grouped, lambda: row_by_row(_counter()), columns, ["doc_id", "group"]), "counts")
+    grouped = with_identity(docs, "text", group.alias("group"))
+    counted = map_texts(grouped, lambda: row_by_row(_counter()), columns, [*IDENTITY, "group"])
+    counts = materialize(counted.withColumn("row", F.monotonically_increasing_id()), "counts")
 
     statistics = _statistics()
     too_repetitive = 100 * F.col("n_repeat_words") > rules.most_repeat_percent * F.col("n_words")
@@ -121,5 +123,5 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     limit = math.sqrt(robust.chi_square_quantile(1 - rules.outlier_chance, len(statistics)))
     kept = ~F.col("base_failed") & (F.col("distance") <= limit)
-    measured = robust.with_distance(described, estimates, len(statistics), spread_by="doc_id")
-    return measured.select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), "distance")
+    measured = robust.with_distance(described, estimates, len(statistics), spread_by="row")
+    return measured.select(*IDENTITY, *COUNTS, "base_failed", kept.alias("kept"), "distance")

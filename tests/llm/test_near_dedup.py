@@ -9,6 +9,7 @@ from fleetlake.llm import near_dedup
 from fleetlake.llm.darts import signature, throw_darts
 from fleetlake.llm.hashing import scramble
 from fleetlake.llm.near_dedup import Similarity, find_near_copies
+from tests.comparing import rows
 from tests.llm.corpus import by_id, documents, prose
 
 
@@ -98,6 +99,23 @@ def test_the_same_filler_does_not_make_different_texts_copies(spark):
     assert by_id(find_near_copies(docs), "kept") == [True, True]
 
 
+def test_only_texts_link_rows_whatever_their_ids_and_one_row_of_each_class_stays(spark):
+    expected = [
+        (1, prose("a"), 1, True),
+        (5, prose("a") + " ka", 1, False),
+        (5, prose("b"), 5, True),
+        (5, prose("b"), 5, False),
+        (7, prose("b") + " ka", 5, False),
+        (None, prose("b") + " lo", 5, False),
+        (None, prose("c"), None, True),
+        (None, prose("c") + " ka", None, False),
+        (None, prose("d"), None, True),
+    ]
+    docs = documents(spark, [row[1] for row in expected], doc_id=[row[0] for row in expected])
+    found = rows(find_near_copies(docs), "doc_id", "class_id", "kept")
+    assert Counter(found) == Counter((number, *verdict) for number, _, *verdict in expected)
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     def text(letter, shingles):
         return " ".join(f"{letter}{number}" for number in range(shingles + 4))

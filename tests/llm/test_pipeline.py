@@ -46,6 +46,24 @@ def test_a_stage_passes_odd_rows_and_other_columns_through(spark, stage, removed
     assert after <= before and sorted(row[0] for row in (before - after).elements()) == removed
 
 
+@pytest.mark.parametrize("shared_id", [None, 99])
+def test_rows_that_share_an_id_or_have_none_are_judged_by_their_own_text(spark, shared_id):
+    clean = [prose(number) for number in range(40)]
+    # Made-up junk, a script that no labelled document has, an exact copy and a near one.
+    cases = [prose("junk").replace(" ", "### "), prose("foreign", lang="cc"), clean[3], clean[4] + " ka"]
+    docs = documents(spark, clean + cases, doc_id=[*range(39), *[shared_id] * 5], lang=["aa"] * 41 + [None] * 3)
+    for removed, (name, stage) in zip(cases, corpus_pipeline.STAGES):
+        kept = materialize(stage(spark, docs, ""), name)
+        assert Counter(rows(docs, "text")) - Counter(rows(kept, "text")) == {(removed,): 1}
+        docs = kept
+
+
+def test_of_copies_under_one_id_that_differ_in_white_space_one_stays(spark):
+    docs = documents(spark, ["a b", "a  b", "a\nb", "c", None, ""], doc_id=[1] * 6)
+    kept = rows(corpus_pipeline.drop_exact_copies(spark, docs, ""), "text")
+    assert sorted((text or "").split() for (text,) in kept) == [[], ["a", "b"], ["c"]]
+
+
 def test_without_any_language_label_only_texts_without_letters_go(spark):
     docs = documents(spark, [prose(0), "12 34", None], lang=[None] * 3)
     assert ids_of(corpus_pipeline.drop_unknown_languages(spark, docs, "")) == {0: 1}
