@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlake.llm import words
+from fleetlake.llm.groups import unused_prefix
 from fleetlake.llm.texts import once_per_worker, slices, whole_text
+from fleetlake.operators.skew import broadcast_if_small
 from fleetlake.workspace import materialize
 
 RESIDUAL_NORM, DOT_PRODUCT = "residual_norm", "dot_product"
@@ -119,15 +121,17 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, longest_p
     return docs.select("doc_id", whole_text().alias("text")).mapInArrow(tokenize, schema)
 
 
-def _tables(batches: Iterator[pa.RecordBatch], enough_rows: int) -> Iterator[pa.Table]:
-    gathered = []
-    for batch in batches:
-        gathered.append(batch)
-        if sum(map(len, gathered)) >= enough_rows:
-            yield pa.Table.from_batches(gathered)
-            gathered = []
-    if gathered:
-        yield pa.Table.from_batches(gathered)
+def _dealt(stored: DataFrame, count: int, shard_pieces: int, row: str, shard: str) -> DataFrame:
+    """The `count` stored pieces with the number of their `shard` in place of their `row` number.
+
+    Pieces are dealt by their id. Only a heavily shared id can overfill a shard, and that is dealt again row by row.
+    """
+    shards = F.lit(count // shard_pieces + 1)
+    dealt = stored.withColumn(shard, F.pmod(F.xxhash64("doc_id", "piece"), shards))
+    size = f"{shard}_size"
+    overfull = dealt.groupBy(shard).agg(F.count("*").alias(size)).where(F.col(size) > 2 * shard_pieces)
+    final = F.when(F.isnull(size), F.col(shard)).otherwise(F.pmod(F.xxhash64(row), shards))
+    return dealt.join(broadcast_if_small(overfull), shard, "left").withColumn(shard, final).drop(row, size)
 
 
 def pack_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
@@ -135,27 +139,24 @@ def pack_pieces(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
 
     Every row gets a place of its own, also a repeated one or one without an id. Other columns travel along, and
     earlier places are replaced. A length that is null or fits no sequence raises a ValueError. Equal lengths are
-    placed in the order of their ids, so the result does not depend on the order of the rows.
+    placed in the order of their ids, so with distinct ids the result does not depend on the order of the rows.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset"), "pieces")
+    given = pieces.drop("sequence_id", "offset")
+    row, shard = (unused_prefix(given) + name for name in ("row", "shard"))
+    stored = materialize(given.withColumn(row, F.monotonically_increasing_id()), "pieces")
     count, placeable = stored.agg(F.count("*"), F.count_if(F.col("length").between(1, packing.longest_piece))).first()
     if placeable < count:
         raise ValueError(f"Every piece must have 1 to {packing.longest_piece} tokens.")
     order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
 
-    def place(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_id = shard[0].as_py() << 32
-        # Only a heavily repeated id can overfill a shard, which is then packed in instalments.
-        for table in _tables(batches, 2 * packing.shard_pieces):
-            table = table.sort_by(order)
-            sequences, offsets = best_fit(table["length"].to_numpy(), packing)
-            placed = table.append_column("sequence_id", [first_id + sequences]).append_column("offset", [offsets])
-            yield from placed.to_batches()
-            first_id += len(table)
-
-    shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(count // packing.shard_pieces + 1))
-    schema = StructType([*stored.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
-    return stored.groupBy(shard).applyInArrow(place, schema)
+    def place(members: pa.Table) -> pa.Table:
+        first_id = members[shard][0].as_py() << 32
+        ordered = members.drop_columns(shard).sort_by(order)
+        sequences, offsets = best_fit(ordered["length"].to_numpy(), packing)
+        return ordered.append_column("sequence_id", [first_id + sequences]).append_column("offset", [offsets])
+
+    schema = StructType([*stored.drop(row).schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
+    return _dealt(stored, count, packing.shard_pieces, row, shard).groupBy(shard).applyInArrow(place, schema)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -83,9 +83,13 @@ def test_documents_can_be_read_back_from_assembled_sequences_of_many_shards(spar
     assert restored == [ids.tobytes() for ids in ids_by_the_library(texts)]
 
 
-def test_one_row_repeated_beyond_a_shard_is_packed_in_instalments(spark, setting):
-    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
-    pieces = spark.range(200).select(F.lit(7).alias("doc_id"), F.lit(0).alias("piece"), F.lit(5).alias("length"))
-    assert lengths_per_sequence(pack_pieces(pieces, Packing(tokens=10, shard_pieces=10))) == [[5, 5]] * 100
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_pieces_that_all_share_an_id_are_spread_over_the_shards(spark, doc_id):
+    pieces = spark.createDataFrame([(doc_id, 0, 5)] * 2000, "doc_id bigint, piece int, length bigint")
+    placed = pack_pieces(pieces, Packing(tokens=10, shard_pieces=100))
+    shards = [size for _, size in rows(placed.groupBy(F.shiftright("sequence_id", 32)).count())]
+    assert sum(shards) == 2000 and max(shards) < 200
+    sizes = list(map(sum, lengths_per_sequence(placed)))
+    assert max(sizes) == 10 and sizes.count(5) <= len(shards)
     with pytest.raises(ValueError, match="1 to 4 tokens"):
         pack_pieces(pieces, Packing(tokens=4))
