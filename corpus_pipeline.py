@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: two filters, two kinds of deduplication, and packing.
 
 A stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
-some of those rows with their columns unchanged. Verdicts apply by `doc_id`: rows that share an id, or have none, stay
-if any of them does, and deduplication reduces repeated rows to one. An empty table passes through every stage.
+some of those rows with their columns unchanged. Rows that share an id, or have none, are each judged by their own text,
+and deduplication reduces repeated rows to one. An empty table passes through every stage.
 """
 
 import argparse
