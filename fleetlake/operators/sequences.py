@@ -2,7 +2,8 @@
 
 A window partitioned by driver puts all rows of a shared fleet account into one task. Here, ordinary keys take that
 plain window, at the cost of one shuffle. Hot keys are cut into slices of their order, which are processed in
-parallel; only one summary row per slice passes through a window over the whole key.
+parallel; only one summary row per slice passes through a window over the whole key. Either way, more rows get more
+tasks rather than larger ones.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetlake.functions import ColumnOrName, as_column
-from fleetlake.operators.skew import find_hot_keys, shuffle_tasks, with_slices
+from fleetlake.operators.skew import split_keys, with_slices
+from fleetlake.partitioning import spread, tasks_for
 from fleetlake.schemas import REPORT_ORDER
 from fleetlake.workspace import materialize
 
@@ -61,7 +63,7 @@ def _accumulate(
 
 
 def _accumulate_in_slices(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], running: Mapping[str, Running]
+    sliced: DataFrame, tasks: int, keys: Sequence[str], order: Sequence[ColumnOrName], running: Mapping[str, Running]
 ) -> DataFrame:
     """Open each slice with one extra row that stands for all of the key's earlier slices."""
     slice_keys = [*keys, _SLICE]
@@ -70,7 +72,7 @@ def _accumulate_in_slices(
     )
     openings = _accumulate(summaries, keys, [_SLICE], running).withColumn(_OPENING, F.lit(True))
     # A hot key's rows compress so well that Spark, left to choose, would merge its slices into one task again.
-    opened = sliced.unionByName(openings, allowMissingColumns=True).repartition(shuffle_tasks(sliced), *slice_keys)
+    opened = sliced.unionByName(openings, allowMissingColumns=True).repartition(tasks, *slice_keys)
     accumulated = _accumulate(opened, slice_keys, [F.desc_nulls_last(_OPENING), *order], running)
     return accumulated.where(F.col(_OPENING).isNull()).drop(_SLICE, _OPENING)
 
@@ -84,18 +86,20 @@ def look_back(
     If no `copies_matter` to the caller, those of ordinary keys are left in, which saves comparing whole rows.
     """
     values = {name: kind.value for name, kind in running.items()}
+    hot, ordinary_rows = split_keys(rows, keys)
 
     def whole_keys(part: DataFrame) -> DataFrame:
-        single = part.repartition(*keys).distinct() if copies_matter else part
+        dealt = spread(part, ordinary_rows, keys)
+        single = dealt.distinct() if copies_matter else dealt
         return _accumulate(single.withColumns(values), keys, order, running)
 
-    hot = find_hot_keys(rows.groupBy(*keys).count(), keys)
     if hot is None:
         return whole_keys(rows)
     # Cutting, summing up and accumulating each pass over the hot rows, so these are taken from the source only once.
     crowded = rows.where(hot.condition) if rows.is_cached else materialize(rows.where(hot.condition), "hot-rows")
     sliced = with_slices(crowded, hot.rows, [F.xxhash64(*keys), *map(as_column, order)], _SLICE)
-    hot_rows = _accumulate_in_slices(sliced.distinct().withColumns(values), keys, order, running)
+    single = spread(sliced, hot.rows, [*keys, _SLICE]).distinct()
+    hot_rows = _accumulate_in_slices(single.withColumns(values), tasks_for(rows, hot.rows), keys, order, running)
     return whole_keys(rows.where(~hot.condition)).unionByName(hot_rows)
 
 

@@ -8,9 +8,11 @@ import operator
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from fleetlake.partitioning import tasks_for
+
 HOT_KEY_ROWS_SETTING = "spark.fleetlake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
@@ -41,19 +43,43 @@ def _is_one_of(key: str, values: set) -> Column:
     return F.col(key).isNull() | listed if None in values else F.col(key).isNotNull() & listed
 
 
-def find_hot_keys(sizes: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The hot keys, if any, in a table of each key's `count` of rows.
+def _is_large(sizes: DataFrame) -> Column:
+    return F.col("count") > int(sizes.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
-    With several key columns, any combination of hot keys' values counts as hot too.
-    """
-    threshold = int(sizes.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    largest = sizes.where(F.col("count") > threshold).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+
+def _as_hot_keys(largest: Sequence[Row], keys: Sequence[str]) -> HotKeys | None:
     if not largest:
         return None
     tests = [_is_one_of(key, {row[key] for row in largest}) for key in keys]
     return HotKeys(functools.reduce(operator.and_, tests), sum(row["count"] for row in largest))
 
 
+def find_hot_keys(sizes: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The hot keys, if any, in a table of each key's `count` of rows.
+
+    With several key columns, any combination of hot keys' values counts as hot too.
+    """
+    return _as_hot_keys(sizes.where(_is_large(sizes)).orderBy(F.desc("count")).take(_MOST_HOT_KEYS), keys)
+
+
+def split_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[HotKeys | None, int]:
+    """The hot keys as `find_hot_keys` gives them, and the number of rows of all other keys, from one pass."""
+    sizes = rows.groupBy(*keys).count()
+    large_key = F.when(_is_large(sizes), F.struct(*keys)).alias("_key")
+    total_then_largest = (
+        sizes.select(large_key, "count")
+        .rollup("_key")
+        .agg(F.sum("count").alias("count"), (F.grouping("_key") == 1).alias("_total"))
+        .where(F.col("_total") | F.col("_key").isNotNull())
+        .orderBy(F.desc("_total"), F.desc("count"))
+        .select("_key.*", "count")
+        .take(1 + _MOST_HOT_KEYS)
+    )
+    total = total_then_largest[0]["count"] if total_then_largest else 0
+    hot = _as_hot_keys(total_then_largest[1:], keys)
+    return hot, total - (hot.rows if hot else 0)
+
+
 def with_slices(rows: DataFrame, row_count: int, order: Sequence[Column], name: str) -> DataFrame:
     """Add a column `name` that never decreases along `order` and cuts the rows into many slices of similar size.
 
@@ -61,7 +87,7 @@ def with_slices(rows: DataFrame, row_count: int, order: Sequence[Column], name:
     fixed first, so a retried task cuts in the same places, and each row finds its slice among them by bisection.
     """
     position = F.struct(*(part.alias(f"part_{place}") for place, part in enumerate(order)))
-    slices = min(_SLICES_PER_TASK * shuffle_tasks(rows), _MOST_SLICES, row_count // _SAMPLES_PER_SLICE)
+    slices = min(_SLICES_PER_TASK * tasks_for(rows, row_count), _MOST_SLICES, row_count // _SAMPLES_PER_SLICE)
     sample = rows.select(position.alias("position")).sample(slices * _SAMPLES_PER_SLICE / row_count, seed=0)
     evenly_spaced = F.filter(F.sort_array(F.collect_list("position")), lambda _, i: i % _SAMPLES_PER_SLICE == 0)
     cuts = rows.sparkSession.createDataFrame(sample.agg(evenly_spaced.alias("cuts")).toArrow()).scalar()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from fleetlake.functions.times import utc_date
+from fleetlake.partitioning import tasks_for
 from fleetlake.sources import files
 
 # An ingested lake keeps records and broken messages in sibling folders, so that one commit covers both.
@@ -37,7 +38,8 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType
 
 def append_by(rows: DataFrame, path: str, column: str) -> None:
     """Append to a table with a folder per value of `column`. A small value gets one file, a large one many tasks."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The writer sorts each task's rows by folder, so the tasks are sized by the rows.
+    tasks = tasks_for(rows, rows.count())
     dealt = rows.repartitionByRange(tasks, F.col(column), F.xxhash64(*rows.columns))
     dealt.write.mode("append").partitionBy(column).parquet(path)
 

@@ -9,6 +9,7 @@ from fleetlake.functions.times import MICROS_PER_MINUTE, MINUTE, micros_between,
 from fleetlake.operators.rides import timed_rides
 from fleetlake.operators.sequences import interleave, match_preceding_reports
 from fleetlake.operators.workload import assigned_rides
+from fleetlake.partitioning import spread
 from fleetlake.sources.lake import append_by, read_parts
 from fleetlake.streaming.live_table import LiveTable
 from fleetlake.workspace import cached
@@ -33,6 +34,9 @@ class RidePositions(LiveTable):
     # A match is seldom superseded, so copying the table forward would not make it smaller.
     copies_forward = False
 
+    # The names and slots of a batch up to this size are broadcast, which leaves the history unshuffled.
+    small_batch_rows = 50_000
+
     def __init__(self, rides: DataFrame, reports: DataFrame, root: str, max_age_minutes: int = 20):
         trips = timed_rides(assigned_rides(rides)).select("driver_name", "event_time", "request_id")
         events = interleave(trips, reports, ["driver_id", "status", *POSITION])
@@ -46,7 +50,11 @@ class RidePositions(LiveTable):
         neighbour = F.col("slot") + F.when(F.isnull("trip"), 1).otherwise(-1)
         touched = new.select("driver_name", F.explode(F.array("slot", neighbour)).alias("slot"))
         earlier = read_parts(self.history, new.schema, touched.select("slot"))
-        return earlier.join(touched.distinct(), ["driver_name", "slot"], "left_semi")
+        keys, batch_rows = ["driver_name", "slot"], new.count()
+        if batch_rows <= self.small_batch_rows:
+            return earlier.join(F.broadcast(touched.distinct()), keys, "left_semi")
+        both_sides = earlier.count() + 2 * batch_rows
+        return spread(earlier, both_sides, keys).join(spread(touched, both_sides, keys).distinct(), keys, "left_semi")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch's matches and add it to the history, reading its sources once."""
@@ -74,3 +82,7 @@ class RidePositions(LiveTable):
     def read(self) -> DataFrame:
         """Each matched ride with its best match so far."""
         return super().read().drop("msg_offset", "msg_partition")
+
+    def _newest(self, stored: DataFrame) -> DataFrame:
+        # Nearly every stored match is current, so thinning them before the shuffle would only sort them twice.
+        return super()._newest(spread(stored, stored.count(), self.keys))

@@ -1,7 +1,10 @@
-"""Count how often a job passes over its input."""
+"""Count how often a job passes over its input, and how many rows its tasks get."""
+
+from collections import Counter
 
 from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def counting_scans(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
@@ -14,3 +17,9 @@ def counting_scans(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
             yield batch
 
     return rows.mapInArrow(count, rows.schema), rows_read
+
+
+def largest_task(rows: DataFrame) -> int:
+    """The most rows that one task of the last stage produces. All columns are computed, so no step is left out."""
+    tasks = Counter(row[0] for row in rows.select(F.spark_partition_id(), F.xxhash64(*rows.columns)).collect())
+    return max(tasks.values())

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetlake.operators.skew import HOT_KEY_ROWS_SETTING
+from fleetlake.partitioning import ROWS_PER_TASK_SETTING
 from fleetlake.plans import live, sql
 from fleetlake.plans.catalog import JOBS
 from fleetlake.session import CLUSTER_SETTINGS
@@ -19,7 +20,7 @@ from tests.builders import deliver, message, payload, report, ride, zoneless
 from tests.comparing import assert_matches_sql, open_tables, reports_in, rows
 from tests.crashing import forget_last_entry
 from tests.odd_tables import OddTables
-from tests.scans import counting_scans
+from tests.scans import counting_scans, largest_task
 
 
 @pytest.mark.parametrize(
@@ -131,6 +132,21 @@ def test_a_new_report_reads_its_source_once_and_only_two_slots_of_history(spark,
     assert len(slots) == 9 and rows_read.value == 1 and set(shared.iterdir()) == working_folders
 
 
+def test_large_batches_of_rides_and_reports_are_matched_and_stored_by_small_tasks(spark, tmp_path, setting):
+    setting(ROWS_PER_TASK_SETTING, 50)
+    names, root = [f"Driver {number}" for number in range(450)], tmp_path / "out"
+    for rides, time in [([ride("08:10", driver_name=name) for name in names], "08:01"), ([], "08:05")]:
+        data_dir = deliver(tmp_path, rides=rides, driver_updates=[report(time, driver_name=name) for name in names])
+        streams = [stream_table(spark, data_dir, name) for name in ("rides", "driver_updates")]
+        positions = RidePositions(*streams, str(root))
+        positions.small_batch_rows = 50
+        matched = positions.run()
+        assert rows(matched, "report_time") == [(zoneless(time),)] * len(names)
+    assert largest_task(matched) < 100
+    for table in ("rows", "history"):
+        assert max(pq.read_metadata(path).num_rows for path in (root / table).rglob("*.parquet")) < 100
+
+
 def test_a_restart_keeps_the_fence_and_repeats_no_alert(spark, tmp_path):
     def alerts(past_fares, new_fares):
         messages = [message(payload(ride(fare_euros=fare))) for fare in new_fares]

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from fleetlake.operators.quantiles import exact_quantiles
 from fleetlake.operators.saved_filters import vehicle_type_options
 from fleetlake.operators.sequences import Last, Total, look_back
-from fleetlake.operators.skew import HOT_KEY_ROWS_SETTING, look_up
+from fleetlake.operators.skew import HOT_KEY_ROWS_SETTING, look_up, split_keys
+from fleetlake.partitioning import ROWS_PER_TASK_SETTING
 from tests.comparing import rows
+from tests.scans import counting_scans, largest_task
 
 
 def table(spark, names, records):
@@ -58,6 +60,24 @@ def test_a_key_that_holds_all_rows_at_one_instant_is_spread_over_the_tasks(spark
     assert largest_task_share(joined) < 0.3
 
 
+@pytest.mark.parametrize(("key_count", "copies_matter"), [(1000, True), (1000, False), (1, True)])
+def test_looking_back_over_many_rows_takes_more_tasks_not_larger_ones(spark, setting, key_count, copies_matter):
+    setting(ROWS_PER_TASK_SETTING, 500)
+    events = spark.range(10_000).withColumn("key", F.col("id") % key_count)
+    counted = look_back(events, ["key"], ["id"], copies_matter, earlier=Total(F.lit(1)))
+    assert sorted(rows(counted, "id", "earlier")) == [(number, number // key_count) for number in range(10_000)]
+    assert largest_task(counted) < 1500
+
+
+def test_large_keys_beyond_the_hot_ones_count_as_ordinary_rows_in_the_same_pass(spark, monkeypatch):
+    monkeypatch.setattr("fleetlake.operators.skew._MOST_HOT_KEYS", 1)
+    events, rows_read = counting_scans(table(spark, ["key"], [(None,)] * 300 + [("a",)] * 200 + [("b",)] * 7))
+    hot, ordinary_rows = split_keys(events, ["key"])
+    assert (hot.rows, ordinary_rows, rows_read.value) == (300, 207, 507)
+    assert rows(events.where(hot.condition).distinct()) == [(None,)]
+    assert split_keys(events.limit(0), ["key"]) == (None, 0)
+
+
 def test_very_many_vehicle_classes_are_still_numbered_in_order(spark):
     names = [f"class {number}" for number in range(500)]
     options = vehicle_type_options(table(spark, ["vehicle_type"], [(name,) for name in names * 2]))
