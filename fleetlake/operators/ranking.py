@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from fleetlake.functions import ColumnOrName
 
 
-def _extreme_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]) -> DataFrame:
+def _extreme_per(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column], **totals: Column
+) -> DataFrame:
     others = [name for name in rows.columns if name not in (*keys, *order)]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("row"))
-    return picked.select(*keys, "row.*").select(*rows.columns)
+    named_totals = [total.alias(name) for name, total in totals.items()]
+    picked = rows.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("row"), *named_totals)
+    return picked.select(*keys, "row.*", *totals).select(*rows.columns, *totals)
 
 
-def latest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's whole row with the greatest `order`. Works on streams too."""
-    return _extreme_per(rows, keys, order, F.max)
+def latest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
+    """Each key's whole row with the greatest `order`, and any `totals` over all of its rows. Works on streams too."""
+    return _extreme_per(rows, keys, order, F.max, **totals)
 
 
 def earliest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -4,9 +4,12 @@ A lake written by a stream has a commit log, and may hold files of crashed attem
 `read_lake` follows the log; `read_prefix` goes by file names alone.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from datetime import date
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
@@ -36,12 +39,24 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType
     return spark.read.schema(schema).parquet(*folders) if folders else empty_table(spark, schema)
 
 
-def append_by(rows: DataFrame, path: str, column: str) -> None:
-    """Append to a table with a folder per value of `column`. A small value gets one file, a large one many tasks."""
-    # The writer sorts each task's rows by folder, so the tasks are sized by the rows.
-    tasks = tasks_for(rows, rows.count())
-    dealt = rows.repartitionByRange(tasks, F.col(column), F.xxhash64(*rows.columns))
-    dealt.write.mode("append").partitionBy(column).parquet(path)
+def append_by(rows: DataFrame, path: str, column: str, sizes: DataFrame | None = None) -> None:
+    """Append to a table with a folder per value of `column`. A small value gets one file, a large one many tasks.
+
+    A caller that has each value's `count` of rows already, or an upper bound, can pass these `sizes`, and `rows` are
+    then computed only once. Sizes decide which task writes a row, never whether it is written.
+    """
+    folder, counts = F.xxhash64(column), Counter()
+    for key, count in (sizes or rows.groupBy(column).count()).select(folder, "count").collect():
+        counts[key] += count
+    spans = pa.table({"_folder": [*counts], "_rows": [*counts.values()], "_end": [*accumulate(counts.values())]})
+    folders = rows.sparkSession.createDataFrame(spans, "_folder long, _rows long, _end long")
+
+    # The writer sorts each task's rows by folder, so the folders are laid end to end and cut into tasks of equal rows.
+    tasks = tasks_for(rows, counts.total())
+    place = F.col("_end") - 1 - F.pmod(F.xxhash64(*rows.columns), "_rows")
+    task = (F.coalesce(place, F.lit(0)) * tasks / max(counts.total(), 1)).cast("int").alias("_task")
+    placed = rows.join(F.broadcast(folders), folder == F.col("_folder"), "left").select(*rows.columns, task)
+    placed.repartitionById(tasks, "_task").drop("_task").write.mode("append").partitionBy(column).parquet(path)
 
 
 def read_parts(path: str, schema: StructType, wanted: DataFrame) -> DataFrame:

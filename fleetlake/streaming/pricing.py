@@ -16,7 +16,7 @@ from fleetlake.sources.lake import append_by, empty_table, read_parts
 from fleetlake.sources.topics import Topic
 from fleetlake.streaming.queries import CATCH_UP, DEFAULT_TRIGGER, start_query, supervise
 from fleetlake.workflows.producer import publish_rides
-from fleetlake.workspace import cached, new_folder
+from fleetlake.workspace import cached, collected, new_folder
 
 
 class PositionsByDay:
@@ -30,21 +30,26 @@ class PositionsByDay:
             "driver_name", *REPORT_ORDER, *POSITION, day_label("event_time").alias("day")
         )
         self._schema, self._path = positions.schema, new_folder(reports.sparkSession, "positions-by-day")
-        with cached(latest_per(positions, ["driver_name", "day"], REPORT_ORDER)) as closing:
-            days = sorted(day for (day,) in closing.select("day").distinct().collect())
-            self._days = F.lit(days).cast("array<string>")
-            next_day = F.lead("day").over(Window.partitionBy("driver_name").orderBy("day"))
-            until = closing.withColumn("until", F.coalesce(next_day, F.array_max(self._days)))
-            later_days = F.filter(self._days, lambda day: (day > F.col("day")) & (day <= F.col("until")))
-            carried = until.withColumn("day", F.explode(later_days)).drop("until")
-            append_by(positions.unionByName(carried), self._path, "day")
-
-    def near(self, trips: DataFrame) -> DataFrame:
-        """Reports among which each trip finds its driver's last one before it."""
+        next_day = F.lead("day").over(Window.partitionBy("driver_name").orderBy("day"))
+        latest = latest_per(positions, ["driver_name", "day"], REPORT_ORDER, count=F.count("*"))
+        with cached(latest.withColumn("next_day", next_day)) as closing:
+            names_per_day = dict(closing.groupBy("day").count().collect())
+            self._days = F.lit(sorted(names_per_day)).cast("array<string>")
+            self._driver_days = sum(names_per_day.values())
+            until = F.coalesce("next_day", F.array_max(self._days))
+            later_days = F.filter(self._days, lambda day: (day > F.col("day")) & (day <= until))
+            carried = closing.withColumn("day", F.explode(later_days)).withColumn("count", F.lit(1))
+            sizes = closing.unionByName(carried).groupBy("day").agg(F.sum("count").alias("count"))
+            append_by(positions.unionByName(carried.select(*positions.columns)), self._path, "day", sizes)
+
+    def near(self, trips: DataFrame, sizes: DataFrame) -> DataFrame:
+        """Reports among which each trip finds its driver's last one before it, given the trips' `count` per `day`."""
         last_reported_day = F.array_max(F.filter(self._days, lambda day: day <= F.col("day")))
-        days = trips.select(day_label("event_time").alias("day")).distinct().select(last_reported_day.alias("day"))
-        names = trips.select("driver_name").distinct()
-        return read_parts(self._path, self._schema, days).join(names, "driver_name", "left_semi")
+        positions = read_parts(self._path, self._schema, sizes.select(last_reported_day.alias("day")))
+        if sum(row["count"] for row in sizes.collect()) > self._driver_days:
+            # A backlog with over a trip per driver and day needs most positions, so thinning is not worth its shuffle.
+            return positions
+        return positions.join(trips.select("driver_name").distinct(), "driver_name", "left_semi")
 
 
 def _marked(rows: DataFrame, batch_id: int) -> DataFrame:
@@ -69,19 +74,19 @@ class TripPricing:
     def _rejected(self, screened: DataFrame) -> DataFrame:
         return screened.where(F.isnotnull("reason")).select(*self.requests.columns, "event_time", "reason")
 
-    def _append_new(self, rows: DataFrame, table: str, days: DataFrame) -> None:
+    def _append_new(self, rows: DataFrame, table: str, days: DataFrame, sizes: DataFrame) -> None:
         known = read_parts(f"{self.root}/{table}", rows.schema, days)
-        with cached(rows.join(known, "request_id", "left_anti")) as new:
-            append_by(new, f"{self.root}/{table}", "day")
+        append_by(rows.join(known, "request_id", "left_anti"), f"{self.root}/{table}", "day", sizes)
 
     def _process(self, positions: PositionsByDay, batch: DataFrame, batch_id: int) -> None:
         with cached(screen_requests(batch, self.tariffs, as_quoted=True)) as screened:
-            accepted = screened.where(F.isnull("reason"))
-            days = screened.select(day_label("event_time").alias("day"))
-            with cached(positions.near(accepted)) as reports:
+            sizes = collected(screened.groupBy(day_label("event_time").alias("day"), "reason").count())
+            days, can_price = sizes.select("day"), F.isnull("reason")
+            accepted = screened.where(can_price)
+            with cached(positions.near(accepted, sizes.where(can_price))) as reports:
                 priced = _marked(price_as_quoted(accepted, reports), batch_id)
-                self._append_new(priced, "priced", days)
-            self._append_new(_marked(self._rejected(screened), batch_id), "quarantine", days)
+                self._append_new(priced, "priced", days, sizes.where(can_price))
+            self._append_new(_marked(self._rejected(screened), batch_id), "quarantine", days, sizes.where(~can_price))
 
             if not files.exists(batch.sparkSession, receipt := f"{self.root}/checkpoint/sent/{batch_id}"):
                 stored = read_parts(f"{self.root}/priced", priced.schema, days)

@@ -43,6 +43,11 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def collected(summary: DataFrame) -> DataFrame:
+    """A `summary` of few rows, such as one per folder, computed now so that its consumers read nothing again."""
+    return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for a block, such as one batch of a stream. Lost parts are computed again."""

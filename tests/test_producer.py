@@ -4,10 +4,14 @@ import pytest
 
 from fleetlake.plans import feeds, live, pricing, sql
 from fleetlake.sources.stored import SnapshotTable
+from fleetlake.sources.tables import read_table, stream_table
+from fleetlake.sources.topics import FolderTopic
+from fleetlake.streaming.pricing import TripPricing
 from tests.builders import TARIFFS, deliver, report, request
 from tests.comparing import assert_matches_sql, rows
 from tests.crashing import forget_last_entry
 from tests.odd_tables import OddTables
+from tests.scans import counting_scans
 
 
 def test_requests_are_priced_published_and_ingested_or_quarantined_with_a_reason(spark, tmp_path):
@@ -62,3 +66,23 @@ def test_streamed_requests_are_priced_and_sent_once_over_instalments_and_a_crash
     rejected = sorted(rows(spark.read.parquet(str(output / "quarantine")), "request_id", "reason"))
     assert [name for name, _ in rejected] == [name for name, fare in quotes if not fare]
     assert len({reason for _, reason in rejected}) == 5
+
+
+@pytest.mark.parametrize("other_names", [[], [None, "B"]])
+def test_streamed_pricing_passes_over_the_reports_twice_and_keeps_odd_requests(spark, tmp_path, other_names):
+    requests = [
+        *[request(request_id="repeated")] * 2,
+        *[request(request_id=None, vehicle_type=None)] * 2,
+        request(request_id="nameless", driver_name=None),
+        request(request_id="timeless", timestamp=None),
+    ]
+    reports = [report("2025-04-10T07:00", latitude=40.46), *(report("07:00", driver_name=n) for n in other_names)]
+    data_dir = deliver(tmp_path, trip_requests=requests, driver_updates=reports, vehicle_tariffs=TARIFFS)
+    counted, rows_read = counting_scans(read_table(spark, data_dir, "driver_updates"))
+    stream, tariffs = stream_table(spark, data_dir, "trip_requests"), read_table(spark, data_dir, "vehicle_tariffs")
+    job = TripPricing(stream, counted, tariffs, FolderTopic(str(tmp_path / "topic"), "rides"), str(tmp_path / "out"))
+
+    assert sorted(rows(job.run(), "request_id", "pickup_distance_km")) == [("nameless", 0), ("repeated", 4.44)]
+    rejected = sorted(rows(job.quarantine(), "reason", "request_id"))
+    assert rejected == [("bad_timestamp", "timeless"), ("unknown_class", None)]
+    assert rows_read.value == 2 * len(reports)

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from fleetlake.operators.saved_filters import vehicle_type_options
 from fleetlake.operators.sequences import Last, Total, look_back
 from fleetlake.operators.skew import HOT_KEY_ROWS_SETTING, look_up, split_keys
 from fleetlake.partitioning import ROWS_PER_TASK_SETTING
+from fleetlake.sources.lake import append_by
 from tests.comparing import rows
 from tests.scans import counting_scans, largest_task
 
@@ -78,6 +80,25 @@ def test_large_keys_beyond_the_hot_ones_count_as_ordinary_rows_in_the_same_pass(
     assert split_keys(events.limit(0), ["key"]) == (None, 0)
 
 
+def test_appending_with_known_sizes_takes_one_pass_and_cuts_only_large_folders_up(spark, setting, tmp_path):
+    setting(ROWS_PER_TASK_SETTING, 200)
+    records = list(enumerate(["large"] * 1940 + ["a", "b", None] * 20))
+    events = table(spark, ["id", "day"], records)
+    counted, rows_read = counting_scans(events)
+    append_by(counted, str(tmp_path), "day", events.groupBy("day").count())
+    assert sorted(rows(spark.read.parquet(str(tmp_path)))) == records and rows_read.value == len(records)
+    assert max(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) < 300
+    assert len(list(tmp_path.glob("day=a/*.parquet"))) <= 2
+
+
+@pytest.mark.parametrize("known_folders", [0, 1])
+def test_appending_writes_the_rows_that_the_sizes_miss(spark, tmp_path, known_folders):
+    records = [(1, "a"), (1, "a"), (2, "b"), (3, None)]
+    events = table(spark, ["id", "day"], records)
+    append_by(events, str(tmp_path), "day", events.groupBy("day").count().limit(known_folders))
+    assert sorted(rows(spark.read.parquet(str(tmp_path)))) == records
+
+
 def test_very_many_vehicle_classes_are_still_numbered_in_order(spark):
     names = [f"class {number}" for number in range(500)]
     options = vehicle_type_options(table(spark, ["vehicle_type"], [(name,) for name in names * 2]))
