@@ -1,8 +1,9 @@
 """Find each request's nearest available driver exactly, without comparing it with every driver in range.
 
 Drivers are summarised in nested grid cells. A request starts with the coarse cells within reach and, level by level,
-drops each cell whose drivers must all be farther away than one driver it already knows of. The descent ends when no
-cell holds more than a few drivers, so the work per request grows only with the logarithm of the fleet's density.
+drops each cell whose drivers must all be farther away than one driver it already knows of. Only crowded cells are
+split, and the few drivers of any other are compared with the request directly. The work per request therefore grows
+only with the logarithm of the fleet's density around it.
 """
 
 from functools import reduce
@@ -22,7 +23,7 @@ from fleetlake.functions.geo import (
     rough_km,
 )
 from fleetlake.functions.times import QUARTER_HOUR, time_slot
-from fleetlake.operators.ranking import earliest_per, latest_per
+from fleetlake.operators.ranking import earliest_per, latest_per, top_per
 from fleetlake.operators.supply import AVAILABLE
 from fleetlake.schemas import REPORT_ORDER
 from fleetlake.workspace import materialize
@@ -37,6 +38,12 @@ _SLACK = 1 + 3 * ROUGH_ERROR
 _CELL_KEY = ["slot", "y", "x"]
 _REQUEST = ["request_id", *PICKUP, "slot"]
 _ONE_DRIVER = Point("south", "southernmost_longitude")
+_OUTERMOST_DRIVERS = (
+    _ONE_DRIVER,
+    Point("north", "northernmost_longitude"),
+    Point("westernmost_latitude", "west"),
+    Point("easternmost_latitude", "east"),
+)
 
 
 def _cell_index(degrees: ColumnOrName, level: int) -> Column:
@@ -48,7 +55,7 @@ def _in_cells(drivers: DataFrame, level: int) -> DataFrame:
 
 
 def _waiting_drivers(reports: DataFrame, window_seconds: int) -> DataFrame:
-    """Per time slot, the positions of drivers whose last report there is available. The lowest id keeps a position."""
+    """Per time slot and coarsest cell, the drivers who ended the slot available. The lowest id keeps a position."""
     states = reports.select(
         time_slot("event_time", window_seconds).alias("slot"),
         "driver_id",
@@ -56,42 +63,65 @@ def _waiting_drivers(reports: DataFrame, window_seconds: int) -> DataFrame:
         *POSITION,
         (F.col("status") == AVAILABLE).alias("available"),
     )
-    latest = latest_per(states, ["slot", "driver_id"], REPORT_ORDER)
-    waiting = latest.where(F.col("available") & SERVICE_AREA.contains(POSITION))
-    return waiting.groupBy("slot", *POSITION).agg(F.min("driver_id").alias("driver_id"))
-
-
-def _levels_needed(drivers: DataFrame, cell_capacity: int) -> range:
-    for depth, level in enumerate(_LEVELS, start=1):
-        if _in_cells(drivers, level).groupBy(*_CELL_KEY).count().where(F.col("count") > cell_capacity).isEmpty():
-            return _LEVELS[:depth]
-    return _LEVELS
-
-
-def _cells(drivers: DataFrame, level: int) -> DataFrame:
-    """Each occupied cell with the box around its drivers and the position of one of them."""
+    # In this order of the keys, a driver's rows leave a task side by side, and their common id compresses away.
+    latest = latest_per(states, ["driver_id", "slot"], REPORT_ORDER)
+    waiting = _in_cells(latest.where(F.col("available") & SERVICE_AREA.contains(POSITION)), _LEVELS[0])
+    # Equal positions share a cell, so one shuffle serves both to merge them and to count the cell's drivers.
+    by_cell = waiting.select(*_CELL_KEY, *POSITION, "driver_id").repartition(*_CELL_KEY)
+    return top_per(by_cell, [*_CELL_KEY, *POSITION], [F.asc_nulls_last("driver_id")], 1).drop("place")
+
+
+def _levels_needed(drivers: DataFrame, cell_capacity: int) -> dict[int, DataFrame]:
+    """Each level's drivers with their cell, and whether that is `crowded`. Only such drivers are in the next level."""
+    levels, in_cell = {}, F.count("*").over(Window.partitionBy(*_CELL_KEY))
+    for level in _LEVELS:
+        crowded = in_cell > cell_capacity if level < _LEVELS[-1] else F.lit(False)
+        levels[level] = materialize(drivers.withColumn("crowded", crowded), "waiting-drivers")
+        drivers = _in_cells(levels[level].where("crowded"), level + _LEVEL_STEP)
+        if drivers.isEmpty():
+            break
+    return levels
+
+
+def _cells(drivers: DataFrame) -> DataFrame:
+    """Each occupied cell, as a part of the cell above, with the box around its drivers and one on each edge."""
     return (
-        _in_cells(drivers, level)
-        .groupBy(*_CELL_KEY)
+        drivers.groupBy(*_CELL_KEY)
         .agg(
             F.min("latitude").alias("south"),
             F.max("latitude").alias("north"),
             F.min("longitude").alias("west"),
             F.max("longitude").alias("east"),
             F.min_by("longitude", "latitude").alias("southernmost_longitude"),
+            F.max_by("longitude", "latitude").alias("northernmost_longitude"),
+            F.min_by("latitude", "longitude").alias("westernmost_latitude"),
+            F.max_by("latitude", "longitude").alias("easternmost_latitude"),
         )
+        .withColumnsRenamed({"y": "part_y", "x": "part_x"})
+        .withColumns({"y": F.shiftright("part_y", _LEVEL_STEP), "x": F.shiftright("part_x", _LEVEL_STEP)})
     )
 
 
-def _with_reach(requests: DataFrame, drivers: DataFrame, levels: range, max_km: float) -> DataFrame:
-    """Each distinct request with `reach_km`: how far to look, given one driver of each cell that it lies in."""
-    own_cells = F.array(*(F.struct(F.lit(level), *(_cell_index(axis, level) for axis in PICKUP)) for level in levels))
-    cells = reduce(DataFrame.unionByName, (_cells(drivers, k).withColumn("level", F.lit(k)) for k in levels))
+def _landmarks(levels: dict[int, DataFrame], level: int) -> DataFrame:
+    """A few drivers' positions per cell of a `level`: all of them, or one of each part if the cell is crowded."""
+    positions = levels[level].where("NOT crowded").select(*_CELL_KEY, *POSITION)
+    if level + _LEVEL_STEP in levels:
+        positions = positions.union(_cells(levels[level + _LEVEL_STEP]).select(*_CELL_KEY, *_ONE_DRIVER))
+    return positions.withColumn("level", F.lit(level))
+
+
+def _with_reach(requests: DataFrame, levels: dict[int, DataFrame], max_km: float) -> DataFrame:
+    """Each distinct request with `reach_km`: how far to look, given the landmarks of the cells that it lies in."""
+    # The cells of the finest level have their landmarks one level up.
+    upper = list(levels)[:-1] or list(levels)
+    own_cells = F.array(*(F.struct(F.lit(level), *(_cell_index(axis, level) for axis in PICKUP)) for level in upper))
+    landmarks = reduce(DataFrame.unionByName, (_landmarks(levels, level) for level in upper))
     return (
         requests.select(*_REQUEST, F.inline(own_cells).alias("level", "y", "x"))
-        .join(cells, ["level", *_CELL_KEY], "left")
+        .join(landmarks, ["level", *_CELL_KEY], "left")
+        .where((F.col("level") == _LEVELS[0]) | F.isnotnull("latitude"))
         .groupBy(*_REQUEST)
-        .agg((F.least(F.min(rough_km(PICKUP, _ONE_DRIVER)), F.lit(max_km)) * _SLACK).alias("reach_km"))
+        .agg((F.least(F.min(rough_km(PICKUP, POSITION)), F.lit(max_km)) * _SLACK).alias("reach_km"))
     )
 
 
@@ -104,20 +134,21 @@ def _coarsest_cells(requests: DataFrame) -> DataFrame:
     return requests
 
 
-def _narrow(candidates: DataFrame, drivers: DataFrame, level: int) -> DataFrame:
-    """Replace each request's cells by their parts at `level` that may hold its nearest driver; shorten its reach."""
-    parts = (
-        _cells(drivers, level)
-        .withColumnsRenamed({"y": "part_y", "x": "part_x"})
-        .withColumns({"y": F.shiftright("part_y", _LEVEL_STEP), "x": F.shiftright("part_x", _LEVEL_STEP)})
-    )
+def _join_on_cell(candidates: DataFrame, contents: DataFrame) -> DataFrame:
+    """Never a broadcast: `contents` grow with the fleet, and a level's two joins share one shuffle of `candidates`."""
+    return candidates.join(contents.hint("merge"), _CELL_KEY)
+
+
+def _narrow(candidates: DataFrame, drivers: DataFrame) -> DataFrame:
+    """The parts of each request's crowded cells that may hold its nearest driver, with a shortened reach."""
     nearest_in_box = Point(
         F.least(F.greatest(PICKUP.latitude, "south"), "north"), F.least(F.greatest(PICKUP.longitude, "west"), "east")
     )
     within_reach = rough_km(PICKUP, nearest_in_box) <= F.col("reach_km")
-    best_known = F.min(rough_km(PICKUP, _ONE_DRIVER)).over(Window.partitionBy("request_id"))
+    nearest_known = F.least(*(rough_km(PICKUP, driver) for driver in _OUTERMOST_DRIVERS))
+    best_known = F.min(nearest_known).over(Window.partitionBy("request_id"))
     return (
-        candidates.join(parts, _CELL_KEY)
+        _join_on_cell(candidates, _cells(drivers))
         .where(within_reach)
         .withColumn("reach_km", F.least("reach_km", best_known * _SLACK))
         .where(within_reach)
@@ -125,6 +156,15 @@ def _narrow(candidates: DataFrame, drivers: DataFrame, level: int) -> DataFrame:
     )
 
 
+def _contenders(candidates: DataFrame, drivers: DataFrame) -> DataFrame:
+    """The drivers within each request's reach in those of its cells that are not crowded."""
+    return (
+        _join_on_cell(candidates, drivers.where("NOT crowded"))
+        .where(rough_km(PICKUP, POSITION) <= F.col("reach_km"))
+        .select("request_id", "driver_id", geodesic_km(PICKUP, POSITION).alias("distance_km"))
+    )
+
+
 def nearest_available_driver(
     requests: DataFrame,
     reports: DataFrame,
@@ -139,17 +179,15 @@ def nearest_available_driver(
     """
     previous_slot = time_slot("event_time", window_seconds) - 1
     pickups = requests.where(SERVICE_AREA.contains(PICKUP)).withColumn("slot", previous_slot)
-    drivers = materialize(_waiting_drivers(reports, window_seconds), "waiting-drivers")
-    levels = _levels_needed(drivers, cell_capacity)
-
-    candidates = _coarsest_cells(_with_reach(pickups, drivers, levels, max_km))
-    for level in levels[1:]:
-        candidates = _narrow(candidates, drivers, level)
-    contenders = (
-        candidates.join(_in_cells(drivers, levels[-1]), _CELL_KEY)
-        .where(rough_km(PICKUP, POSITION) <= F.col("reach_km"))
-        .select("request_id", "driver_id", geodesic_km(PICKUP, POSITION).alias("distance_km"))
-    )
-    nearest = earliest_per(contenders, ["request_id"], ["distance_km", "driver_id"])
+    levels = _levels_needed(_waiting_drivers(reports, window_seconds), cell_capacity)
+
+    coarsest, *finer = levels.values()
+    candidates = _coarsest_cells(_with_reach(pickups, levels, max_km))
+    contenders = _contenders(candidates, coarsest)
+    for drivers in finer:
+        candidates = _narrow(candidates, drivers)
+        contenders = contenders.unionByName(_contenders(candidates, drivers))
+    # Few contenders are left per request, so they are not worth a third sort in the tasks of the joins.
+    nearest = earliest_per(contenders.repartition("request_id"), ["request_id"], ["distance_km", "driver_id"])
     in_range = nearest.where(F.col("distance_km") <= max_km)
     return pickups.select("request_id").distinct().join(in_range, "request_id", "left")

@@ -23,3 +23,18 @@ def largest_task(rows: DataFrame) -> int:
     """The most rows that one task of the last stage produces. All columns are computed, so no step is left out."""
     tasks = Counter(row[0] for row in rows.select(F.spark_partition_id(), F.xxhash64(*rows.columns)).collect())
     return max(tasks.values())
+
+
+def rows_shuffled(collected: DataFrame) -> int:
+    """The rows that all shuffles of an already collected result wrote."""
+    plans, total = [collected._jdf.queryExecution().executedPlan()], 0
+    while plans:
+        plan = plans.pop()
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            plans.append(plan.executedPlan())
+        elif plan.nodeName().endswith("QueryStage"):
+            plans.append(plan.plan())
+        elif plan.nodeName() == "Exchange":
+            total += plan.metrics().apply("shuffleRecordsWritten").value()
+        plans += [plan.children().apply(place) for place in range(plan.children().size())]
+    return total

@@ -15,6 +15,7 @@ from fleetlake.plans import geography, sql
 from fleetlake.sources.tables import read_table
 from tests.builders import deliver, report, request, ride
 from tests.comparing import assert_matches_sql, open_tables, rows
+from tests.scans import rows_shuffled
 
 
 @pytest.mark.parametrize("batch_rows", [10_000, 20, 1])
@@ -87,3 +88,39 @@ def test_the_nearest_driver_is_found_beside_and_far_from_a_crowded_rank(spark, t
     requests, updates = (read_table(spark, data_dir, name) for name in ("trip_requests", "driver_updates"))
     found = nearest_available_driver(timed_rides(requests), updates, cell_capacity=cell_capacity)
     assert_matches_sql(found, sql.statement("nearest_available_driver"), data_dir)
+
+
+def test_one_crowded_rank_does_not_make_the_rest_of_the_fleet_cost_more(spark, tmp_path, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    draw = random.Random(12)
+    places = [(draw.uniform(40.30, 40.55), draw.uniform(-3.85, -3.55)) for _ in range(2000)]
+    rank = [(40.42 + draw.uniform(0, 0.0005), -3.70 + draw.uniform(0, 0.0005)) for _ in range(70)]
+    deliver(tmp_path, trip_requests=[request(pickup_latitude=y, pickup_longitude=x) for y, x in places[:500]])
+
+    shuffled = []
+    for positions in (places[500:], rank):
+        reports = [report("07:50", driver_id=f"d{y}", latitude=y, longitude=x) for y, x in positions]
+        found = geography.nearest_available_driver(spark, deliver(tmp_path, driver_updates=reports))
+        assert_matches_sql(found, sql.statement("nearest_available_driver"), str(tmp_path))
+        shuffled.append(rows_shuffled(found))
+    assert 0 < shuffled[1] < 1.5 * shuffled[0]
+
+
+@pytest.mark.parametrize("cell_capacity", [1, 64])
+def test_the_nearest_driver_with_missing_and_repeated_ids(spark, tmp_path, cell_capacity):
+    reports = [report("07:50", driver_id=name) for name in ("b", None, "a")] + [
+        report("07:50", driver_id="c", latitude=40.43),
+        report("07:50", driver_id="nowhere", latitude=None),
+        report(driver_id="never", event_time=None),
+    ]
+    trips = [
+        *[request(request_id="copied")] * 2,
+        *[request(request_id="moved", pickup_latitude=latitude) for latitude in (40.41, 40.43)],
+        *[request(request_id=None)] * 2,
+        request(request_id="remote", pickup_latitude=40.54),
+        request(request_id="placeless", pickup_latitude=None),
+    ]
+    data_dir = deliver(tmp_path, driver_updates=reports * 2, trip_requests=trips)
+    requests, updates = (read_table(spark, data_dir, name) for name in ("trip_requests", "driver_updates"))
+    found = sorted(rows(nearest_available_driver(timed_rides(requests), updates, cell_capacity=cell_capacity)), key=str)
+    assert found == [("copied", "a", 0), ("moved", "c", 0), ("remote", None, None), (None, None, None)]
