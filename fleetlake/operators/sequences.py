@@ -7,6 +7,7 @@ tasks rather than larger ones.
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,7 +17,7 @@ from fleetlake.functions import ColumnOrName, as_column
 from fleetlake.operators.skew import split_keys, with_slices
 from fleetlake.partitioning import spread, tasks_for
 from fleetlake.schemas import REPORT_ORDER
-from fleetlake.workspace import materialize
+from fleetlake.workspace import cached, materialize
 
 _SLICE = "_slice"
 _OPENING = "_opening"
@@ -78,12 +79,18 @@ def _accumulate_in_slices(
 
 
 def look_back(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], copies_matter: bool = True, **running: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    copies_matter: bool = True,
+    caches: ExitStack | None = None,
+    **running: Running,
 ) -> DataFrame:
     """Give each distinct row one new column per `running` item, computed over the earlier rows of its key.
 
     `order` lists ascending expressions that tell any two distinct rows of a key apart. Identical rows count once.
     If no `copies_matter` to the caller, those of ordinary keys are left in, which saves comparing whole rows.
+    A caller whose `rows` come from `caches` can pass those, and the hot rows are kept with them instead of in a folder.
     """
     values = {name: kind.value for name, kind in running.items()}
     hot, ordinary_rows = split_keys(rows, keys)
@@ -96,9 +103,13 @@ def look_back(
     if hot is None:
         return whole_keys(rows)
     # Cutting, summing up and accumulating each pass over the hot rows, so these are taken from the source only once.
-    crowded = rows.where(hot.condition) if rows.is_cached else materialize(rows.where(hot.condition), "hot-rows")
+    in_cache = rows.is_cached or caches is not None
+    crowded = rows.where(hot.condition) if in_cache else materialize(rows.where(hot.condition), "hot-rows")
     sliced = with_slices(crowded, hot.rows, [F.xxhash64(*keys), *map(as_column, order)], _SLICE)
     single = spread(sliced, hot.rows, [*keys, _SLICE]).distinct()
+    if caches is not None:
+        # Spark shares a shuffle of files between the next two steps, but would repeat one of cached rows.
+        single = caches.enter_context(cached(single))
     hot_rows = _accumulate_in_slices(single.withColumns(values), tasks_for(rows, hot.rows), keys, order, running)
     return whole_keys(rows.where(~hot.condition)).unionByName(hot_rows)
 
@@ -120,11 +131,12 @@ def interleave(trips: DataFrame, reports: DataFrame, columns: Sequence[str]) ->
     )
 
 
-def match_preceding_reports(events: DataFrame, trips_repeat: bool = True) -> DataFrame:
+def match_preceding_reports(events: DataFrame, trips_repeat: bool = True, caches: ExitStack | None = None) -> DataFrame:
     """Each distinct trip among the `events` of `interleave`, with the struct `report` that precedes it, or null."""
     report = F.when(F.col("trip").isNull(), F.struct(*events.drop("driver_name", "trip").columns))
     # A trip has no offset, and null sorts first, so it comes before any report of the same instant.
-    matched = look_back(events, ["driver_name"], [*REPORT_ORDER, "trip.request_id"], trips_repeat, report=Last(report))
+    order = [*REPORT_ORDER, "trip.request_id"]
+    matched = look_back(events, ["driver_name"], order, trips_repeat, caches, report=Last(report))
     return matched.where(F.col("trip").isNotNull()).select("driver_name", "event_time", "trip.*", "report")
 
 

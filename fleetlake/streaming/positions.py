@@ -1,6 +1,8 @@
 """Join the ride stream to the driver stream: each ride with its driver's most recent report."""
 
-from pyspark.sql import DataFrame
+from contextlib import ExitStack
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,7 +14,7 @@ from fleetlake.operators.workload import assigned_rides
 from fleetlake.partitioning import spread
 from fleetlake.sources.lake import append_by, read_parts
 from fleetlake.streaming.live_table import LiveTable
-from fleetlake.workspace import cached
+from fleetlake.workspace import cached, collected
 
 _MATCH = (
     "request_id string, ride_time timestamp, driver_id string, report_time timestamp, status string, "
@@ -20,6 +22,12 @@ _MATCH = (
 )
 
 
+def _slots_in_range(is_report: Column) -> Column:
+    """An event's own slot and one neighbour: a ride looks back for reports, and a report looks ahead for rides."""
+    neighbour = F.col("slot") + F.when(is_report, 1).otherwise(-1)
+    return F.explode(F.array("slot", neighbour)).alias("slot")
+
+
 class RidePositions(LiveTable):
     """Each ride that has a report under its driver's name in the `max_age_minutes` before it, with the latest one.
 
@@ -44,13 +52,11 @@ class RidePositions(LiveTable):
         self.max_age_minutes = max_age_minutes
         self.history = f"{root}/history"
 
-    def _earlier_events_near(self, new: DataFrame) -> DataFrame:
+    def _earlier_events_near(self, new: DataFrame, sizes: DataFrame) -> DataFrame:
         """The events in the history that share a name with a new one and may be close enough in time to match it."""
-        # A ride looks back for reports, and a report looks ahead for rides.
-        neighbour = F.col("slot") + F.when(F.isnull("trip"), 1).otherwise(-1)
-        touched = new.select("driver_name", F.explode(F.array("slot", neighbour)).alias("slot"))
-        earlier = read_parts(self.history, new.schema, touched.select("slot"))
-        keys, batch_rows = ["driver_name", "slot"], new.count()
+        touched = new.select("driver_name", _slots_in_range(F.isnull("trip")))
+        earlier = read_parts(self.history, new.schema, sizes.select(_slots_in_range(F.col("is_report"))))
+        keys, batch_rows = ["driver_name", "slot"], sum(row["count"] for row in sizes.collect())
         if batch_rows <= self.small_batch_rows:
             return earlier.join(F.broadcast(touched.distinct()), keys, "left_semi")
         both_sides = earlier.count() + 2 * batch_rows
@@ -60,19 +66,22 @@ class RidePositions(LiveTable):
         """Store the batch's matches and add it to the history, reading its sources once."""
         arrival, slot = F.lit(batch_id).cast("long"), time_slot("event_time", self.max_age_minutes * MINUTE)
         marks = {"arrival": arrival, "trip": F.col("trip").withField("arrival", arrival), "slot": slot}
-        with cached(batch.withColumns(marks)) as new:
+        with ExitStack() as caches:
+            events = new = caches.enter_context(cached(batch.withColumns(marks)))
+            sizes = collected(new.groupBy("slot", F.isnull("trip").alias("is_report")).count())
             # A retried batch may find itself in the history, which is harmless: identical events count once.
-            with cached(new.unionByName(self._earlier_events_near(new)).drop("slot")) as events:
-                super().store(events, batch_id)
-            append_by(new, self.history, "slot")
+            earlier = self._earlier_events_near(new, sizes)
+            if earlier.inputFiles():
+                events = new.unionByName(caches.enter_context(cached(earlier)))
+            super().store(match_preceding_reports(events.drop("slot"), caches=caches), batch_id)
+            append_by(new, self.history, "slot", sizes)
 
-    def changes(self, events: DataFrame, batch_id: int) -> DataFrame:
+    def changes(self, matched: DataFrame, batch_id: int) -> DataFrame:
         """The matches in which the batch's own rides or reports take part."""
         is_news = F.greatest("arrival", "report.arrival") == batch_id
         recent = micros_between("report.event_time", "event_time") <= self.max_age_minutes * MICROS_PER_MINUTE
         return (
-            match_preceding_reports(events)
-            .where(is_news & recent)
+            matched.where(is_news & recent)
             .select("request_id", F.col("event_time").alias("ride_time"), "report.*")
             .withColumnsRenamed(
                 {"event_time": "report_time", "latitude": "driver_latitude", "longitude": "driver_longitude"}

@@ -1,5 +1,6 @@
 """Live results must not depend on batching, arrival order, restarts or repeated batches."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -16,6 +17,7 @@ from fleetlake.sources.tables import stream_table, table_path
 from fleetlake.streaming.live_table import LiveTable
 from fleetlake.streaming.positions import RidePositions
 from fleetlake.streaming.windows import ClosedWindows
+from fleetlake.workspace import cached
 from tests.builders import deliver, message, payload, report, ride, zoneless
 from tests.comparing import assert_matches_sql, open_tables, reports_in, rows
 from tests.crashing import forget_last_entry
@@ -147,6 +149,32 @@ def test_large_batches_of_rides_and_reports_are_matched_and_stored_by_small_task
         assert max(pq.read_metadata(path).num_rows for path in (root / table).rglob("*.parquet")) < 100
 
 
+def test_a_batch_with_odd_rows_is_matched_without_a_second_copy_in_memory(spark, tmp_path, setting, monkeypatch):
+    setting(HOT_KEY_ROWS_SETTING, 4)
+    held, delivered = [], []
+
+    @contextmanager
+    def counting_cache(events):
+        with cached(events):
+            held.append(events.count())
+            yield events
+
+    def matched(rides, reports):
+        held.clear()
+        delivered.extend(rides + reports)
+        data_dir = deliver(tmp_path, rides=rides, driver_updates=reports)
+        result = live.stream_ride_driver_position(spark, data_dir, str(tmp_path / "out"))
+        assert len(reports) < sum(held) <= len(delivered)
+        return sorted(rows(result, "request_id", "report_time"), key=str)
+
+    monkeypatch.setattr("fleetlake.streaming.positions.cached", counting_cache)
+    rides = [ride("08:10", request_id=name) for name in ("copied", None)] * 2 + [ride("08:10", driver_name=None)]
+    unmatched = [report(event_time=None), *(report(driver_name=name) for name in [None, *map(str, range(30))])]
+    for new_rides, time in [(rides, "08:01"), ([], "08:05")]:
+        expected = [("copied", zoneless(time)), (None, zoneless(time))]
+        assert matched(new_rides, [report(time)] * 2 + unmatched) == expected
+
+
 def test_a_restart_keeps_the_fence_and_repeats_no_alert(spark, tmp_path):
     def alerts(past_fares, new_fares):
         messages = [message(payload(ride(fare_euros=fare))) for fare in new_fares]
